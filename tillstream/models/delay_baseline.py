@@ -86,8 +86,13 @@ def _clip_in_passes(histogram: DataFrame) -> DataFrame:
     while True:
         stores = materialize(
             histogram.groupBy("store_id")
-            .agg(sums[0].alias("kept"), F.min(DELAY).alias("min"), F.max(DELAY).alias("max"), store_fences(*sums).alias("f"))
-            .select("store_id", "kept", "min", "max", "f.*")
+            .agg(
+                F.sum(frequency).alias("kept"),
+                F.min(DELAY).alias("min"),
+                F.max(DELAY).alias("max"),
+                store_fences(*sums).alias("fences"),
+            )
+            .select("store_id", "kept", "min", "max", "fences.*")
         )
         if stores.where("min < low OR max > high").isEmpty():
             return stores.select("store_id", "kept", "mean", "deviation", "max")

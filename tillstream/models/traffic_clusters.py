@@ -64,4 +64,4 @@ def _describe(labelled: DataFrame, centres: list[Row]) -> DataFrame:
     centre = F.array([F.lit(cluster.centre) for cluster in centres]).cast("array<array<double>>")[number]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return labelled.select("store_id", "events_count", "peak_hour", number.alias("cluster_no"), distance.alias("distance"))
+    return labelled.withColumns({"cluster_no": number, "distance": distance}).drop("profile", "label")

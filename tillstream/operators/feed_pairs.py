@@ -47,11 +47,12 @@ def pair_deliveries(lines: DataFrame, records: DataFrame, hot: HotTexts = HotTex
     Streams need watermarks on `arrived_at` and `broker_ts`.
     """
     reachable_hours = F.sequence(*(period_no(shifted("broker_ts", by), HOUR) for by in (-TOLERANCE, TOLERANCE)))
+    slicing = ("digest", "own_slice", "visited_slice")
     left = _sliced(lines, _line_bytes(), _LINE, hot.in_lines, hot.in_records).select(
-        *_LINE, "arrived_at", "digest", "own_slice", "visited_slice", period_no("arrived_at", HOUR).alias("hour")
+        *_LINE, "arrived_at", *slicing, period_no("arrived_at", HOUR).alias("hour")
     )
     right = _sliced(records, F.col("msg_value"), schemas.LOG_POSITION, hot.in_records, hot.in_lines).select(
-        *schemas.LOG_POSITION, "broker_ts", "digest", "own_slice", "visited_slice", F.explode(reachable_hours).alias("hour")
+        *schemas.LOG_POSITION, "broker_ts", *slicing, F.explode(reachable_hours).alias("hour")
     )
     tolerance = F.expr(f"INTERVAL {TOLERANCE.total_seconds():.0f} SECONDS")
     matches = [

@@ -27,7 +27,11 @@ def divergence(silver: DataFrame) -> DataFrame:
     mean, p95 = F.col("avg_delay_sec"), F.col("p95_delay_sec")
     return (
         _delays_by_minute(silver)
-        .agg(event_count().alias("events_count"), mean_delay().alias("avg_delay_sec"), percentile(95).alias("p95_delay_sec"))
+        .agg(
+            event_count().alias("events_count"),
+            mean_delay().alias("avg_delay_sec"),
+            percentile(95).alias("p95_delay_sec"),
+        )
         .withColumns({"gap_sec": p95 - mean, "ratio": F.when(mean > 0, p95 / mean)})
     )
 

@@ -37,11 +37,13 @@ def stoppages(silver: DataFrame, least_silence: timedelta = HOUR) -> DataFrame:
     periods = silver.groupBy("store_id", period_no("event_ts", least_silence).alias("period")).agg(
         F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("silent_from")
     )
+    in_order = Window.partitionBy("store_id").orderBy("period")
     silent_until = F.coalesce("resumed_at", silver.select(F.max("event_ts")).scalar())
     return (
-        periods.withColumn("resumed_at", F.lead("first_event_ts").over(Window.partitionBy("store_id").orderBy("period")))
+        periods.withColumn("resumed_at", F.lead("first_event_ts").over(in_order))
         .where(F.unix_micros(silent_until) - F.unix_micros("silent_from") >= micros(least_silence))
-        .select("store_id", "silent_from", "resumed_at", seconds_elapsed("silent_from", silent_until).alias("silent_sec"))
+        .withColumn("silent_sec", seconds_elapsed("silent_from", silent_until))
+        .select("store_id", "silent_from", "resumed_at", "silent_sec")
     )
 
 

@@ -66,7 +66,9 @@ def _mask_spans(records: DataFrame) -> DataFrame:
     """Describe each stretch of 64 offsets. Packing them into a mask shrinks the only large shuffle as much."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("msg_offset", F.lit(2**_MASK_BITS)).cast("int"))
     base = F.shiftleft(F.shiftright("msg_offset", _MASK_BITS), _MASK_BITS)
-    masks = records.groupBy(*_PARTITION, base.alias("base")).agg(F.bit_or(bit).alias("mask"), F.count("*").alias("rows"))
+    masks = records.groupBy(*_PARTITION, base.alias("base")).agg(
+        F.bit_or(bit).alias("mask"), F.count("*").alias("rows")
+    )
     digits = F.reverse(F.bin("mask"))
     holes = F.transform(F.regexp_extract_all(digits, F.lit("1(0+)")), lambda zeros: F.length(zeros))
     return masks.select(

@@ -28,7 +28,9 @@ def gaps(rows: DataFrame, time_column: str = "event_ts") -> DataFrame:
     )
 
 
-def spikes_and_drops(silver: DataFrame, lookback_minutes: int = 30, factor: int = 3, least_events: int = 5) -> DataFrame:
+def spikes_and_drops(
+    silver: DataFrame, lookback_minutes: int = 30, factor: int = 3, least_events: int = 5
+) -> DataFrame:
     """Minutes, empty ones included, whose volume is `factor` times above or below the mean just before them.
 
     The larger of the two must reach `least_events`, so that quiet hours raise nothing. Each minute hands

@@ -49,12 +49,20 @@ class Dashboard:
     def trend(self, spans: Sequence[int] | None = None) -> DataFrame:
         """The chart series for spans of days, by default the configured one."""
         spans = spans or [self._lake.settings.dashboard_days]
-        return self._load("trend", lambda metrics, now: serving.trend(self._last_days(metrics, now, max(spans)), now, spans))
+
+        def build(metrics: DataFrame, now: Column) -> DataFrame:
+            return serving.trend(self._last_days(metrics, now, max(spans)), now, spans)
+
+        return self._load("trend", build)
 
     def recent_rows(self, days: int | None = None) -> DataFrame:
         """The newest rows behind the charts."""
         days = days or self._lake.settings.dashboard_days
-        return self._load("recent_rows", lambda metrics, now: serving.recent_rows(self._last_days(metrics, now, days), now, days))
+
+        def build(metrics: DataFrame, now: Column) -> DataFrame:
+            return serving.recent_rows(self._last_days(metrics, now, days), now, days)
+
+        return self._load("recent_rows", build)
 
     def _load(self, name: str, build: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
         try:

@@ -55,7 +55,8 @@ def rehearse_gold(
 ) -> list[Run]:
     """Run the Gold job twice in an unused lake, first on the rows ingested before `restart_at`."""
     lake = lake.with_settings(max_files_per_trigger=0)
-    return [Run(run_flows(lake, [gold.flow(lake, tables)])) for _ in _deliveries(recorded_silver, lake.silver, restart_at)]
+    deliveries = _deliveries(recorded_silver, lake.silver, restart_at)
+    return [Run(run_flows(lake, [gold.flow(lake, tables)])) for _ in deliveries]
 
 
 def _deliveries(recorded: DataFrame, folder: str, restart_at: datetime) -> Iterator[int]:

@@ -73,7 +73,9 @@ TOPIC_INGEST_STREAM_SQL = f"""
 SELECT topic, partition_no, msg_offset, {_EVENT_FIELDS_SQL}, broker_ts AS _ingest_ts FROM {_RECORDS_SQL}"""
 
 
-def bronze_schema_evolution(spark: SparkSession, data_dir: DataDir, widened_at: datetime = SCHEMA_WIDENED_AT) -> DataFrame:
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: DataDir, widened_at: datetime = SCHEMA_WIDENED_AT
+) -> DataFrame:
     """Store earlier lines with the original fields and later ones with the new fields, and read them as one table."""
     lines, table = RAW_LINES.read(spark, data_dir), scratch_lake(spark).bronze
     earlier = F.col("arrived_at") < widened_at

@@ -80,7 +80,8 @@ WITH marked AS (
     FROM silver_events WINDOW store AS (PARTITION BY store_id ORDER BY event_ts))
 SELECT store_id, session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events_count,
        max(processing_delay_sec) AS max_delay_sec
-FROM (SELECT *, max(event_ts) FILTER (opens) OVER (PARTITION BY store_id ORDER BY event_ts) AS session_start FROM marked)
+FROM (SELECT *, max(event_ts) FILTER (opens) OVER (PARTITION BY store_id ORDER BY event_ts) AS session_start
+      FROM marked)
 GROUP BY store_id, session_start
 HAVING session_end + INTERVAL 2 MINUTE <= (SELECT date_trunc('millisecond', max(event_ts)) FROM silver_events)"""
 

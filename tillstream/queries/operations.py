@@ -71,7 +71,9 @@ COLD_REPLAY_FROM_BRONZE_SQL = f"""
 SELECT window_start, window_end, {sql.HEALTH_FIGURES} FROM {sql.in_closed_minutes(_REBUILT_SQL)} GROUP BY ALL"""
 
 
-def silver_restart_recovery(spark: SparkSession, data_dir: DataDir, restart_at: datetime = SILVER_RESTART_AT) -> DataFrame:
+def silver_restart_recovery(
+    spark: SparkSession, data_dir: DataDir, restart_at: datetime = SILVER_RESTART_AT
+) -> DataFrame:
     """Restart the Silver job midway, and tell for each event id which of the two runs wrote it."""
     lake = scratch_lake(spark)
     runs = rehearsal.rehearse_silver(lake, BRONZE_EVENTS.read(spark, data_dir), restart_at)
@@ -176,17 +178,19 @@ def quarantine_readmit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 QUARANTINE_READMIT_SQL = f"""
 WITH repaired AS (
-    SELECT * REPLACE (translate(trim(channel, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS channel),
+    SELECT * REPLACE (lower(regexp_extract(channel, '^ *([A-Za-z]+) *$', 1)) AS channel),
            channel AS original_channel
     FROM bronze_events ANTI JOIN {sql.VALID_BRONZE} USING (event_id))
 SELECT * FROM repaired WHERE {sql.IS_VALID}
 QUALIFY row_number() OVER (
-    PARTITION BY event_id ORDER BY _ingest_ts, event_ts, store_id, sku, qty, price, original_channel, _source_file) = 1"""
+    PARTITION BY event_id
+    ORDER BY _ingest_ts, event_ts, store_id, sku, qty, price, original_channel, _source_file) = 1"""
 
 
 def silver_compaction(spark: SparkSession, data_dir: DataDir, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite Silver into well-sized files, and count the rows and files of each date as written."""
-    compacted = compact(spark, SILVER_EVENTS.path(data_dir), scratch_lake(spark).silver, "event_date", target_file_bytes)
+    source, target = SILVER_EVENTS.path(data_dir), scratch_folder(spark, "compacted")
+    compacted = compact(spark, source, target, "event_date", target_file_bytes)
     data_files = compacted.select("event_date", "_metadata.file_name").distinct()
     file_counts = data_files.groupBy("event_date").agg(F.count("*").alias("file_count"))
     return accounting.silver_partitions(compacted).join(file_counts, "event_date")
@@ -201,4 +205,5 @@ def silver_date_range_read(
 
 
 SILVER_DATE_RANGE_READ_SQL = f"""
-SELECT event_id, {sql.CONTENT}, event_date FROM silver_events WHERE event_date BETWEEN '{READ_FIRST}' AND '{READ_LAST}'"""
+SELECT event_id, {sql.CONTENT}, event_date FROM silver_events
+WHERE event_date BETWEEN '{READ_FIRST}' AND '{READ_LAST}'"""

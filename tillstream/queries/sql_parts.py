@@ -73,7 +73,8 @@ def in_minutes(table: str, instant: str = "event_ts") -> str:
 
 def in_closed_minutes(table: str, instant: str = "event_ts") -> str:
     """The same for the minutes that end at least 2 minutes before the table's greatest instant."""
-    return f"(SELECT * FROM {in_minutes(table, instant)} QUALIFY window_end <= max({instant}) OVER () - INTERVAL 2 MINUTE)"
+    watermark = f"max({instant}) OVER () - INTERVAL 2 MINUTE"
+    return f"(SELECT * FROM {in_minutes(table, instant)} QUALIFY window_end <= {watermark})"
 
 
 def gaps(table: str, instant: str) -> str:

@@ -29,7 +29,8 @@ def gold_replay_parity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 GOLD_REPLAY_PARITY_SQL = f"""
 SELECT window_start, {sql.count_if("late IS NOT TRUE")} AS live_count, count(*) AS replay_count,
-       CASE WHEN live_count = replay_count THEN 'same' WHEN live_count = 0 THEN 'only_replay' ELSE 'changed' END AS status
+       CASE WHEN live_count = replay_count THEN 'same' WHEN live_count = 0 THEN 'only_replay'
+            ELSE 'changed' END AS status
 FROM (SELECT *, window_end <= {sql.HIGH_WATER} - INTERVAL 2 MINUTE AS late FROM {_MINUTES})
 GROUP BY window_start"""
 
@@ -130,7 +131,8 @@ WITH grid AS (
     SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS window_start
     FROM {_MINUTES}),
 counts AS (
-    SELECT window_start, count(event_id) AS events_count FROM grid LEFT JOIN {_MINUTES} USING (window_start) GROUP BY ALL),
+    SELECT window_start, count(event_id) AS events_count
+    FROM grid LEFT JOIN {_MINUTES} USING (window_start) GROUP BY ALL),
 judged AS (
     SELECT *, sum(events_count) OVER half_hour AS earlier FROM counts
     WINDOW half_hour AS (ORDER BY window_start ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
@@ -150,7 +152,8 @@ FRESHNESS_TIMELINE_SQL = f"""
 WITH checks AS (
     SELECT unnest(generate_series({sql.minute("min(_ingest_ts)")}, max(_ingest_ts), INTERVAL 1 MINUTE)) AS check_ts
     FROM silver_events),
-seen AS (SELECT DISTINCT _ingest_ts, max(event_ts) OVER (ORDER BY _ingest_ts) AS latest_event_ts_seen FROM silver_events)
+seen AS (
+    SELECT DISTINCT _ingest_ts, max(event_ts) OVER (ORDER BY _ingest_ts) AS latest_event_ts_seen FROM silver_events)
 SELECT check_ts, latest_event_ts_seen, {sql.seconds_elapsed("latest_event_ts_seen", "check_ts")} AS freshness_gap_sec,
        {sql.freshness_status("freshness_gap_sec")} AS status
 FROM checks ASOF JOIN seen ON check_ts >= _ingest_ts"""

@@ -62,4 +62,5 @@ class _Appender:
             first_date = rows.agg(F.min("window_date")).first()[0]
             stored = read_table(spark, path, table.schema).where(F.col("window_date") >= first_date)
             rows = rows.join(stored, list(table.key), "left_anti").select(rows.columns)
-        writers.append(rows.repartition("window_date").sortWithinPartitions("window_date", *table.key), path, "window_date")
+        one_file_per_date = rows.repartition("window_date").sortWithinPartitions("window_date", *table.key)
+        writers.append(one_file_per_date, path, "window_date")

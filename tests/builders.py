@@ -124,3 +124,11 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a test's checkpoint as a crash would that came after the last batch's write, before its commit."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tillstream tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")

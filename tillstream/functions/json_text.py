@@ -1,6 +1,8 @@
 """Strict reading of text that should be one JSON object."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_tillstream_end_of_text"
+_END_FIELD = StructField(_END_MARK, StringType())
 
 
 def is_blank(text: Column) -> Column:
@@ -24,11 +27,20 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     The struct itself is null unless the text is exactly one complete JSON object.
     """
-    return _sole_value(text, StructType([*schema, StructField(_END_MARK, StringType())]))
+    is_flat = not any(isinstance(field.dataType, (ArrayType, MapType, StructType)) for field in schema)
+
+    # Spark can take broken syntax inside a value for a mistyped field and read on. Wherever a field may
+    # have been given up, the syntax is therefore checked again by itself.
+    def if_sound(fields: Column) -> Column:
+        all_read = reduce(and_, (fields[name].isNotNull() for name in schema.names), F.lit(is_flat))
+        return F.when(all_read | is_object(text), fields)
+
+    return _let(_sole_value(text, StructType([*schema, _END_FIELD])), if_sound)
 
 
 def is_object(text: Column) -> Column:
-    return parse_object(text, StructType()).isNotNull()
+    """Whether the text is exactly one complete JSON object."""
+    return _sole_value(text, StructType([_END_FIELD])).isNotNull()
 
 
 def string_field(text: Column, name: str) -> Column:

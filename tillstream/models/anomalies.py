@@ -41,12 +41,12 @@ class _Normal:
 def score_minutes(silver: DataFrame) -> DataFrame:
     """One row per minute from the first event to the last, empty minutes included.
 
-    The normal spread is learned twice, the second time without the anomalies that the first one found,
-    so that a large incident does not hide the smaller ones.
+    The normal spread is learned from the minutes with events, and then once more without the anomalies
+    found so far, so that a large incident does not hide the smaller ones.
     """
     residuals = materialize(_residuals(materialize(_minutes(silver))))
-    rough = _learn(residuals)
-    score = _learn(residuals.where(rough.distance() <= ANOMALY_SCORE)).distance()
+    observed = residuals.where(F.col("events") > 0)
+    score = _learn(observed.where(_learn(observed).distance() <= ANOMALY_SCORE)).distance()
     strongest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS))
     return residuals.withColumn("anomaly_score", score).select(
         period_start(F.col("minute")).alias("window_start"),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream import schemas
@@ -28,13 +28,14 @@ def layer_sizes(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def silver_partitions(silver: DataFrame) -> DataFrame:
+def silver_partitions(silver: DataFrame, *more_figures: Column) -> DataFrame:
     """Rows, units and time covered per event date."""
     return silver.groupBy("event_date").agg(
         F.count("*").alias("row_count"),
         F.sum("qty").alias("units"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
+        *more_figures,
     )
 
 

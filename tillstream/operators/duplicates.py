@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.operators.components import connected_components
 from tillstream.operators.silver import valid_rows
-from tillstream.operators.skew import with_group_totals
+from tillstream.operators.skew import possibly_repeated, with_group_totals
+from tillstream.sources.workspace import materialize
 
 
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """Ids with several rows, valid or not: a `redelivery` if all rows say the same, else a `conflict`."""
     return (
-        bronze.where(F.col("event_id").isNotNull())
+        possibly_repeated(bronze.where(F.col("event_id").isNotNull()), ["event_id"])
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
@@ -38,7 +39,7 @@ def retry_clusters(bronze: DataFrame) -> DataFrame:
 def _content_links(events: DataFrame) -> DataFrame:
     """An edge from each id to the least id of the same content: n - 1 edges for n ids, never all pairs."""
     content = list(schemas.CONTENT_COLUMNS)
-    deliveries = events.select(*content, "event_id").distinct()
+    deliveries = materialize(possibly_repeated(events.select(*content, "event_id"), content).distinct())
     return (
         with_group_totals(deliveries, content, "event_id", F.min, {"low": "event_id"})
         .where(F.col("event_id") != F.col("low"))

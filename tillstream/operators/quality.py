@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions import rules
 from tillstream.functions.instants import seconds_between, utc_date
 from tillstream.operators.silver import rejected_rows
-from tillstream.operators.skew import with_group_totals
 from tillstream.operators.windows import aggregate_windows
+from tillstream.sources.workspace import materialize
 
 
 def rule_violations(bronze: DataFrame) -> DataFrame:
@@ -40,11 +40,11 @@ def rejects_with_reasons(bronze: DataFrame) -> DataFrame:
 
 def reject_rates_by_store(bronze: DataFrame) -> DataFrame:
     """Per ingest date and store, the share of rejected rows beside that of the whole day."""
-    stores = bronze.groupBy(utc_date("_ingest_ts").alias("ingest_date"), "store_id").agg(*_reject_figures())
-    totals = {"day_rows": "row_count", "day_bad_rows": "bad_rows"}
-    return with_group_totals(stores, ["ingest_date"], "store_id", F.sum, totals).select(
-        *stores.columns, (F.col("day_bad_rows") / F.col("day_rows")).alias("day_reject_rate")
-    )
+    ingest_date = utc_date("_ingest_ts").alias("ingest_date")
+    stores = materialize(bronze.groupBy(ingest_date, "store_id").agg(*_reject_figures()))
+    day_rate = (F.sum("bad_rows") / F.sum("row_count")).alias("day_reject_rate")
+    one_row_per_date = F.broadcast(stores.groupBy("ingest_date").agg(day_rate))
+    return stores.join(one_row_per_date, "ingest_date")
 
 
 def reject_rates_by_minute(bronze: DataFrame) -> DataFrame:

@@ -50,13 +50,23 @@ def with_group_totals(
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """Left-join a lookup with one row per key and columns of fixed width.
+    """Inner-join a lookup with one row per key and columns of fixed width.
 
     The lookup is counted first. A small one is broadcast, so that `rows` is not shuffled at all; a large
     one is joined by a plain shuffle of both sides, which lets adaptive execution split hot keys.
     """
     stored = materialize(lookup)
-    return rows.join(stored.hint("broadcast" if stored.count() <= broadcast_limit else "merge"), list(keys), "left")
+    return rows.join(stored.hint("broadcast" if stored.count() <= broadcast_limit else "merge"), list(keys))
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the rare others whose key shares a hash.
+
+    Counting 8-byte hashes is cheap, and leaves few rows for work that only concerns repeats.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return join_lookup(hashed, repeated, ["_hash"]).drop("_hash")
 
 
 def surplus_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

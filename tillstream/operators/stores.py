@@ -34,11 +34,13 @@ def stoppages(silver: DataFrame, least_silence: timedelta = HOUR) -> DataFrame:
 
     Such a silence cannot lie inside a period of that length, so each period's first and last event suffice.
     """
-    periods = silver.groupBy("store_id", period_no("event_ts", least_silence).alias("period")).agg(
-        F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("silent_from")
+    periods = materialize(
+        silver.groupBy("store_id", period_no("event_ts", least_silence).alias("period")).agg(
+            F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("silent_from")
+        )
     )
     in_order = Window.partitionBy("store_id").orderBy("period")
-    silent_until = F.coalesce("resumed_at", silver.select(F.max("event_ts")).scalar())
+    silent_until = F.coalesce("resumed_at", periods.select(F.max("silent_from")).scalar())
     return (
         periods.withColumn("resumed_at", F.lead("first_event_ts").over(in_order))
         .where(F.unix_micros(silent_until) - F.unix_micros("silent_from") >= micros(least_silence))

@@ -15,7 +15,7 @@ from tillstream.sources.workspace import materialize
 
 def gaps(rows: DataFrame, time_column: str = "event_ts") -> DataFrame:
     """The unbroken runs of minutes without a row, between the first and the last minute with one."""
-    minutes = rows.select(period_no(time_column).alias("minute")).distinct()
+    minutes = materialize(rows.select(period_no(time_column).alias("minute")).distinct())
     minute, previous = F.col("minute"), F.col("previous")
     return (
         running_max(minutes, "minute", "minute", "previous", MINUTES_PER_DAY, strictly_before=True)

@@ -46,19 +46,9 @@ def merge_into_silver(lake: Lake, bronze: DataFrame) -> str:
 
     A stored event always wins, and rejects that the quarantine holds already are not added again.
     """
+    writers.require_batch_table(lake.spark, lake.silver)
     run_id = silver.new_run_id()
-
-    def add_rejects() -> None:
-        rejects = silver.rejected_rows(bronze).select(schemas.BRONZE.names)
-        if files.has_data(lake.spark, lake.quarantine):
-            first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
-            rejects = surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))
-        rows = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
-        writers.append(rows, lake.quarantine, "ingest_date")
-
-    for path in (lake.silver, lake.quarantine):
-        writers.require_batch_table(lake.spark, path)
-    run_concurrently(lake.spark, [partial(add_new_events, lake, bronze, run_id), add_rejects])
+    run_concurrently(lake.spark, [partial(add, lake, bronze, run_id) for add in (add_new_events, _add_new_rejects)])
     return run_id
 
 
@@ -84,6 +74,17 @@ def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
     return readmitted
 
 
+def _add_new_rejects(lake: Lake, bronze: DataFrame, run_id: str) -> None:
+    rejects = silver.rejected_rows(bronze).select(schemas.BRONZE.names)
+    if files.has_data(lake.spark, lake.quarantine):
+        first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
+        rejects = surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))
+    # A quarantine that the Silver job keeps takes no batch writes, but normally lacks nothing either.
+    if not (writers.belongs_to_file_sink(lake.spark, lake.quarantine) and rejects.isEmpty()):
+        rows = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
+        writers.append(rows, lake.quarantine, "ingest_date")
+
+
 def _upsert_table(lake: Lake, window_cells: DataFrame, table: GoldTable) -> None:
     path = lake.gold(table)
     writers.finish_interrupted_swaps(lake.spark, path)

@@ -1,6 +1,7 @@
 """Cold replay: rebuilding everything that is derived from Bronze."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, VerificationError
 from tillstream.functions import rules
 from tillstream.lake import Lake
@@ -38,7 +40,8 @@ def cold_replay(lake: Lake) -> Lake:
     if pinned := [name for name in _DERIVED_PATH_SETTINGS if getattr(lake.settings, name)]:
         raise ConfigurationError(f"a replay chooses new folders itself; unset {', '.join(pinned)}")
     require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
-    census = take_census(lake.read_bronze())
+    by_content = lake.settings.silver_dedup == Dedup.CONTENT
+    census = take_census(lake.read_bronze(), schemas.CONTENT_COLUMNS if by_content else ["event_id"])
     folder = files.OwnFolder(lake.spark, lake.rebuilds, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
     rebuilt = replace(lake, build=folder.path)
     run_derived_layers(rebuilt)
@@ -48,9 +51,10 @@ def cold_replay(lake: Lake) -> Lake:
     return rebuilt
 
 
-def take_census(bronze: DataFrame) -> BronzeCensus:
+def take_census(bronze: DataFrame, key: Sequence[str]) -> BronzeCensus:
+    """Count Bronze's rows, and those valid ones that repeat the `key` of another."""
     valid = rules.is_valid()
-    duplicates = F.count_if(valid) - F.count_distinct(F.when(valid, F.col("event_id")))
+    duplicates = F.count_if(valid) - F.count_distinct(*(F.when(valid, F.col(name)) for name in key))
     return BronzeCensus(*bronze.agg(F.count("*"), duplicates, F.unix_micros(F.max("_ingest_ts"))).first())
 
 

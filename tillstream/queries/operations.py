@@ -191,9 +191,7 @@ def silver_compaction(spark: SparkSession, data_dir: DataDir, target_file_bytes:
     """Rewrite Silver into well-sized files, and count the rows and files of each date as written."""
     source, target = SILVER_EVENTS.path(data_dir), scratch_folder(spark, "compacted")
     compacted = compact(spark, source, target, "event_date", target_file_bytes)
-    data_files = compacted.select("event_date", "_metadata.file_name").distinct()
-    file_counts = data_files.groupBy("event_date").agg(F.count("*").alias("file_count"))
-    return accounting.silver_partitions(compacted).join(file_counts, "event_date")
+    return accounting.silver_partitions(compacted, F.count_distinct("_metadata.file_name").alias("file_count"))
 
 
 def silver_date_range_read(

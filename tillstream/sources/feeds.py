@@ -20,19 +20,22 @@ def stream_landing(
     spark: SparkSession, path: str, landing_format: LandingFormat, max_files: int | None = None
 ) -> DataFrame:
     """`read_landing` as a stream."""
-    require_path(spark, path, "The landing folder")
     if landing_format == LandingFormat.LINE_ARCHIVE:
         return stream_table(spark, path, schemas.RAW_LINES, max_files)
     return _lines_of(rate_limited(spark, max_files).text(stream_path(spark, path)))
 
 
+def require_topic(spark: SparkSession, settings: Settings) -> None:
+    if settings.topic_archive_path:
+        require_path(spark, settings.topic_archive_path, "The topic archive")
+    elif not settings.broker_servers:
+        raise ConfigurationError("set topic_archive_path or broker_servers to read the topic")
+
+
 def stream_topic(spark: SparkSession, settings: Settings, max_files: int | None = None) -> DataFrame:
     """Topic records from a consumer's Parquet archive, or else from Kafka through Spark's connector."""
     if settings.topic_archive_path:
-        require_path(spark, settings.topic_archive_path, "The topic archive")
         return stream_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS, max_files)
-    if not settings.broker_servers:
-        raise ConfigurationError("set topic_archive_path or broker_servers to read the topic")
     options = {"kafka.bootstrap.servers": settings.broker_servers, "subscribe": settings.topics}
     return records_of(spark.readStream.format("kafka").options(**options, startingOffsets="earliest").load())
 

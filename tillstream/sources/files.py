@@ -94,12 +94,11 @@ class OwnFolder:
     """A folder under a fresh random name: the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self._spark = spark
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._system, self._target = _locate(spark, self.path)
 
     def discard(self) -> None:
-        system, target = _locate(self._spark, self.path)
-        system.delete(target, True)
+        self._system.delete(self._target, True)
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:

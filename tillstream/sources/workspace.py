@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.errors import ConfigurationError
@@ -25,8 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return files.OwnFolder(spark, shared_folder(spark), label).path
+    """An unused path in the shared folder. What is written there is removed when this process ends."""
+    folder = files.OwnFolder(spark, shared_folder(spark), label)
+    atexit.register(_discard_if_reachable, folder)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _discard_if_reachable(folder: files.OwnFolder) -> None:
+    with suppress(Py4JError, OSError):
+        folder.discard()
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tillstream-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -68,9 +68,13 @@ def finish_interrupted_swaps(spark: SparkSession, path: str) -> None:
                 files.move(spark, files.join(staged, partition), files.join(path, partition))
 
 
+def belongs_to_file_sink(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, files.join(path, SINK_LOG))
+
+
 def require_batch_table(spark: SparkSession, path: str) -> None:
     """Refuse a folder that a streaming file sink owns: its readers would never see a batch job's files."""
-    if files.exists(spark, files.join(path, SINK_LOG)):
+    if belongs_to_file_sink(spark, path):
         raise UnsafeTargetError(f"{path} belongs to a streaming file sink; work on a compacted copy of it")
 
 

@@ -8,12 +8,14 @@ from tillstream.lake import Lake
 from tillstream.operators.bronze import decode_lines, decode_records
 from tillstream.sources import feeds
 from tillstream.sources.evolution import register_schema
+from tillstream.sources.tables import require_path
 from tillstream.streaming import dedup
 from tillstream.streaming.flows import FileSink, Flow
 
 
 def from_files(lake: Lake) -> Flow:
     """Ingest the landing folder."""
+    require_path(lake.spark, lake.landing, "The landing folder")
 
     def rows(max_files: int | None) -> DataFrame:
         lines = feeds.stream_landing(lake.spark, lake.landing, lake.settings.landing_format, max_files)
@@ -27,6 +29,7 @@ def from_topic(lake: Lake) -> Flow:
 
     Spark reads each offset of a broker once by itself. A consumer's archive may hold some twice.
     """
+    feeds.require_topic(lake.spark, lake.settings)
 
     def rows(max_files: int | None) -> DataFrame:
         records = feeds.stream_topic(lake.spark, lake.settings, max_files).drop("msg_key")

@@ -82,6 +82,8 @@ def feed_pairs(lake: Lake) -> Flow:
     spark, settings, name = lake.spark, lake.settings, "feed_pairs"
     if settings.landing_format != LandingFormat.LINE_ARCHIVE or not settings.topic_archive_path:
         raise ConfigurationError("pairing the feeds needs landing_format = line_archive and a topic_archive_path")
+    require_table(spark, lake.landing, schemas.RAW_LINES, "The line archive")
+    require_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS, "The topic archive")
 
     def hot_texts() -> HotTexts:
         path = files.join(lake.checkpoint(name), "_hot_texts.json")

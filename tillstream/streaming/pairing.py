@@ -50,11 +50,11 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
 
 
 def _require_same_batch(spark: SparkSession, checkpoint: str, output: str) -> None:
-    """Catch a half restored from an older backup. A crash can leave the sink one batch ahead, no more."""
+    """Catch a half restored from an older backup. The sink may only be ahead by a batch that was begun."""
     log = files.join(output, SINK_LOG)
     if files.exists(spark, log):
         written, committed = _last_batch(spark, log), last_committed_batch(spark, checkpoint)
-        if written - committed not in (0, 1):
+        if not committed <= written <= _last_batch(spark, files.join(checkpoint, "offsets")):
             raise UnsafeTargetError(f"{output} is at batch {written}, but {checkpoint} at {committed}; {_ADVICE}")
 
 

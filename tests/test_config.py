@@ -1,3 +1,7 @@
+import re
+from dataclasses import fields
+from pathlib import Path
+
 import pytest
 
 from tillstream.config import Dedup, Settings, load_settings
@@ -6,10 +10,18 @@ from tillstream.errors import ConfigurationError
 
 def test_defaults():
     settings = load_settings(environment={})
-    assert (settings.bronze_trigger, settings.trigger, settings.max_files_per_trigger) == ("10 seconds", "60 seconds", 30)
+    assert (settings.bronze_trigger, settings.trigger) == ("10 seconds", "60 seconds")
+    assert settings.max_files_per_trigger == 30
     assert (settings.silver_lateness, settings.gold_lateness) == ("10 minutes", "2 minutes")
 
 
+def test_the_example_file_names_every_setting_and_changes_no_default():
+    example = Path(__file__).parents[1] / "settings.example.toml"
+    named = re.findall(r"^(?:# )?(\w+) = ", example.read_text(), re.MULTILINE)
+    assert named == [field.name for field in fields(Settings)]
+    assert load_settings(str(example), {}) == Settings()
+
+
 def test_the_environment_wins_over_the_file_and_the_file_over_the_defaults(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('metrics_path = "from-file"\ndashboard_days = 3\nextended_fields = true\nsilver_dedup = "content"')

@@ -51,6 +51,7 @@ class Settings:
     bronze_trigger: str = "10 seconds"
     trigger: str = "60 seconds"
     max_files_per_trigger: int = 30
+    max_records_per_trigger: int | None = None
     state_partitions: int | None = None
     silver_dedup: Dedup | None = None
     silver_lateness: str = "10 minutes"

@@ -28,16 +28,17 @@ def table(spark, rows, *names):
     return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))))
 
 
-def test_running_totals_cross_blocks_and_treat_ties_alike(spark):
+@pytest.mark.parametrize("levels", [1, 2])
+def test_running_totals_cross_blocks_and_treat_ties_alike(spark, levels):
     dice = random.Random(4)
     points = [(dice.choice("ab"), dice.randint(-60, 60), dice.randint(-9, 9) + number) for number in range(150)]
     rows = table(spark, points, "series", "position", "value")
 
-    sums = running_sum(rows, "value", "position", "total", block_size=7, by=["series"])
+    sums = running_sum(rows, "value", "position", "total", block_size=7, by=["series"], levels=levels)
     expected = [(s, p, sum(v for t, q, v in points if t == s and q <= p)) for s, p, _ in points]
     assert values(sums, "series", "position", "total") == sorted(expected)
 
-    maxima = running_max(rows, "value", "position", "before", block_size=7, strictly_before=True)
+    maxima = running_max(rows, "value", "position", "before", block_size=7, strictly_before=True, levels=levels)
     expected = [(p, max((v for _, q, v in points if q < p), default=None)) for _, p, _ in points]
     assert Counter(values(maxima, "position", "before")) == Counter(expected)
 
@@ -82,6 +83,15 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, limit, join):
     assert values(joined, "id", "found") == [(0, 10), (1, 11)]
 
 
+@pytest.mark.parametrize(("limit", "passed"), [(3, ["", "a", "a"]), (2, [None, "", "A", "a", "a"])])
+def test_a_key_filter_keeps_all_wanted_rows_and_broadcasts_only_up_to_its_limit(spark, limit, passed):
+    wanted = table(spark, [("a",), ("a",), ("",)], "id")
+    rows = table(spark, [("a",), ("A",), ("a",), ("",), (None,)], "id")
+    narrowed = rows.transform(skew.key_filter(wanted, "id", broadcast_limit=limit))
+    assert values(narrowed, "id") == passed
+    assert ("Broadcast" in physical_plan(narrowed)) == (limit == 3)
+
+
 def components_by_search(edges):
     neighbours = defaultdict(set)
     for one, other in edges:

@@ -25,6 +25,7 @@ def test_the_streams_and_their_readers(lake, run, tmp_path):
     for job in ("bronze", "silver", "gold"):
         run(job, "--once")
     run("monitor", "latency_alerts", "store_freshness", "--once")
+    assert "latency_alerts" in run("progress")
     assert "critical" in run("dashboard")
     assert "freshness_gap_sec" in run("sql", "health_report")
     run("query", "silver_partition_counts", "--output", tmp_path / "counts")
@@ -48,6 +49,9 @@ def test_a_scheduled_run_and_its_repairs(lake, run, tmp_path):
     assert values(lake.read_silver(), "event_id") == ["a", "c"]
     run("replay")
     assert counts() == [(at(0), 1)]
+    run("compare", "--output", tmp_path / "compared")
+    compared = lake.spark.read.parquet(str(tmp_path / "compared")).where(f"table_name = '{EVENTS.name}'")
+    assert values(compared, "same", "changed", "only_stored", "only_rebuilt") == [(0, 1, 1, 0)]
 
 
 def test_queries_are_listed_and_run_on_a_folder(run, sample_dir):
@@ -57,6 +61,7 @@ def test_queries_are_listed_and_run_on_a_folder(run, sample_dir):
 
 def test_mistakes_end_with_a_message_instead_of_a_traceback(run):
     assert "Silver is missing" in run("gold", status=2)
+    assert "record of batches is missing" in run("progress", status=2)
     assert "neither an SQL file" in run("sql", "nothing.sql", status=2)
     assert "unknown settings: colour" in run("--set", "colour=red", "run", status=2)
     assert "NAME=VALUE" in run("--set", "colour", "run", status=2)

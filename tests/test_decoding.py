@@ -117,6 +117,6 @@ def test_bronze_keeps_the_bytes_that_it_could_not_read(spark):
 
 
 def test_kafka_rows_become_topic_records(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    kafka_rows = spark.createDataFrame([(None, b"{}", "orders", 0, 7, NOON, 0)], columns)
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    kafka_rows = spark.createDataFrame([(None, b"{}", "orders", 0, 7, NOON, 0)], f"{columns}, timestampType int")
     assert records(records_of(kafka_rows)) == [record_row(7)]

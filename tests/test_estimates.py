@@ -106,7 +106,7 @@ def test_clipping_in_tasks_and_in_passes_agree_on_odd_stores(spark, task_limit):
         4: [1, 2, 3] * 10 + [40, -900, 10**6, 6 * 10**10],
         5: [-1, 1] + [0] * 16,
     }
-    rows = [silver_row(store_id=store) | {"processing_delay_sec": d} for store, delays in stores.items() for d in delays]
+    rows = [silver_row(store_id=store) | {"processing_delay_sec": d} for store in stores for d in stores[store]]
     found = delay_baselines(frame(spark, rows, schemas.SILVER), task_limit)
     assert values(found, *found.columns) == [(store, *clipped_by_brute_force(d)) for store, d in stores.items()]
 
@@ -195,7 +195,12 @@ def test_few_profiles_are_a_cluster_each(spark):
 
 def test_planted_incidents_get_the_highest_anomaly_scores_and_a_daily_deal_does_not(spark):
     dice = random.Random(8)
-    planted = {at(10, days=1): "volume", at(20, days=2): "delay", at(30, days=3): "mobile_share", at(40, days=2): "volume"}
+    planted = {
+        at(10, days=1): "volume",
+        at(20, days=2): "delay",
+        at(30, days=3): "mobile_share",
+        at(40, days=2): "volume",
+    }
     rows = []
     for start in (at(minute, days=day) for day in range(5) for minute in range(60)):
         usual = dice.randint(36, 44) * (3 if start.minute < 5 else 1)
@@ -208,7 +213,16 @@ def test_planted_incidents_get_the_highest_anomaly_scores_and_a_daily_deal_does_
     assert {row["window_start"]: row["main_signal"] for row in scores if row["is_anomaly"]} == planted
 
 
-@pytest.mark.parametrize("query", [estimates.volume_forecast, estimates.late_arrival_model, estimates.minute_anomaly_scores])
+def test_an_event_from_a_reset_clock_does_not_make_silence_the_norm(spark):
+    rows = [silver_row(event_ts=at(minute, days=day)) for day in range(4) for minute in range(5)] * 20
+    events = frame(spark, [*rows, silver_row(event_ts=at(days=-40))], schemas.SILVER)
+    busy_minutes = anomalies.score_minutes(events).where("events_count = 20")
+    assert values(busy_minutes, "expected_events", "is_anomaly") == [(20.0, False)] * 20
+
+
+@pytest.mark.parametrize(
+    "query", [estimates.volume_forecast, estimates.late_arrival_model, estimates.minute_anomaly_scores]
+)
 def test_models_give_finite_figures_on_odd_tables_and_no_rows_on_empty_ones(spark, awkward_dir, empty_dir, query):
     figures = query(spark, awkward_dir).drop("typical_delay_sec").toArrow().to_pandas().select_dtypes("number")
     assert len(figures) and np.isfinite(figures).all(axis=None) and (figures >= 0).all(axis=None)

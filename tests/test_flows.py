@@ -38,7 +38,8 @@ def test_the_file_limit_holds_only_after_the_opening_backlog(lake):
     lake = lake.with_settings(max_files_per_trigger=2)
     ingest(lake, *"abcde")
     ingest(lake, *"fghij")
-    assert values(read_progress(lake.spark, lake.progress), "batch_id", "input_rows") == [(0, 5), (1, 2), (2, 2), (3, 1)]
+    batches = read_progress(lake.spark, lake.progress)
+    assert values(batches, "batch_id", "input_rows") == [(0, 5), (1, 2), (2, 2), (3, 1)]
     assert all(lake.spark.conf.get(key, None) is None for key in STREAM_OPTIONS if "streaming" in key)
 
 

@@ -59,6 +59,11 @@ def test_calendar_parts_are_utc_and_floor_before_the_epoch(spark):
     assert_maps(spark, instants.floor_to, {at(seconds=59.999): at(), just_before: EPOCH - instants.MINUTE})
 
 
+def test_a_range_of_dates_runs_from_midnight_to_midnight_in_utc(spark):
+    cases = {at(-720, -1e-6): False, at(-720): True, at(720, -1e-6, days=1): True, at(720, days=1): False}
+    assert_maps(spark, lambda _: instants.on_dates("x", date(2025, 9, 4), date(2025, 9, 5)), cases)
+
+
 def test_floored_and_elapsed_seconds_differ(spark):
     start = F.lit(at(seconds=0.9))
     ends = [at(seconds=2.1), at(seconds=-5), None]

@@ -41,7 +41,8 @@ def test_an_open_session_survives_a_restart(lake):
 def test_each_event_is_in_twelve_rolling_windows(lake):
     after_events(lake, monitors.rolling_health, silver_row("a", at(0)), silver_row("b", at(30), channel="store"))
     windows = after_events(lake, monitors.rolling_health, silver_row("c", at(200), channel="mobile"))
-    assert values(windows.where("channel = 'web'"), "window_end", "events_count") == [(at(m), 1) for m in range(5, 61, 5)]
+    expected = [(at(minutes), 1) for minutes in range(5, 61, 5)]
+    assert values(windows.where("channel = 'web'"), "window_end", "events_count") == expected
 
 
 def test_reject_rates_count_rows_without_an_event_time(lake):

@@ -7,7 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import add_file, at, bronze_row, data_files, event_json, frame, land, metrics_row, silver_row, values
+from tests.builders import (
+    add_file,
+    at,
+    bronze_row,
+    data_files,
+    event_json,
+    frame,
+    land,
+    metrics_row,
+    silver_row,
+    values,
+)
 from tests.compare import assert_same_rows
 from tillstream import schemas
 from tillstream.config import Dedup
@@ -83,8 +94,8 @@ def test_a_rehearsal_refuses_a_lake_in_use(lake):
 def test_a_backfill_replaces_its_dates_and_no_others(lake):
     store_silver(lake, [silver_row("before", at(days=-1)), silver_row("wrong"), silver_row("stale", at(days=1))])
     outside = {name: changed for name, changed in data_files(lake.silver).items() if "2025-09-03" in name}
-    deliveries = [bronze_row("right"), bronze_row("before"), bronze_row("first came later", at(days=5), _ingest_ts=at())]
-    add_file(lake.bronze, [*deliveries, bronze_row("first came later")], schemas.BRONZE)
+    redated = [bronze_row("first came later", at(days=5), _ingest_ts=at()), bronze_row("first came later")]
+    add_file(lake.bronze, [bronze_row("right"), bronze_row("before"), *redated], schemas.BRONZE)
     for _ in range(2):
         repair.backfill_silver(lake, date(2025, 9, 4), date(2025, 9, 5))
         assert values(lake.read_silver(), "event_id", "event_ts") == [("before", at(days=-1)), ("right", at())]
@@ -95,7 +106,8 @@ def test_a_backfill_replaces_its_dates_and_no_others(lake):
 
 def test_a_merge_after_a_partial_one_adds_no_row_twice(lake):
     store_silver(lake, [silver_row("stored", qty=1)])
-    rows = [bronze_row(None), bronze_row("a"), bronze_row(None), bronze_row("stored", qty=2), bronze_row("b", at(days=-90))]
+    rows = [bronze_row(None), bronze_row("a"), bronze_row(None), bronze_row("stored", qty=2)]
+    rows.append(bronze_row("b", at(days=-90)))
     for merged in (rows[:2], rows, rows):
         repair.merge_into_silver(lake, frame(lake.spark, merged, schemas.BRONZE))
     assert values(lake.read_silver(), "event_id", "qty") == [("a", 1), ("b", 1), ("stored", 1)]
@@ -115,6 +127,17 @@ def test_an_upsert_rewrites_only_dates_with_computed_windows(lake):
         assert all(values(lake.read_gold(table), "window_start") == [at(1), at(2)] for table in GOLD_TABLES[:3])
 
 
+def test_a_window_that_was_upserted_while_open_is_replaced_when_it_closes(lake):
+    add_file(lake.bronze, [bronze_row("a", at(0)), bronze_row("b", at(5)), bronze_row("c", at(6))], schemas.BRONZE)
+    run_derived_layers(lake)
+    repair.upsert_gold(lake, lake.read_silver())
+    add_file(lake.bronze, [bronze_row("d", at(5, 30)), bronze_row("e", at(8))], schemas.BRONZE)
+    batches = run_derived_layers(lake)
+    assert values(lake.read_gold(EVENTS), "window_start", "events_count") == [(at(0), 1), (at(5), 2), (at(6), 1)]
+    assert all(lake.read_gold(table).count() == 3 for table in GOLD_TABLES)
+    assert [batch.input_rows for batch in batches if batch.stream == "silver"] == [2]
+
+
 def test_readmitted_and_remaining_rows_make_up_the_quarantine(lake, tmp_path):
     rows = [bronze_row("a", channel=" WEB")] * 2 + [bronze_row("b"), bronze_row("b", channel="Web")]
     repair.merge_into_silver(lake, frame(lake.spark, [*rows, bronze_row("c", channel="Web", qty=0)], schemas.BRONZE))

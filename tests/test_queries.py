@@ -1,20 +1,42 @@
 """Every query against plain SQL, on realistic, awkward and empty tables."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import physical_plan
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tillstream import schemas
 from tillstream.queries import catalog, cleaning, gold, operations, quality, serving, statement_of
 
 STATED = {name: query for name, query in catalog().items() if statement_of(query)}
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The plan and rows of each selected case. They run a few at a time, since each leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = STATED[name](spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, statement_of(query)))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_returns_what_its_sql_states(request, runs, tables, name):
+    plan, rows = runs[name, tables].result()
+    assert_same_rows(rows, run_sql(request.getfixturevalue(tables), statement_of(STATED[name])))
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 
 
 @pytest.mark.parametrize("name", STATED)

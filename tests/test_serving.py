@@ -46,7 +46,8 @@ def test_the_dashboard_opens_only_the_dates_that_it_shows(lake, caplog):
         assert values(dashboard.headline(), "window_start", "freshness_status") == [(at(0), "healthy")]
         assert values(dashboard.trend(), "window_start") == [at(1, days=-1), at(0)]
         assert dashboard.recent_rows(days=3).count() == 3
-    assert caplog.messages == [f"query={q} outcome=ok rows={n}" for n, q in enumerate(["headline", "trend", "recent_rows"], 1)]
+    sizes = {"headline": 1, "trend": 2, "recent_rows": 3}
+    assert caplog.messages == [f"query={name} outcome=ok rows={rows}" for name, rows in sizes.items()]
 
 
 def test_by_default_freshness_is_measured_against_the_wall_clock(lake):
@@ -75,7 +76,8 @@ def test_saved_sql_sees_all_gold_tables_by_name(lake, tmp_path):
     own = tmp_path / "own.sql"
     own.write_text("-- {a comment}\nSELECT sum(events_count) AS events FROM events_per_minute;\n")
     assert values(run_saved_sql(lake, str(own)), "events") == [2]
-    assert values(run_saved_sql(lake, "slowest_minutes"), "p99_delay_sec", "events_count", "slow_events") == [(500, 2, 1)]
+    slowest = run_saved_sql(lake, "slowest_minutes")
+    assert values(slowest, "p99_delay_sec", "events_count", "slow_events") == [(500, 2, 1)]
     assert all(run_saved_sql(lake, report).count() == 1 for report in bundled_reports())
     with pytest.raises(MissingInputError, match="nothing.sql is neither an SQL file nor one of the reports"):
         run_saved_sql(lake, "nothing.sql")

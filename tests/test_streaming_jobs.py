@@ -1,6 +1,6 @@
 """The Bronze, Silver and Gold jobs across batches, restarts and crashes."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -25,7 +25,7 @@ from tillstream import schemas
 from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, MissingInputError, SchemaMismatchError
 from tillstream.operators.gold import BUCKETS, EVENTS, GOLD_TABLES
-from tillstream.sources import writers
+from tillstream.sources import feeds, writers
 from tillstream.sources.evolution import read_evolving
 from tillstream.streaming import bronze, dedup, gold, silver
 from tillstream.streaming.flows import run_flows
@@ -41,6 +41,10 @@ def run_gold(lake, rows, tables=GOLD_TABLES):
     return run_flows(lake, [gold.flow(lake, tables)])
 
 
+def partitions(folder):
+    return {Path(name).parent.name for name in data_files(folder)}
+
+
 def test_bronze_takes_each_landed_file_once_with_its_lineage(lake):
     started = datetime.now(UTC).replace(microsecond=0)
     land(lake.landing, "1.json", [event_json("a"), "", event_json("a")])
@@ -66,7 +70,8 @@ def test_bronze_takes_up_new_fields_after_a_restart(lake):
     for name, job in {"before": lake, "after": lake.with_settings(extended_fields=True)}.items():
         land(lake.landing, name, [event_json(name, currency="EUR")])
         run_flows(job, [bronze.from_files(job)])
-    assert values(read_evolving(lake.spark, lake.bronze), "event_id", "currency") == [("after", "EUR"), ("before", None)]
+    stored = read_evolving(lake.spark, lake.bronze)
+    assert values(stored, "event_id", "currency") == [("after", "EUR"), ("before", None)]
 
 
 def test_an_offset_read_again_after_a_restart_is_ingested_once(lake, tmp_path):
@@ -80,6 +85,16 @@ def test_an_offset_read_again_after_a_restart_is_ingested_once(lake, tmp_path):
     assert values(lake.read_silver(), "event_id") == ["a", "b"]
 
 
+def test_a_broker_is_read_from_its_oldest_offsets_at_the_configured_rate(lake):
+    settings = lake.with_settings(broker_servers="broker.invalid:9092", max_records_per_trigger=500).settings
+    assert feeds.kafka_options(settings) == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "orders",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }
+
+
 def test_jobs_fail_at_start_without_a_fit_input(lake):
     with pytest.raises(MissingInputError, match="landing folder is missing"):
         run_flows(lake, [bronze.from_files(lake)])
@@ -118,8 +133,16 @@ def test_what_each_way_of_deduplicating_lets_through_after_the_backlog(lake, met
     assert values(lake.read_silver(), "event_id") == sorted(["reset clock", "old", "newest", *later_ids])
     assert values(lake.read_quarantine(), "event_id") == ["late reject"]
     assert (sum(batch.late_rows for batch in batches), batches[-1].state_rows) == (late_rows, remembered)
-    assert {Path(name).parent.name for name in data_files(lake.silver)} == {"event_date=1970-01-01", "event_date=2025-09-04"}
-    assert {Path(name).parent.name for name in data_files(lake.quarantine)} == {"ingest_date=2025-09-04"}
+    assert partitions(lake.silver) == {"event_date=1970-01-01", "event_date=2025-09-04"}
+    assert partitions(lake.quarantine) == {"ingest_date=2025-09-04"}
+
+
+def test_a_watermark_that_a_fast_clock_moved_into_the_future_is_reported(lake, caplog):
+    now = datetime.now(UTC)
+    run_silver(lake, [bronze_row("a minute ahead", now + timedelta(minutes=1))])
+    assert "fast clock" not in caplog.text
+    run_silver(lake, [bronze_row("a day ahead", now + timedelta(days=1))])
+    assert "silver drops current events as late" in caplog.text
 
 
 def test_a_repeated_batch_adds_no_first_delivery_twice(lake):
@@ -148,6 +171,16 @@ def test_gold_closes_a_window_two_minutes_after_its_end_and_never_writes_it_agai
     assert counts_after(at(0, 40), at(1, 30), at(4)) == [(at(0), 3), (at(1), 2)]
 
 
+def test_gold_loses_nothing_when_a_silver_batch_has_more_files_than_the_limit(lake):
+    silver_job = lake.with_settings(state_partitions=4)
+    gold_job = lake.with_settings(state_partitions=1, max_files_per_trigger=1)
+    ten_minutes = [bronze_row(str(number), at(number // 8)) for number in range(80)]
+    for delivery in ([bronze_row("backlog", at(-5))], ten_minutes):
+        run_silver(silver_job, delivery)
+        run_flows(gold_job, [gold.flow(gold_job, [EVENTS])])
+    assert values(lake.read_gold(EVENTS), "events_count") == [1] + [8] * 7
+
+
 def test_gold_tables_are_whole_after_a_crash_between_their_writes(lake, monkeypatch):
     def append_but_crash_midway(rows, path, column, append=writers.append):
         if path != lake.gold(BUCKETS):

@@ -8,6 +8,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tillstream.plans import repair
 from tillstream.plans.compaction import TARGET_FILE_BYTES, compact
 from tillstream.plans.dashboard import Dashboard
 from tillstream.plans.end_to_end import run_all_layers
-from tillstream.plans.replay import cold_replay
+from tillstream.plans.replay import cold_replay, compare_gold
 from tillstream.plans.saved_sql import bundled_reports, run_saved_sql
 from tillstream.queries import catalog
 from tillstream.queries.inputs import tables_of
@@ -30,6 +31,7 @@ from tillstream.sources.tables import read_dates, read_table, require_table
 from tillstream.streaming import bronze, gold, silver
 from tillstream.streaming.flows import Flow, run_flows
 from tillstream.streaming.monitors import MONITORS
+from tillstream.streaming.progress import read_progress
 
 Arguments = argparse.Namespace
 Command = Callable[[Lake, Arguments], None]
@@ -84,6 +86,11 @@ def _replay(lake: Lake, args: Arguments) -> None:
     cold_replay(lake)
 
 
+def _compare(lake: Lake, args: Arguments) -> None:
+    """Compare the Gold tables of an earlier build with the current ones, after a replay."""
+    _deliver(compare_gold(replace(lake, build=args.build or lake.settings.root), lake), args)
+
+
 def _backfill(lake: Lake, args: Arguments) -> None:
     """Rebuild a range of Silver's dates from Bronze."""
     repair.backfill_silver(lake, args.first, args.last or args.first)
@@ -124,6 +131,11 @@ def _dashboard(lake: Lake, args: Arguments) -> None:
                 return
 
 
+def _progress(lake: Lake, args: Arguments) -> None:
+    """List the streams' batches, newest first: rows, throughput, watermark, state and late drops."""
+    _deliver(read_progress(lake.spark, lake.progress).orderBy("started_at", ascending=False), args)
+
+
 def _sql(lake: Lake, args: Arguments) -> None:
     """Run a saved SQL file against the Gold tables."""
     _deliver(run_saved_sql(lake, args.report), args)
@@ -189,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_monitor, streams).add_argument("monitors", nargs="+", choices=MONITORS)
     add(_run)
     add(_replay)
+    add(_compare, prints, writes).add_argument("build", nargs="?", help="its folder; by default the root")
     add(_backfill, dates)
     add(_merge).add_argument("source", nargs="?", help="a table with Bronze's columns; by default Bronze")
     add(_upsert, dates)
@@ -199,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     compaction.add_argument("--date-column", default="event_date")
     compaction.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // 2**20, help="the size of a file")
     add(_dashboard, prints).add_argument("--watch", action="store_true", help="refresh until stopped")
+    add(_progress, prints, writes)
     add(_sql, prints, writes).add_argument("report", help=f"a file, or one of: {', '.join(bundled_reports())}")
     query = add(_query, prints, writes)
     query.add_argument("query", choices=catalog(), metavar="QUERY", help="a name that `queries` lists")

@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, done on epoch numbers so that the session's time zone plays no part."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_no(instant, DAY).cast("int"))
 
 
+def on_dates(instant: str, first: date, last: date) -> Column:
+    """Whether an instant falls on the UTC dates from `first` to `last`, in a form that a Parquet scan can use."""
+    return F.col(instant).between(datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC))
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     return F.pmod(period_no(instant, HOUR), F.lit(24)).cast("int")
 

@@ -82,7 +82,7 @@ def _clip_in_passes(histogram: DataFrame) -> DataFrame:
     """The same clipping with one distributed aggregate per step, for histograms too wide for a task."""
     delay, frequency = F.col(DELAY).cast("decimal(12, 0)"), F.col(FREQUENCY)
     sums = [F.sum(frequency), F.sum(delay * frequency), F.sum(delay * delay * frequency)]
-    store_fences = F.udf(_fences_of_decimals, "low long, high long, mean double, deviation double")
+    store_fences = F.udf(_fences_of_decimals, "low long, high long, mean double, deviation double", useArrow=True)
     while True:
         stores = materialize(
             histogram.groupBy("store_id")

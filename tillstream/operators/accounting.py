@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions import rules
 from tillstream.functions.instants import utc_date
+from tillstream.operators.gold import GoldTable
 from tillstream.operators.silver import first_deliveries, valid_rows
 
 OUTCOMES = ("same", "changed", "only_stored", "only_rebuilt")
@@ -120,3 +121,9 @@ def silver_parity(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     """Stored Silver against a rebuild from Bronze, by content; lineage and delays may differ."""
     rebuilt = first_deliveries(bronze).withColumn("event_date", utc_date("event_ts"))
     return parity(silver, rebuilt, ["event_id"], schemas.CONTENT_COLUMNS, "event_date")
+
+
+def gold_parity(stored: DataFrame, rebuilt: DataFrame, table: GoldTable) -> DataFrame:
+    """Two versions of a Gold table, by their figures; the time of computing may differ."""
+    figures = [name for name in table.schema.names if name not in (*table.key, "computed_at", "window_date")]
+    return parity(stored, rebuilt, table.key, figures, "window_date")

@@ -1,10 +1,14 @@
 """Reports on repeated deliveries in Bronze."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions.instants import MINUTE, micros
 from tillstream.operators.components import connected_components
+from tillstream.operators.lateness import CANDIDATE_LIMITS_MINUTES
 from tillstream.operators.silver import valid_rows
 from tillstream.operators.skew import possibly_repeated, with_group_totals
 from tillstream.sources.workspace import materialize
@@ -27,6 +31,26 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
     )
 
 
+def forgetting_risks(bronze: DataFrame, limits_minutes: Sequence[int] = CANDIDATE_LIMITS_MINUTES) -> DataFrame:
+    """Per candidate limit, the repeats that a stream may write again if it forgets ids after that long.
+
+    An id is safe if all its valid rows lie closer together in event time than the limit.
+    """
+    span = F.unix_micros(F.max("event_ts")) - F.unix_micros(F.min("event_ts"))
+    ids = valid_rows(bronze).groupBy("event_id").agg((F.count("*") - 1).alias("repeats"), span.alias("span"))
+
+    def outcome(limit: int) -> Column:
+        at_risk = F.col("span") >= micros(limit * MINUTE)
+        return F.struct(
+            F.lit(limit).alias("limit_minutes"),
+            F.count_if(F.col("repeats") > 0).alias("repeated_ids"),
+            F.count_if(at_risk).alias("ids_at_risk"),
+            F.zeroifnull(F.sum(F.when(at_risk, F.col("repeats")))).alias("rows_at_risk"),
+        )
+
+    return ids.agg(F.array([outcome(limit) for limit in limits_minutes]).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def retry_clusters(bronze: DataFrame) -> DataFrame:
     """Ids that are one order: connected by any chain of valid rows that share an id or a content."""
     members = connected_components(_content_links(valid_rows(bronze))).toDF("event_id", "cluster_id")

@@ -40,19 +40,30 @@ def find_hot_texts(lines: DataFrame, records: DataFrame) -> HotTexts:
 
 
 def pair_deliveries(lines: DataFrame, records: DataFrame, hot: HotTexts = HotTexts()) -> DataFrame:
-    """Every line and distinct record with equal, non-empty bytes that arrived within `TOLERANCE` of each other.
+    """Every line and distinct record with equal, non-empty bytes that arrived within `TOLERANCE` of each other."""
+    return pair_digests(digest_lines(lines), digest_records(records), hot)
+
+
+def digest_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines with a digest in place of their text, so that no shuffle or state holds any text."""
+    return _digested(lines, _line_bytes(), [*_LINE, "arrived_at"])
+
+
+def digest_records(records: DataFrame) -> DataFrame:
+    """The same for topic records."""
+    return _digested(records, F.col("msg_value"), [*schemas.LOG_POSITION, "broker_ts"])
+
+
+def pair_digests(lines: DataFrame, records: DataFrame, hot: HotTexts) -> DataFrame:
+    """`pair_deliveries` for digested rows. Streams need watermarks on `arrived_at` and `broker_ts`.
 
     Rows meet only within an hour of arrival, so a recurring text is not compared across the whole history.
     Where a text is hot in one feed, those rows are sliced and the other feed's rows visit every slice.
-    Streams need watermarks on `arrived_at` and `broker_ts`.
     """
     reachable_hours = F.sequence(*(period_no(shifted("broker_ts", by), HOUR) for by in (-TOLERANCE, TOLERANCE)))
-    slicing = ("digest", "own_slice", "visited_slice")
-    left = _sliced(lines, _line_bytes(), _LINE, hot.in_lines, hot.in_records).select(
-        *_LINE, "arrived_at", *slicing, period_no("arrived_at", HOUR).alias("hour")
-    )
-    right = _sliced(records, F.col("msg_value"), schemas.LOG_POSITION, hot.in_records, hot.in_lines).select(
-        *schemas.LOG_POSITION, "broker_ts", *slicing, F.explode(reachable_hours).alias("hour")
+    left = _sliced(lines, _LINE, hot.in_lines, hot.in_records).withColumn("hour", period_no("arrived_at", HOUR))
+    right = _sliced(records, schemas.LOG_POSITION, hot.in_records, hot.in_lines).withColumn(
+        "hour", F.explode(reachable_hours)
     )
     tolerance = F.expr(f"INTERVAL {TOLERANCE.total_seconds():.0f} SECONDS")
     matches = [
@@ -71,15 +82,14 @@ def _line_bytes() -> Column:
     return F.col("line_text").cast("binary")
 
 
-def _sliced(
-    rows: DataFrame, value: Column, identity: Sequence[str], hot_here: Sequence[int], hot_there: Sequence[int]
-) -> DataFrame:
+def _digested(rows: DataFrame, value: Column, kept: Sequence[str]) -> DataFrame:
+    return rows.where(F.length(value) > 0).select(*kept, digest(value).alias("digest"), F.xxhash64(value).alias("hash"))
+
+
+def _sliced(rows: DataFrame, identity: Sequence[str], hot_here: Sequence[int], hot_there: Sequence[int]) -> DataFrame:
     def slices(hot_hashes: Sequence[int]) -> Column:
-        return F.when(F.xxhash64(value).isin(list(hot_hashes)), HOT_SLICES).otherwise(1)
+        return F.when(F.col("hash").isin(list(hot_hashes)), HOT_SLICES).otherwise(1)
 
-    return rows.where(F.length(value) > 0).select(
-        "*",
-        digest(value).alias("digest"),
-        F.pmod(F.hash(*identity), slices(hot_here)).alias("own_slice"),
-        F.explode(F.sequence(F.lit(0), slices(hot_there) - 1)).alias("visited_slice"),
-    )
+    own = F.pmod(F.hash(*identity), slices(hot_here))
+    visited = F.explode(F.sequence(F.lit(0), slices(hot_there) - 1))
+    return rows.select("*", own.alias("own_slice"), visited.alias("visited_slice")).drop("hash")

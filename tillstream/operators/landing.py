@@ -1,12 +1,12 @@
 """Audits of the landing files, from their lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.instants import seconds_between
 from tillstream.functions.json_text import field_types, is_blank, is_object
 from tillstream.operators.running import running_sum
-from tillstream.operators.skew import with_group_totals
+from tillstream.operators.skew import key_filter, with_group_totals
 from tillstream.sources.workspace import materialize
 
 # The JSON types in which producers are meant to send each field.
@@ -22,6 +22,9 @@ DECLARED_TYPES = {
 
 LINE_NUMBERS_PER_BLOCK = 100_000
 
+# A file's fingerprint is made of this many differently seeded 64-bit hashes.
+FINGERPRINT_LANES = 4
+
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file: its blank, sound and malformed lines, and whether it ends in the middle of an object."""
@@ -92,28 +95,27 @@ def resent(lines: DataFrame) -> DataFrame:
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """One row per file with a hash of its lines and their places.
 
-    Line numbers nearly always are the places. Only files numbered otherwise have their lines shuffled
-    and counted off.
+    Line numbers nearly always are the places. Only files numbered otherwise have the hashes of their lines
+    shuffled and counted off.
     """
-    by_number = materialize(_fingerprints_by(lines, F.col("line_no")))
-    irregular = by_number.where(~F.col("numbered_from_one")).select("source_file")
+    text_hashes = F.array([F.xxhash64(F.lit(lane), "line_text") for lane in range(FINGERPRINT_LANES)])
+    hashed = lines.select("source_file", "line_no", "arrived_at", text_hashes.alias("text_hashes"))
+    by_number = materialize(_fingerprints_by(hashed, "line_no"))
+    irregular = by_number.where("NOT numbered_from_one")
     if irregular.isEmpty():
         return by_number
-    their_lines = materialize(lines.join(irregular, "source_file", "left_semi").withColumn("one", F.lit(1)))
+    their_lines = materialize(hashed.transform(key_filter(irregular, "source_file"))).withColumn("one", F.lit(1))
     counted_off = running_sum(their_lines, "one", "line_no", "place", LINE_NUMBERS_PER_BLOCK, by=["source_file"])
-    return by_number.where("numbered_from_one").union(_fingerprints_by(counted_off, F.col("place")))
+    by_place = _fingerprints_by(counted_off, "place").where("NOT numbered_from_one")
+    return materialize(by_number.where("numbered_from_one").union(by_place))
 
 
-def _fingerprints_by(lines: DataFrame, place: Column) -> DataFrame:
-    """XOR the SHA-256 of each placed line, in four lanes of 60 bits; any task can fold any part of a file."""
-    lanes = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("long")) for start in (1, 16, 31, 46)]
-    return (
-        lines.withColumn("hash", F.sha2(F.concat_ws(":", place, "line_text"), 256))
-        .groupBy("source_file")
-        .agg(
-            F.array(lanes).alias("fingerprint"),
-            F.count("*").alias("line_count"),
-            F.min("arrived_at").alias("arrived_at"),
-            ((F.min(place) == 1) & (F.max(place) == F.count("*"))).alias("numbered_from_one"),
-        )
+def _fingerprints_by(hashed: DataFrame, place: str) -> DataFrame:
+    """XOR a hash of each line's text and place, so that any task can fold any part of a file."""
+    lanes = [F.bit_xor(F.xxhash64(F.col("text_hashes")[lane], place)) for lane in range(FINGERPRINT_LANES)]
+    return hashed.groupBy("source_file").agg(
+        F.array(lanes).alias("fingerprint"),
+        F.count("*").alias("line_count"),
+        F.min("arrived_at").alias("arrived_at"),
+        ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("numbered_from_one"),
     )

@@ -10,13 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import HOUR, MINUTE, floor_to, micros, shifted
+from tillstream.functions.instants import MINUTE, floor_to, micros, shifted
 from tillstream.operators.running import running_max
 from tillstream.operators.silver import valid_rows
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import join_lookup, without_keys_in
 
 CANDIDATE_LIMITS_MINUTES = (1, 2, 5, 10, 30, 60, 1440)
 
+# No task orders more instants than this, even if a burst gives every microsecond its own arrival.
+INSTANTS_PER_BLOCK = 100_000
+
 
 def with_high_water_mark(events: DataFrame) -> DataFrame:
     """Add `high_water_ts`; it is null for the rows that arrived first."""
@@ -26,8 +29,9 @@ def with_high_water_mark(events: DataFrame) -> DataFrame:
         value="latest",
         along="position",
         name="high_water_ts",
-        block_size=micros(HOUR),
+        block_size=INSTANTS_PER_BLOCK,
         strictly_before=True,
+        levels=2,
     )
     return join_lookup(events, marks.select("_ingest_ts", "high_water_ts"), ["_ingest_ts"])
 
@@ -36,13 +40,13 @@ def lost_events(bronze: DataFrame, limit: timedelta = timedelta(minutes=10)) ->
     """Valid events whose every delivery came at or behind the watermark, each with its first delivery."""
     judged = with_high_water_mark(valid_rows(bronze)).withColumn("watermark", shifted("high_water_ts", -limit))
     is_late = F.coalesce(F.col("event_ts") <= F.col("watermark"), F.lit(False))
-    return (
+    came_late = (
         judged.where(is_late)
         .groupBy("event_id")
         .agg(F.min(F.struct("_ingest_ts", "event_ts", "watermark")).alias("first"), F.count("*").alias("deliveries"))
-        .join(judged.where(~is_late).select("event_id").distinct(), "event_id", "left_anti")
         .select("event_id", "first.event_ts", "first._ingest_ts", "first.watermark", "deliveries")
     )
+    return without_keys_in(came_late, judged.where(~is_late), "event_id")
 
 
 def live_and_replayed_counts(silver: DataFrame, limit: timedelta = timedelta(minutes=2)) -> DataFrame:

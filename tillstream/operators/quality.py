@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import rules
 from tillstream.functions.instants import seconds_between, utc_date
 from tillstream.operators.silver import rejected_rows
+from tillstream.operators.skew import join_lookup
 from tillstream.operators.windows import aggregate_windows
 from tillstream.sources.workspace import materialize
 
@@ -43,8 +44,7 @@ def reject_rates_by_store(bronze: DataFrame) -> DataFrame:
     ingest_date = utc_date("_ingest_ts").alias("ingest_date")
     stores = materialize(bronze.groupBy(ingest_date, "store_id").agg(*_reject_figures()))
     day_rate = (F.sum("bad_rows") / F.sum("row_count")).alias("day_reject_rate")
-    one_row_per_date = F.broadcast(stores.groupBy("ingest_date").agg(day_rate))
-    return stores.join(one_row_per_date, "ingest_date")
+    return join_lookup(stores, stores.groupBy("ingest_date").agg(day_rate), ["ingest_date"])
 
 
 def reject_rates_by_minute(bronze: DataFrame) -> DataFrame:

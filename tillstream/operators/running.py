@@ -1,52 +1,57 @@
 """Running sums and maxima along an integer column, without sorting the table in one task.
 
-The axis is cut into blocks. Each block is scanned by itself, and only one total per block goes through
-the ordered pass that tells every block what came before it.
+The axis is cut into blocks of `block_size` positions. Each block is scanned by itself, and only one total
+per block goes through the ordered pass that tells every block what came before it. Where even the totals
+are many, further `levels` cut them into blocks again.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def running_sum(
-    rows: DataFrame, value: str, along: str, name: str, block_size: int, by: Sequence[str] = ()
+    rows: DataFrame, value: str, along: str, name: str, block_size: int, by: Sequence[str] = (), levels: int = 1
 ) -> DataFrame:
     """Add the sum of `value` over the rows at or before each row's position, within the groups of `by`."""
-    scanned = _scan(rows, F.sum, value, along, block_size, by, last_offset=0)
-    zero = F.lit(0)
-    return _finish(scanned, name, F.coalesce("_in_block", zero) + F.coalesce("_before_block", zero))
+    scan = _Scan(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other), block_size, by)
+    return scan.add_to(rows, along, name, levels, strictly_before=False)
 
 
 def running_max(
-    rows: DataFrame, value: str, along: str, name: str, block_size: int, strictly_before: bool = False
+    rows: DataFrame, value: str, along: str, name: str, block_size: int, strictly_before: bool = False, levels: int = 1
 ) -> DataFrame:
     """Add the greatest `value` at or before (or strictly before) each row's position; null if there is none."""
-    scanned = _scan(rows, F.max, value, along, block_size, (), last_offset=-1 if strictly_before else 0)
-    return _finish(scanned, name, F.greatest("_in_block", "_before_block"))
-
-
-def _scan(
-    rows: DataFrame,
-    combine: Callable[[str], Column],
-    value: str,
-    along: str,
-    block_size: int,
-    by: Sequence[str],
-    last_offset: int,
-) -> DataFrame:
-    block_keys = [*by, "_block"]
-    blocked = rows.withColumn("_block", F.floor(F.col(along) / block_size))
-    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(block_keys)
-        .agg(combine(value).alias("_total"))
-        .select(*block_keys, combine("_total").over(earlier_blocks).alias("_before_block"))
-    )
-    earlier_rows = Window.partitionBy(block_keys).orderBy(along).rangeBetween(Window.unboundedPreceding, last_offset)
-    return blocked.withColumn("_in_block", combine(value).over(earlier_rows)).join(carried, block_keys, "left")
-
-
-def _finish(scanned: DataFrame, name: str, result: Column) -> DataFrame:
-    return scanned.withColumn(name, result).drop("_block", "_in_block", "_before_block")
+    return _Scan(value, F.max, F.greatest, block_size).add_to(rows, along, name, levels, strictly_before)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A running figure: `aggregate` computes it over rows, and `combine` from the figures of two stretches."""
+
+    value: str
+    aggregate: Callable[[str], Column]
+    combine: Callable[[str, str], Column]
+    block_size: int
+    by: Sequence[str] = ()
+
+    def add_to(self, rows: DataFrame, along: str, name: str, levels: int, strictly_before: bool) -> DataFrame:
+        def running_within(keys: Sequence[str]) -> Column:
+            earlier = (Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
+            return self.aggregate(self.value).over(Window.partitionBy(*keys).orderBy(along).rangeBetween(*earlier))
+
+        if not levels:
+            return rows.withColumn(name, running_within(self.by))
+        block, before_block = f"_block_{levels}", f"_before_block_{levels}"
+        keys = [*self.by, block]
+        blocked = rows.withColumn(block, F.floor(F.col(along) / self.block_size))
+        totals = blocked.groupBy(keys).agg(self.aggregate(self.value).alias(self.value))
+        carried = self.add_to(totals, block, before_block, levels - 1, strictly_before=True)
+        return (
+            blocked.withColumn(name, running_within(keys))
+            .join(carried.select(*keys, before_block), keys, "left")
+            .withColumn(name, self.combine(name, before_block))
+            .drop(block, before_block)
+        )

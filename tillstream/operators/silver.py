@@ -4,16 +4,18 @@ Validation and enrichment work on streams too; `tillstream.streaming.dedup` dedu
 """
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions import rules
-from tillstream.functions.instants import seconds_between, utc_date, utc_hour
+from tillstream.functions.instants import on_dates, seconds_between, utc_date, utc_hour
 from tillstream.functions.keys import content_key
 from tillstream.functions.status import delay_bucket
-from tillstream.operators.skew import first_per_key, surplus_rows
+from tillstream.operators.skew import first_per_key, key_filter, surplus_rows, without_keys_in
+from tillstream.sources.writers import gathered
 
 JOB_VERSION = "v1.0"
 
@@ -55,6 +57,11 @@ def as_silver(kept: DataFrame, run_id: str) -> DataFrame:
     return _with_run(enrich(kept), run_id).withColumn("dedup_comp_key", content_key()).select(schemas.SILVER.names)
 
 
+def as_silver_by_date(kept: DataFrame, run_id: str) -> DataFrame:
+    """`as_silver` with each date's rows together, for few files. The long derived columns skip that shuffle."""
+    return as_silver(gathered(kept.withColumn("event_date", utc_date("event_ts")), "event_date"), run_id)
+
+
 def as_quarantine(rejects: DataFrame, run_id: str) -> DataFrame:
     """Rejected Bronze rows in the shape of the quarantine table."""
     return _with_run(enrich(rejects), run_id).select(schemas.QUARANTINE.names)
@@ -67,7 +74,25 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
 
 def new_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The first deliveries of the ids that Silver does not hold yet, however late they are."""
-    return first_deliveries(bronze).join(silver.select("event_id"), "event_id", "left_anti")
+    stored_ids = silver.select("event_id").transform(key_filter(bronze, "event_id"))
+    return first_deliveries(bronze).join(stored_ids, "event_id", "left_anti")
+
+
+def new_events_on_dates(bronze: DataFrame, silver: DataFrame, first: date, last: date) -> DataFrame:
+    """Those of the `new_events` whose event date lies from `first` to `last`.
+
+    A delivery with another date matters only if it came first. Its two times settle that, so it is
+    shuffled without its other columns.
+    """
+    in_range = on_dates("event_ts", first, last)
+    of_these_ids = key_filter(bronze.where(in_range), "event_id")
+    details = [name for name in DELIVERY_ORDER if name not in ("_ingest_ts", "event_ts")]
+    deliveries = of_these_ids(valid_rows(bronze)).withColumns({name: F.when(in_range, F.col(name)) for name in details})
+    return (
+        first_per_key(deliveries, ["event_id"], DELIVERY_ORDER)
+        .where(in_range)
+        .join(of_these_ids(silver.select("event_id")), "event_id", "left_anti")
+    )
 
 
 def first_of_each_content(bronze: DataFrame) -> DataFrame:
@@ -86,7 +111,7 @@ def readmissible(rejects: DataFrame, accepted: DataFrame) -> DataFrame:
     """Rejects that are valid once their channel is respelled: the first of each id that `accepted` lacks."""
     order = ["original_channel" if name == "channel" else name for name in DELIVERY_ORDER]
     candidates = first_per_key(valid_rows(_respell(rejects)), ["event_id"], order)
-    return candidates.join(accepted.select("event_id").distinct(), "event_id", "left_anti")
+    return without_keys_in(candidates, accepted, "event_id")
 
 
 def still_rejected(rejects: DataFrame, readmitted: DataFrame) -> DataFrame:

@@ -59,6 +59,26 @@ def join_lookup(
     return rows.join(stored.hint("broadcast" if stored.count() <= broadcast_limit else "merge"), list(keys))
 
 
+def key_filter(
+    wanted: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a large table, ahead of a shuffle, to the rows whose `key` may occur in `wanted`.
+
+    `wanted` is counted first, so it should be cheap to read. If it is small, the 8-byte hashes of its keys
+    are broadcast; otherwise the step lets every row pass. A row whose key does occur always passes.
+    """
+    if wanted.count() > broadcast_limit:
+        return lambda rows: rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
+    return lambda rows: rows.join(hashes, F.xxhash64(key) == F.col("_wanted_hash"), "left_semi")
+
+
+def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An anti join of a few rows with a far larger table, most of which is only scanned and never shuffled."""
+    few = materialize(rows)
+    return few.join(other.select(key).transform(key_filter(few, key)).distinct(), key, "left_anti")
+
+
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, and the rare others whose key shares a hash.
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,11 @@ from tillstream.functions.instants import utc_date
 from tillstream.lake import Lake
 from tillstream.operators import serving
 from tillstream.operators.gold import METRICS
-from tillstream.sources import files
 from tillstream.sources.tables import require_path
+from tillstream.sources.window_tables import newest_date
 
 logger = logging.getLogger(__name__)
 
-_DATE_FOLDER = "window_date="
-
 Clock = Callable[[DataFrame], Column]
 
 
@@ -41,7 +39,7 @@ class Dashboard:
         """The newest window's figures and statuses; no row while the table is empty."""
 
         def build(metrics: DataFrame, now: Column) -> DataFrame:
-            newest = self._newest_date()
+            newest = newest_date(self._lake.spark, self._path)
             return serving.headline(metrics.where(F.col("window_date") == newest) if newest else metrics, now)
 
         return self._load("headline", build)
@@ -77,14 +75,6 @@ class Dashboard:
         return dataset
 
     def _last_days(self, metrics: DataFrame, now: Column, days: int) -> DataFrame:
-        if self._newest_date() is None:
+        if newest_date(self._lake.spark, self._path) is None:
             return metrics
         return metrics.where(F.col("window_date") >= F.date_sub(utc_date(now), days))
-
-    def _newest_date(self) -> date | None:
-        """The newest date folder that holds data; None if the table has no date folders."""
-        spark = self._lake.spark
-        for folder in sorted(files.names(spark, self._path), reverse=True):
-            if folder.startswith(_DATE_FOLDER) and files.has_data(spark, files.join(self._path, folder)):
-                return date.fromisoformat(folder.removeprefix(_DATE_FOLDER))
-        return None

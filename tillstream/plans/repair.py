@@ -18,6 +18,7 @@ from tillstream.operators.skew import surplus_rows
 from tillstream.session import run_concurrently
 from tillstream.sources import files, writers
 from tillstream.sources.tables import read_table, require_path
+from tillstream.sources.window_tables import replace_windows
 from tillstream.sources.workspace import materialize
 from tillstream.streaming.silver import add_new_events
 
@@ -35,9 +36,10 @@ def backfill_silver(lake: Lake, first: date, last: date) -> None:
     require_path(lake.spark, lake.silver, "Silver")
     writers.finish_interrupted_swaps(lake.spark, lake.silver)
     elsewhere = lake.read_silver().where(~F.col("event_date").between(first, last))
-    rebuilt = silver.new_events(lake.read_bronze(), elsewhere).where(utc_date("event_ts").between(first, last))
+    kept = silver.new_events_on_dates(lake.read_bronze(), elsewhere, first, last)
     dates = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
-    retired = writers.replace_dates(silver.as_silver(rebuilt, silver.new_run_id()), lake.silver, "event_date", dates)
+    rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
+    retired = writers.replace_dates(rebuilt, lake.silver, "event_date", dates)
     logger.info("rebuilt Silver from %s to %s; the former partitions are in %s", first, last, retired)
 
 
@@ -86,14 +88,4 @@ def _add_new_rejects(lake: Lake, bronze: DataFrame, run_id: str) -> None:
 
 
 def _upsert_table(lake: Lake, window_cells: DataFrame, table: GoldTable) -> None:
-    path = lake.gold(table)
-    writers.finish_interrupted_swaps(lake.spark, path)
-    rows = table.from_cells(window_cells)
-    windows = window_cells.select("window_start").distinct()
-    touched = windows.select(utc_date("window_start"))
-    stored = lake.read_gold(table) if files.exists(lake.spark, path) else rows.limit(0)
-    misfiled = stored.where(F.col("window_date") != utc_date("window_start")).join(windows, "window_start", "left_semi")
-    dates = [day for (day,) in touched.union(misfiled.select("window_date")).distinct().collect()]
-    kept = stored.where(F.col("window_date").isin(dates)).join(windows, "window_start", "left_anti")
-    retired = writers.replace_dates(rows.unionByName(kept), path, "window_date", dates)
-    logger.info("rewrote %d dates of %s; the former partitions are in %s", len(dates), table.name, retired)
+    replace_windows(table.from_cells(window_cells), lake.gold(table))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, VerificationError
 from tillstream.functions import rules
 from tillstream.lake import Lake
+from tillstream.operators.accounting import gold_parity
+from tillstream.operators.gold import GOLD_TABLES
 from tillstream.plans.end_to_end import run_derived_layers
 from tillstream.sources import files, versions
-from tillstream.sources.tables import require_table
+from tillstream.sources.tables import require_path, require_table
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +54,17 @@ def cold_replay(lake: Lake) -> Lake:
     return rebuilt
 
 
+def compare_gold(former: Lake, rebuilt: Lake) -> DataFrame:
+    """Per Gold table and date, how many rows a replay left the same, changed, lost or added."""
+    comparisons = []
+    for table in GOLD_TABLES:
+        for lake in (former, rebuilt):
+            require_path(lake.spark, lake.gold(table), f"The table {table.name}")
+        outcomes = gold_parity(former.read_gold(table), rebuilt.read_gold(table), table)
+        comparisons.append(outcomes.select(F.lit(table.name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, comparisons).orderBy("table_name", "window_date")
+
+
 def take_census(bronze: DataFrame, key: Sequence[str]) -> BronzeCensus:
     """Count Bronze's rows, and those valid ones that repeat the `key` of another."""
     valid = rules.is_valid()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import accounting, duplicates, quality
+from tillstream.operators.gold import METRICS
+from tillstream.operators.service_levels import current_windows
 from tillstream.queries import sql_parts as sql
 from tillstream.queries.inputs import BRONZE_EVENTS, MINUTE_METRICS, RAW_LINES, SILVER_EVENTS, DataDir
 
@@ -80,6 +82,22 @@ SELECT event_id, count(*) AS copies, count(DISTINCT ({sql.CONTENT})) AS variants
 FROM bronze_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING copies > 1"""
 
 
+def dedup_limit_tradeoff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How many repeats could get into Silver if it forgot ids after different times, to choose how to deduplicate."""
+    return duplicates.forgetting_risks(BRONZE_EVENTS.read(spark, data_dir))
+
+
+DEDUP_LIMIT_TRADEOFF_SQL = f"""
+WITH repeated AS (
+    SELECT count(*) - 1 AS repeats, min(event_ts) AS earliest, max(event_ts) AS latest
+    FROM {sql.VALID_BRONZE} GROUP BY event_id HAVING repeats > 0)
+SELECT limit_minutes, (SELECT count(*) FROM repeated) AS repeated_ids, count(repeats) AS ids_at_risk,
+       coalesce(sum(repeats), 0)::BIGINT AS rows_at_risk
+FROM (SELECT unnest([1, 2, 5, 10, 30, 60, 1440]) AS limit_minutes)
+LEFT JOIN repeated ON earliest + to_minutes(limit_minutes) <= latest
+GROUP BY limit_minutes"""
+
+
 def duplicate_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Event ids that are one order retried, linked through any chain of shared ids or content."""
     return duplicates.retry_clusters(BRONZE_EVENTS.read(spark, data_dir))
@@ -166,3 +184,26 @@ FROM (SELECT event_id, ({sql.CONTENT}) AS stored, event_date AS stored_date FROM
 FULL JOIN (SELECT event_id, ({sql.CONTENT}) AS rebuilt, {sql.utc_date("event_ts")} AS rebuilt_date
            FROM {sql.FIRST_DELIVERIES}) USING (event_id)
 GROUP BY 1"""
+
+
+def metrics_rebuild_parity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The stored health table against one computed afresh from Silver: same, changed, lost and extra minutes."""
+    stored = current_windows(MINUTE_METRICS.read(spark, data_dir))
+    return accounting.gold_parity(stored, METRICS.from_events(SILVER_EVENTS.read(spark, data_dir)), METRICS)
+
+
+_COMPARED_SQL = """(
+    window_end, events_valid_count, avg_processing_delay_sec, p95_processing_delay_sec, latest_event_ts_seen)"""
+
+METRICS_REBUILD_PARITY_SQL = f"""
+WITH computed AS (
+    SELECT window_start, window_end, {sql.HEALTH_FIGURES} FROM {sql.in_minutes("silver_events")} GROUP BY ALL)
+SELECT coalesce(stored_date, rebuilt_date) AS window_date,
+       {sql.count_if("stored IS NOT DISTINCT FROM rebuilt")} AS same,
+       {sql.count_if("stored_date IS NOT NULL AND rebuilt_date IS NOT NULL")} - same AS changed,
+       {sql.count_if("rebuilt_date IS NULL")} AS only_stored, {sql.count_if("stored_date IS NULL")} AS only_rebuilt,
+       same = count(*) AS in_parity
+FROM (SELECT window_start, {_COMPARED_SQL} AS stored, window_date AS stored_date FROM {sql.CURRENT_METRICS})
+FULL JOIN (SELECT window_start, {_COMPARED_SQL} AS rebuilt, {sql.utc_date("window_start")} AS rebuilt_date
+           FROM computed) USING (window_start)
+GROUP BY 1"""

@@ -1,5 +1,6 @@
 """The two ways in which events arrive: landing files and a message topic."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,22 @@ def stream_topic(spark: SparkSession, settings: Settings, max_files: int | None
     """Topic records from a consumer's Parquet archive, or else from Kafka through Spark's connector."""
     if settings.topic_archive_path:
         return stream_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS, max_files)
-    options = {"kafka.bootstrap.servers": settings.broker_servers, "subscribe": settings.topics}
-    return records_of(spark.readStream.format("kafka").options(**options, startingOffsets="earliest").load())
+    try:
+        return records_of(spark.readStream.format("kafka").options(**kafka_options(settings)).load())
+    except AnalysisException as error:
+        raise ConfigurationError(f"cannot read from Kafka; is spark-sql-kafka on the class path? {error}") from error
+
+
+def kafka_options(settings: Settings) -> dict[str, str]:
+    """A new stream starts at the oldest offsets; after that its checkpoint says where to go on."""
+    options = {
+        "kafka.bootstrap.servers": settings.broker_servers,
+        "subscribe": settings.topics,
+        "startingOffsets": "earliest",
+    }
+    if settings.max_records_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(settings.max_records_per_trigger)
+    return options
 
 
 def records_of(kafka_rows: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iter
     spark = rows.sparkSession
     require_batch_table(spark, path)
     change = files.OwnFolder(spark, files.join(path, CHANGES), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").path
-    create(gathered(rows, partition_column), files.join(change, _STAGED), partition_column)
+    create(rows, files.join(change, _STAGED), partition_column)
     partitions = {f"{partition_column}={day.isoformat()}" for day in dates}
     staged = _partitions(spark, files.join(change, _STAGED))
     if strays := staged - partitions:

@@ -16,6 +16,9 @@ from tillstream.streaming.progress import BatchProgress, ProgressLog
 
 POLL_SECONDS = 1
 
+# Builds a stream that takes at most the given number of files per batch; None means no limit.
+StreamBuilder = Callable[[int | None], DataFrame]
+
 # Applied where the session does not say otherwise. State lives on disk, not on the heap, and only its
 # changes are uploaded per batch. Sessions are merged before the shuffle, for the sake of busy stores.
 STREAM_OPTIONS = {
@@ -36,6 +39,8 @@ LOCAL_DISK_OPTIONS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _starting = threading.Lock()
 
 
@@ -68,13 +73,10 @@ class BatchSink:
 
 @dataclass(frozen=True)
 class Flow:
-    """One streaming query. `rows` builds it for a limit of files per batch, or for no limit.
-
-    Flows that share a name but cannot share a checkpoint differ in `variant`.
-    """
+    """One streaming query. Flows that share a name but cannot share a checkpoint differ in `variant`."""
 
     name: str
-    rows: Callable[[int | None], DataFrame]
+    rows: StreamBuilder
     sink: FileSink | BatchSink
     checkpoint: str
     variant: str | None = None
@@ -94,17 +96,14 @@ def run_flows(
     stop = stop or threading.Event()
     log = ProgressLog(lake.spark, lake.progress)
     for flow in flows:
-        pairing.claim(lake.spark, flow.variant or flow.name, flow.checkpoint, flow.sink.paths)
-
-    def file_limit(flow: Flow) -> int | None:
-        return lake.settings.max_files_per_trigger if _has_opened(lake, flow) else None
+        pairing.claim(lake.spark, flow.variant or flow.name, _state_partitions(lake), flow.checkpoint, flow.sink.paths)
 
     if trigger:
         while (opening := [flow for flow in flows if not _has_opened(lake, flow)]) and not stop.is_set():
-            _run_queries(lake, opening, file_limit, None, log, stop)
+            _run_queries(lake, opening, None, log, stop)
             stop.wait(POLL_SECONDS)
     if not stop.is_set():
-        _run_queries(lake, flows, file_limit, trigger, log, stop)
+        _run_queries(lake, flows, trigger, log, stop)
     return list(log.recent)
 
 
@@ -113,17 +112,12 @@ def _has_opened(lake: Lake, flow: Flow) -> bool:
 
 
 def _run_queries(
-    lake: Lake,
-    flows: Sequence[Flow],
-    file_limit: Callable[[Flow], int | None],
-    trigger: str | None,
-    log: ProgressLog,
-    stop: threading.Event,
+    lake: Lake, flows: Sequence[Flow], trigger: str | None, log: ProgressLog, stop: threading.Event
 ) -> None:
     running: dict[str, StreamingQuery] = {}
     try:
         for flow in flows:
-            running[flow.name] = _start(lake, flow, file_limit(flow), trigger)
+            running[flow.name] = _start(lake, flow, trigger)
         while running and not stop.is_set():
             for name, query in list(running.items()):
                 if query.awaitTermination(POLL_SECONDS):
@@ -134,7 +128,8 @@ def _run_queries(
             query.stop()
 
 
-def _start(lake: Lake, flow: Flow, max_files: int | None, trigger: str | None) -> StreamingQuery:
+def _start(lake: Lake, flow: Flow, trigger: str | None) -> StreamingQuery:
+    max_files = lake.settings.max_files_per_trigger if _has_opened(lake, flow) else None
     writer = (
         flow.sink.writer(flow.rows(max_files))
         .queryName(f"{flow.name}-{uuid.uuid4().hex[:8]}")
@@ -148,12 +143,16 @@ def _start(lake: Lake, flow: Flow, max_files: int | None, trigger: str | None) -
 
 def _options(lake: Lake, flow: Flow) -> dict[str, str]:
     spark = lake.spark
-    defaults = dict(STREAM_OPTIONS)
-    if files.is_on_local_disk(spark, flow.checkpoint):
-        defaults |= LOCAL_DISK_OPTIONS
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    options = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    defaults = STREAM_OPTIONS | (LOCAL_DISK_OPTIONS if files.is_on_local_disk(spark, flow.checkpoint) else {})
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unset | {_SHUFFLE_PARTITIONS: str(_state_partitions(lake))}
+
+
+def _state_partitions(lake: Lake) -> int:
+    """Into how many parts a new stream cuts its state. Spark's default of 200 is too many for one machine."""
+    spark = lake.spark
     if lake.settings.state_partitions:
-        options["spark.sql.shuffle.partitions"] = str(lake.settings.state_partitions)
-    return options
+        return lake.settings.state_partitions
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -6,61 +6,59 @@ tables always hold the same windows.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream import schemas
+from tillstream.functions.instants import utc_date
 from tillstream.lake import Lake
 from tillstream.operators.gold import GOLD_TABLES, GoldTable, cells_for
 from tillstream.operators.windows import with_lateness_limit
 from tillstream.session import run_concurrently
-from tillstream.sources import files, writers
-from tillstream.sources.tables import read_table, require_table, stream_table
+from tillstream.sources import window_tables
+from tillstream.sources.workspace import cached
 from tillstream.streaming.flows import BatchSink, Flow
+from tillstream.streaming.layers import silver_stream
 
 
 def flow(lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> Flow:
     """The flow that keeps the given tables. Fails if Silver is missing or unfit."""
-    require_table(lake.spark, lake.silver, schemas.SILVER_CORE, "Silver")
+    events = silver_stream(lake)
 
     def closed_cells(max_files: int | None) -> DataFrame:
-        events = stream_table(lake.spark, lake.silver, schemas.SILVER_CORE, max_files)
-        return cells_for(with_lateness_limit(events, "event_ts", lake.settings.gold_lateness), tables)
+        return cells_for(with_lateness_limit(events(max_files), "event_ts", lake.settings.gold_lateness), tables)
 
     name = "gold" if set(tables) == set(GOLD_TABLES) else "+".join(sorted(table.name for table in tables))
-    sink = BatchSink(tuple(lake.gold(table) for table in tables), _Appender(lake, tables))
+    sink = BatchSink(tuple(lake.gold(table) for table in tables), _WindowWriter(lake, tables))
     return Flow(name, closed_cells, sink, lake.checkpoint(name))
 
 
-class _Appender:
-    """Writes the closed windows of each batch.
+class _WindowWriter:
+    """Appends the closed windows of each batch to every table.
 
-    Only the first batch after a start can be one that a crash interrupted. For that batch, rows that a
-    table holds already are left out.
+    After a start a table may hold some of them already: from a batch that a crash interrupted, or from an
+    upsert while they were still open. Such rows are replaced, until the stream is past all stored windows.
     """
 
     def __init__(self, lake: Lake, tables: Sequence[GoldTable]):
         self._lake = lake
         self._tables = tables
-        self._may_be_repeat = True
+        self._may_overlap = set(tables)
 
     def __call__(self, closed_cells: DataFrame, batch_id: int) -> None:
-        shared = closed_cells.repartition("window_start").persist()
-        try:
-            if shared.count():
-                run_concurrently(shared.sparkSession, [partial(self._append, shared, table) for table in self._tables])
-        finally:
-            shared.unpersist()
-        self._may_be_repeat = False
+        with cached(closed_cells.repartition("window_start")) as cells:
+            extent = [F.unix_seconds(F.min("window_start")), F.size(F.collect_set(utc_date("window_start")))]
+            first_second, date_count = cells.agg(*extent).first()
+            if date_count:
+                write = partial(self._write, cells, datetime.fromtimestamp(first_second, UTC), date_count)
+                run_concurrently(cells.sparkSession, [partial(write, table) for table in self._tables])
 
-    def _append(self, closed_cells: DataFrame, table: GoldTable) -> None:
-        spark, path = closed_cells.sparkSession, self._lake.gold(table)
-        rows = table.from_cells(closed_cells)
-        if self._may_be_repeat and files.has_data(spark, path):
-            first_date = rows.agg(F.min("window_date")).first()[0]
-            stored = read_table(spark, path, table.schema).where(F.col("window_date") >= first_date)
-            rows = rows.join(stored, list(table.key), "left_anti").select(rows.columns)
-        one_file_per_date = rows.repartition("window_date").sortWithinPartitions("window_date", *table.key)
-        writers.append(one_file_per_date, path, "window_date")
+    def _write(self, cells: DataFrame, first_start: datetime, date_count: int, table: GoldTable) -> None:
+        spark, path = cells.sparkSession, self._lake.gold(table)
+        if table in self._may_overlap and window_tables.holds_windows_from(spark, path, table.schema, first_start):
+            window_tables.replace_windows(table.from_cells(cells), path)
+        else:
+            self._may_overlap.discard(table)
+            window_tables.append_windows(table.from_cells(cells), path, date_count)

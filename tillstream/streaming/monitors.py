@@ -13,13 +13,14 @@ from tillstream.config import LandingFormat
 from tillstream.errors import ConfigurationError
 from tillstream.lake import Lake
 from tillstream.operators import latency, quality, stores
-from tillstream.operators.feed_pairs import HotTexts, find_hot_texts, pair_deliveries
+from tillstream.operators.feed_pairs import HotTexts, digest_lines, digest_records, find_hot_texts, pair_digests
 from tillstream.operators.skew import first_per_key
 from tillstream.operators.windows import with_lateness_limit
 from tillstream.sources import feeds, files, versions, writers
-from tillstream.sources.tables import read_table, require_table, stream_table
+from tillstream.sources.tables import read_table, require_table
 from tillstream.streaming import dedup
-from tillstream.streaming.flows import BatchSink, FileSink, Flow
+from tillstream.streaming.flows import BatchSink, FileSink, Flow, StreamBuilder
+from tillstream.streaming.layers import bronze_stream, silver_stream
 
 # Superseded versions of an upserted table stay for this many batches, for readers that are under way.
 VERSIONS_KEPT = 10
@@ -54,11 +55,11 @@ def store_sessions(lake: Lake) -> Flow:
 
 def reject_rates(lake: Lake) -> Flow:
     """The share of rejected Bronze rows in each finished minute of ingestion."""
-    require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
+    bronze = bronze_stream(lake)
 
     def rates(max_files: int | None) -> DataFrame:
-        bronze = stream_table(lake.spark, lake.bronze, schemas.BRONZE, max_files)
-        return quality.reject_rates_by_minute(with_lateness_limit(bronze, "_ingest_ts", lake.settings.gold_lateness))
+        timed = with_lateness_limit(bronze(max_files), "_ingest_ts", lake.settings.gold_lateness)
+        return quality.reject_rates_by_minute(timed)
 
     return _appending(lake, "reject_rates", rates)
 
@@ -91,13 +92,13 @@ def feed_pairs(lake: Lake) -> Flow:
             return HotTexts(**json.loads(stored))
         lines = read_table(spark, lake.landing, schemas.RAW_LINES)
         found = find_hot_texts(lines, read_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS))
-        files.write_text(spark, path, json.dumps(asdict(found)))
+        files.replace_text(spark, path, json.dumps(asdict(found)))
         return found
 
     def pairs(max_files: int | None) -> DataFrame:
-        lines = feeds.stream_landing(spark, lake.landing, settings.landing_format, max_files)
-        records = feeds.stream_topic(spark, settings, max_files).drop("msg_key")
-        return pair_deliveries(
+        lines = digest_lines(feeds.stream_landing(spark, lake.landing, settings.landing_format, max_files))
+        records = digest_records(feeds.stream_topic(spark, settings, max_files))
+        return pair_digests(
             lines.withWatermark("arrived_at", settings.silver_lateness),
             dedup.by_log_position(records, settings.silver_lateness),
             hot_texts(),
@@ -118,12 +119,12 @@ def read_monitor(lake: Lake, flow: Flow) -> DataFrame:
     return read_table(lake.spark, versions.current(lake.spark, path) or path, flow.rows(None).schema)
 
 
-def _of_silver(lake: Lake, transform: Callable[[DataFrame], DataFrame]) -> Callable[[int | None], DataFrame]:
-    require_table(lake.spark, lake.silver, schemas.SILVER_CORE, "Silver")
-    return lambda max_files: transform(stream_table(lake.spark, lake.silver, schemas.SILVER_CORE, max_files))
+def _of_silver(lake: Lake, transform: Callable[[DataFrame], DataFrame]) -> StreamBuilder:
+    events = silver_stream(lake)
+    return lambda max_files: transform(events(max_files))
 
 
-def _appending(lake: Lake, name: str, rows: Callable[[int | None], DataFrame]) -> Flow:
+def _appending(lake: Lake, name: str, rows: StreamBuilder) -> Flow:
     return Flow(name, rows, FileSink(lake.monitor(name)), lake.checkpoint(name))
 
 

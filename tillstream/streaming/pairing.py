@@ -8,6 +8,7 @@ were still there. So both are marked with one token at the first start and compa
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -19,29 +20,39 @@ _MARK = "_stream.json"
 _ADVICE = "restore the missing half, or rebuild both in new folders with a cold replay"
 
 
-def claim(spark: SparkSession, kind: str, checkpoint: str, outputs: Sequence[str]) -> None:
+@dataclass(frozen=True)
+class Mark:
+    """What a stream leaves in its checkpoint and in each of its outputs at its first start."""
+
+    kind: str
+    state_partitions: int
+    token: str
+
+
+def claim(spark: SparkSession, kind: str, state_partitions: int, checkpoint: str, outputs: Sequence[str]) -> None:
     """Mark unused folders as a pair, or make sure that used ones are one and were made by this kind of stream."""
     folders = [*outputs, checkpoint]
     if not any(_is_used(spark, folder) for folder in folders):
-        mark = json.dumps({"kind": kind, "token": uuid.uuid4().hex})
+        mark = json.dumps(asdict(Mark(kind, state_partitions, uuid.uuid4().hex)))
         for folder in folders:
             files.write_text(spark, files.join(folder, _MARK), mark)
         return
 
-    expected = _read_mark(spark, checkpoint)
+    expected = read_mark(spark, checkpoint)
     if expected is None or not _is_used(spark, checkpoint):
         raise UnsafeTargetError(f"{', '.join(outputs)} has no checkpoint of its own at {checkpoint}; {_ADVICE}")
-    if expected["kind"] != kind:
-        raise UnsafeTargetError(f"{checkpoint} belongs to a stream of the kind {expected['kind']}, not {kind}")
+    if expected.kind != kind:
+        raise UnsafeTargetError(f"{checkpoint} belongs to a stream of the kind {expected.kind}, not {kind}")
     for output in outputs:
-        if _read_mark(spark, output) != expected:
+        if read_mark(spark, output) != expected:
             raise UnsafeTargetError(f"the checkpoint {checkpoint} has no output of its own at {output}; {_ADVICE}")
         _require_same_batch(spark, checkpoint, output)
 
 
-def kind_of(spark: SparkSession, checkpoint: str) -> str | None:
-    """The kind of stream that claimed a checkpoint, if any did."""
-    return (_read_mark(spark, checkpoint) or {}).get("kind")
+def read_mark(spark: SparkSession, folder: str) -> Mark | None:
+    """The mark of the stream that claimed a checkpoint or an output, if any did."""
+    text = files.read_text(spark, files.join(folder, _MARK))
+    return Mark(**json.loads(text)) if text else None
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
@@ -65,8 +76,3 @@ def _last_batch(spark: SparkSession, log: str) -> int:
 
 def _is_used(spark: SparkSession, folder: str) -> bool:
     return files.has_data(spark, folder) or files.has_data(spark, files.join(folder, SINK_LOG))
-
-
-def _read_mark(spark: SparkSession, folder: str) -> dict[str, str] | None:
-    text = files.read_text(spark, files.join(folder, _MARK))
-    return json.loads(text) if text else None

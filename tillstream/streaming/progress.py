@@ -1,4 +1,7 @@
-"""A record of what each batch of each stream did: logged, and stored as one small JSON file per batch."""
+"""A record of what each batch of each stream did.
+
+It is logged, and stored as one small JSON file per batch in a folder per day, so that old days can be expired.
+"""
 
 import json
 import logging
@@ -10,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.sources import files
+from tillstream.sources.tables import require_path
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +58,11 @@ class BatchProgress:
             late_rows=sum(state.numRowsDroppedByWatermark for state in states),
         )
 
+    @property
+    def watermark_is_ahead(self) -> bool:
+        """Whether the watermark lay in the future when the batch ran. Both times are ISO-8601 text in UTC."""
+        return self.watermark is not None and self.watermark > self.started_at
+
     def __str__(self) -> str:
         return (
             f"{self.stream} batch {self.batch_id}: {self.input_rows} rows in {self.duration_ms} ms,"
@@ -81,7 +90,10 @@ class ProgressLog:
 
     def _record(self, batch: BatchProgress) -> None:
         logger.info("%s", batch)
-        path = files.join(self._folder, f"{batch.stream}-{batch.batch_id:010d}.json")
+        if batch.watermark_is_ahead:
+            logger.warning("%s drops current events as late: a fast clock moved its watermark", batch.stream)
+        day = batch.started_at.partition("T")[0]
+        path = files.join(self._folder, day, f"{batch.stream}-{batch.batch_id:010d}.json")
         files.write_text(self._spark, path, json.dumps(asdict(batch)))
         self._last_batch[batch.stream] = batch.batch_id
         self.recent.append(batch)
@@ -89,7 +101,8 @@ class ProgressLog:
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """All stored batches, with the fields of `BatchProgress`."""
-    return spark.read.schema(_STORED_PROGRESS).json(folder)
+    require_path(spark, folder, "The record of batches")
+    return spark.read.schema(_STORED_PROGRESS).json(folder, recursiveFileLookup=True)
 
 
 def _is_batch(report: StreamingQueryProgress) -> bool:

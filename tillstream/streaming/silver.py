@@ -9,7 +9,7 @@ The setting `silver_dedup` chooses how repeats are recognised:
                      keeps the same delivery, but reads Silver's ids per batch, so it suits scheduled runs.
 """
 
-from functools import partial
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +18,11 @@ from tillstream.config import Dedup
 from tillstream.lake import Lake
 from tillstream.operators import silver
 from tillstream.sources import files, writers
-from tillstream.sources.tables import read_table, require_table, stream_table
+from tillstream.sources.tables import read_table
+from tillstream.sources.workspace import cached
 from tillstream.streaming import dedup, pairing
-from tillstream.streaming.flows import BatchSink, FileSink, Flow
+from tillstream.streaming.flows import BatchSink, FileSink, Flow, StreamBuilder
+from tillstream.streaming.layers import bronze_stream
 
 _STATEFUL = {
     Dedup.EVENT_ID: dedup.by_event_id,
@@ -31,16 +33,20 @@ _STATEFUL = {
 
 def flows(lake: Lake, run_id: str | None = None) -> tuple[Flow, Flow]:
     """The flows to Silver and to the quarantine, each with its own checkpoint. Fails if Bronze is unfit."""
-    require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
+    bronze = bronze_stream(lake)
     run_id = run_id or silver.new_run_id()
     method = dedup_method(lake, Dedup.EVENT_ID)
-    events = _merging_flow(lake, run_id) if method == Dedup.FIRST_DELIVERY else _stateful_flow(lake, run_id, method)
-    return events, _quarantine_flow(lake, run_id)
+    if method == Dedup.FIRST_DELIVERY:
+        events = _merging_flow(lake, bronze, run_id)
+    else:
+        events = _stateful_flow(lake, bronze, run_id, method)
+    return events, _quarantine_flow(lake, bronze, run_id)
 
 
 def dedup_method(lake: Lake, default: Dedup) -> Dedup:
     """The method that is configured, else the one with which Silver was begun, else `default`."""
-    return Dedup(lake.settings.silver_dedup or pairing.kind_of(lake.spark, lake.checkpoint("silver")) or default)
+    begun = pairing.read_mark(lake.spark, lake.checkpoint("silver"))
+    return Dedup(lake.settings.silver_dedup or (begun.kind if begun else default))
 
 
 def add_new_events(lake: Lake, bronze: DataFrame, run_id: str) -> None:
@@ -51,28 +57,28 @@ def add_new_events(lake: Lake, bronze: DataFrame, run_id: str) -> None:
         kept = silver.new_events(bronze, read_table(spark, lake.silver, schemas.SILVER))
     else:
         kept = silver.first_deliveries(bronze)
-    writers.append(writers.gathered(silver.as_silver(kept, run_id), "event_date"), lake.silver, "event_date")
+    writers.append(silver.as_silver_by_date(kept, run_id), lake.silver, "event_date")
 
 
-def _stateful_flow(lake: Lake, run_id: str, method: Dedup) -> Flow:
+def _stateful_flow(lake: Lake, bronze: StreamBuilder, run_id: str, method: Dedup) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
-        valid = silver.valid_rows(_stream_bronze(lake, max_files))
+        valid = silver.valid_rows(bronze(max_files))
         return silver.as_silver(_STATEFUL[method](valid, lake.settings.silver_lateness), run_id)
 
     return Flow("silver", rows, FileSink(lake.silver, ("event_date",)), lake.checkpoint("silver"), method)
 
 
-def _merging_flow(lake: Lake, run_id: str) -> Flow:
-    sink = BatchSink((lake.silver,), lambda bronze, batch_id: add_new_events(lake, bronze, run_id))
-    return Flow("silver", partial(_stream_bronze, lake), sink, lake.checkpoint("silver"), Dedup.FIRST_DELIVERY)
+def _merging_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The opening backlog meets an empty table and is read once. Later batches are read several times.
+        with cached(batch) if batch_id else nullcontext(batch) as rows:
+            add_new_events(lake, rows, run_id)
+
+    return Flow("silver", bronze, BatchSink((lake.silver,), merge), lake.checkpoint("silver"), Dedup.FIRST_DELIVERY)
 
 
-def _quarantine_flow(lake: Lake, run_id: str) -> Flow:
+def _quarantine_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
-        return silver.as_quarantine(silver.rejected_rows(_stream_bronze(lake, max_files)), run_id)
+        return silver.as_quarantine(silver.rejected_rows(bronze(max_files)), run_id)
 
     return Flow("quarantine", rows, FileSink(lake.quarantine, ("ingest_date",)), lake.checkpoint("quarantine"))
-
-
-def _stream_bronze(lake: Lake, max_files: int | None) -> DataFrame:
-    return stream_table(lake.spark, lake.bronze, schemas.BRONZE, max_files)

@@ -45,7 +45,15 @@ def test_decoding_and_validation_need_no_shuffle(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [serving.newest_metric_rows, serving.events_volume_newest_windows, serving.saved_sql_health_report]
+    "query",
+    [
+        serving.dashboard_refresh,
+        serving.dashboard_recent_rows,
+        serving.newest_metric_rows,
+        serving.events_volume_newest_windows,
+        serving.delay_in_minutes_and_hours,
+        serving.saved_sql_health_report,
+    ],
 )
 def test_newest_rows_are_found_without_sorting_the_table(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))

@@ -41,7 +41,7 @@ def test_the_dashboard_opens_only_the_dates_that_it_shows(lake, caplog):
     for file in Path(lake.gold(METRICS), "window_date=2025-08-26").glob("*.parquet"):
         file.write_text("made-up damage")
     Path(lake.gold(METRICS), "window_date=2025-09-05").mkdir()
-    dashboard = Dashboard(lake, clock=lambda metrics: F.lit(at(1)))
+    dashboard = Dashboard(lake, clock=lambda _: at(1))
     with caplog.at_level(logging.INFO, "tillstream"):
         assert values(dashboard.headline(), "window_start", "freshness_status") == [(at(0), "healthy")]
         assert values(dashboard.trend(), "window_start") == [at(1, days=-1), at(0)]

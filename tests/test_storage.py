@@ -40,6 +40,13 @@ def test_reading_dates_opens_no_file_of_another_date(spark, stored):
     assert values(read_dates(spark, stored, schemas.SILVER, DAYS[2]), "event_id") == ["old2"]
 
 
+def test_reading_dates_does_not_even_list_other_folders(spark, stored):
+    # Spark refuses a table as soon as it sees a folder that is partitioned by another column.
+    add_file(Path(stored, "event_date=2025-09-04", "stray=1"), [silver_row()], schemas.SILVER)
+    assert values(read_dates(spark, stored, schemas.SILVER, DAYS[1]), "event_id", "event_date") == [("old1", DAYS[1])]
+    assert records(read_dates(spark, stored, schemas.SILVER, date(2025, 9, 30))) == []
+
+
 def test_an_append_leaves_out_what_a_killed_job_left_behind(spark, stored):
     leftover = Path(stored, "_temporary/0/task_202509040000_0001_m_000000/event_date=2025-09-04")
     add_file(leftover, [silver_row("leftover")], schemas.SILVER)

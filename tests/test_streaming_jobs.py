@@ -27,6 +27,7 @@ from tillstream.errors import ConfigurationError, MissingInputError, SchemaMisma
 from tillstream.operators.gold import BUCKETS, EVENTS, GOLD_TABLES
 from tillstream.sources import feeds, writers
 from tillstream.sources.evolution import read_evolving
+from tillstream.sources.tables import read_dates
 from tillstream.streaming import bronze, dedup, gold, silver
 from tillstream.streaming.flows import run_flows
 
@@ -66,6 +67,12 @@ def test_readers_of_bronze_see_only_committed_files(lake):
     assert values(lake.read_bronze(), "event_id") == values(lake.read_silver(), "event_id") == ["committed"]
 
 
+def test_a_date_of_streamed_silver_holds_only_committed_files(lake):
+    run_silver(lake, [bronze_row("committed"), bronze_row("next day", at(days=1))])
+    add_file(Path(lake.silver, "event_date=2025-09-04"), [silver_row("uncommitted")], schemas.SILVER)
+    assert values(read_dates(lake.spark, lake.silver, schemas.SILVER, at().date()), "event_id") == ["committed"]
+
+
 def test_bronze_takes_up_new_fields_after_a_restart(lake):
     for name, job in {"before": lake, "after": lake.with_settings(extended_fields=True)}.items():
         land(lake.landing, name, [event_json(name, currency="EUR")])
@@ -161,6 +168,11 @@ def test_thinning_keeps_the_latest_copy_of_a_hot_key_and_all_other_rows(spark):
     assert values(dedup.thin_hot_keys(rows, ["event_id"], "event_ts"), "event_id", "event_ts") == sorted(expected)
 
 
+def test_later_invalid_copies_of_a_hot_id_do_not_displace_its_valid_ones(lake):
+    run_silver(lake, [bronze_row("hot")] * 100 + [bronze_row("hot", at(1), price=float("nan"))] * 100)
+    assert values(lake.read_silver(), "event_id", "price") == [("hot", 5.0)]
+
+
 def test_gold_closes_a_window_two_minutes_after_its_end_and_never_writes_it_again(lake):
     def counts_after(*instants):
         run_gold(lake, [silver_row(str(instant), instant) for instant in instants], [EVENTS])

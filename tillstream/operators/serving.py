@@ -18,11 +18,6 @@ RECENT_ROW_COUNT = 100
 COUNT, MEAN, P95 = "events_valid_count", "avg_processing_delay_sec", "p95_processing_delay_sec"
 
 
-def last_computed_at(metrics: DataFrame) -> Column:
-    """The moment at which the table was last written: the natural `now` for a table at rest."""
-    return metrics.select(F.max("computed_at")).scalar()
-
-
 def newest(metrics: DataFrame, rows: int) -> DataFrame:
     """The newest rows, newest first. These are rows, not minutes: a repeated window takes several places."""
     return metrics.orderBy(F.desc("window_start"), F.desc("computed_at")).limit(rows)
@@ -30,22 +25,18 @@ def newest(metrics: DataFrame, rows: int) -> DataFrame:
 
 def headline(metrics: DataFrame, now: Column) -> DataFrame:
     """The newest window's figures and statuses. A missing figure shows as 0, but its status is unknown."""
-    gap = seconds_elapsed("latest_event_ts_seen", "_now")
-    return (
-        newest(metrics, 1)
-        .withColumn("_now", now)
-        .select(
-            "window_start",
-            "window_end",
-            "latest_event_ts_seen",
-            "computed_at",
-            F.zeroifnull(COUNT).alias("events_per_min"),
-            F.zeroifnull(MEAN).alias("avg_delay_sec"),
-            F.zeroifnull(P95).cast("double").alias("p95_delay_sec"),
-            gap.alias("freshness_gap_sec"),
-            FRESHNESS.status(gap).alias("freshness_status"),
-            LATENCY.status(F.col(P95)).alias("latency_status"),
-        )
+    gap = seconds_elapsed("latest_event_ts_seen", now)
+    return newest(metrics, 1).select(
+        "window_start",
+        "window_end",
+        "latest_event_ts_seen",
+        "computed_at",
+        F.zeroifnull(COUNT).alias("events_per_min"),
+        F.zeroifnull(MEAN).alias("avg_delay_sec"),
+        F.zeroifnull(P95).cast("double").alias("p95_delay_sec"),
+        gap.alias("freshness_gap_sec"),
+        FRESHNESS.status(gap).alias("freshness_status"),
+        LATENCY.status(F.col(P95)).alias("latency_status"),
     )
 
 

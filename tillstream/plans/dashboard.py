@@ -2,32 +2,38 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import utc_date
+from tillstream.functions.instants import DAY, from_micros
 from tillstream.lake import Lake
 from tillstream.operators import serving
 from tillstream.operators.gold import METRICS
-from tillstream.sources.tables import require_path
+from tillstream.sources.tables import read_dates, require_path
 from tillstream.sources.window_tables import newest_date
 
 logger = logging.getLogger(__name__)
 
-Clock = Callable[[DataFrame], Column]
+# Tells what time it is, in UTC.
+Clock = Callable[[Lake], datetime]
 
 
-def wall_clock(metrics: DataFrame) -> Column:
-    """The present, fixed when a dataset is asked for."""
-    return F.lit(datetime.now(UTC))
+def wall_clock(lake: Lake) -> datetime:
+    return datetime.now(UTC)
+
+
+def last_write(lake: Lake) -> datetime:
+    """When the health table was last written: the natural present for a table at rest."""
+    (written,) = lake.read_gold(METRICS).agg(F.unix_micros(F.max("computed_at"))).first()
+    return wall_clock(lake) if written is None else from_micros(written)
 
 
 class Dashboard:
     """Reads the health table afresh for each dataset, and logs the dataset's name, outcome and rows.
 
-    Of a table that is partitioned by date, only the dates that a dataset needs are read.
+    Of a table that is partitioned by date, only the dates that a dataset needs are listed and read.
     """
 
     def __init__(self, lake: Lake, clock: Clock = wall_clock):
@@ -38,35 +44,26 @@ class Dashboard:
     def headline(self) -> DataFrame:
         """The newest window's figures and statuses; no row while the table is empty."""
 
-        def build(metrics: DataFrame, now: Column) -> DataFrame:
+        def build(now: datetime) -> DataFrame:
             newest = newest_date(self._lake.spark, self._path)
-            return serving.headline(metrics.where(F.col("window_date") == newest) if newest else metrics, now)
+            return serving.headline(self._from_date(newest) if newest else self._lake.read_gold(METRICS), F.lit(now))
 
         return self._load("headline", build)
 
     def trend(self, spans: Sequence[int] | None = None) -> DataFrame:
         """The chart series for spans of days, by default the configured one."""
         spans = spans or [self._lake.settings.dashboard_days]
-
-        def build(metrics: DataFrame, now: Column) -> DataFrame:
-            return serving.trend(self._last_days(metrics, now, max(spans)), now, spans)
-
-        return self._load("trend", build)
+        return self._load("trend", lambda now: serving.trend(self._last_days(now, max(spans)), F.lit(now), spans))
 
     def recent_rows(self, days: int | None = None) -> DataFrame:
         """The newest rows behind the charts."""
         days = days or self._lake.settings.dashboard_days
+        return self._load("recent_rows", lambda now: serving.recent_rows(self._last_days(now, days), F.lit(now), days))
 
-        def build(metrics: DataFrame, now: Column) -> DataFrame:
-            return serving.recent_rows(self._last_days(metrics, now, days), now, days)
-
-        return self._load("recent_rows", build)
-
-    def _load(self, name: str, build: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    def _load(self, name: str, build: Callable[[datetime], DataFrame]) -> DataFrame:
         try:
             require_path(self._lake.spark, self._path, "The health table")
-            metrics = self._lake.read_gold(METRICS)
-            dataset = build(metrics, self._clock(metrics))
+            dataset = build(self._clock(self._lake))
             rows = dataset.count()
         except Exception as error:
             logger.error("query=%s outcome=failed error=%s", name, error)
@@ -74,7 +71,9 @@ class Dashboard:
         logger.info("query=%s outcome=%s rows=%d", name, "ok" if rows else "no_data", rows)
         return dataset
 
-    def _last_days(self, metrics: DataFrame, now: Column, days: int) -> DataFrame:
-        if newest_date(self._lake.spark, self._path) is None:
-            return metrics
-        return metrics.where(F.col("window_date") >= F.date_sub(utc_date(now), days))
+    def _last_days(self, now: datetime, days: int) -> DataFrame:
+        is_partitioned = newest_date(self._lake.spark, self._path) is not None
+        return self._from_date(now.date() - days * DAY) if is_partitioned else self._lake.read_gold(METRICS)
+
+    def _from_date(self, first: date) -> DataFrame:
+        return read_dates(self._lake.spark, self._path, METRICS.schema, first, date.max)

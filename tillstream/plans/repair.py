@@ -17,7 +17,7 @@ from tillstream.operators.gold import GOLD_TABLES, GoldTable, cells_for
 from tillstream.operators.skew import surplus_rows
 from tillstream.session import run_concurrently
 from tillstream.sources import files, writers
-from tillstream.sources.tables import read_table, require_path
+from tillstream.sources.tables import belongs_to_file_sink, read_table, require_path
 from tillstream.sources.window_tables import replace_windows
 from tillstream.sources.workspace import materialize
 from tillstream.streaming.silver import add_new_events
@@ -82,7 +82,7 @@ def _add_new_rejects(lake: Lake, bronze: DataFrame, run_id: str) -> None:
         first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
         rejects = surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))
     # A quarantine that the Silver job keeps takes no batch writes, but normally lacks nothing either.
-    if not (writers.belongs_to_file_sink(lake.spark, lake.quarantine) and rejects.isEmpty()):
+    if not (belongs_to_file_sink(lake.spark, lake.quarantine) and rejects.isEmpty()):
         rows = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
         writers.append(rows, lake.quarantine, "ingest_date")
 

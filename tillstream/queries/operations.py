@@ -29,7 +29,7 @@ from tillstream.queries.inputs import (
 from tillstream.session import run_concurrently
 from tillstream.sources import writers
 from tillstream.sources.tables import read_dates
-from tillstream.sources.workspace import scratch_folder
+from tillstream.sources.workspace import materialize, scratch_folder
 from tillstream.streaming.progress import read_progress
 
 # What the queries rehearse, rebuild and read unless they are told otherwise.
@@ -173,7 +173,8 @@ SELECT * EXCLUDE (computed_at), 'kept' FROM {sql.CURRENT_METRICS} ANTI JOIN comp
 def quarantine_readmit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recover the rejected events whose only fault is the spelling of their channel."""
     bronze = BRONZE_EVENTS.read(spark, data_dir)
-    return repair.readmit(silver.rejected_rows(bronze), silver.valid_rows(bronze), scratch_folder(spark, "readmit"))
+    quarantine = materialize(silver.rejected_rows(bronze))
+    return repair.readmit(quarantine, silver.valid_rows(bronze), scratch_folder(spark, "readmit"))
 
 
 QUARANTINE_READMIT_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.config import load_settings
 from tillstream.lake import Lake
 from tillstream.operators import service_levels, serving, volume
-from tillstream.plans.dashboard import Dashboard
+from tillstream.plans.dashboard import Dashboard, last_write
 from tillstream.plans.saved_sql import run_saved_sql
 from tillstream.queries import sql_parts as sql
 from tillstream.queries.inputs import MINUTE_METRICS, DataDir, scratch_lake
@@ -25,7 +25,7 @@ def _newest_sql(rows: int, condition: str = "true") -> str:
 def _dashboard(spark: SparkSession, data_dir: DataDir) -> Dashboard:
     """The dashboard on the given table, unless TILLSTREAM_METRICS_PATH names another."""
     defaults = scratch_lake(spark, metrics_path=MINUTE_METRICS.path(data_dir)).settings
-    return Dashboard(Lake.open(spark, load_settings(defaults=defaults)), clock=serving.last_computed_at)
+    return Dashboard(Lake.open(spark, load_settings(defaults=defaults)), clock=last_write)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: DataDir) -> DataFrame:

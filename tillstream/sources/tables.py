@@ -1,5 +1,6 @@
 """Reading Parquet tables by their declared schema, in batch or as a stream."""
 
+import re
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -21,8 +22,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_dates(spark: SparkSession, path: str, schema: StructType, first: date, last: date | None = None) -> DataFrame:
-    """One date, or a range with both ends, of a table partitioned by its last column; other dates are not read."""
-    return read_table(spark, path, schema).where(F.col(schema.names[-1]).between(first, last or first))
+    """One date, or a range with both ends, of a table whose last column is a date.
+
+    Spark lists every file of a table before it prunes partitions, so only the wanted folders are named.
+    That is not done for a file sink's table, whose log alone tells which files count.
+    """
+    column, last = schema.names[-1], last or first
+    reader, sources = spark.read.schema(schema), [path]
+    if not belongs_to_file_sink(spark, path) and (folders := date_folders(spark, path, column)):
+        reader = reader.option("basePath", path)
+        sources = [folder for day, folder in folders.items() if first <= day <= last]
+    return reader.parquet(*sources).select(schema.names).where(F.col(column).between(first, last))
+
+
+def date_folders(spark: SparkSession, path: str, column: str) -> dict[date, str]:
+    """The folder of each date, oldest first; none if the table is not partitioned by that column."""
+    matches = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in sorted(files.names(spark, path)))
+    return {date.fromisoformat(match[1]): files.join(path, match[0]) for match in matches if match}
+
+
+def belongs_to_file_sink(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, files.join(path, SINK_LOG))
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.sources import files, writers
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import date_folders, read_dates, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -17,10 +17,8 @@ _START, _DATE = "window_start", "window_date"
 
 def newest_date(spark: SparkSession, path: str) -> date | None:
     """The newest date folder that holds data; None if the table has no date folders."""
-    for folder in sorted(files.names(spark, path), reverse=True):
-        if folder.startswith(f"{_DATE}=") and files.has_data(spark, files.join(path, folder)):
-            return date.fromisoformat(folder.removeprefix(f"{_DATE}="))
-    return None
+    newest_first = reversed(date_folders(spark, path, _DATE).items())
+    return next((day for day, folder in newest_first if files.has_data(spark, folder)), None)
 
 
 def holds_windows_from(spark: SparkSession, path: str, schema: StructType, start: datetime) -> bool:
@@ -29,7 +27,7 @@ def holds_windows_from(spark: SparkSession, path: str, schema: StructType, start
     newest = newest_date(spark, path)
     if newest is None or newest < start.date():
         return False
-    return not read_table(spark, path, schema).where((F.col(_DATE) == newest) & (F.col(_START) >= start)).isEmpty()
+    return not read_dates(spark, path, schema, newest).where(F.col(_START) >= start).isEmpty()
 
 
 def append_windows(rows: DataFrame, path: str, date_count: int) -> None:

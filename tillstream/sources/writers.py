@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.errors import UnsafeTargetError
 from tillstream.sources import files
-from tillstream.sources.tables import SINK_LOG
+from tillstream.sources.tables import belongs_to_file_sink
 
 # Hidden folder of a table, with one subfolder per replacement of partitions.
 CHANGES = "_changes"
@@ -68,10 +68,6 @@ def finish_interrupted_swaps(spark: SparkSession, path: str) -> None:
                 files.move(spark, files.join(staged, partition), files.join(path, partition))
 
 
-def belongs_to_file_sink(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, files.join(path, SINK_LOG))
-
-
 def require_batch_table(spark: SparkSession, path: str) -> None:
     """Refuse a folder that a streaming file sink owns: its readers would never see a batch job's files."""
     if belongs_to_file_sink(spark, path):

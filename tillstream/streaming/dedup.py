@@ -1,8 +1,7 @@
 """Deduplication of streams."""
 
 import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,24 +53,23 @@ def thin_hot_keys(rows: DataFrame, keys: Sequence[str], time_column: str) -> Dat
 
     Spark's streaming deduplication has no map-side step, so it sends all copies of a key to one task.
     Of a hot key's copies in an Arrow batch the latest is kept: the watermark then advances just as far,
-    and the key is late only if all those copies were. Other rows pass untouched.
+    and the key is late only if all those copies were. Only keys and times leave the JVM.
     """
-    return rows.mapInArrow(partial(_thin_batches, keys=list(keys), time_column=time_column), rows.schema)
+    survives = F.arrow_udf(_survivors, "boolean").asNondeterministic()
+    return rows.where(survives(F.struct(*keys), F.unix_micros(time_column)))
 
 
 def _timed(events: DataFrame, keys: Sequence[str], lateness: str) -> DataFrame:
     return with_lateness_limit(thin_hot_keys(events, keys, "event_ts"), "event_ts", lateness)
 
 
-def _thin_batches(batches: Iterator[pa.RecordBatch], keys: list[str], time_column: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keyed = pa.table(batch.select(keys))
-        copies = keyed.group_by(keys, use_threads=False).aggregate([([], "count_all")])["count_all"]
-        if not pc.any(pc.greater(copies, HOT_COPIES)).as_py():
-            yield batch
-            continue
-        latest_first = pc.sort_indices(batch, [(time_column, "descending")])
-        numbered = keyed.take(latest_first).append_column("row", latest_first)
-        rows = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])["row_list"]
-        is_hot = pc.greater(pc.list_value_length(rows), HOT_COPIES)
-        yield batch.take(np.sort(pc.list_flatten(pc.if_else(is_hot, pc.list_slice(rows, 0, 1), rows))))
+def _survivors(keys: pa.Array, times: pa.Array) -> pa.Array:
+    """For each row of a batch, whether its key is not hot or it is that key's latest copy."""
+    keyed = pa.Table.from_struct_array(keys)
+    numbered = keyed.append_column("row", pa.array(np.arange(len(keys))))
+    rows = numbered.group_by(keyed.column_names, use_threads=False).aggregate([("row", "list")])["row_list"]
+    survives, instants = np.ones(len(keys), dtype=bool), times.to_numpy(zero_copy_only=False)
+    for copies in rows.filter(pc.greater(pc.list_value_length(rows), HOT_COPIES)).to_numpy():
+        survives[copies] = False
+        survives[copies[instants[copies].argmax()]] = True
+    return pa.array(survives)

@@ -149,10 +149,8 @@ def _options(lake: Lake, flow: Flow) -> dict[str, str]:
 
 
 def _state_partitions(lake: Lake) -> int:
-    """Into how many parts a new stream cuts its state. Spark's default of 200 is too many for one machine."""
+    """Into how many parts a new stream cuts its state. On one machine, more than one per core only costs time."""
     spark = lake.spark
-    if lake.settings.state_partitions:
-        return lake.settings.state_partitions
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    default = min(shuffle_partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else shuffle_partitions
+    return lake.settings.state_partitions or default

@@ -27,7 +27,11 @@ _STORED_PROGRESS = """
 
 @dataclass(frozen=True)
 class BatchProgress:
-    """One finished batch. In an aggregating stream `late_rows` counts dropped groups, not their events."""
+    """One finished batch.
+
+    `late_rows` is counted after the shuffle: of an aggregating stream it is the dropped groups rather than
+    their events, and it leaves out the copies of a hot key that were thinned out before.
+    """
 
     stream: str
     batch_id: int

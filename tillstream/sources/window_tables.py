@@ -31,8 +31,8 @@ def holds_windows_from(spark: SparkSession, path: str, schema: StructType, start
 
 
 def append_windows(rows: DataFrame, path: str, date_count: int) -> None:
-    """Add new windows, which lie on `date_count` dates, as one ordered file per date."""
-    writers.append(rows.repartition(date_count, _DATE).sortWithinPartitions(_DATE, _START), path, _DATE)
+    """Add new windows, which lie on `date_count` dates."""
+    writers.append(_by_date(rows, date_count), path, _DATE)
 
 
 def replace_windows(rows: DataFrame, path: str) -> None:
@@ -43,6 +43,13 @@ def replace_windows(rows: DataFrame, path: str) -> None:
     windows = rows.select(_START)
     affected = rows.select(_DATE).union(stored.join(windows, _START, "left_semi").select(_DATE))
     dates = affected.agg(F.collect_set(_DATE)).first()[0]
+    if not dates:
+        return
     kept = stored.where(F.col(_DATE).isin(dates)).join(windows, _START, "left_anti")
-    retired = writers.replace_dates(writers.gathered(rows.unionByName(kept), _DATE), path, _DATE, dates)
+    retired = writers.replace_dates(_by_date(rows.unionByName(kept), len(dates)), path, _DATE, dates)
     logger.info("rewrote %d dates of %s; the former partitions are in %s", len(dates), path, retired)
+
+
+def _by_date(rows: DataFrame, date_count: int) -> DataFrame:
+    """Lay rows out for one ordered file per date. A date has few windows, however many events it has."""
+    return rows.repartition(date_count, _DATE).sortWithinPartitions(_DATE, _START)

@@ -67,6 +67,19 @@ def test_a_checkpoint_from_an_older_backup_is_refused(lake, tmp_path):
         ingest(lake.with_settings(checkpoint_path=str(tmp_path / "backup")), "c")
 
 
+def test_a_bronze_table_that_plain_spark_began_is_carried_on_from_its_own_checkpoint(lake, tmp_path):
+    land(lake.landing, "a", [event_json("a")])
+    events = lake.spark.readStream.schema(schemas.EVENT).json(lake.landing)
+    plain = events.selectExpr("*", "now() AS _ingest_ts", "'elsewhere' AS _source_file").writeStream
+    plain.trigger(availableNow=True).start(lake.bronze, checkpointLocation=lake.bronze_checkpoint).awaitTermination()
+    with pytest.raises(UnsafeTargetError, match="has no checkpoint"):
+        ingest(lake.with_settings(checkpoint_path=str(tmp_path / "new checkpoint")))
+    with pytest.raises(UnsafeTargetError):
+        ingest(lake.with_settings(bronze_path=str(tmp_path / "new output")))
+    ingest(lake, "b")
+    assert values(lake.read_bronze(), "event_id", "event_ts") == [("a", at()), ("b", at())]
+
+
 def test_batch_jobs_keep_out_of_a_file_sinks_folder(lake):
     ingest(lake, "a")
     with pytest.raises(UnsafeTargetError, match="streaming file sink"):

@@ -72,6 +72,28 @@ def test_a_replay_recovers_late_events_and_the_jobs_go_on_from_it(lake, method):
     assert values(rebuilt.read_gold(EVENTS), "window_start", "events_count") == expected
 
 
+@pytest.mark.parametrize("method", [Dedup.EVENT_ID, Dedup.FIRST_DELIVERY])
+def test_after_a_replay_with_a_limit_on_clock_lead_current_events_are_not_late(lake, method):
+    leads = {"on the limit": at(seconds=90), "just beyond": at(seconds=91), "years ahead": at(days=9000)}
+    delivery = [bronze_row(name, dated, _ingest_ts=at()) for name, dated in leads.items()]
+    add_file(lake.bronze, [*delivery, *delivery, bronze_row("undated", None)], schemas.BRONZE)
+    guarded = cold_replay(lake.with_settings(silver_dedup=method, max_clock_lead_sec=90))
+    add_file(lake.bronze, [bronze_row("current", at(1)), bronze_row("closes it", at(9))], schemas.BRONZE)
+    run_derived_layers(guarded)
+
+    assert values(guarded.read_gold(EVENTS), "window_start", "events_count") == [(at(1), 2)]
+    assert values(guarded.read_quarantine(), "event_id") == ["just beyond"] * 2 + ["undated"] + ["years ahead"] * 2
+
+
+def test_repairs_keep_to_the_limit_on_clock_lead(lake, tmp_path):
+    lake = lake.with_settings(max_clock_lead_sec=90)
+    add_file(lake.bronze, [bronze_row("a"), bronze_row("ahead", at(60), _ingest_ts=at())], schemas.BRONZE)
+    repair.merge_into_silver(lake, lake.read_bronze())
+    repair.backfill_silver(lake, at().date(), at().date())
+    assert (values(lake.read_silver(), "event_id"), values(lake.read_quarantine(), "event_id")) == (["a"], ["ahead"])
+    assert repair.readmit(lake.read_quarantine(), lake.read_silver(), str(tmp_path / "sorted")).isEmpty()
+
+
 def test_a_replay_that_does_not_add_up_is_not_published(lake, monkeypatch):
     add_file(lake.bronze, [bronze_row("a"), bronze_row("a")], schemas.BRONZE)
     monkeypatch.setattr(silver, "first_deliveries", silver.valid_rows)

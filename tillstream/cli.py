@@ -33,6 +33,8 @@ from tillstream.streaming.flows import Flow, run_flows
 from tillstream.streaming.monitors import MONITORS
 from tillstream.streaming.progress import read_progress
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 Command = Callable[[Lake, Arguments], None]
 
@@ -48,7 +50,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = _settings(args)
         logging.basicConfig(format="%(asctime)s %(levelname)-7s %(name)s  %(message)s")
         logging.getLogger(__package__).setLevel(settings.log_level.upper())
-        args.command(Lake.open(build_session(f"tillstream {args.name}"), settings), args)
+        lake = Lake.open(build_session(f"tillstream {args.name}"), settings)
+        logger.info("running %s on %s with %s", args.name, lake.build, settings)
+        args.command(lake, args)
     except TillstreamError as error:
         print(f"tillstream: {error}", file=sys.stderr)
         return 2

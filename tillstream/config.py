@@ -56,6 +56,7 @@ class Settings:
     silver_dedup: Dedup | None = None
     silver_lateness: str = "10 minutes"
     gold_lateness: str = "2 minutes"
+    max_clock_lead_sec: int | None = None
 
     dashboard_days: int = 1
     dashboard_refresh_ms: int = 5000

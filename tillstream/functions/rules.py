@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.instants import seconds_between
+
 # The sales channels that Silver accepts, and the fields that it needs.
 CHANNELS = ("web", "mobile", "store")
 REQUIRED_FIELDS = ("event_id", "event_ts", "store_id", "sku", "qty", "price")
@@ -27,8 +29,11 @@ def is_rejected() -> Column:
     return reduce(or_, violations().values())
 
 
-def is_valid() -> Column:
-    return ~is_rejected()
+def is_valid(max_clock_lead_sec: int | None = None) -> Column:
+    """Whether a row breaks no rule and, if a limit is given, is dated no further ahead of its ingestion."""
+    if max_clock_lead_sec is None:
+        return ~is_rejected()
+    return ~is_rejected() & (seconds_between("_ingest_ts", "event_ts") <= max_clock_lead_sec)
 
 
 def broken_rules() -> Column:

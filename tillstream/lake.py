@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstream import schemas
 from tillstream.config import Settings
+from tillstream.functions import rules
 from tillstream.operators.gold import METRICS, GoldTable
 from tillstream.sources import files, versions
 from tillstream.sources.tables import read_table
@@ -71,6 +72,10 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         return files.join(self.settings.checkpoint_path or files.join(self.build, "checkpoints"), stream)
 
+    def accepts(self) -> Column:
+        """Whether a Bronze row may enter this lake's Silver. All others belong in its quarantine."""
+        return rules.is_valid(self.settings.max_clock_lead_sec)
+
     def read_bronze(self) -> DataFrame:
         return read_table(self.spark, self.bronze, schemas.BRONZE)
 

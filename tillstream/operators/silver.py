@@ -110,7 +110,7 @@ def first_of_each_content(bronze: DataFrame) -> DataFrame:
 def readmissible(rejects: DataFrame, accepted: DataFrame) -> DataFrame:
     """Rejects that are valid once their channel is respelled: the first of each id that `accepted` lacks."""
     order = ["original_channel" if name == "channel" else name for name in DELIVERY_ORDER]
-    candidates = first_per_key(valid_rows(_respell(rejects)), ["event_id"], order)
+    candidates = first_per_key(valid_rows(_respell(rejected_rows(rejects))), ["event_id"], order)
     return without_keys_in(candidates, accepted, "event_id")
 
 

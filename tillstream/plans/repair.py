@@ -36,7 +36,7 @@ def backfill_silver(lake: Lake, first: date, last: date) -> None:
     require_path(lake.spark, lake.silver, "Silver")
     writers.finish_interrupted_swaps(lake.spark, lake.silver)
     elsewhere = lake.read_silver().where(~F.col("event_date").between(first, last))
-    kept = silver.new_events_on_dates(lake.read_bronze(), elsewhere, first, last)
+    kept = silver.new_events_on_dates(lake.read_bronze().where(lake.accepts()), elsewhere, first, last)
     dates = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
     rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
     retired = writers.replace_dates(rebuilt, lake.silver, "event_date", dates)
@@ -77,7 +77,7 @@ def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
 
 
 def _add_new_rejects(lake: Lake, bronze: DataFrame, run_id: str) -> None:
-    rejects = silver.rejected_rows(bronze).select(schemas.BRONZE.names)
+    rejects = bronze.where(~lake.accepts()).select(schemas.BRONZE.names)
     if files.has_data(lake.spark, lake.quarantine):
         first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
         rejects = surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))

@@ -4,19 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, VerificationError
-from tillstream.functions import rules
 from tillstream.lake import Lake
 from tillstream.operators.accounting import gold_parity
 from tillstream.operators.gold import GOLD_TABLES
 from tillstream.plans.end_to_end import run_derived_layers
+from tillstream.session import run_concurrently
 from tillstream.sources import files, versions
 from tillstream.sources.tables import require_path, require_table
 
@@ -43,11 +43,12 @@ def cold_replay(lake: Lake) -> Lake:
     if pinned := [name for name in _DERIVED_PATH_SETTINGS if getattr(lake.settings, name)]:
         raise ConfigurationError(f"a replay chooses new folders itself; unset {', '.join(pinned)}")
     require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
-    by_content = lake.settings.silver_dedup == Dedup.CONTENT
-    census = take_census(lake.read_bronze(), schemas.CONTENT_COLUMNS if by_content else ["event_id"])
+    key = schemas.CONTENT_COLUMNS if lake.settings.silver_dedup == Dedup.CONTENT else ["event_id"]
     folder = files.OwnFolder(lake.spark, lake.rebuilds, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
     rebuilt = replace(lake, build=folder.path)
-    run_derived_layers(rebuilt)
+    # Bronze's files are listed here, before the rebuild starts, so the census counts none that the rebuild misses.
+    count_bronze = partial(take_census, lake.read_bronze(), lake.accepts(), key)
+    census, _ = run_concurrently(lake.spark, [count_bronze, partial(run_derived_layers, rebuilt)])
     verify_conservation(census, rebuilt.read_silver(), rebuilt.read_quarantine())
     versions.publish(lake.spark, rebuilt.build)
     logger.info("readers now use %s", rebuilt.build)
@@ -65,9 +66,8 @@ def compare_gold(former: Lake, rebuilt: Lake) -> DataFrame:
     return reduce(DataFrame.union, comparisons).orderBy("table_name", "window_date")
 
 
-def take_census(bronze: DataFrame, key: Sequence[str]) -> BronzeCensus:
+def take_census(bronze: DataFrame, valid: Column, key: Sequence[str]) -> BronzeCensus:
     """Count Bronze's rows, and those valid ones that repeat the `key` of another."""
-    valid = rules.is_valid()
     duplicates = F.count_if(valid) - F.count_distinct(*(F.when(valid, F.col(name)) for name in key))
     return BronzeCensus(*bronze.agg(F.count("*"), duplicates, F.unix_micros(F.max("_ingest_ts"))).first())
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tillstream.errors import UnsafeTargetError
 from tillstream.sources import files
-from tillstream.sources.tables import SINK_LOG
+from tillstream.sources.tables import SINK_LOG, belongs_to_file_sink
 
 _MARK = "_stream.json"
 _ADVICE = "restore the missing half, or rebuild both in new folders with a cold replay"
@@ -30,9 +30,12 @@ class Mark:
 
 
 def claim(spark: SparkSession, kind: str, state_partitions: int, checkpoint: str, outputs: Sequence[str]) -> None:
-    """Mark unused folders as a pair, or make sure that used ones are one and were made by this kind of stream."""
+    """Mark unused folders as a pair, or make sure that used ones are one and were made by this kind of stream.
+
+    A file sink's output and checkpoint that other code wrote are taken over if they are at the same batch.
+    """
     folders = [*outputs, checkpoint]
-    if not any(_is_used(spark, folder) for folder in folders):
+    if not any(_is_used(spark, folder) for folder in folders) or _is_unmarked_pair(spark, checkpoint, outputs):
         mark = json.dumps(asdict(Mark(kind, state_partitions, uuid.uuid4().hex)))
         for folder in folders:
             files.write_text(spark, files.join(folder, _MARK), mark)
@@ -46,7 +49,9 @@ def claim(spark: SparkSession, kind: str, state_partitions: int, checkpoint: str
     for output in outputs:
         if read_mark(spark, output) != expected:
             raise UnsafeTargetError(f"the checkpoint {checkpoint} has no output of its own at {output}; {_ADVICE}")
-        _require_same_batch(spark, checkpoint, output)
+        if belongs_to_file_sink(spark, output) and not _at_same_batch(spark, checkpoint, output):
+            written, committed = _last_written_batch(spark, output), last_committed_batch(spark, checkpoint)
+            raise UnsafeTargetError(f"{output} is at batch {written}, but {checkpoint} at {committed}; {_ADVICE}")
 
 
 def read_mark(spark: SparkSession, folder: str) -> Mark | None:
@@ -60,13 +65,22 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
     return _last_batch(spark, files.join(checkpoint, "commits"))
 
 
-def _require_same_batch(spark: SparkSession, checkpoint: str, output: str) -> None:
-    """Catch a half restored from an older backup. The sink may only be ahead by a batch that was begun."""
-    log = files.join(output, SINK_LOG)
-    if files.exists(spark, log):
-        written, committed = _last_batch(spark, log), last_committed_batch(spark, checkpoint)
-        if not committed <= written <= _last_batch(spark, files.join(checkpoint, "offsets")):
-            raise UnsafeTargetError(f"{output} is at batch {written}, but {checkpoint} at {committed}; {_ADVICE}")
+def _last_written_batch(spark: SparkSession, output: str) -> int:
+    return _last_batch(spark, files.join(output, SINK_LOG))
+
+
+def _at_same_batch(spark: SparkSession, checkpoint: str, output: str) -> bool:
+    """False if one half was restored from an older backup. The sink may only be ahead by a batch that was begun."""
+    begun = _last_batch(spark, files.join(checkpoint, "offsets"))
+    return last_committed_batch(spark, checkpoint) <= _last_written_batch(spark, output) <= begun
+
+
+def _is_unmarked_pair(spark: SparkSession, checkpoint: str, outputs: Sequence[str]) -> bool:
+    return (
+        not any(read_mark(spark, folder) for folder in (checkpoint, *outputs))
+        and last_committed_batch(spark, checkpoint) >= 0
+        and all(_at_same_batch(spark, checkpoint, output) for output in outputs)
+    )
 
 
 def _last_batch(spark: SparkSession, log: str) -> int:

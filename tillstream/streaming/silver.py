@@ -51,19 +51,19 @@ def dedup_method(lake: Lake, default: Dedup) -> Dedup:
 
 def add_new_events(lake: Lake, bronze: DataFrame, run_id: str) -> None:
     """Append the first deliveries that Silver lacks. Given the same rows again, it adds nothing."""
-    spark = bronze.sparkSession
+    spark, accepted = bronze.sparkSession, bronze.where(lake.accepts())
     writers.finish_interrupted_swaps(spark, lake.silver)
     if files.has_data(spark, lake.silver):
-        kept = silver.new_events(bronze, read_table(spark, lake.silver, schemas.SILVER))
+        kept = silver.new_events(accepted, read_table(spark, lake.silver, schemas.SILVER))
     else:
-        kept = silver.first_deliveries(bronze)
+        kept = silver.first_deliveries(accepted)
     writers.append(silver.as_silver_by_date(kept, run_id), lake.silver, "event_date")
 
 
 def _stateful_flow(lake: Lake, bronze: StreamBuilder, run_id: str, method: Dedup) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
-        valid = silver.valid_rows(bronze(max_files))
-        return silver.as_silver(_STATEFUL[method](valid, lake.settings.silver_lateness), run_id)
+        accepted = bronze(max_files).where(lake.accepts())
+        return silver.as_silver(_STATEFUL[method](accepted, lake.settings.silver_lateness), run_id)
 
     return Flow("silver", rows, FileSink(lake.silver, ("event_date",)), lake.checkpoint("silver"), method)
 
@@ -79,6 +79,6 @@ def _merging_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
 
 def _quarantine_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
-        return silver.as_quarantine(silver.rejected_rows(bronze(max_files)), run_id)
+        return silver.as_quarantine(bronze(max_files).where(~lake.accepts()), run_id)
 
     return Flow("quarantine", rows, FileSink(lake.quarantine, ("ingest_date",)), lake.checkpoint("quarantine"))

@@ -27,6 +27,7 @@ from tillstream.lake import Lake
 from tillstream.operators import silver
 from tillstream.operators.gold import EVENTS, GOLD_TABLES, METRICS
 from tillstream.plans import compaction, rehearsal, repair
+from tillstream.plans.dashboard import Dashboard
 from tillstream.plans.end_to_end import run_all_layers, run_derived_layers
 from tillstream.plans.replay import cold_replay
 from tillstream.sources import writers
@@ -53,6 +54,17 @@ def test_a_second_run_adds_nothing_and_a_resent_file_stops_at_bronze(lake):
     assert values(lake.read_gold(METRICS), "window_start", "events_valid_count") == [(at(0), 2)]
 
 
+def test_dates_that_spark_has_but_python_lacks_stop_no_job(lake, tmp_path):
+    beyond = [event_json("year 0", "0001-01-01T00:00:00+05:30"), event_json("year 10000", "9999-12-31T23:59:59-08:00")]
+    land(lake.landing, "1.json", [event_json("a"), *beyond])
+    run_all_layers(lake)
+    assert lake.read_gold(EVENTS).count() == 2
+    assert values(Dashboard(lake).headline(), "window_start") == [at()]
+    repair.upsert_gold(lake, lake.read_silver(), [EVENTS])
+    assert lake.read_gold(EVENTS).count() == 3
+    assert compaction.compact(lake.spark, lake.silver, str(tmp_path / "compacted")).count() == 3
+
+
 @pytest.mark.parametrize("method", [None, Dedup.EVENT_ID, Dedup.CONTENT])
 def test_a_replay_recovers_late_events_and_the_jobs_go_on_from_it(lake, method):
     for delivery in ([bronze_row("a"), bronze_row("a"), bronze_row("b", at(30))], [bronze_row("late", qty=2)] * 2):

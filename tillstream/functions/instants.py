@@ -21,11 +21,6 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
-def from_micros(epoch_micros: int) -> datetime:
-    """An instant in UTC. Collect instants as numbers: PySpark hands out timestamps in the machine's zone."""
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=epoch_micros)
-
-
 def period_no(instant: ColumnOrName, length: timedelta = MINUTE) -> Column:
     """The number, counted from the epoch, of the period that holds an instant."""
     return F.floor(F.unix_seconds(instant) / _whole_seconds(length))

@@ -1,7 +1,6 @@
 """Rewriting a date-partitioned table of many small files into few large ones."""
 
 import logging
-from datetime import date
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,6 +17,9 @@ logger = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 2**20
 TRIAL_ROWS = 200_000
 
+# A number for each date. Dates are text here, because a broken clock can give some that Python lacks.
+_PerDate = dict[str | None, int]
+
 
 def compact(
     spark: SparkSession,
@@ -51,11 +53,11 @@ def compact(
     return compacted
 
 
-def _rows_per_date(rows: DataFrame, date_column: str) -> dict[date | None, int]:
-    return dict(rows.groupBy(date_column).count().collect())
+def _rows_per_date(rows: DataFrame, date_column: str) -> _PerDate:
+    return dict(rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count").collect())
 
 
-def _rows_per_file(rows: DataFrame, per_date: dict[date | None, int], source_bytes: int, file_bytes: int) -> int:
+def _rows_per_file(rows: DataFrame, per_date: _PerDate, source_bytes: int, file_bytes: int) -> int:
     """How many rows fill a file.
 
     Small files waste space, so the source's size only tells when no date can need a second file. Otherwise
@@ -74,19 +76,19 @@ def _rows_per_file(rows: DataFrame, per_date: dict[date | None, int], source_byt
         trial.discard()
 
 
-def _one_task_per_file(rows: DataFrame, date_column: str, file_counts: dict[date | None, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, date_column: str, file_counts: _PerDate) -> DataFrame:
     """Give each date a range of tasks and deal its rows out by their hash, which a retry reproduces."""
     if not file_counts:
         return rows
     counts = list(file_counts.values())
     layout = pa.table(
         {
-            "_date": pa.array(file_counts.keys(), pa.date32()),
+            "_date": pa.array(file_counts.keys(), pa.string()),
             "_files": counts,
             "_first_task": [0, *accumulate(counts[:-1])],
         }
     )
     task = (F.col("_first_task") + F.pmod(F.xxhash64(*rows.columns), "_files")).cast("int")
     one_row_per_date = F.broadcast(rows.sparkSession.createDataFrame(layout))
-    dealt = rows.join(one_row_per_date, F.col(date_column).eqNullSafe(F.col("_date")))
+    dealt = rows.join(one_row_per_date, F.col(date_column).eqNullSafe(F.col("_date").cast("date")))
     return dealt.repartitionById(sum(counts), task).select(rows.columns)

@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import DAY, from_micros
+from tillstream.functions.instants import DAY
 from tillstream.lake import Lake
 from tillstream.operators import serving
 from tillstream.operators.gold import METRICS
@@ -26,8 +26,8 @@ def wall_clock(lake: Lake) -> datetime:
 
 def last_write(lake: Lake) -> datetime:
     """When the health table was last written: the natural present for a table at rest."""
-    (written,) = lake.read_gold(METRICS).agg(F.unix_micros(F.max("computed_at"))).first()
-    return wall_clock(lake) if written is None else from_micros(written)
+    (micros,) = lake.read_gold(METRICS).agg(F.unix_micros(F.max("computed_at"))).first()
+    return wall_clock(lake) if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
 class Dashboard:

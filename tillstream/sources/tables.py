@@ -15,6 +15,9 @@ from tillstream.sources import files
 # The folder in which a streaming file sink lists the files of its committed batches.
 SINK_LOG = "_spark_metadata"
 
+# Spark also has dates before the year 1 and after 9999, and a broken clock can produce them.
+_PYTHON_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns, in their order. Of a stream's output only committed batches are read."""
@@ -37,7 +40,7 @@ def read_dates(spark: SparkSession, path: str, schema: StructType, first: date,
 
 def date_folders(spark: SparkSession, path: str, column: str) -> dict[date, str]:
     """The folder of each date, oldest first; none if the table is not partitioned by that column."""
-    matches = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in sorted(files.names(spark, path)))
+    matches = (re.fullmatch(f"{column}=({_PYTHON_DATE})", name) for name in sorted(files.names(spark, path)))
     return {date.fromisoformat(match[1]): files.join(path, match[0]) for match in matches if match}
 
 

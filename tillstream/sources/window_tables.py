@@ -1,7 +1,7 @@
 """Stored tables with rows per window of time, partitioned by the date on which the window starts."""
 
 import logging
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,13 @@ def newest_date(spark: SparkSession, path: str) -> date | None:
     return next((day for day, folder in newest_first if files.has_data(spark, folder)), None)
 
 
-def holds_windows_from(spark: SparkSession, path: str, schema: StructType, start: datetime) -> bool:
-    """Whether a stored window starts at or after `start`, a time in UTC. Earlier dates are not read."""
+def holds_windows_from(spark: SparkSession, path: str, schema: StructType, epoch_second: int) -> bool:
+    """Whether a stored window starts at or after the given second. Only the newest date is read."""
     writers.finish_interrupted_swaps(spark, path)
     newest = newest_date(spark, path)
-    if newest is None or newest < start.date():
+    if newest is None:
         return False
-    return not read_dates(spark, path, schema, newest).where(F.col(_START) >= start).isEmpty()
+    return not read_dates(spark, path, schema, newest).where(F.unix_seconds(_START) >= epoch_second).isEmpty()
 
 
 def append_windows(rows: DataFrame, path: str, date_count: int) -> None:
@@ -42,7 +42,7 @@ def replace_windows(rows: DataFrame, path: str) -> None:
     stored = read_table(spark, path, rows.schema) if files.exists(spark, path) else rows.limit(0)
     windows = rows.select(_START)
     affected = rows.select(_DATE).union(stored.join(windows, _START, "left_semi").select(_DATE))
-    dates = affected.agg(F.collect_set(_DATE)).first()[0]
+    dates = affected.agg(F.collect_set(F.col(_DATE).cast("string"))).first()[0]
     if not dates:
         return
     kept = stored.where(F.col(_DATE).isin(dates)).join(windows, _START, "left_anti")

@@ -36,7 +36,7 @@ def append(rows: DataFrame, path: str, *partition_columns: str) -> None:
     writer.mode("append").partitionBy(*partition_columns).parquet(path)
 
 
-def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iterable[date]) -> str:
+def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iterable[date | str]) -> str:
     """Make `rows` the whole content of the given date partitions; a date without rows ends up empty.
 
     The rows, which may be computed from the table itself, are first written beside it. Each date is
@@ -46,7 +46,7 @@ def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iter
     require_batch_table(spark, path)
     change = files.OwnFolder(spark, files.join(path, CHANGES), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").path
     create(rows, files.join(change, _STAGED), partition_column)
-    partitions = {f"{partition_column}={day.isoformat()}" for day in dates}
+    partitions = {f"{partition_column}={day}" for day in dates}
     staged = _partitions(spark, files.join(change, _STAGED))
     if strays := staged - partitions:
         raise UnsafeTargetError(f"rows lie outside the dates to replace: {', '.join(sorted(strays))}")

@@ -6,13 +6,12 @@ tables always hold the same windows.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import from_micros, utc_date
+from tillstream.functions.instants import utc_date
 from tillstream.lake import Lake
 from tillstream.operators.gold import GOLD_TABLES, GoldTable, cells_for
 from tillstream.operators.windows import with_lateness_limit
@@ -49,15 +48,15 @@ class _WindowWriter:
 
     def __call__(self, closed_cells: DataFrame, batch_id: int) -> None:
         with cached(closed_cells.repartition("window_start")) as cells:
-            extent = [F.unix_micros(F.min("window_start")), F.size(F.collect_set(utc_date("window_start")))]
-            first_micros, date_count = cells.agg(*extent).first()
+            extent = [F.unix_seconds(F.min("window_start")), F.size(F.collect_set(utc_date("window_start")))]
+            first_second, date_count = cells.agg(*extent).first()
             if date_count:
-                write = partial(self._write, cells, from_micros(first_micros), date_count)
-                run_concurrently(cells.sparkSession, [partial(write, table) for table in self._tables])
+                writes = [partial(self._write, cells, first_second, date_count, table) for table in self._tables]
+                run_concurrently(cells.sparkSession, writes)
 
-    def _write(self, cells: DataFrame, first_start: datetime, date_count: int, table: GoldTable) -> None:
+    def _write(self, cells: DataFrame, first_second: int, date_count: int, table: GoldTable) -> None:
         spark, path = cells.sparkSession, self._lake.gold(table)
-        if table in self._may_overlap and window_tables.holds_windows_from(spark, path, table.schema, first_start):
+        if table in self._may_overlap and window_tables.holds_windows_from(spark, path, table.schema, first_second):
             window_tables.replace_windows(table.from_cells(cells), path)
         else:
             self._may_overlap.discard(table)

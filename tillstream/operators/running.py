@@ -1,8 +1,8 @@
 """Running sums and maxima along an integer column, without sorting the table in one task.
 
-The axis is cut into blocks of `block_size` positions. Each block is scanned by itself, and only one total
-per block goes through the ordered pass that tells every block what came before it. Where even the totals
-are many, further `levels` cut them into blocks again.
+The axis is cut into blocks of `block_size` positions. Only one total per block goes through an ordered
+pass, which gives every block an opening balance; then each block is scanned by itself. Where even the
+totals are many, further `levels` cut them into blocks again. Positions must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,47 +11,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_VALUE, _RUNNING = "_value", "_running"
+
 
 def running_sum(
     rows: DataFrame, value: str, along: str, name: str, block_size: int, by: Sequence[str] = (), levels: int = 1
 ) -> DataFrame:
     """Add the sum of `value` over the rows at or before each row's position, within the groups of `by`."""
-    scan = _Scan(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other), block_size, by)
-    return scan.add_to(rows, along, name, levels, strictly_before=False)
+    scanned = _Scan(F.sum, block_size, by).over(rows.withColumn(_VALUE, F.col(value)), along, levels)
+    return scanned.withColumnRenamed(_RUNNING, name).drop(_VALUE)
 
 
 def running_max(
     rows: DataFrame, value: str, along: str, name: str, block_size: int, strictly_before: bool = False, levels: int = 1
 ) -> DataFrame:
     """Add the greatest `value` at or before (or strictly before) each row's position; null if there is none."""
-    return _Scan(value, F.max, F.greatest, block_size).add_to(rows, along, name, levels, strictly_before)
+    scanned = _Scan(F.max, block_size).over(rows.withColumn(_VALUE, F.col(value)), along, levels, strictly_before)
+    return scanned.withColumnRenamed(_RUNNING, name).drop(_VALUE)
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """A running figure: `aggregate` computes it over rows, and `combine` from the figures of two stretches."""
-
-    value: str
     aggregate: Callable[[str], Column]
-    combine: Callable[[str, str], Column]
     block_size: int
     by: Sequence[str] = ()
 
-    def add_to(self, rows: DataFrame, along: str, name: str, levels: int, strictly_before: bool) -> DataFrame:
-        def running_within(keys: Sequence[str]) -> Column:
+    def over(self, rows: DataFrame, along: str, levels: int, strictly_before: bool = False) -> DataFrame:
+        """Add the `_RUNNING` aggregate of `_VALUE`."""
+
+        def within(keys: Sequence[str]) -> Column:
             earlier = (Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
-            return self.aggregate(self.value).over(Window.partitionBy(*keys).orderBy(along).rangeBetween(*earlier))
+            in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(along))
+            return self.aggregate(_VALUE).over(in_order.rangeBetween(*earlier))
 
         if not levels:
-            return rows.withColumn(name, running_within(self.by))
-        block, before_block = f"_block_{levels}", f"_before_block_{levels}"
+            return rows.withColumn(_RUNNING, within(self.by))
+        block = f"_block_{levels}"
         keys = [*self.by, block]
         blocked = rows.withColumn(block, F.floor(F.col(along) / self.block_size))
-        totals = blocked.groupBy(keys).agg(self.aggregate(self.value).alias(self.value))
-        carried = self.add_to(totals, block, before_block, levels - 1, strictly_before=True)
+        totals = blocked.groupBy(keys).agg(self.aggregate(_VALUE).alias(_VALUE))
+        # An opening balance is a row without a position, so it comes before all others of its block.
+        balances = self.over(totals, block, levels - 1, strictly_before=True).select(*keys, _RUNNING)
         return (
-            blocked.withColumn(name, running_within(keys))
-            .join(carried.select(*keys, before_block), keys, "left")
-            .withColumn(name, self.combine(name, before_block))
-            .drop(block, before_block)
+            blocked.unionByName(balances.withColumnRenamed(_RUNNING, _VALUE), allowMissingColumns=True)
+            .withColumn(_RUNNING, within(keys))
+            .where(F.col(along).isNotNull())
+            .drop(block)
         )

@@ -1,9 +1,13 @@
+from datetime import date, timedelta
+
 import pytest
 
-from tests.builders import at, event_json, land, values
-from tillstream import cli
+from tests.builders import add_file, at, bronze_row, event_json, land, values
+from tillstream import cli, schemas
 from tillstream.lake import Lake
 from tillstream.operators.gold import EVENTS
+from tillstream.queries import catalog, gold, operations
+from tillstream.queries.parameters import defaults_of, parse_arguments
 
 
 @pytest.fixture
@@ -59,6 +63,24 @@ def test_queries_are_listed_and_run_on_a_folder(run, sample_dir):
     assert "bronze" in run("query", "layer_row_counts", "--data-dir", sample_dir)
 
 
+def test_a_merge_since_a_date_and_a_query_with_parameters(lake, run, tmp_path):
+    rows = [bronze_row("before", at(days=-1)), bronze_row("late", at(days=-1), _ingest_ts=at()), bronze_row("new")]
+    add_file(lake.bronze, rows, schemas.BRONZE)
+    run("merge", "--since", "2025-09-04")
+    assert values(lake.read_silver(), "event_id") == ["late", "new"]
+    run("query", "silver_date_range_read", "--arg", "first=2025-09-04", "--output", tmp_path / "read")
+    assert values(lake.spark.read.parquet(str(tmp_path / "read")), "event_id") == ["new"]
+
+
+def test_parameters_are_read_by_the_type_of_their_default():
+    assert parse_arguments(gold.gold_hourly_metrics, {"length": "15 minutes"}) == {"length": timedelta(minutes=15)}
+    assert parse_arguments(operations.gold_restart_recovery, {"restart_at": "2025-09-04T12:00"}) == {"restart_at": at()}
+    assert parse_arguments(operations.silver_backfill_dates, {"last": "2025-09-09"}) == {"last": date(2025, 9, 9)}
+    for query in catalog().values():
+        defaults = defaults_of(query)
+        assert parse_arguments(query, {name: str(value) for name, value in defaults.items()}) == defaults
+
+
 def test_mistakes_end_with_a_message_instead_of_a_traceback(run):
     assert "Silver is missing" in run("gold", status=2)
     assert "record of batches is missing" in run("progress", status=2)
@@ -66,3 +88,5 @@ def test_mistakes_end_with_a_message_instead_of_a_traceback(run):
     assert "unknown settings: colour" in run("--set", "colour=red", "run", status=2)
     assert "NAME=VALUE" in run("--set", "colour", "run", status=2)
     assert "raw_lines" in run("query", "resent_files", status=2)
+    assert "takes length, not width" in run("query", "gold_hourly_metrics", "--arg", "width=1h", status=2)
+    assert "no valid value" in run("query", "gold_hourly_metrics", "--arg", "length=15", status=2)

@@ -14,8 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillstream import schemas
-from tillstream.config import Settings, load_settings, with_overrides
+from tillstream.config import load_settings, with_overrides
 from tillstream.errors import ConfigurationError, TillstreamError
+from tillstream.functions.instants import on_dates
 from tillstream.lake import Lake
 from tillstream.plans import repair
 from tillstream.plans.compaction import TARGET_FILE_BYTES, compact
@@ -25,6 +26,7 @@ from tillstream.plans.replay import cold_replay, compare_gold
 from tillstream.plans.saved_sql import bundled_reports, run_saved_sql
 from tillstream.queries import catalog
 from tillstream.queries.inputs import tables_of
+from tillstream.queries.parameters import defaults_of, parse_arguments
 from tillstream.session import build_session
 from tillstream.sources import writers
 from tillstream.sources.tables import read_dates, read_table, require_table
@@ -43,11 +45,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, query in catalog().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        _list_queries()
         return 0
     try:
-        settings = _settings(args)
+        settings = with_overrides(load_settings(args.config), _assignments(args.set, "--set"))
         logging.basicConfig(format="%(asctime)s %(levelname)-7s %(name)s  %(message)s")
         logging.getLogger(__package__).setLevel(settings.log_level.upper())
         lake = Lake.open(build_session(f"tillstream {args.name}"), settings)
@@ -104,7 +105,8 @@ def _merge(lake: Lake, args: Arguments) -> None:
     """Add the new events of a Bronze table to Silver, however late they are."""
     path = args.source or lake.bronze
     require_table(lake.spark, path, schemas.BRONZE, "The table to merge")
-    repair.merge_into_silver(lake, read_table(lake.spark, path, schemas.BRONZE))
+    rows = read_table(lake.spark, path, schemas.BRONZE)
+    repair.merge_into_silver(lake, rows.where(on_dates("_ingest_ts", args.since, date.max)) if args.since else rows)
 
 
 def _upsert(lake: Lake, args: Arguments) -> None:
@@ -147,7 +149,16 @@ def _sql(lake: Lake, args: Arguments) -> None:
 
 def _query(lake: Lake, args: Arguments) -> None:
     """Run a ready-made query on the lake, or on a folder of tables."""
-    _deliver(catalog()[args.query](lake.spark, args.data_dir or tables_of(lake)), args)
+    query = catalog()[args.query]
+    arguments = parse_arguments(query, _assignments(args.arg, "--arg"))
+    _deliver(query(lake.spark, args.data_dir or tables_of(lake), **arguments), args)
+
+
+def _list_queries() -> None:
+    for name, query in catalog().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+        for parameter, default in defaults_of(query).items():
+            print(f"    --arg {parameter}=..., by default {default}")
 
 
 def _stream(lake: Lake, flows: Sequence[Flow], trigger: str, args: Arguments) -> None:
@@ -174,10 +185,10 @@ def _stop_on_signal() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _settings(args: Arguments) -> Settings:
-    if malformed := [assignment for assignment in args.set if "=" not in assignment]:
-        raise ConfigurationError(f"--set takes NAME=VALUE, not {malformed[0]}")
-    return with_overrides(load_settings(args.config), dict(assignment.split("=", 1) for assignment in args.set))
+def _assignments(texts: Sequence[str], option: str) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise ConfigurationError(f"{option} takes NAME=VALUE, not {malformed[0]}")
+    return dict(text.split("=", 1) for text in texts)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -207,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_replay)
     add(_compare, prints, writes).add_argument("build", nargs="?", help="its folder; by default the root")
     add(_backfill, dates)
-    add(_merge).add_argument("source", nargs="?", help="a table with Bronze's columns; by default Bronze")
+    merge = add(_merge)
+    merge.add_argument("source", nargs="?", help="a table with Bronze's columns; by default Bronze")
+    merge.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="only rows ingested from this date on")
     add(_upsert, dates)
     add(_readmit).add_argument("target", help="a new folder for the tables readmitted and remaining")
     compaction = add(_compact)
@@ -221,5 +234,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, prints, writes)
     query.add_argument("query", choices=catalog(), metavar="QUERY", help="a name that `queries` lists")
     query.add_argument("--data-dir", help="a folder of <table>.parquet; by default the lake's tables")
+    query.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser

@@ -106,12 +106,17 @@ FROM (SELECT *, if(window_end <= (SELECT watermark FROM first_run), 1, 2) AS run
 WHERE run_no = 2 OR _ingest_ts < TIMESTAMPTZ '{GOLD_RESTART_AT}' GROUP BY ALL"""
 
 
-def stream_progress_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def stream_progress_report(
+    spark: SparkSession,
+    data_dir: DataDir,
+    silver_restart_at: datetime = SILVER_RESTART_AT,
+    gold_restart_at: datetime = GOLD_RESTART_AT,
+) -> DataFrame:
     """Per batch of the Silver and Gold jobs, across a restart: rows, throughput, watermark, state and late drops."""
     silver_lake, gold_lake = scratch_lake(spark), scratch_lake(spark)
     rehearsals = [
-        partial(rehearsal.rehearse_silver, silver_lake, BRONZE_EVENTS.read(spark, data_dir), SILVER_RESTART_AT),
-        partial(rehearsal.rehearse_gold, gold_lake, SILVER_EVENTS.read(spark, data_dir), GOLD_RESTART_AT),
+        partial(rehearsal.rehearse_silver, silver_lake, BRONZE_EVENTS.read(spark, data_dir), silver_restart_at),
+        partial(rehearsal.rehearse_gold, gold_lake, SILVER_EVENTS.read(spark, data_dir), gold_restart_at),
     ]
     run_concurrently(spark, rehearsals)
     batches = read_progress(spark, silver_lake.progress).union(read_progress(spark, gold_lake.progress))

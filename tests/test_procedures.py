@@ -148,6 +148,17 @@ def test_a_merge_after_a_partial_one_adds_no_row_twice(lake):
     assert values(lake.read_quarantine(), "event_id") == [None, None]
 
 
+def test_a_merge_that_cannot_store_its_rejects_changes_nothing(lake, tmp_path):
+    add_file(lake.bronze, [bronze_row("stored")], schemas.BRONZE)
+    run_derived_layers(lake)
+    stretch = frame(lake.spark, [bronze_row("new"), bronze_row(None)], schemas.BRONZE)
+    with pytest.raises(UnsafeTargetError, match="set quarantine_path"):
+        repair.merge_into_silver(lake, stretch)
+    assert values(lake.read_silver(), "event_id") == ["stored"]
+    repair.merge_into_silver(lake.with_settings(quarantine_path=str(tmp_path / "rejects")), stretch)
+    assert values(lake.read_silver(), "event_id") == ["new", "stored"]
+
+
 def test_an_upsert_rewrites_only_dates_with_computed_windows(lake):
     stored = [metrics_row(at(days=-1)), metrics_row(at(0)), metrics_row(at(1))]
     writers.create(frame(lake.spark, stored, METRICS.schema), lake.gold(METRICS), "window_date")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.errors import ConfigurationError
+from tillstream.errors import ConfigurationError, UnsafeTargetError
 from tillstream.functions.instants import utc_date
 from tillstream.lake import Lake
 from tillstream.operators import silver
@@ -49,8 +49,17 @@ def merge_into_silver(lake: Lake, bronze: DataFrame) -> str:
     A stored event always wins, and rejects that the quarantine holds already are not added again.
     """
     writers.require_batch_table(lake.spark, lake.silver)
-    run_id = silver.new_run_id()
-    run_concurrently(lake.spark, [partial(add, lake, bronze, run_id) for add in (add_new_events, _add_new_rejects)])
+    run_id, rejects = silver.new_run_id(), _new_rejects(lake, bronze)
+    steps = [partial(add_new_events, lake, bronze, run_id)]
+    if not belongs_to_file_sink(lake.spark, lake.quarantine):
+        by_date = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
+        steps.append(partial(writers.append, by_date, lake.quarantine, "ingest_date"))
+    elif not rejects.isEmpty():
+        raise UnsafeTargetError(
+            f"only the Silver job can write to {lake.quarantine}, which lacks some of these rejects;"
+            " let that job catch up first, or set quarantine_path to another folder"
+        )
+    run_concurrently(lake.spark, steps)
     return run_id
 
 
@@ -60,7 +69,8 @@ def upsert_gold(lake: Lake, events: DataFrame, tables: Sequence[GoldTable] = GOL
     `events` must hold all of Silver's rows of those minutes. Only dates with such a minute are rewritten.
     """
     window_cells = materialize(cells_for(events, tables))
-    run_concurrently(lake.spark, [partial(_upsert_table, lake, window_cells, table) for table in tables])
+    upserts = [partial(replace_windows, table.from_cells(window_cells), lake.gold(table)) for table in tables]
+    run_concurrently(lake.spark, upserts)
 
 
 def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
@@ -76,16 +86,9 @@ def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
     return readmitted
 
 
-def _add_new_rejects(lake: Lake, bronze: DataFrame, run_id: str) -> None:
+def _new_rejects(lake: Lake, bronze: DataFrame) -> DataFrame:
     rejects = bronze.where(~lake.accepts()).select(schemas.BRONZE.names)
-    if files.has_data(lake.spark, lake.quarantine):
-        first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
-        rejects = surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))
-    # A quarantine that the Silver job keeps takes no batch writes, but normally lacks nothing either.
-    if not (belongs_to_file_sink(lake.spark, lake.quarantine) and rejects.isEmpty()):
-        rows = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
-        writers.append(rows, lake.quarantine, "ingest_date")
-
-
-def _upsert_table(lake: Lake, window_cells: DataFrame, table: GoldTable) -> None:
-    replace_windows(table.from_cells(window_cells), lake.gold(table))
+    if not files.has_data(lake.spark, lake.quarantine):
+        return rejects
+    first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
+    return surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))

@@ -1,0 +1,41 @@
+"""A join that stays even when a few keys hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The column of a lookup that tells how many rows have its key.
+ROW_COUNT = "n_rows"
+
+ROWS_PER_SLICE = 128
+MAX_SLICES = 8192
+
+# The most keys that are split, and thus broadcast. No other key can hold over 1 / HOT_KEYS of the rows.
+HOT_KEYS = 20_000
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a lookup that has one row per key and states the key's `ROW_COUNT`. It is read twice.
+
+    The rows of the most frequent keys are cut into slices by a hash of `spread_by`, and each slice gets its own
+    copy of the lookup's row. Rare keys have one slice, so they cost what they would in a plain join.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot = (
+        lookup.where(F.col(ROW_COUNT) > ROWS_PER_SLICE)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.sum(ROW_COUNT) / ROWS_PER_SLICE).alias("_slices"))
+        .orderBy(F.desc("_slices"), "_key_hash")
+        .limit(HOT_KEYS)
+    )
+    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
+    own_slice = F.pmod(F.xxhash64(*spread_by), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    left, right = (
+        side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left").select(*side.columns, at.alias("_slice"))
+        for side, at in ((rows, own_slice), (lookup.drop(ROW_COUNT), every_slice))
+    )
+    return left.join(right, [*keys, "_slice"], how).drop("_slice")

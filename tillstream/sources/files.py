@@ -31,6 +31,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a complete URI, for readers that do not know the session's default file system."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, target = _locate(spark, path)
     return system.getContentSummary(target).getLength()

@@ -4,10 +4,23 @@
 what a query returns, a constant beside it does so in DuckDB's dialect, without regard for scale.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import html_text, mixing, neighbours, simhash, token_counts
+from tillstream.llm import (
+    data_patterns,
+    decontamination,
+    html_text,
+    mixing,
+    neighbours,
+    personal_data,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
+from tillstream.llm.factorization import FactorizationMachine
 from tillstream.llm.runtime import utf8
 from tillstream.sources import files
 
@@ -15,6 +28,7 @@ QUERY_ID_STEP = 20
 NEIGHBOURS = 20
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +40,15 @@ def training_recipe() -> mixing.Recipe:
     return mixing.Recipe(mixing.weights_in_turn([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept from training, so that it can judge the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
+    return toxicity.fit(docs, labels.where(~is_held_out()))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for each vector whose id is a multiple of 20."""
     vectors = read(spark, data_dir, "embeddings")
@@ -44,6 +67,32 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to 50-word passages of earlier documents, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", _covered_by("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, under a model that has not seen the labels of the held-out quarter."""
+    docs = read(spark, data_dir, "documents")
+    score = toxicity.toxicity_score("text", toxicity_model(docs, read(spark, data_dir, "labels")))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes every document loses to 200-byte strings that occur twice, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_bytes(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _covered_by("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, beside its source's size and target."""
     plan = mixing.plan_mix(read(spark, data_dir, "documents"), training_recipe())
@@ -61,3 +110,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pattern matches, counted by kind and as a digest, and all its spans of personal data."""
+    found = read(spark, data_dir, "documents").select("doc_id", personal_data.personal_spans("text").alias("spans"))
+    certain = F.filter("spans", lambda span: span["by_pattern"])
+    return found.select(
+        "doc_id",
+        *(_count_of(kind, certain).alias(f"n_{kind}") for kind in data_patterns.KINDS),
+        F.sha2(_spelled(certain), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document leaks benchmark items, how many, and the best-matching one with its figures."""
+    report = decontamination.contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    best = F.get("leaks", F.array_position("leaks.score", F.array_max("leaks.score")).cast("int") - 1)
+    counted = report.withColumns({"n_items": F.size("leaks").cast("long"), "best": best})
+    return counted.select("doc_id", "contaminated", "n_items", "best.*")
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _covered_by(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

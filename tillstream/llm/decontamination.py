@@ -51,15 +51,16 @@ _LEAK = pa.schema(
 class LeakRules:
     """A part's overlap is the share of its terms within runs of `gram` terms that the document has too.
 
-    An item leaks if question and answer both overlap by `min_overlap`, or if one of them does by `lone_overlap`
-    with `lone_terms` terms or more. Items of fewer than `min_item_terms` would match by chance, and are left out.
+    An item leaks if question and answer both overlap by `min_overlap`, or one of them by `lone_overlap`, and if
+    `min_matched_terms` match in all, or the whole of a shorter item. Items of fewer than `min_item_terms` would
+    match by chance, and are left out.
     """
 
     min_score: float = 0.35
     gram: int = 4
     min_overlap: float = 0.5
     lone_overlap: float = 0.6
-    lone_terms: int = 13
+    min_matched_terms: int = 13
     min_item_terms: int = 5
 
     def __post_init__(self) -> None:
@@ -211,8 +212,9 @@ class _Shard:
         rules = self.rules
         matched = [_matched_terms(part, nearby, rules.gram) for part in parts]
         overlaps = [count / max(len(part), 1) for count, part in zip(matched, parts)]
-        alone = any(share >= rules.lone_overlap and count >= rules.lone_terms for share, count in zip(overlaps, matched))
-        return overlaps if alone or min(overlaps) >= rules.min_overlap else None
+        is_long_enough = sum(matched) >= min(rules.min_matched_terms, sum(map(len, parts)))
+        is_close_enough = min(overlaps) >= rules.min_overlap or max(overlaps) >= rules.lone_overlap
+        return overlaps if is_long_enough and is_close_enough else None
 
 
 def _matched_terms(part: np.ndarray, nearby: np.ndarray, gram: int) -> int:

@@ -25,7 +25,7 @@ from tillstream.operators.skew import first_per_key
 SHARD_VALUES = 1 << 20
 QUERY_BLOCK_VALUES = 1 << 17
 LEAF_SIZE = 128
-RELAXATION = 3.0
+RELAXATION = 2.0
 
 _TREE_COLUMNS = "ids array<long>, " + ", ".join(f"{field.name} array<double>" for field in fields(VantageTree)[1:])
 

@@ -45,6 +45,7 @@ FURNITURE_NAMES = frozenset(
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _WORD = re.compile(r"\w+")
 
 # How plainly a page marks a part as its content.
@@ -74,10 +75,12 @@ def main_text(html: ColumnOrName, rules: BlockRules = BlockRules()) -> Column:
 
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockReader.blocks_of(html)
-    marking = max((block.place.marking for block in blocks if not block.place.is_furniture), default=_UNMARKED)
-    if marking:
-        blocks = [block for block in blocks if block.place.marking == marking and not block.place.is_furniture]
-    labels = [_judge_alone(block, rules) for block in blocks]
+    # Some sites wrap a whole page, article and all, in a form or in an element that is named like furniture.
+    wrappers = min((block.place.furniture for block in blocks), default=0)
+    content = [block for block in blocks if block.place.furniture == wrappers]
+    if marking := max((block.place.marking for block in content), default=_UNMARKED):
+        blocks = [block for block in content if block.place.marking == marking]
+    labels = [Label.BAD if block.place.furniture and not marking else _judge_alone(block, rules) for block in blocks]
     keeps = _judge_by_neighbours(blocks, labels, edge=Label.GOOD if marking else Label.BAD)
     return "\n".join(block.text for block, keep in zip(blocks, keeps) if keep)
 
@@ -91,10 +94,10 @@ class Label(Enum):
 
 @dataclass(frozen=True)
 class _Place:
-    """What the elements around a piece of text say about it."""
+    """What the elements around a piece of text say about it. `furniture` counts those that mark it as such."""
 
     is_silent: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
     is_link: bool = False
     is_heading: bool = False
     marking: int = _UNMARKED
@@ -111,7 +114,7 @@ class _Place:
         is_main = tag == "main" or attributes.get("role") == "main"
         return _Place(
             is_silent=self.is_silent or tag in SILENT_TAGS or is_hidden,
-            is_furniture=self.is_furniture or is_furniture,
+            furniture=self.furniture + is_furniture,
             is_link=self.is_link or (tag == "a" and "href" in attributes),
             is_heading=self.is_heading or tag in HEADING_TAGS,
             marking=max(self.marking, _ARTICLE * is_article, _MAIN * is_main),
@@ -126,8 +129,6 @@ class _Block:
 
 
 def _judge_alone(block: _Block, rules: BlockRules) -> Label:
-    if block.place.is_furniture:
-        return Label.BAD
     if block.link_density > rules.max_link_density and not (block.place.is_heading and block.place.marking):
         return Label.BAD
     if len(block.text) < rules.short_length:
@@ -180,8 +181,8 @@ class _BlockReader(HTMLParser):
     @classmethod
     def blocks_of(cls, html: str) -> list[_Block]:
         reader = cls()
-        # Browsers read a marked section as a comment, whereas the parser may refuse it.
-        reader.feed(html.replace("<![", "<! ["))
+        # The parser may refuse marked sections and endless numbers, which browsers take for comments and U+FFFD.
+        reader.feed(_ENDLESS_REFERENCE.sub("&#0", html).replace("<![", "<! ["))
         reader.close()
         reader._end_block()
         return reader._blocks
@@ -221,8 +222,8 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if any(not place.is_furniture and data.strip() for data, place in pieces):
-            pieces = [(data, place) for data, place in pieces if not place.is_furniture]
+        outermost = min((place.furniture for data, place in pieces if data.strip()), default=0)
+        pieces = [(data, place) for data, place in pieces if place.furniture <= outermost]
         if text := " ".join("".join(data for data, _ in pieces).split()):
             linked = sum(len(" ".join(data.split())) for data, place in pieces if place.is_link)
             place = next(place for data, place in pieces if data.strip())

@@ -56,6 +56,17 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
 
 
+# What an exact search returns. The approximate one is held to it by recall.
+EXACT_NEIGHBOURS_SQL = f"""
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding]))
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM (SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector) AS score
+      FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % {QUERY_ID_STEP} = 0)
+QUALIFY rank <= {NEIGHBOURS}"""
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it overflows a context of 1,024 tokens."""
     tokenizer = token_counts.tokenizer_path(TOKENIZER, tokenizer_dir)
@@ -74,6 +85,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (
+    SELECT doc_id, place, words[place] AS word,
+           if(place + 49 <= len(words), array_to_string(words[place:place + 49], ' '), NULL) AS passage
+    FROM (SELECT *, generate_subscripts(words, 1) AS place FROM split)),
+earliest AS (SELECT passage, min(doc_id) AS first_id FROM placed GROUP BY passage),
+judged AS (
+    SELECT doc_id, place, word,
+           bool_or(coalesce(first_id < doc_id, false)) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM placed LEFT JOIN earliest USING (passage))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, under a model that has not seen the labels of the held-out quarter."""
     docs = read(spark, data_dir, "documents")
@@ -93,6 +120,21 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+WITH placed AS (
+    SELECT doc_id, place, hex(content[place:place]) AS byte,
+           if(place + 199 <= octet_length(content), content[place:place + 199], NULL) AS string
+    FROM (SELECT doc_id, encode(text) AS content, unnest(range(1, strlen(text) + 1)) AS place FROM documents)),
+repeated AS (SELECT string, true AS repeats FROM placed GROUP BY string HAVING count(*) > 1),
+judged AS (
+    SELECT doc_id, place, byte, count(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) > 0 AS gone
+    FROM placed LEFT JOIN repeated USING (string)),
+edged AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM judged)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM documents LEFT JOIN edged USING (doc_id) GROUP BY doc_id"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, beside its source's size and target."""
     plan = mixing.plan_mix(read(spark, data_dir, "documents"), training_recipe())

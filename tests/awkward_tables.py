@@ -24,6 +24,7 @@ SCHEMAS = {
     "raw_lines": schemas.RAW_LINES,
     "topic_records": schemas.TOPIC_RECORDS,
     "bronze_events": schemas.BRONZE,
+    "bronze_clock_faults": schemas.BRONZE,
     "silver_events": schemas.SILVER_CORE,
     "minute_metrics": schemas.METRICS_PER_MINUTE,
 }
@@ -46,6 +47,7 @@ def write_all(folder: Path, seed: int = 7) -> None:
         "bronze_events": bronze,
         "silver_events": _silver(dice, bronze),
         "minute_metrics": _metrics(dice),
+        "bronze_clock_faults": _clock_faults(dice),
     }
     for name, rows in tables.items():
         dice.shuffle(rows)
@@ -86,6 +88,15 @@ def _bronze(dice: random.Random) -> list[dict]:
     return rows + [bronze_row("frequent", _day(10, 14) - MINUTE)] * 420
 
 
+def _clock_faults(dice: random.Random) -> list[dict]:
+    leads = [-delay * SECOND for delay in DELAYS] + [2 * MINUTE, 2 * MINUTE + TICK, 60 * MINUTE, timedelta(days=7000)]
+    arrivals = [_near(dice, _day(13, dice.choice([12, 16])), 12) for _ in range(400)]
+    return [
+        bronze_row(f"c{dice.randrange(250)}", at + dice.choice(leads), _ingest_ts=at, qty=dice.choice([1] * 9 + [0]))
+        for at in arrivals
+    ]
+
+
 def _silver(dice: random.Random, bronze: list[dict]) -> list[dict]:
     stretches = [(_day(4, 14), 45, 900), (_day(4, 14), 0, 600), (_day(3), 150, 130), (_day(6), 5, 40), (_day(8), 9, 90)]
     instants = [_near(dice, centre, minutes) for centre, minutes, rows in stretches for _ in range(rows)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("raw_lines", "topic_records", "bronze_events", "silver_events", "minute_metrics")
+TABLES = ("raw_lines", "topic_records", "bronze_events", "bronze_clock_faults", "silver_events", "minute_metrics")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

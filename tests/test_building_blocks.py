@@ -22,6 +22,7 @@ from tillstream.operators.running import running_max, running_sum
 from tillstream.operators.windows import every_minute
 from tillstream.queries.inputs import RAW_LINES, TOPIC_RECORDS
 from tillstream.queries.monitoring import FEED_MATCH_STREAM_SQL
+from tillstream.session import temporary_options
 
 
 def table(spark, rows, *names):
@@ -75,21 +76,28 @@ def test_surplus_rows_is_a_multiset_difference_that_spreads_masses_of_copies(spa
     assert max(Counter(row[2] for row in placed).values()) < len(placed) / 2
 
 
-@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, limit, join):
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(3, False), (2, True)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, limit, is_shuffled):
     lookup = table(spark, [(0, 10), (1, 11), (9, 19)], "id", "found")
-    joined = skew.join_lookup(spark.range(3), lookup, ["id"], broadcast_limit=limit)
-    assert join in physical_plan(joined)
+    with temporary_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.join_lookup(spark.range(3), lookup, ["id"], broadcast_limit=limit)
+        assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
     assert values(joined, "id", "found") == [(0, 10), (1, 11)]
 
 
-@pytest.mark.parametrize(("limit", "passed"), [(3, ["", "a", "a"]), (2, [None, "", "A", "a", "a"])])
-def test_a_key_filter_keeps_all_wanted_rows_and_broadcasts_only_up_to_its_limit(spark, limit, passed):
-    wanted = table(spark, [("a",), ("a",), ("",)], "id")
-    rows = table(spark, [("a",), ("A",), ("a",), ("",), (None,)], "id")
-    narrowed = rows.transform(skew.key_filter(wanted, "id", broadcast_limit=limit))
-    assert values(narrowed, "id") == passed
-    assert ("Broadcast" in physical_plan(narrowed)) == (limit == 3)
+def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark):
+    rows = spark.range(30_000).select("id", F.greatest(F.lit(0), F.col("id") - 20_000).alias("key"))
+    without_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_options(spark, without_help):
+        joined = skew.join_lookup(rows, spark.range(10_000).toDF("key"), ["key"], broadcast_limit=0)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 30_000 and max(per_task) < 6_000
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(skew.FILTER_WORDS, 1000), (200, 1400), (1, 20_000)])
+def test_a_key_filter_of_any_size_keeps_all_wanted_rows(spark, words, most_passing):
+    passed = values(spark.range(20_000).transform(skew.key_filter(spark.range(1000), "id", words)), "id")
+    assert passed[:1000] == list(range(1000)) and len(passed) <= most_passing
 
 
 def components_by_search(edges):

@@ -45,17 +45,19 @@ def test_a_scheduled_run_and_its_repairs(lake, run, tmp_path):
     land(lake.landing, "1.json", [event_json("a"), event_json("b", channel="WEB"), event_json("c", at(5))])
     run("run")
     assert counts() == [(at(0), 1)]
-    run("readmit", tmp_path / "sorted")
-    run("merge", tmp_path / "sorted" / "readmitted")
+    run("readmit", "--preview", tmp_path / "sorted")
+    assert values(lake.spark.read.parquet(str(tmp_path / "sorted" / "readmitted")), "event_id") == ["b"]
+    run("readmit")
+    assert counts() == [(at(0), 2)]
+    run("backfill", "2025-09-04", "2025-09-05")
+    assert values(lake.read_silver(), "event_id") == ["a", "b", "c"]
     run("upsert", "2025-09-04")
     assert counts() == [(at(0), 2), (at(5), 1)]
-    run("backfill", "2025-09-04", "2025-09-05")
-    assert values(lake.read_silver(), "event_id") == ["a", "c"]
     run("replay")
-    assert counts() == [(at(0), 1)]
+    assert counts() == [(at(0), 2)]
     run("compare", "--output", tmp_path / "compared")
     compared = lake.spark.read.parquet(str(tmp_path / "compared")).where(f"table_name = '{EVENTS.name}'")
-    assert values(compared, "same", "changed", "only_stored", "only_rebuilt") == [(0, 1, 1, 0)]
+    assert values(compared, "same", "changed", "only_stored", "only_rebuilt") == [(1, 0, 1, 0)]
 
 
 def test_queries_are_listed_and_run_on_a_folder(run, sample_dir):

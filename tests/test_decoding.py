@@ -63,6 +63,28 @@ def test_text_fields_take_any_value_and_names_are_case_sensitive(spark):
     assert decoded(spark, texts) == expected
 
 
+def test_numbers_beyond_the_range_of_doubles_are_null(spark):
+    texts = ['{"price": 1e999, "discount": -1e999, "qty": 2}', '{"price": 1e308}']
+    rows = decoded(spark, texts, schemas.EXTENDED_EVENT)
+    assert [(row["price"], row["discount"], row["qty"]) for row in rows] == [(None, None, 2), (1e308, None, None)]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1e2", "1.50", "-0", "1E+999", "123456789012345678901.5", "123456789012345678902.5", "1" * 30]
+    texts = [f'{{"note": "a \\" 7.0", "event_id": {number}, "x": [-1.0], "sku": "1.50"}}' for number in numbers]
+    assert decoded(spark, texts) == [ALL_NULL | {"event_id": number, "sku": "1.50"} for number in numbers]
+
+
+def test_a_list_of_strings_with_another_value_in_it_is_null(spark):
+    lists = [[1, {"a": 2}], ["a", True], ["a", ["b"]], ["1", '{"a": 2}', "", ' "'], ["a", None], []]
+    rows = decoded(spark, [event_json(tags=tags) for tags in lists], schemas.EXTENDED_EVENT)
+    assert [row["tags"] for row in rows] == [None, None, None, *lists[3:]]
+
+
+def test_a_line_cannot_forge_the_end_of_its_text(spark):
+    assert decoded(spark, ['{"event_id":"x"},{"_tillstream_end_of_text":1,"_end_":1}] junk']) == [ALL_NULL]
+
+
 def test_blank_lines_give_no_row_and_other_non_objects_a_row_of_nulls(spark):
     whole = event_json()
     broken = [whole[:-1], whole + "x", whole + "]", whole + whole, f"{whole},{whole}", f"[{whole}]", "null", "42"]

@@ -213,6 +213,13 @@ def test_planted_incidents_get_the_highest_anomaly_scores_and_a_daily_deal_does_
     assert {row["window_start"]: row["main_signal"] for row in scores if row["is_anomaly"]} == planted
 
 
+def test_a_day_without_any_event_is_flagged_wherever_events_are_usual(spark):
+    rows = [silver_row(event_ts=at(minute, days=day)) for day in (0, 1, 3, 4) for minute in range(5)] * 30
+    scores = anomalies.score_minutes(frame(spark, rows, schemas.SILVER))
+    assert scores.count() == 4 * 1440 + 5
+    assert values(scores.where("is_anomaly"), "window_start") == [at(minute, days=2) for minute in range(5)]
+
+
 def test_an_event_from_a_reset_clock_does_not_make_silence_the_norm(spark):
     rows = [silver_row(event_ts=at(minute, days=day)) for day in range(4) for minute in range(5)] * 20
     events = frame(spark, [*rows, silver_row(event_ts=at(days=-40))], schemas.SILVER)

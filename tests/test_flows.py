@@ -53,12 +53,17 @@ def test_a_stream_refuses_an_output_and_a_checkpoint_that_are_no_pair(lake, tmp_
         ingest(lake.with_settings(bronze_path=str(tmp_path / "new output")))
     with pytest.raises(UnsafeTargetError, match="has no output"):
         ingest(lake.with_settings(bronze_path=other.bronze))
-    with pytest.raises(UnsafeTargetError, match="kind files, not topic"):
-        run_flows(lake, [bronze.from_topic(lake.with_settings(topic_archive_path=str(tmp_path)))])
     ingest(lake, "b")
     assert values(lake.read_bronze(), "event_id") == ["a", "b"]
 
 
+def test_a_stream_refuses_the_checkpoint_of_another_kind(lake):
+    ingest(lake, "a")
+    run_flows(lake, silver.flows(lake))
+    with pytest.raises(UnsafeTargetError, match="kind event_id, not content"):
+        run_flows(lake, silver.flows(lake.with_settings(silver_dedup="content")))
+
+
 def test_a_checkpoint_from_an_older_backup_is_refused(lake, tmp_path):
     ingest(lake, "a")
     shutil.copytree(lake.bronze_checkpoint, tmp_path / "backup" / "bronze")

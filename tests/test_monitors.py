@@ -1,5 +1,6 @@
 """The streaming monitors across restarts."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -86,3 +87,20 @@ def test_feeds_are_paired_across_a_restart_and_old_rows_are_forgotten(lake, tmp_
     assert state_after(line_rows(["z"], "3", at(150)), [record_row(3, b"other", at(150))]) == 3
     pairs = monitors.read_monitor(lake, monitors.feed_pairs(lake))
     assert values(pairs, "source_file", "msg_offset", "topic_lead_ms") == [("1", 2, -600_000), ("2", 1, 120_000)]
+
+
+def test_a_text_that_turns_hot_is_sliced_from_the_next_hour_and_loses_no_pair(lake, tmp_path):
+    lake = lake.with_settings(landing_format=LandingFormat.LINE_ARCHIVE, topic_archive_path=str(tmp_path / "topic"))
+    for offset, (minute, copies) in enumerate({45: 1, 49: 100, 62: 100}.items()):
+        add_file(lake.landing, line_rows(["beat"] * copies, str(minute), at(minute)), schemas.RAW_LINES)
+        add_file(lake.settings.topic_archive_path, [record_row(offset, b"beat", at(minute - 8))], schemas.TOPIC_RECORDS)
+        pairs = restart(lake, monitors.feed_pairs)
+    assert values(pairs.groupBy("msg_offset").count(), "msg_offset", "count") == [(0, 1), (1, 101), (2, 201)]
+    hot = json.loads(Path(lake.checkpoint("feed_pairs"), "_hot_texts.json").read_text())
+    assert [hour for _, hour in hot["in_lines"]] == [at(60).timestamp() // 3600]
+
+
+def test_reject_rates_include_the_rows_of_fast_clocks_where_those_are_quarantined(lake):
+    rows = [bronze_row("a"), bronze_row("ahead", at(60), _ingest_ts=at()), bronze_row("c", at(3))]
+    add_file(lake.bronze, rows, schemas.BRONZE)
+    assert values(restart(lake.with_settings(max_clock_lead_sec=90), monitors.reject_rates), "reject_rate") == [0.5]

@@ -67,7 +67,7 @@ def test_rows_outside_the_dates_to_replace_are_refused(spark, stored):
     assert ids(spark, stored) == ["old0", "old1", "old2"]
 
 
-def test_a_swap_that_a_crash_interrupted_can_be_finished(spark, stored, monkeypatch):
+def test_a_swap_that_a_crash_interrupted_hides_no_date_and_can_be_finished(spark, stored, monkeypatch):
     def move_out_only(spark, source, destination, move=files.move):
         if "staged" in source:
             raise OSError("made-up crash")
@@ -76,7 +76,10 @@ def test_a_swap_that_a_crash_interrupted_can_be_finished(spark, stored, monkeypa
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "move", move_out_only)
         writers.replace_dates(frame(spark, [silver_row("new")], schemas.SILVER), stored, "event_date", DAYS[:1])
+    assert ids(spark, stored) == ["new", "old1", "old2"]
+    assert values(read_dates(spark, stored, schemas.SILVER, DAYS[0]), "event_id", "event_date") == [("new", DAYS[0])]
     writers.finish_interrupted_swaps(spark, stored)
+    assert any("2025-09-04" in name for name in data_files(stored))
     assert ids(spark, stored) == ["new", "old1", "old2"]
 
 

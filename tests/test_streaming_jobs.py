@@ -88,7 +88,8 @@ def test_an_offset_read_again_after_a_restart_is_ingested_once(lake, tmp_path):
         add_file(lake.settings.topic_archive_path, delivery, schemas.TOPIC_RECORDS)
         run_flows(lake, [bronze.from_topic(lake)])
     run_flows(lake, silver.flows(lake))
-    assert values(lake.read_bronze(), "event_id", "_source_file") == [("a", "orders/0"), ("b", "orders/1")]
+    lineage = values(lake.read_bronze(), "event_id", "_source_file")
+    assert lineage == [("a", "topic://orders/0"), ("b", "topic://orders/1")]
     assert values(lake.read_silver(), "event_id") == ["a", "b"]
 
 
@@ -160,12 +161,23 @@ def test_a_repeated_batch_adds_no_first_delivery_twice(lake):
     assert (values(lake.read_silver(), "event_id"), lake.read_quarantine().count()) == (["a", "b"], 1)
 
 
-def test_thinning_keeps_the_latest_copy_of_a_hot_key_and_all_other_rows(spark):
-    hot = [bronze_row("hot", at(seconds=second)) for second in (*range(300), 900, *range(300))]
-    others = [bronze_row(f"id{number % 100}", at(seconds=number)) for number in range(100 * dedup.HOT_COPIES)]
-    rows = frame(spark, others + hot, schemas.BRONZE).coalesce(1)
-    expected = [("hot", at(seconds=900)), *((row["event_id"], row["event_ts"]) for row in others)]
-    assert values(dedup.thin_hot_keys(rows, ["event_id"], "event_ts"), "event_id", "event_ts") == sorted(expected)
+def test_thinning_keeps_the_first_and_the_latest_copy_of_a_key_at_every_count(spark):
+    seconds = {str(count): [5, *range(count - 1)] for count in (1, 2, 16, 17, 600)}
+    rows = [bronze_row(key, at(seconds=second)) for key, own in seconds.items() for second in own]
+    thinned = dedup.thin_copies(frame(spark, rows, schemas.BRONZE).coalesce(1), ["event_id"], "event_ts")
+    expected = {(key, at(seconds=second)) for key, own in seconds.items() for second in (own[0], max(own))}
+    assert values(thinned, "event_id", "event_ts") == sorted(expected)
+
+
+def test_late_rows_are_counted_as_rows_however_many_share_an_id_or_a_window(lake, tmp_path):
+    gold_lake = lake.with_settings(silver_path=str(tmp_path / "other silver"))
+    run_silver(lake, [bronze_row("backlog", at(60))])
+    run_gold(gold_lake, [silver_row("backlog", at(60))], [EVENTS])
+    for copies in (16, 17, 10_000):
+        batches = run_silver(lake, [bronze_row("late")] * copies + [bronze_row("late", at(55)), bronze_row(qty=0)])
+        assert sum(batch.late_rows for batch in batches) == copies
+    batches = run_gold(gold_lake, [silver_row("late", at(57, 59))] * 1330 + [silver_row("in time", at(58))], [EVENTS])
+    assert sum(batch.late_rows for batch in batches) == 1330
 
 
 def test_later_invalid_copies_of_a_hot_id_do_not_displace_its_valid_ones(lake):
@@ -204,6 +216,7 @@ def test_gold_tables_are_whole_after_a_crash_between_their_writes(lake, monkeypa
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(writers, "append", append_but_crash_midway)
         run_gold(lake, [*events, silver_row("closes all", at(days=2))])
+    assert data_files(lake.gold(EVENTS)) and all(lake.read_gold(table).isEmpty() for table in GOLD_TABLES)
     run_flows(lake, [gold.flow(lake)])
 
     for table in GOLD_TABLES:

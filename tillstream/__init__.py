@@ -1,3 +1,3 @@
 """Layered analytics for retail order events on PySpark: landing, Bronze, Silver, Gold."""
 
-__version__ = "1.0.0"
+__version__ = "2.0.0"

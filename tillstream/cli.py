@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillstream import schemas
-from tillstream.config import load_settings, with_overrides
+from tillstream.config import Feeds, load_settings, with_overrides
 from tillstream.errors import ConfigurationError, TillstreamError
 from tillstream.functions.instants import on_dates
 from tillstream.lake import Lake
@@ -61,9 +61,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _bronze(lake: Lake, args: Arguments) -> None:
-    """Stream the landing files, or the topic, into Bronze."""
-    flow = bronze.from_topic(lake) if args.topic else bronze.from_files(lake)
-    _stream(lake, [flow], lake.settings.bronze_trigger, args)
+    """Stream the landing files, the topic or both into Bronze."""
+    lake = lake.with_settings(feeds=Feeds.TOPIC) if args.topic else lake
+    _stream(lake, bronze.flows(lake), lake.settings.bronze_trigger, args)
 
 
 def _silver(lake: Lake, args: Arguments) -> None:
@@ -103,9 +103,12 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 
 def _merge(lake: Lake, args: Arguments) -> None:
     """Add the new events of a Bronze table to Silver, however late they are."""
-    path = args.source or lake.bronze
-    require_table(lake.spark, path, schemas.BRONZE, "The table to merge")
-    rows = read_table(lake.spark, path, schemas.BRONZE)
+    if args.source:
+        require_table(lake.spark, args.source, schemas.BRONZE, "The table to merge")
+        rows = read_table(lake.spark, args.source, schemas.BRONZE)
+    else:
+        lake.require_bronze()
+        rows = lake.read_bronze()
     repair.merge_into_silver(lake, rows.where(on_dates("_ingest_ts", args.since, date.max)) if args.since else rows)
 
 
@@ -116,8 +119,11 @@ def _upsert(lake: Lake, args: Arguments) -> None:
 
 
 def _readmit(lake: Lake, args: Arguments) -> None:
-    """Sort the quarantine into events that only misspell their channel, and the rest."""
-    repair.readmit(lake.read_quarantine(), lake.read_silver(), args.target)
+    """Add the quarantined events that only misspell their channel to Silver, for good."""
+    if args.preview:
+        repair.readmit(lake.read_quarantine(), lake.read_silver(), args.preview)
+    else:
+        repair.readmit_into_silver(lake)
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
@@ -210,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     prints.add_argument("--rows", type=int, default=100, help="how many rows to print")
     writes.add_argument("--output", metavar="FOLDER", help="write all rows to a new Parquet folder instead")
 
-    add(_bronze, streams).add_argument("--topic", action="store_true", help="read the topic instead of files")
+    add(_bronze, streams).add_argument("--topic", action="store_true", help="read only the topic")
     add(_silver, streams)
     add(_gold, streams)
     add(_monitor, streams).add_argument("monitors", nargs="+", choices=MONITORS)
@@ -222,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("source", nargs="?", help="a table with Bronze's columns; by default Bronze")
     merge.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="only rows ingested from this date on")
     add(_upsert, dates)
-    add(_readmit).add_argument("target", help="a new folder for the tables readmitted and remaining")
+    add(_readmit).add_argument("--preview", metavar="FOLDER", help="only write them and the rest to a new folder")
     compaction = add(_compact)
     compaction.add_argument("target", help="a new folder")
     compaction.add_argument("--source", help="the table; by default Silver")

@@ -20,6 +20,14 @@ class LandingFormat(StrEnum):
     LINE_ARCHIVE = "line_archive"
 
 
+class Feeds(StrEnum):
+    """Where the Bronze job takes events from."""
+
+    FILES = "files"
+    TOPIC = "topic"
+    BOTH = "both"
+
+
 class Dedup(StrEnum):
     """How the Silver job recognises repeats; `tillstream.streaming.silver` compares the four."""
 
@@ -36,12 +44,14 @@ class Settings:
     root: str = "lake"
     landing_path: str | None = None
     bronze_path: str | None = None
+    topic_bronze_path: str | None = None
     silver_path: str | None = None
     quarantine_path: str | None = None
     gold_path: str | None = None
     metrics_path: str | None = None
     checkpoint_path: str | None = None
 
+    feeds: Feeds = Feeds.FILES
     landing_format: LandingFormat = LandingFormat.JSON_LINES
     extended_fields: bool = False
     topic_archive_path: str | None = None

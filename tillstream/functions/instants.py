@@ -21,6 +21,10 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def as_interval(length: timedelta) -> str:
+    return f"{_whole_seconds(length)} seconds"
+
+
 def period_no(instant: ColumnOrName, length: timedelta = MINUTE) -> Column:
     """The number, counted from the epoch, of the period that holds an instant."""
     return F.floor(F.unix_seconds(instant) / _whole_seconds(length))
@@ -35,6 +39,11 @@ def floor_to(instant: ColumnOrName, length: timedelta = MINUTE) -> Column:
     return period_start(period_no(instant, length), length)
 
 
+def period_end(instant: ColumnOrName, length: timedelta = MINUTE) -> Column:
+    """The first instant after the period that holds an instant."""
+    return period_start(period_no(instant, length) + 1, length)
+
+
 def shifted(instant: ColumnOrName, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))
 

@@ -1,17 +1,25 @@
 """Strict reading of text that should be one JSON object."""
 
+import math
+import secrets
 from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_tillstream_end_of_text"
+
+# Drawn anew by every process, so that no input can hold it.
+_END_MARK = f"_end_{secrets.token_hex(12)}"
 _END_FIELD = StructField(_END_MARK, StringType())
 
+# What Spark makes of a number that it reads as text by way of a double; and the next number outside all strings.
+_RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\S")
@@ -38,6 +46,26 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return _let(_sole_value(text, StructType([*schema, _END_FIELD])), if_sound)
 
 
+def strict_field(text: Column, parsed: Column, field: StructField) -> Column:
+    """One field of what `parse_object` made of `text`, where Spark alone is too lenient.
+
+    A number beyond the range of doubles is null, and so is a list of strings with any other value but null in it.
+    A number in a text field keeps its own spelling. The text is read again only for rows that may need it.
+    """
+    value = parsed[field.name]
+    if field.dataType == DoubleType():
+        return F.when(F.abs(value) < math.inf, value)
+    if field.dataType == StringType():
+        numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+        spelled = F.from_json(numbers_quoted, StructType([field]))[field.name]
+        return F.when(value.rlike(_RESPELLED_NUMBER), spelled).otherwise(value)
+    if field.dataType == ArrayType(StringType()):
+        marked_name = f" {field.name}"
+        items = F.from_json(_marked(text), StructType([StructField(marked_name, field.dataType)]))[marked_name]
+        return F.when(value.isNotNull() & F.forall(F.array_compact(items), lambda item: item.startswith(" ")), value)
+    return value
+
+
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object."""
     return _sole_value(text, StructType([_END_FIELD])).isNotNull()
@@ -50,13 +78,8 @@ def string_field(text: Column, name: str) -> Column:
 
 
 def field_types(text: Column) -> Column:
-    """The top-level names of an object as an array of (field, json_type); of a repeated name, the last.
-
-    Spark hands out the string "6" and the number 6 as the same text. A space after every quote tells
-    them apart: it becomes the first character of each string and is mere white space elsewhere.
-    """
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    members = F.reverse(F.map_entries(_sole_value(marked, MapType(StringType(), StringType()))))
+    """The top-level names of an object as an array of (field, json_type); of a repeated name, the last."""
+    members = F.reverse(F.map_entries(_sole_value(_marked(text), MapType(StringType(), StringType()))))
 
     def without_repeats(last_first: Column) -> Column:
         return _let(
@@ -73,6 +96,14 @@ def field_types(text: Column) -> Column:
     return F.transform(_let(members, without_repeats), describe)
 
 
+def _marked(text: Column) -> Column:
+    """Spark hands out the string "6" and the number 6 as the same text.
+
+    A space after every quote tells them apart: it begins each string, and is mere white space elsewhere.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
 def _marked_value_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

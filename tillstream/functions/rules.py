@@ -1,13 +1,14 @@
 """The rules that a Bronze row must pass to enter Silver."""
 
 import string
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import seconds_between
+from tillstream.functions.instants import shifted
 
 # The sales channels that Silver accepts, and the fields that it needs.
 CHANNELS = ("web", "mobile", "store")
@@ -33,7 +34,7 @@ def is_valid(max_clock_lead_sec: int | None = None) -> Column:
     """Whether a row breaks no rule and, if a limit is given, is dated no further ahead of its ingestion."""
     if max_clock_lead_sec is None:
         return ~is_rejected()
-    return ~is_rejected() & (seconds_between("_ingest_ts", "event_ts") <= max_clock_lead_sec)
+    return ~is_rejected() & (F.col("event_ts") <= shifted("_ingest_ts", timedelta(seconds=max_clock_lead_sec)))
 
 
 def broken_rules() -> Column:

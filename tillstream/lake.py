@@ -1,6 +1,7 @@
 """Where the tables of one installation lie."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,21 +9,24 @@ from tillstream import schemas
 from tillstream.config import Settings
 from tillstream.functions import rules
 from tillstream.operators.gold import METRICS, GoldTable
-from tillstream.sources import files, versions
-from tillstream.sources.tables import read_table
+from tillstream.sources import files, revisions, versions
+from tillstream.sources.revisions import Revision
+from tillstream.sources.tables import read_table, require_table
 
 
 @dataclass(frozen=True)
 class Lake:
     """The folders that the jobs share.
 
-    Landing and Bronze lie under the root for good. Everything derived from Bronze, checkpoints
-    included, lies in the `build` folder: the root at first, a new folder after each cold replay.
+    Landing, Bronze and the readmissions lie under the root for good. Everything derived from them, checkpoints
+    included, lies in the `build` folder: the root at first, a new folder after each cold replay. Within a build,
+    what is derived from Silver gets new folders with each revision of Silver. A repair works on a `draft` of one.
     """
 
     spark: SparkSession
     settings: Settings
     build: str
+    draft: Revision | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings) -> "Lake":
@@ -41,10 +45,23 @@ class Lake:
     def bronze(self) -> str:
         return self.settings.bronze_path or files.join(self.settings.root, "bronze")
 
+    @property
+    def topic_bronze(self) -> str:
+        """The part of Bronze that came over the topic. Two streams cannot append to one folder."""
+        return self.settings.topic_bronze_path or files.join(self.settings.root, "topic_bronze")
+
     @property
     def bronze_checkpoint(self) -> str:
         return replace(self, build=self.settings.root).checkpoint("bronze")
 
+    @property
+    def topic_checkpoint(self) -> str:
+        return replace(self, build=self.settings.root).checkpoint("topic_bronze")
+
+    @property
+    def readmissions(self) -> str:
+        return files.join(self.settings.root, "readmissions")
+
     @property
     def rebuilds(self) -> str:
         return files.join(self.settings.root, "rebuilds")
@@ -61,10 +78,22 @@ class Lake:
     def progress(self) -> str:
         return files.join(self.build, "progress")
 
+    @property
+    def revision(self) -> Revision:
+        return self.draft or revisions.current(self.spark, self.silver)
+
+    def revised(self, name: str) -> str:
+        """The name of something that is derived from Silver, under Silver's present revision."""
+        return "-".join(filter(None, [name, self.revision.name]))
+
+    @property
+    def gold_folder(self) -> str:
+        return self.settings.gold_path or files.join(self.build, self.revised("gold"))
+
     def gold(self, table: GoldTable) -> str:
         if table is METRICS and self.settings.metrics_path:
             return self.settings.metrics_path
-        return files.join(self.settings.gold_path or files.join(self.build, "gold"), table.name)
+        return files.join(self.gold_folder, table.name)
 
     def monitor(self, name: str) -> str:
         return files.join(self.build, "monitors", name)
@@ -76,14 +105,29 @@ class Lake:
         """Whether a Bronze row may enter this lake's Silver. All others belong in its quarantine."""
         return rules.is_valid(self.settings.max_clock_lead_sec)
 
+    def require_bronze(self) -> list[str]:
+        """The folders of Bronze that exist. Fails if there is none, or if one lacks the declared columns."""
+        for folder in (folders := self._bronze_folders()):
+            require_table(self.spark, folder, schemas.BRONZE, "Bronze")
+        return folders
+
     def read_bronze(self) -> DataFrame:
-        return read_table(self.spark, self.bronze, schemas.BRONZE)
+        parts = (read_table(self.spark, folder, schemas.BRONZE) for folder in self._bronze_folders())
+        return reduce(DataFrame.union, parts)
+
+    def read_readmissions(self) -> DataFrame:
+        if not files.exists(self.spark, self.readmissions):
+            return self.spark.read.schema(schemas.BRONZE).parquet()
+        return read_table(self.spark, self.readmissions, schemas.BRONZE)
 
     def read_silver(self) -> DataFrame:
-        return read_table(self.spark, self.silver, schemas.SILVER)
+        return read_table(self.spark, self.silver, schemas.SILVER, self.draft)
 
     def read_quarantine(self) -> DataFrame:
         return read_table(self.spark, self.quarantine, schemas.QUARANTINE)
 
     def read_gold(self, table: GoldTable) -> DataFrame:
         return read_table(self.spark, self.gold(table), table.schema)
+
+    def _bronze_folders(self) -> list[str]:
+        return [part for part in (self.bronze, self.topic_bronze) if files.exists(self.spark, part)] or [self.bronze]

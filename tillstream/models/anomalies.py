@@ -39,7 +39,7 @@ class _Normal:
 
 
 def score_minutes(silver: DataFrame) -> DataFrame:
-    """One row per minute from the first event to the last, empty minutes included but not empty days.
+    """One row per minute from the first event to the last, empty minutes and empty days included.
 
     The normal spread is learned from the minutes with events, and then once more without the anomalies
     found so far, so that a large incident does not hide the smaller ones.
@@ -68,26 +68,21 @@ def _minutes(silver: DataFrame) -> DataFrame:
     )
 
 
-def _active_days(minutes: DataFrame) -> DataFrame:
-    """The span of each day with events. The years between a reset clock's date and the rest say nothing."""
-    first, last = (minutes.select(bound("minute")).scalar() for bound in (F.min, F.max))
-    midnights = minutes.select((F.col("minute") - F.pmod("minute", F.lit(MINUTES_PER_DAY))).alias("midnight"))
-    return midnights.distinct().select(
-        F.greatest("midnight", first).alias("first_minute"),
-        F.least(F.col("midnight") + (MINUTES_PER_DAY - 1), last).alias("last_minute"),
-    )
-
-
 def _residuals(minutes: DataFrame) -> DataFrame:
-    """Each minute's `SIGNALS` against the norms of its time of day. An empty minute differs in volume only."""
+    """Each minute's `SIGNALS` against the norms of its time of day. An empty minute differs in volume only.
+
+    Days without any event are judged too, but teach nothing: the years after a reset clock's date are not the norm.
+    """
     kinds = ("slow", "web", "mobile")
     timeline = (
-        every_minute(_active_days(minutes))
+        every_minute(minutes.agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")))
         .join(minutes, "minute", "left")
         .fillna(0, ["events", *kinds])
         .withColumn("slot", F.floor(F.pmod("minute", F.lit(MINUTES_PER_DAY)) / SLOT_MINUTES))
+        .withColumn("day", F.floor(F.col("minute") / MINUTES_PER_DAY))
     )
-    norms = timeline.groupBy("slot").agg(
+    days_with_events = minutes.select(F.floor(F.col("minute") / MINUTES_PER_DAY).alias("day")).distinct()
+    norms = timeline.join(days_with_events, "day").groupBy("slot").agg(
         F.median("events").alias("usual_events"),
         F.median("log_delay").alias("usual_log_delay"),
         *(((F.sum(kind) + 1) / (F.sum("events") + 2)).alias(f"usual_{kind}") for kind in kinds),

@@ -6,7 +6,6 @@ left. The work is done on histograms and in integers, so a delay of exactly thre
 
 import math
 import sys
-from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +81,7 @@ def _clip_in_passes(histogram: DataFrame) -> DataFrame:
     """The same clipping with one distributed aggregate per step, for histograms too wide for a task."""
     delay, frequency = F.col(DELAY).cast("decimal(12, 0)"), F.col(FREQUENCY)
     sums = [F.sum(frequency), F.sum(delay * frequency), F.sum(delay * delay * frequency)]
-    store_fences = F.udf(_fences_of_decimals, "low long, high long, mean double, deviation double", useArrow=True)
+    store_fences = F.arrow_udf(_fences_of_stores, "low long, high long, mean double, deviation double")
     while True:
         stores = materialize(
             histogram.groupBy("store_id")
@@ -100,5 +99,8 @@ def _clip_in_passes(histogram: DataFrame) -> DataFrame:
         histogram = materialize(inside.select("store_id", DELAY, FREQUENCY))
 
 
-def _fences_of_decimals(count: int, total: Decimal, squares: Decimal) -> tuple[int, int, float, float]:
-    return fences(count, int(total), int(squares))
+def _fences_of_stores(counts: pa.Array, totals: pa.Array, squares: pa.Array) -> pa.Array:
+    """The exact fences need products of more digits than Spark's decimals have."""
+    sums = zip(*(map(int, column.to_pylist()) for column in (counts, totals, squares)))
+    layout = pa.struct({"low": pa.int64(), "high": pa.int64(), "mean": pa.float64(), "deviation": pa.float64()})
+    return pa.array([fences(*store) for store in sums], layout)

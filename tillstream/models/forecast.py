@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.workspace import materialize
 
-# With at least this many days, each hour's busiest and quietest day are left out.
-DAYS_NEEDED_TO_TRIM = 4
+# Each day after the first takes this much weight off an hour's busiest and quietest day, until they have none.
+TRIM_PER_DAY = 0.25
 
 
 def hourly_counts(silver: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def daily_pattern(counts: DataFrame) -> DataFrame:
     thin hours and leaves well-observed ones alone.
     """
     days = counts.select(F.count_distinct("event_date")).scalar()
-    trims = F.col("days") >= DAYS_NEEDED_TO_TRIM
+    trim = F.least(F.lit(1.0), (F.col("days") - 1) * TRIM_PER_DAY)
     quietest = F.when(F.col("days_seen") == F.col("days"), F.col("least")).otherwise(0)
     seen = counts.groupBy("channel", "event_hour").agg(
         F.sum("events").alias("total"),
@@ -35,11 +35,11 @@ def daily_pattern(counts: DataFrame) -> DataFrame:
         .withColumn("event_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(seen, ["channel", "event_hour"], "left")
         .withColumn("days", days)
-        .withColumn("kept", F.zeroifnull(F.col("total") - F.when(trims, F.col("most") + quietest).otherwise(0)))
+        .withColumn("kept", F.zeroifnull(F.col("total") - trim * (F.col("most") + quietest)))
         .withColumn("all_channels", F.sum("kept").over(Window.partitionBy("event_hour")))
     )
     channel = Window.partitionBy("channel")
-    kept_days = F.col("days") - F.when(trims, 2).otherwise(0)
+    kept_days = F.col("days") - 2 * trim
     channel_share = F.zeroifnull(F.try_divide(F.sum("kept").over(channel), F.sum("all_channels").over(channel)))
     own, shared = F.col("kept") / kept_days, channel_share * F.col("all_channels") / kept_days
     standard_error = F.sqrt((own + 1) / kept_days)

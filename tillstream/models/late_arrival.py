@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.status import SLOW_DELAY_SEC
 from tillstream.operators.histograms import DELAY
+from tillstream.operators.skew import join_lookup
 from tillstream.sources import writers
 from tillstream.sources.workspace import materialize
 
@@ -63,9 +64,9 @@ def score(events: DataFrame, model: DataFrame) -> DataFrame:
     base = model.where(F.isnull("channel") & F.isnull("store_id")).select("log_odds").scalar()
     scored = events.withColumn("_log_odds", base).where(F.col("_log_odds").isNotNull())
     for feature in ("channel", "store_id"):
-        effects = model.select(feature, F.col("log_odds").alias("_effect"))
+        effects = model.select(feature, F.col("log_odds").alias("_effect")).dropna()
         with_effect = F.col("_log_odds") + F.zeroifnull("_effect")
-        scored = scored.join(effects, feature, "left").withColumn("_log_odds", with_effect).drop("_effect")
+        scored = join_lookup(scored, effects, [feature], "left").withColumn("_log_odds", with_effect).drop("_effect")
     return scored.select(*events.columns, (1 / (1 + F.exp(-F.col("_log_odds")))).alias("late_probability"))
 
 

@@ -10,7 +10,7 @@ from tillstream import schemas
 from tillstream.functions import rules
 from tillstream.functions.instants import utc_date
 from tillstream.operators.gold import GoldTable
-from tillstream.operators.silver import first_deliveries, valid_rows
+from tillstream.operators.silver import first_deliveries
 
 OUTCOMES = ("same", "changed", "only_stored", "only_rebuilt")
 
@@ -61,18 +61,23 @@ def gold_partitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def conservation(bronze: DataFrame) -> DataFrame:
-    """Per ingest date, how Bronze's rows divide into rejects, duplicates and rows that belong in Silver."""
-    dated = bronze.withColumn("ingest_date", utc_date("_ingest_ts"))
-    arrivals = dated.groupBy("ingest_date").agg(
-        F.count("*").alias("bronze_rows"), F.count_if(rules.is_valid()).alias("valid_rows")
+    """Per ingest date, how Bronze's rows divide into rejects, duplicates and rows that belong in Silver.
+
+    One scan feeds two groupings: by date for the rows, and by id for the date on which each id first came.
+    """
+    day, valid_id = utc_date("_ingest_ts"), F.when(rules.is_valid(), F.col("event_id"))
+    groups = (
+        bronze.select(day.alias("day"), day.alias("ingest_date"), valid_id.alias("id"), rules.is_valid().alias("valid"))
+        .groupingSets([["day"], ["id"]], "day", "id")
+        .agg(F.min("ingest_date").alias("ingest_date"), F.count("*").alias("rows"), F.count_if("valid").alias("valid"))
     )
-    first_dates = valid_rows(dated).groupBy("event_id").agg(F.min("ingest_date").alias("ingest_date"))
-    kept = F.zeroifnull("count")
-    return arrivals.join(first_dates.groupBy("ingest_date").count(), "ingest_date", "left").select(
-        *arrivals.columns,
-        (F.col("bronze_rows") - F.col("valid_rows")).alias("bad_rows"),
-        (F.col("valid_rows") - kept).alias("duplicate_rows"),
-        kept.alias("silver_rows"),
+    rows, valid = (F.sum(F.when(F.col("day").isNotNull(), F.col(name))) for name in ("rows", "valid"))
+    return groups.groupBy("ingest_date").agg(
+        rows.alias("bronze_rows"),
+        valid.alias("valid_rows"),
+        (rows - valid).alias("bad_rows"),
+        (valid - F.count("id")).alias("duplicate_rows"),
+        F.count("id").alias("silver_rows"),
     )
 
 

@@ -10,11 +10,19 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillstream import schemas
 from tillstream.functions.instants import parse_instant
-from tillstream.functions.json_text import is_blank, parse_object, utf8_text
+from tillstream.functions.json_text import is_blank, parse_object, strict_field, utf8_text
 
 # The bytes that a row came from, kept only where a required field could not be read from them.
 RAW_PAYLOAD = "_raw_payload"
 
+# How the `_source_file` of a row from the topic begins.
+TOPIC_SCHEME = "topic://"
+
+
+def feed() -> Column:
+    """Which feed a Bronze or Silver row came over: files or topic."""
+    return F.when(F.col("_source_file").startswith(TOPIC_SCHEME), "topic").otherwise("files")
+
 
 def decode_lines(lines: DataFrame, fields: StructType = schemas.EVENT) -> DataFrame:
     """One Bronze row per line that holds more than white space. Line numbers are kept where there are any."""
@@ -30,7 +38,7 @@ def decode_records(records: DataFrame, fields: StructType = schemas.EVENT) -> Da
     value = F.col("msg_value")
     lineage = [
         F.col("broker_ts").alias("_ingest_ts"),
-        F.concat_ws("/", "topic", "partition_no").alias("_source_file"),
+        F.concat(F.lit(TOPIC_SCHEME), F.concat_ws("/", "topic", "partition_no")).alias("_source_file"),
         *map(F.col, schemas.LOG_POSITION),
     ]
     return _decode(records.where(value.isNotNull()), utf8_text(value), value, fields, lineage)
@@ -40,7 +48,8 @@ def _decode(rows: DataFrame, text: Column, payload: Column, fields: StructType,
     instants = {field.name for field in fields if field.dataType == TimestampType()}
     as_sent = StructType([StructField(f.name, StringType()) if f.name in instants else f for f in fields])
     sent = F.col("_sent")
-    typed = [(parse_instant(sent[name]) if name in instants else sent[name]).alias(name) for name in fields.names]
+    values = (parse_instant(sent[f.name]) if f.name in instants else strict_field(text, sent, f) for f in fields)
+    typed = [value.alias(name) for value, name in zip(values, fields.names)]
     incomplete = F.greatest(*map(F.isnull, schemas.EVENT.names))
     return (
         rows.withColumn("_sent", parse_object(text, as_sent))

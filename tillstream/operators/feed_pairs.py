@@ -1,7 +1,7 @@
 """Pairing landed lines with the topic records that carry the same bytes, in batch or between streams."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +18,21 @@ HOT_SHARE = 0.01
 HOT_SLICES = 64
 
 _LINE = ("source_file", "line_no")
+_ALL_HOURS = -(2**31)
 
 
 @dataclass(frozen=True)
 class HotTexts:
-    """Hashes of the texts that crowd either feed. They steer the spread of the work, never the result."""
+    """The texts that crowd either feed, each as its hash and the number of the hour from which it is sliced.
 
-    in_lines: Sequence[int] = ()
-    in_records: Sequence[int] = ()
+    They steer the spread of the work, never the result.
+    """
+
+    in_lines: Sequence[Sequence[int]] = ()
+    in_records: Sequence[Sequence[int]] = ()
 
 
-def find_hot_texts(lines: DataFrame, records: DataFrame) -> HotTexts:
+def find_hot_texts(lines: DataFrame, records: DataFrame, from_hour: int = _ALL_HOURS) -> HotTexts:
     """Find the hot texts of both feeds with a frequent-items sketch; there are at most 1 / HOT_SHARE in each."""
     hashes = lines.select(F.lit("in_lines").alias("feed"), F.xxhash64(_line_bytes()).alias("hash")).union(
         records.select(F.lit("in_records"), F.xxhash64("msg_value"))
@@ -36,7 +40,21 @@ def find_hot_texts(lines: DataFrame, records: DataFrame) -> HotTexts:
     top = F.call_function("approx_top_k", F.col("hash"), F.lit(round(1 / HOT_SHARE)), F.lit(round(20 / HOT_SHARE)))
     feeds = hashes.groupBy("feed").agg(top.alias("top"), F.count("*").alias("rows"))
     hot = F.filter("top", lambda text: text["count"] >= F.greatest(F.col("rows") * HOT_SHARE, F.lit(HOT_SLICES)))
-    return HotTexts(**dict(feeds.select("feed", hot["item"]).collect()))
+    found = feeds.select("feed", hot["item"]).collect()
+    return HotTexts(**{feed: [[text, from_hour] for text in texts] for feed, texts in found})
+
+
+def with_new_hot_texts(known: HotTexts, lines: DataFrame, records: DataFrame) -> HotTexts:
+    """Add the texts that crowd the feeds' last hour. They are sliced in the hours that no row has reached yet."""
+    arrivals = lines.select("arrived_at").union(records.select("broker_ts"))
+    (last_second,) = arrivals.agg(F.unix_seconds(F.max("arrived_at"))).first()
+    if last_second is None:
+        return known
+    since = shifted(F.timestamp_seconds(F.lit(last_second)), -HOUR)
+    next_hour = (timedelta(seconds=last_second) + TOLERANCE) // HOUR + 1
+    lines, records = lines.where(F.col("arrived_at") > since), records.where(F.col("broker_ts") > since)
+    recent = find_hot_texts(lines, records, next_hour)
+    return HotTexts(*(list((dict(new) | dict(old)).items()) for old, new in zip(astuple(known), astuple(recent))))
 
 
 def pair_deliveries(lines: DataFrame, records: DataFrame, hot: HotTexts = HotTexts()) -> DataFrame:
@@ -54,17 +72,18 @@ def digest_records(records: DataFrame) -> DataFrame:
     return _digested(records, F.col("msg_value"), [*schemas.LOG_POSITION, "broker_ts"])
 
 
-def pair_digests(lines: DataFrame, records: DataFrame, hot: HotTexts) -> DataFrame:
+def pair_digests(lines: DataFrame, records: DataFrame, hot: HotTexts, clock_lead: timedelta = timedelta()) -> DataFrame:
     """`pair_deliveries` for digested rows. Streams need watermarks on `arrived_at` and `broker_ts`.
 
+    Both of those may be ahead of the true times by `clock_lead`, in whole hours.
     Rows meet only within an hour of arrival, so a recurring text is not compared across the whole history.
     Where a text is hot in one feed, those rows are sliced and the other feed's rows visit every slice.
     """
     reachable_hours = F.sequence(*(period_no(shifted("broker_ts", by), HOUR) for by in (-TOLERANCE, TOLERANCE)))
-    left = _sliced(lines, _LINE, hot.in_lines, hot.in_records).withColumn("hour", period_no("arrived_at", HOUR))
-    right = _sliced(records, schemas.LOG_POSITION, hot.in_records, hot.in_lines).withColumn(
-        "hour", F.explode(reachable_hours)
-    )
+    lines = lines.withColumn("hour", period_no("arrived_at", HOUR))
+    records = records.withColumn("hour", F.explode(reachable_hours))
+    left = _sliced(lines, _LINE, hot.in_lines, hot.in_records, clock_lead)
+    right = _sliced(records, schemas.LOG_POSITION, hot.in_records, hot.in_lines, clock_lead)
     tolerance = F.expr(f"INTERVAL {TOLERANCE.total_seconds():.0f} SECONDS")
     matches = [
         left.digest == right.digest,
@@ -86,9 +105,13 @@ def _digested(rows: DataFrame, value: Column, kept: Sequence[str]) -> DataFrame:
     return rows.where(F.length(value) > 0).select(*kept, digest(value).alias("digest"), F.xxhash64(value).alias("hash"))
 
 
-def _sliced(rows: DataFrame, identity: Sequence[str], hot_here: Sequence[int], hot_there: Sequence[int]) -> DataFrame:
-    def slices(hot_hashes: Sequence[int]) -> Column:
-        return F.when(F.col("hash").isin(list(hot_hashes)), HOT_SLICES).otherwise(1)
+def _sliced(
+    rows: DataFrame, identity: Sequence[str], hot_here: Sequence, hot_there: Sequence, clock_lead: timedelta
+) -> DataFrame:
+    def slices(hot: Sequence[Sequence[int]]) -> Column:
+        from_hours = F.create_map(*(F.lit(number) for text in hot for number in text)).cast("map<long, long>")
+        is_hot = F.col("hour") - clock_lead // HOUR >= F.try_element_at(from_hours, F.col("hash"))
+        return F.when(is_hot, HOT_SLICES).otherwise(1)
 
     own = F.pmod(F.hash(*identity), slices(hot_here))
     visited = F.explode(F.sequence(F.lit(0), slices(hot_there) - 1))

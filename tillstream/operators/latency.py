@@ -1,16 +1,20 @@
 """How long events take to arrive: shares, tails, incidents and drift. All percentiles are exact."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import MINUTES_PER_DAY, floor_to, period_no, period_start
+from tillstream.functions.instants import HOUR, MINUTES_PER_DAY, as_interval, floor_to, period_no, period_start
 from tillstream.functions.status import CRITICAL, LATENCY, SLOW_DELAY_SEC, WARNING
 from tillstream.operators.histograms import DELAY, event_count, group_delays, mean_delay, percentile
 from tillstream.operators.running import running_sum
 from tillstream.operators.skew import join_lookup
-from tillstream.operators.windows import aggregate_windows
+from tillstream.operators.windows import STREAM_CLOCK, aggregate_windows, from_clock, on_clock
 from tillstream.sources.workspace import materialize
 
+ROLLING_STEP = timedelta(minutes=5)
+
 
 def bucket_shares(silver: DataFrame) -> DataFrame:
     """Per minute, the share of events in each delay bucket that occurs."""
@@ -81,15 +85,16 @@ def alerts_by_minute(silver: DataFrame) -> DataFrame:
     )
 
 
-def rolling_health(silver: DataFrame, length: str = "60 minutes", step: str = "5 minutes") -> DataFrame:
-    """Volume and delay per channel in overlapping windows. A stream needs a watermark on `event_ts`."""
-    windows = silver.groupBy(F.window("event_ts", length, step), "channel").agg(
+def rolling_health(silver: DataFrame, length: timedelta = HOUR, step: timedelta = ROLLING_STEP) -> DataFrame:
+    """Volume and delay per channel in overlapping windows, in batch or on a stream."""
+    window = F.window(STREAM_CLOCK, as_interval(length), as_interval(step))
+    windows = on_clock(silver, "event_ts").groupBy(window, "channel").agg(
         F.count("*").alias("events_count"),
         F.avg(DELAY).alias("avg_delay_sec"),
         F.max(DELAY).alias("max_delay_sec"),
         F.count_if(F.col(DELAY) >= SLOW_DELAY_SEC).alias("slow_events"),
     )
-    bounds = [F.col("window")[bound].alias(f"window_{bound}") for bound in ("start", "end")]
+    bounds = [from_clock(F.col("window")[bound]).alias(f"window_{bound}") for bound in ("start", "end")]
     return windows.select(*bounds, "*").drop("window")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.instants import MINUTE, floor_to, micros, shifted
 from tillstream.operators.running import running_max
 from tillstream.operators.silver import valid_rows
-from tillstream.operators.skew import join_lookup, without_keys_in
+from tillstream.operators.skew import ROW_COUNT, join_lookup, without_keys_in
+from tillstream.sources.workspace import materialize
 
 CANDIDATE_LIMITS_MINUTES = (1, 2, 5, 10, 30, 60, 1440)
 
@@ -23,7 +24,7 @@ INSTANTS_PER_BLOCK = 100_000
 
 def with_high_water_mark(events: DataFrame) -> DataFrame:
     """Add `high_water_ts`; it is null for the rows that arrived first."""
-    arrivals = events.groupBy("_ingest_ts").agg(F.max("event_ts").alias("latest"))
+    arrivals = events.groupBy("_ingest_ts").agg(F.max("event_ts").alias("latest"), F.count("*").alias(ROW_COUNT))
     marks = running_max(
         arrivals.withColumn("position", F.unix_micros("_ingest_ts")),
         value="latest",
@@ -33,7 +34,7 @@ def with_high_water_mark(events: DataFrame) -> DataFrame:
         strictly_before=True,
         levels=2,
     )
-    return join_lookup(events, marks.select("_ingest_ts", "high_water_ts"), ["_ingest_ts"])
+    return join_lookup(events, marks.select("_ingest_ts", "high_water_ts", ROW_COUNT), ["_ingest_ts"])
 
 
 def lost_events(bronze: DataFrame, limit: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -51,14 +52,18 @@ def lost_events(bronze: DataFrame, limit: timedelta = timedelta(minutes=10)) ->
 
 def live_and_replayed_counts(silver: DataFrame, limit: timedelta = timedelta(minutes=2)) -> DataFrame:
     """Per minute, the events that arrived before its window closed, beside all its events."""
-    minute = floor_to("event_ts")
-    missed = shifted(minute, MINUTE + limit) <= F.col("high_water_ts")
+    arrivals = silver.groupBy("_ingest_ts", floor_to("event_ts").alias("window_start")).agg(
+        F.max("event_ts").alias("event_ts"), F.count("*").alias("events")
+    )
+    missed = shifted("window_start", MINUTE + limit) <= F.col("high_water_ts")
     live, replayed = F.col("live_count"), F.col("replay_count")
     return (
-        with_high_water_mark(silver)
-        .withColumns({"window_start": minute, "missed": missed})
+        with_high_water_mark(materialize(arrivals))
         .groupBy("window_start")
-        .agg((F.count("*") - F.count_if("missed")).alias("live_count"), F.count("*").alias("replay_count"))
+        .agg(
+            F.sum(F.when(missed, 0).otherwise(F.col("events"))).alias("live_count"),
+            F.sum("events").alias("replay_count"),
+        )
         .withColumn("status", F.when(live == replayed, "same").when(live == 0, "only_replay").otherwise("changed"))
     )
 

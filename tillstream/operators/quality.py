@@ -47,9 +47,9 @@ def reject_rates_by_store(bronze: DataFrame) -> DataFrame:
     return join_lookup(stores, stores.groupBy("ingest_date").agg(day_rate), ["ingest_date"])
 
 
-def reject_rates_by_minute(bronze: DataFrame) -> DataFrame:
+def reject_rates_by_minute(bronze: DataFrame, max_clock_lead_sec: int | None = None) -> DataFrame:
     """The share of rejected rows per minute of ingestion, since a reject may have no event time."""
-    return aggregate_windows(bronze, "_ingest_ts", _reject_figures())
+    return aggregate_windows(bronze, "_ingest_ts", _reject_figures(max_clock_lead_sec))
 
 
 def clock_skew(bronze: DataFrame, reset_beyond: timedelta = timedelta(days=365)) -> DataFrame:
@@ -69,6 +69,6 @@ def clock_skew(bronze: DataFrame, reset_beyond: timedelta = timedelta(days=365))
     )
 
 
-def _reject_figures() -> list[Column]:
-    rows, bad = F.count("*"), F.count_if(rules.is_rejected())
+def _reject_figures(max_clock_lead_sec: int | None = None) -> list[Column]:
+    rows, bad = F.count("*"), F.count_if(~rules.is_valid(max_clock_lead_sec))
     return [rows.alias("row_count"), bad.alias("bad_rows"), (bad / rows).alias("reject_rate")]

@@ -43,7 +43,8 @@ def headline(metrics: DataFrame, now: Column) -> DataFrame:
 def trend(metrics: DataFrame, now: Column, spans: Sequence[int] = DASHBOARD_SPANS) -> DataFrame:
     """The volume and latency series of each span of `days`, oldest first."""
     return (
-        metrics.withColumn("days", F.explode(F.lit(list(spans))))
+        metrics.where(_starts_within(F.lit(max(spans)), now))
+        .withColumn("days", F.explode(F.lit(list(spans))))
         .where(_starts_within(F.col("days"), now))
         .select("days", "window_start", COUNT, MEAN, P95, "latest_event_ts_seen", "computed_at")
         .orderBy("days", "window_start")

@@ -14,6 +14,7 @@ from tillstream.functions import rules
 from tillstream.functions.instants import on_dates, seconds_between, utc_date, utc_hour
 from tillstream.functions.keys import content_key
 from tillstream.functions.status import delay_bucket
+from tillstream.operators.bronze import feed
 from tillstream.operators.skew import first_per_key, key_filter, surplus_rows, without_keys_in
 from tillstream.sources.writers import gathered
 
@@ -69,7 +70,7 @@ def as_quarantine(rejects: DataFrame, run_id: str) -> DataFrame:
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
     """The first valid delivery of each event id. An invalid earlier one never hides it."""
-    return first_per_key(valid_rows(bronze), ["event_id"], DELIVERY_ORDER)
+    return _first_per_id(valid_rows(bronze))
 
 
 def new_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -88,11 +89,8 @@ def new_events_on_dates(bronze: DataFrame, silver: DataFrame, first: date, last:
     of_these_ids = key_filter(bronze.where(in_range), "event_id")
     details = [name for name in DELIVERY_ORDER if name not in ("_ingest_ts", "event_ts")]
     deliveries = of_these_ids(valid_rows(bronze)).withColumns({name: F.when(in_range, F.col(name)) for name in details})
-    return (
-        first_per_key(deliveries, ["event_id"], DELIVERY_ORDER)
-        .where(in_range)
-        .join(of_these_ids(silver.select("event_id")), "event_id", "left_anti")
-    )
+    firsts = _first_per_id(deliveries).where(in_range)
+    return firsts.join(of_these_ids(silver.select("event_id")), "event_id", "left_anti")
 
 
 def first_of_each_content(bronze: DataFrame) -> DataFrame:
@@ -121,6 +119,12 @@ def still_rejected(rejects: DataFrame, readmitted: DataFrame) -> DataFrame:
     return _as_sent(rejected_rows(respelled)).union(passed_over)
 
 
+def _first_per_id(deliveries: DataFrame) -> DataFrame:
+    """If the same delivery came over both feeds, the one from the files is first, whatever the file's name."""
+    *what_and_when, source = DELIVERY_ORDER
+    return first_per_key(deliveries, ["event_id"], [*what_and_when, feed(), source])
+
+
 def _respell(rejects: DataFrame) -> DataFrame:
     channel = F.col("channel")
     return rejects.select(schemas.BRONZE.names).withColumns(

@@ -1,6 +1,7 @@
 """Building blocks that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,18 @@ SALTS = 1024
 # The most rows of a lookup of fixed-width columns that are sent to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# The most words of a Bloom filter. With 20 million keys in them, about one other row in a hundred passes.
+FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 5
+
+# The column of a lookup that tells how many rows have its key.
+ROW_COUNT = "n_rows"
+
+# The most keys that a join splits, and thus broadcasts. No other key can hold over 1 / HOT_KEYS of the rows.
+HOT_KEYS = 20_000
+ROWS_PER_SLICE = 128
+MAX_SLICES = 8192
+
 # The most copies of a row that are produced from one counted row.
 COPIES_PER_CHUNK = 10_000
 
@@ -47,30 +60,71 @@ def with_group_totals(
     return salted.join(slices, slice_keys).drop("_salt")
 
 
+def by_size(stored: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A stored table of narrow rows, marked to be broadcast if a count finds it small, and else to be shuffled."""
+    return stored.hint("broadcast" if stored.count() <= broadcast_limit else "merge")
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_ROW_LIMIT
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Inner-join a lookup with one row per key and columns of fixed width.
+    """Join a lookup with one row per key and narrow columns.
 
-    The lookup is counted first. A small one is broadcast, so that `rows` is not shuffled at all; a large
-    one is joined by a plain shuffle of both sides, which lets adaptive execution split hot keys.
+    The lookup is counted first. A small one is broadcast, so that `rows` is not shuffled at all. A large one goes
+    through `join_spread`, after a count of the rows per key unless it states their `ROW_COUNT` itself.
     """
     stored = materialize(lookup)
-    return rows.join(stored.hint("broadcast" if stored.count() <= broadcast_limit else "merge"), list(keys))
+    if stored.count() <= broadcast_limit:
+        return rows.join(F.broadcast(stored.drop(ROW_COUNT)), list(keys), how)
+    if ROW_COUNT not in stored.columns:
+        stored = materialize(stored.join(rows.groupBy(*keys).agg(F.count("*").alias(ROW_COUNT)), list(keys)))
+    return join_spread(rows, stored, keys, rows.columns, how)
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored lookup that has one row per key and states the key's `ROW_COUNT`.
+
+    The rows of the most frequent keys are cut into slices by a hash of `spread_by`, and each slice gets its own
+    copy of the lookup's row. Rare keys have one slice, so they cost what they would in a plain join.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot = (
+        lookup.where(F.col(ROW_COUNT) > ROWS_PER_SLICE)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.sum(ROW_COUNT) / ROWS_PER_SLICE).alias("_slices"))
+        .orderBy(F.desc("_slices"), "_key_hash")
+        .limit(HOT_KEYS)
+    )
+    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
+    own_slice = F.pmod(F.xxhash64(*spread_by), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    left, right = (
+        side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left").select(*side.columns, at.alias("_slice"))
+        for side, at in ((rows, own_slice), (lookup.drop(ROW_COUNT), every_slice))
+    )
+    return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def key_filter(
-    wanted: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT
-) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a large table, ahead of a shuffle, to the rows whose `key` may occur in `wanted`.
 
-    `wanted` is counted first, so it should be cheap to read. If it is small, the 8-byte hashes of its keys
-    are broadcast; otherwise the step lets every row pass. A row whose key does occur always passes.
+    It is a Bloom filter: each key sets a few bits in one of `words` 64-bit words, and the words that are not
+    zero are broadcast. So the broadcast follows the number of keys up to a fixed size, beyond which the filter
+    gradually lets more rows pass. A row whose key does occur always passes.
     """
-    if wanted.count() > broadcast_limit:
-        return lambda rows: rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
-    return lambda rows: rows.join(hashes, F.xxhash64(key) == F.col("_wanted_hash"), "left_semi")
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(_bit_union, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda rows: rows.join(bitmap, may_occur, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -80,13 +134,13 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, and the rare others whose key shares a hash.
+    """All rows whose key occurs more than once, and some others that `key_filter` lets pass.
 
-    Counting 8-byte hashes is cheap, and leaves few rows for work that only concerns repeats.
+    Only 8-byte hashes are shuffled, and few rows are left for work that only concerns repeats.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return join_lookup(hashed, repeated, ["_hash"]).drop("_hash")
+    return hashed.transform(key_filter(repeated, "_hash")).drop("_hash")
 
 
 def surplus_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,3 +159,7 @@ def surplus_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .select(columns)
     )
+
+
+def _bit_union(these: Column, those: Column) -> Column:
+    return these.bitwiseOR(those)

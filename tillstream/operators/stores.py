@@ -5,11 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import HOUR, micros, period_no, seconds_elapsed
+from tillstream.functions.instants import HOUR, as_interval, micros, period_no, seconds_elapsed
 from tillstream.functions.status import FRESHNESS, LATENCY, SLOW_DELAY_SEC
 from tillstream.operators.histograms import DELAY, event_count, group_delays, percentile
+from tillstream.operators.windows import STREAM_CLOCK, from_clock, on_clock
 from tillstream.sources.workspace import materialize
 
+SESSION_GAP = timedelta(minutes=30)
+
 
 def daily_service_levels(silver: DataFrame) -> DataFrame:
     """Per date and store: the share of events on time, the p95 delay, its status and its rank from the worst."""
@@ -49,12 +52,13 @@ def stoppages(silver: DataFrame, least_silence: timedelta = HOUR) -> DataFrame:
     )
 
 
-def activity_sessions(silver: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each store's stretches of sending without a pause longer than `gap`. A stream needs a watermark on `event_ts`."""
-    sessions = silver.groupBy("store_id", F.session_window("event_ts", gap)).agg(
+def activity_sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each store's stretches of sending without a pause longer than `gap`, in batch or on a stream."""
+    session = F.session_window(STREAM_CLOCK, as_interval(gap))
+    sessions = on_clock(silver, "event_ts").groupBy("store_id", session).agg(
         F.count("*").alias("events_count"), F.max(DELAY).alias("max_delay_sec")
     )
-    bounds = [F.col("session_window")[bound].alias(f"session_{bound}") for bound in ("start", "end")]
+    bounds = [from_clock(F.col("session_window")[bound]).alias(f"session_{bound}") for bound in ("start", "end")]
     return sessions.select("store_id", *bounds, "events_count", "max_delay_sec")
 
 

@@ -6,20 +6,28 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import MINUTE, MINUTES_PER_DAY, floor_to, shifted
+from tillstream.functions import ColumnOrName
+from tillstream.functions.instants import MINUTE, MINUTES_PER_DAY, as_interval, floor_to, shifted
 
 # The column of a stream that carries its watermark.
 STREAM_CLOCK = "_stream_clock"
 
+# Spark's watermark starts in 1970, so it would drop the events of a clock that was reset even from the first
+# batch. A stream's clock is ahead by these whole days, which puts every four-digit year after 1970.
+CLOCK_LEAD = timedelta(days=730_000)
 
-def with_lateness_limit(stream: DataFrame, time_column: str, limit: str) -> DataFrame:
-    """Add `STREAM_CLOCK`, with a watermark that trails the greatest time seen by `limit`.
 
-    Spark's watermark starts at the epoch, so it would drop the events of a clock that was reset to 1970
-    even from the first batch. On the stream's clock such events happen just after the epoch.
-    """
-    clock = F.greatest(time_column, F.timestamp_millis(F.lit(1)))
-    return stream.withColumn(STREAM_CLOCK, clock).withWatermark(STREAM_CLOCK, limit)
+def to_clock(instant: ColumnOrName) -> Column:
+    return shifted(instant, CLOCK_LEAD)
+
+
+def from_clock(reading: ColumnOrName) -> Column:
+    return shifted(reading, -CLOCK_LEAD)
+
+
+def on_clock(rows: DataFrame, time_column: str) -> DataFrame:
+    """Rows with a `STREAM_CLOCK`. A stream has its own, from a `TimedInput`."""
+    return rows if rows.isStreaming else rows.withColumn(STREAM_CLOCK, to_clock(time_column))
 
 
 def aggregate_windows(
@@ -31,9 +39,9 @@ def aggregate_windows(
 ) -> DataFrame:
     """Aggregate per tumbling window [window_start, window_end) and the columns of `by`.
 
-    A stream must come from `with_lateness_limit`; in append mode it yields each window once, when it closes.
+    A stream must come from a `TimedInput`; in append mode it yields each window once, when it closes.
     """
-    closing = [F.window(STREAM_CLOCK, f"{length.total_seconds():.0f} seconds")] if rows.isStreaming else []
+    closing = [F.window(STREAM_CLOCK, as_interval(length))] if rows.isStreaming else []
     start = floor_to(time_column, length).alias("window_start")
     windows = rows.groupBy(start, *closing, *by).agg(*figures).drop("window")
     return windows.select("window_start", shifted("window_start", length).alias("window_end"), *windows.columns[1:])

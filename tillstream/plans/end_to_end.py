@@ -10,14 +10,14 @@ from tillstream.streaming.progress import BatchProgress
 def run_all_layers(lake: Lake) -> list[BatchProgress]:
     """Run Bronze, Silver and Gold one after the other on their new input. Without any, nothing is added."""
     unlimited = lake.with_settings(max_files_per_trigger=0)
-    return run_flows(unlimited, [bronze.from_files(unlimited)]) + run_derived_layers(lake)
+    return run_flows(unlimited, bronze.flows(unlimited)) + run_derived_layers(lake)
 
 
-def run_derived_layers(lake: Lake) -> list[BatchProgress]:
+def run_derived_layers(lake: Lake, rebuilding: bool = False) -> list[BatchProgress]:
     """Run Silver and then Gold.
 
     Each takes its new input as one batch, so the result does not depend on how that is cut into files.
-    For the same reason a new Silver table keeps first deliveries, unless another method is configured.
+    For the same reason a lake's first Silver keeps first deliveries, unless another method is configured.
     """
     lake = lake.with_settings(max_files_per_trigger=0, silver_dedup=silver.dedup_method(lake, Dedup.FIRST_DELIVERY))
-    return run_flows(lake, silver.flows(lake)) + run_flows(lake, [gold.flow(lake)])
+    return run_flows(lake, silver.flows(lake, rebuilding=rebuilding)) + run_flows(lake, [gold.flow(lake)])

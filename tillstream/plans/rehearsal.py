@@ -1,14 +1,15 @@
-"""Rehearsing a restart on recorded data.
+"""Rehearsing restarts, bursts and crashes on recorded data.
 
-A recorded table is handed to a job in two deliveries, split at an instant of ingestion, and the job is
-stopped and started in between. That shows what a restart at that moment keeps and what it drops as late.
+A recorded table is handed to a job in deliveries, split at instants of ingestion. That shows what the job keeps
+and what it drops as late if it is stopped, flooded or killed at those moments.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +19,17 @@ from tillstream.operators.gold import GOLD_TABLES, GoldTable
 from tillstream.operators.silver import new_run_id
 from tillstream.sources import files, writers
 from tillstream.streaming import gold, silver
-from tillstream.streaming.flows import run_flows
+from tillstream.streaming.flows import Flow, RunningFlows, run_flows
 from tillstream.streaming.progress import BatchProgress
 
 logger = logging.getLogger(__name__)
 
+_WITHOUT_PAUSE = "0 seconds"
+
 
 @dataclass(frozen=True)
 class Run:
-    """One start of a job, with the batches that it ran."""
+    """The batches that a job ran on one delivery."""
 
     batches: list[BatchProgress]
     run_id: str | None = None
@@ -35,18 +38,33 @@ class Run:
     def late_rows(self) -> int:
         return sum(batch.late_rows for batch in self.batches)
 
+    @property
+    def rejected_rows(self) -> int:
+        return sum(batch.rejected_rows for batch in self.batches)
+
+    @property
+    def ahead_rows(self) -> int:
+        return sum(batch.ahead_rows for batch in self.batches)
+
     @property
     def final_watermark(self) -> str | None:
         return max((batch.watermark for batch in self.batches if batch.watermark), default=None)
 
+    def input_rows(self, stream: str) -> int:
+        return sum(batch.input_rows for batch in self.batches if batch.stream == stream)
+
+
+class RehearsedCrash(Exception):
+    """The failure that a rehearsal brings about."""
+
 
-def rehearse_silver(lake: Lake, recorded_bronze: DataFrame, restart_at: datetime) -> list[Run]:
-    """Run the Silver job twice in an unused lake, first on the rows ingested before `restart_at`."""
+def rehearse_silver(lake: Lake, recorded_bronze: DataFrame, *restarts: datetime) -> list[Run]:
+    """Run the Silver job in an unused lake, once for each stretch of ingestion between the `restarts`."""
     lake, runs = lake.with_settings(max_files_per_trigger=0), []
-    for number in _deliveries(recorded_bronze, lake.bronze, restart_at):
+    for number in deliveries(recorded_bronze, lake.bronze, restarts):
         run_id = new_run_id()
-        runs.append(Run(run_flows(lake, silver.flows(lake, run_id)), run_id))
-        logger.info("Silver run %d dropped %d rows as late", number, runs[-1].late_rows)
+        runs.append(run := Run(run_flows(lake, silver.flows(lake, run_id)), run_id))
+        logger.info("Silver run %d dropped %d rows as late and found %d ahead", number, run.late_rows, run.ahead_rows)
     return runs
 
 
@@ -55,15 +73,50 @@ def rehearse_gold(
 ) -> list[Run]:
     """Run the Gold job twice in an unused lake, first on the rows ingested before `restart_at`."""
     lake = lake.with_settings(max_files_per_trigger=0)
-    deliveries = _deliveries(recorded_silver, lake.silver, restart_at)
-    return [Run(run_flows(lake, [gold.flow(lake, tables)])) for _ in deliveries]
+    delivered = deliveries(recorded_silver, lake.silver, [restart_at])
+    return [Run(run_flows(lake, [gold.flow(lake, tables)])) for _ in delivered]
+
+
+def rehearse_catch_up(lake: Lake, job: Callable[[Lake], Sequence[Flow]], commits: Iterator[int]) -> Iterator[Run]:
+    """Open a job on the first of some `deliveries`, and keep it running through the others.
+
+    It keeps all its settings but the pause between batches. Each result comes when the job has caught up.
+    """
+    next(commits)
+    flows = job(lake)
+    yield Run(run_flows(lake, flows))
+    with RunningFlows(lake, flows, _WITHOUT_PAUSE) as running:
+        for _ in commits:
+            yield Run(running.catch_up())
+
+
+def crash_gold(lake: Lake) -> None:
+    """Run the Gold job until it has written newly closed windows, and make it fail before it commits them."""
+    job = gold.flow(lake)
+
+    def write_and_fail(closed_cells: DataFrame, batch_id: int) -> None:
+        if job.sink.write.write_uncommitted(closed_cells) is not None:
+            raise RehearsedCrash(f"batch {batch_id} is written, but not committed")
+
+    try:
+        run_flows(lake, [replace(job, sink=replace(job.sink, write=write_and_fail))])
+    except StreamingQueryException as failure:
+        if RehearsedCrash.__name__ not in str(failure):
+            raise
+        logger.info("the Gold job crashed as rehearsed")
+
 
+def deliveries(recorded: DataFrame, folder: str, cuts: Sequence[datetime], n_files: int | None = None) -> Iterator[int]:
+    """Add the recorded rows to a job's input, one stretch of ingestion at a time. Yields each one's number.
 
-def _deliveries(recorded: DataFrame, folder: str, restart_at: datetime) -> Iterator[int]:
-    """Append the earlier rows to the job's input and pause; then the later ones. Yields the run's number."""
-    if files.exists(recorded.sparkSession, folder):
+    A delivery appears all at once, as a subfolder, in `n_files` files if that is given.
+    """
+    spark = recorded.sparkSession
+    if files.exists(spark, folder):
         raise UnsafeTargetError(f"{folder} exists already; a rehearsal needs an unused lake")
-    earlier = F.col("_ingest_ts") < restart_at
-    for number, delivery in enumerate((earlier, ~earlier), start=1):
-        writers.append(recorded.where(delivery), folder)
+    stretch = sum(((F.col("_ingest_ts") >= cut).cast("int") for cut in cuts), F.lit(1))
+    for number in range(1, len(cuts) + 2):
+        rows, staged = recorded.where(stretch == number), files.join(folder, f"_staged-{number}")
+        writers.create(rows.repartition(n_files) if n_files else rows, staged)
+        files.move(spark, staged, files.join(folder, f"delivery={number}"))
         yield number

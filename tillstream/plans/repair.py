@@ -1,66 +1,151 @@
-"""Batch jobs that correct or complete stored Silver and Gold tables. Each can be run again after a failure."""
+"""Batch jobs that correct or complete stored Silver and Gold tables. Each can be run again after a failure.
+
+A Silver that no stream has touched is repaired in place. A live one gets a new revision instead: its files stay,
+Gold and the monitors of Silver are counted afresh in new folders, and readers switch to all of it at once.
+Stop the streams of Silver first. They resume with their former settings, and add nothing a second time.
+"""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, UnsafeTargetError
-from tillstream.functions.instants import utc_date
+from tillstream.functions.instants import on_dates, utc_date
 from tillstream.lake import Lake
 from tillstream.operators import silver
 from tillstream.operators.gold import GOLD_TABLES, GoldTable, cells_for
-from tillstream.operators.skew import surplus_rows
+from tillstream.operators.skew import surplus_rows, without_keys_in
 from tillstream.session import run_concurrently
-from tillstream.sources import files, writers
+from tillstream.sources import files, horizon, revisions, writers
+from tillstream.sources.revisions import Withdrawal
 from tillstream.sources.tables import belongs_to_file_sink, read_table, require_path
 from tillstream.sources.window_tables import replace_windows
 from tillstream.sources.workspace import materialize
-from tillstream.streaming.silver import add_new_events
+from tillstream.streaming import gold, monitors, pairing
+from tillstream.streaming.flows import Flow, run_flows
+from tillstream.streaming.silver import add_new_events, dedup_method
 
 logger = logging.getLogger(__name__)
 
 
-def backfill_silver(lake: Lake, first: date, last: date) -> None:
-    """Rebuild the event dates from `first` to `last` from Bronze, and touch no other partition.
+class SilverRepair:
+    """One or more changes to Silver, made in a `with` block. A live lake shows them only when the block has ended."""
+
+    def __init__(self, lake: Lake):
+        self._published = self._lake = lake
+        self._stream_batch = self._last_stream_batch()
+        self._gold_tables = [table for table in GOLD_TABLES if self._has_stream(lake.gold(table))]
+        self._monitors = [name for name in monitors.OF_SILVER if self._has_stream(lake.monitor(lake.revised(name)))]
+        self._is_live = bool(self._gold_tables or self._monitors or lake.revision.name or self._has_stream(lake.silver))
+        if self._is_live and dedup_method(lake, Dedup.EVENT_ID) == Dedup.CONTENT:
+            raise ConfigurationError("repairs go by event id; replay a Silver that is deduplicated by content")
+        if self._is_live and (lake.settings.gold_path or lake.settings.metrics_path):
+            raise ConfigurationError("a repair counts Gold afresh in new folders; unset gold_path and metrics_path")
+
+    def __enter__(self) -> "SilverRepair":
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        if failure is None and self._lake.draft:
+            self._publish()
+
+    def backfill(self, first: date, last: date) -> None:
+        """Rebuild the event dates from `first` to `last` from Bronze and the readmissions, and touch no others.
+
+        All of Bronze is read, because an event's first delivery may carry any date. An id that Silver holds
+        outside the range stays there and is not added again.
+        """
+        lake = self._lake
+        if first > last:
+            raise ConfigurationError(f"the range starts on {first}, after its end on {last}")
+        require_path(lake.spark, lake.silver, "Silver")
+        writers.finish_interrupted_swaps(lake.spark, lake.silver)
+        stored, in_range = lake.read_silver(), F.col("event_date").between(first, last)
+        kept = _events_on_dates(lake, stored.where(~in_range).select("event_id"), first, last)
+        rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
+        if self._is_live:
+            run_ids = stored.where(in_range).agg(F.collect_set("_run_id")).first()[0]
+            withdrawn = Withdrawal(first.isoformat(), last.isoformat(), sorted(run_ids))
+            self._lake = with_additions(lake, rebuilt, [withdrawn])
+        else:
+            dates = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
+            retired = writers.replace_dates(rebuilt, lake.silver, "event_date", dates)
+            logger.info("rebuilt Silver from %s to %s; the former partitions are in %s", first, last, retired)
+
+    def merge(self, bronze: DataFrame) -> str:
+        """Add a stretch of Bronze to Silver and the quarantine, and return the `_run_id` of the added rows.
+
+        A stored event always wins, and rejects that the quarantine holds already are not added again. A quarantine
+        that the Silver job writes gets Bronze's rejects from that job, and cannot take any others.
+        """
+        lake, run_id = self._lake, silver.new_run_id()
+        rejects = bronze.where(~lake.accepts()).select(schemas.BRONZE.names)
+        steps = [partial(self._add_new_events, bronze, run_id)]
+        if not belongs_to_file_sink(lake.spark, lake.quarantine):
+            by_date = writers.gathered(silver.as_quarantine(_not_in_quarantine(lake, rejects), run_id), "ingest_date")
+            steps.append(partial(writers.append, by_date, lake.quarantine, "ingest_date"))
+        elif not _not_in_bronze(lake, rejects).isEmpty():
+            raise UnsafeTargetError(
+                f"only the Silver job can write to {lake.quarantine}, and Bronze lacks some of these rejects;"
+                " set quarantine_path to another folder"
+            )
+        run_concurrently(lake.spark, steps)
+        return run_id
+
+    def _add_new_events(self, bronze: DataFrame, run_id: str) -> None:
+        lake = self._lake
+        if not self._is_live:
+            add_new_events(lake, bronze, run_id)
+            return
+        missing = materialize(silver.new_events(bronze.where(lake.accepts()), lake.read_silver()))
+        if not missing.isEmpty():
+            self._lake = with_additions(lake, silver.as_silver_by_date(missing, run_id))
+
+    def _publish(self) -> None:
+        lake = self._lake
+        readers: list[Flow] = [monitors.MONITORS[name](lake) for name in self._monitors]
+        run_flows(lake, readers + ([gold.flow(lake, self._gold_tables)] if self._gold_tables else []))
+        published = self._published.revision.additions
+        if self._last_stream_batch() != self._stream_batch or lake.draft.additions[: len(published)] != published:
+            raise UnsafeTargetError("Silver was written to during the repair; stop its job and repair again")
+        revisions.publish(lake.spark, lake.silver, lake.draft)
+        logger.info("readers now use revision %s of Silver, and Gold in %s", lake.draft.name, lake.gold_folder)
+
+    def _has_stream(self, output: str) -> bool:
+        spark = self._lake.spark
+        return pairing.read_mark(spark, output) is not None or belongs_to_file_sink(spark, output)
+
+    def _last_stream_batch(self) -> int:
+        return pairing.last_committed_batch(self._lake.spark, self._lake.checkpoint("silver"))
 
-    All of Bronze is read, because an event's first delivery may carry any date. An id that Silver holds
-    outside the range stays there and is not added again.
-    """
-    if first > last:
-        raise ConfigurationError(f"the range starts on {first}, after its end on {last}")
-    require_path(lake.spark, lake.silver, "Silver")
-    writers.finish_interrupted_swaps(lake.spark, lake.silver)
-    elsewhere = lake.read_silver().where(~F.col("event_date").between(first, last))
-    kept = silver.new_events_on_dates(lake.read_bronze().where(lake.accepts()), elsewhere, first, last)
-    dates = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
-    rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
-    retired = writers.replace_dates(rebuilt, lake.silver, "event_date", dates)
-    logger.info("rebuilt Silver from %s to %s; the former partitions are in %s", first, last, retired)
+
+def backfill_silver(lake: Lake, first: date, last: date) -> None:
+    with SilverRepair(lake) as repair:
+        repair.backfill(first, last)
 
 
 def merge_into_silver(lake: Lake, bronze: DataFrame) -> str:
-    """Add a stretch of Bronze to Silver and the quarantine, and return the `_run_id` of the added rows.
+    with SilverRepair(lake) as repair:
+        return repair.merge(bronze)
 
-    A stored event always wins, and rejects that the quarantine holds already are not added again.
-    """
-    writers.require_batch_table(lake.spark, lake.silver)
-    run_id, rejects = silver.new_run_id(), _new_rejects(lake, bronze)
-    steps = [partial(add_new_events, lake, bronze, run_id)]
-    if not belongs_to_file_sink(lake.spark, lake.quarantine):
-        by_date = writers.gathered(silver.as_quarantine(rejects, run_id), "ingest_date")
-        steps.append(partial(writers.append, by_date, lake.quarantine, "ingest_date"))
-    elif not rejects.isEmpty():
-        raise UnsafeTargetError(
-            f"only the Silver job can write to {lake.quarantine}, which lacks some of these rejects;"
-            " let that job catch up first, or set quarantine_path to another folder"
-        )
-    run_concurrently(lake.spark, steps)
-    return run_id
+
+def with_additions(lake: Lake, rows: DataFrame, withdrawals: Sequence[Withdrawal] = ()) -> Lake:
+    """The lake under a draft revision of Silver that adds `rows`, which must repeat no id that remains."""
+    draft = lake.revision.successor(list(withdrawals))
+    folder = draft.row_folders(lake.silver)[-1]
+    writers.create(rows, folder, "event_date")
+    new_ids = read_table(lake.spark, folder, schemas.SILVER).select("event_id")
+    for withdrawal in withdrawals:
+        new_ids = new_ids.join(lake.read_silver().where(withdrawal.covers()), "event_id", "left_anti")
+    writers.create(new_ids, draft.new_id_folders(lake.silver)[-1])
+    return replace(lake, draft=draft)
 
 
 def upsert_gold(lake: Lake, events: DataFrame, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
@@ -68,16 +153,16 @@ def upsert_gold(lake: Lake, events: DataFrame, tables: Sequence[GoldTable] = GOL
 
     `events` must hold all of Silver's rows of those minutes. Only dates with such a minute are rewritten.
     """
-    window_cells = materialize(cells_for(events, tables))
-    upserts = [partial(replace_windows, table.from_cells(window_cells), lake.gold(table)) for table in tables]
+    window_cells, paths = materialize(cells_for(events, tables)), {table: lake.gold(table) for table in tables}
+    upserts = [partial(replace_windows, table.from_cells(window_cells), path) for table, path in paths.items()]
     run_concurrently(lake.spark, upserts)
+    if (end_second := window_cells.agg(F.unix_seconds(F.max("window_end"))).first()[0]) is not None:
+        for path in paths.values():
+            horizon.advance(lake.spark, path, end_second)
 
 
 def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
-    """Split rejects into `readmitted` and `remaining`, two tables in a new folder, and return the first.
-
-    The readmitted rows have Bronze's columns, so `merge_into_silver` can take them.
-    """
+    """Split rejects into `readmitted` and `remaining`, two tables in a new folder, and return the first."""
     readmitted_path = files.join(folder, "readmitted")
     recovered = silver.readmissible(rejects, accepted)
     writers.create(recovered, readmitted_path)
@@ -86,9 +171,35 @@ def readmit(rejects: DataFrame, accepted: DataFrame, folder: str) -> DataFrame:
     return readmitted
 
 
-def _new_rejects(lake: Lake, bronze: DataFrame) -> DataFrame:
-    rejects = bronze.where(~lake.accepts()).select(schemas.BRONZE.names)
+def readmit_into_silver(lake: Lake) -> None:
+    """Add the quarantined events that only misspell their channel to Silver, for good.
+
+    They are recorded beside Bronze first. Backfills and replays keep a recorded row, whatever comes for its id later.
+    """
+    with SilverRepair(lake) as repair:
+        holders = [lake.read_bronze().where(lake.accepts()), lake.read_silver(), lake.read_readmissions()]
+        taken = reduce(DataFrame.union, (rows.select("event_id") for rows in holders))
+        writers.append(silver.readmissible(lake.read_quarantine(), taken).where(lake.accepts()), lake.readmissions)
+        repair.merge(lake.read_readmissions())
+
+
+def _events_on_dates(lake: Lake, other_ids: DataFrame, first: date, last: date) -> DataFrame:
+    accepted = lake.read_bronze().where(lake.accepts())
+    if not files.exists(lake.spark, lake.readmissions):
+        return silver.new_events_on_dates(accepted, other_ids, first, last)
+    readmitted = lake.read_readmissions()
+    from_bronze = silver.new_events_on_dates(accepted, other_ids.union(readmitted.select("event_id")), first, last)
+    in_range = readmitted.where(on_dates("event_ts", first, last))
+    return from_bronze.unionByName(without_keys_in(in_range, other_ids, "event_id"))
+
+
+def _not_in_quarantine(lake: Lake, rejects: DataFrame) -> DataFrame:
     if not files.has_data(lake.spark, lake.quarantine):
         return rejects
     first_date = rejects.agg(F.min(utc_date("_ingest_ts"))).first()[0]
     return surplus_rows(rejects, lake.read_quarantine().where(F.col("ingest_date") >= F.lit(first_date)))
+
+
+def _not_in_bronze(lake: Lake, rejects: DataFrame) -> DataFrame:
+    earliest = F.timestamp_micros(F.lit(rejects.agg(F.unix_micros(F.min("_ingest_ts"))).first()[0]).cast("long"))
+    return surplus_rows(rejects, lake.read_bronze().where(~lake.accepts() & (F.col("_ingest_ts") >= earliest)))

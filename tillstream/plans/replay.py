@@ -13,12 +13,15 @@ from tillstream import schemas
 from tillstream.config import Dedup
 from tillstream.errors import ConfigurationError, VerificationError
 from tillstream.lake import Lake
+from tillstream.operators import silver
 from tillstream.operators.accounting import gold_parity
 from tillstream.operators.gold import GOLD_TABLES
 from tillstream.plans.end_to_end import run_derived_layers
+from tillstream.plans.repair import with_additions
 from tillstream.session import run_concurrently
-from tillstream.sources import files, versions
-from tillstream.sources.tables import require_path, require_table
+from tillstream.sources import files, revisions, versions
+from tillstream.sources.tables import require_path
+from tillstream.streaming.silver import dedup_method
 
 logger = logging.getLogger(__name__)
 
@@ -38,17 +41,24 @@ def cold_replay(lake: Lake) -> Lake:
     """Rebuild Silver, the quarantine and Gold in a new folder, verify them, and only then point readers there.
 
     The ordinary jobs do the work, with fresh checkpoints beside the fresh outputs, so they later go on
-    from where the replay ended. Bronze may keep growing meanwhile. It and the former build stay as they are.
+    from where the replay ended, deduplicating as they did before. Readmitted events stay, and every other id
+    gets its first delivery. Bronze may keep growing meanwhile. It and the former build stay as they are.
     """
     if pinned := [name for name in _DERIVED_PATH_SETTINGS if getattr(lake.settings, name)]:
         raise ConfigurationError(f"a replay chooses new folders itself; unset {', '.join(pinned)}")
-    require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
-    key = schemas.CONTENT_COLUMNS if lake.settings.silver_dedup == Dedup.CONTENT else ["event_id"]
+    lake.require_bronze()
+    method = dedup_method(lake, Dedup.FIRST_DELIVERY)
+    key = schemas.CONTENT_COLUMNS if method == Dedup.CONTENT else ["event_id"]
     folder = files.OwnFolder(lake.spark, lake.rebuilds, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    rebuilt = replace(lake, build=folder.path)
+    rebuilt, readmitted = replace(lake, build=folder.path), lake.read_readmissions()
+    if files.exists(lake.spark, lake.readmissions):
+        seeded = with_additions(rebuilt, silver.as_silver_by_date(readmitted, silver.new_run_id()))
+        revisions.publish(lake.spark, rebuilt.silver, seeded.draft)
     # Bronze's files are listed here, before the rebuild starts, so the census counts none that the rebuild misses.
-    count_bronze = partial(take_census, lake.read_bronze(), lake.accepts(), key)
-    census, _ = run_concurrently(lake.spark, [count_bronze, partial(run_derived_layers, rebuilt)])
+    # A readmitted event is counted twice on both sides: as the reject that it was, and as the event that it is.
+    count_bronze = partial(take_census, lake.read_bronze().union(readmitted), lake.accepts(), key)
+    rebuild = partial(run_derived_layers, rebuilt.with_settings(silver_dedup=method), rebuilding=True)
+    census, _ = run_concurrently(lake.spark, [count_bronze, rebuild])
     verify_conservation(census, rebuilt.read_silver(), rebuilt.read_quarantine())
     versions.publish(lake.spark, rebuilt.build)
     logger.info("readers now use %s", rebuilt.build)

@@ -17,6 +17,7 @@ from tillstream.queries import (
     estimates,
     gold,
     ingestion,
+    live,
     monitoring,
     operations,
     quality,
@@ -28,7 +29,7 @@ from tillstream.queries.inputs import DataDir
 
 Query = Callable[[SparkSession, DataDir], DataFrame]
 
-_AREAS = (ingestion, cleaning, quality, gold, serving, operations, timeliness, monitoring, sales, estimates)
+_AREAS = (ingestion, cleaning, quality, gold, serving, operations, live, timeliness, monitoring, sales, estimates)
 
 
 def catalog() -> dict[str, Query]:

@@ -66,7 +66,7 @@ def topic_ingest_stream(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the topic into Bronze and return it: one typed row per offset that has a value."""
     lake = scratch_lake(spark, topic_archive_path=TOPIC_RECORDS.path(data_dir))
     run_flows(lake, [bronze.from_topic(lake)])
-    return read_evolving(spark, lake.bronze).select(*schemas.LOG_POSITION, *schemas.EVENT.names, "_ingest_ts")
+    return read_evolving(spark, lake.topic_bronze).select(*schemas.LOG_POSITION, *schemas.EVENT.names, "_ingest_ts")
 
 
 TOPIC_INGEST_STREAM_SQL = f"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,12 +32,18 @@ class Input:
         return data_dir[self.name]
 
     def read(self, spark: SparkSession, data_dir: DataDir) -> DataFrame:
-        return read_table(spark, self.path(data_dir), self.schema)
+        paths = [self.path(data_dir), self.topic_path(data_dir)]
+        return reduce(DataFrame.union, (read_table(spark, path, self.schema) for path in paths if path))
+
+    def topic_path(self, data_dir: DataDir) -> str | None:
+        """Where a lake keeps the part of this table that came over the topic, if it has one."""
+        return data_dir.get(f"topic_{self.name}") if isinstance(data_dir, Mapping) else None
 
 
 RAW_LINES = Input("raw_lines", schemas.RAW_LINES)
 TOPIC_RECORDS = Input("topic_records", schemas.TOPIC_RECORDS)
 BRONZE_EVENTS = Input("bronze_events", schemas.BRONZE)
+BRONZE_CLOCK_FAULTS = Input("bronze_clock_faults", schemas.BRONZE)
 SILVER_EVENTS = Input("silver_events", schemas.SILVER_CORE)
 MINUTE_METRICS = Input("minute_metrics", schemas.METRICS_PER_MINUTE)
 
@@ -44,6 +51,9 @@ MINUTE_METRICS = Input("minute_metrics", schemas.METRICS_PER_MINUTE)
 def tables_of(lake: Lake) -> dict[str, str]:
     """A lake's tables as a `data_dir`. The feeds are among them only where they are archived."""
     paths = {BRONZE_EVENTS.name: lake.bronze, SILVER_EVENTS.name: lake.silver, MINUTE_METRICS.name: lake.gold(METRICS)}
+    paths[BRONZE_CLOCK_FAULTS.name] = lake.bronze
+    if files.has_data(lake.spark, lake.topic_bronze):
+        paths |= {f"topic_{table.name}": lake.topic_bronze for table in (BRONZE_EVENTS, BRONZE_CLOCK_FAULTS)}
     if lake.settings.landing_format == LandingFormat.LINE_ARCHIVE:
         paths[RAW_LINES.name] = lake.landing
     if lake.settings.topic_archive_path:
@@ -67,7 +77,8 @@ def lake_on_lines(spark: SparkSession, data_dir: DataDir) -> Lake:
 
 
 def lake_on_bronze(spark: SparkSession, data_dir: DataDir) -> Lake:
-    return scratch_lake(spark, bronze_path=BRONZE_EVENTS.path(data_dir))
+    from_files, from_topic = BRONZE_EVENTS.path(data_dir), BRONZE_EVENTS.topic_path(data_dir)
+    return scratch_lake(spark, bronze_path=from_files, topic_bronze_path=from_topic)
 
 
 def lake_on_silver(spark: SparkSession, data_dir: DataDir) -> Lake:

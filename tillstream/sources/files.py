@@ -55,6 +55,11 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not is_hidden(name) for name in names(spark, path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it does not exist."""
     system, target = _locate(spark, path)
@@ -82,7 +87,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that a reader sees either the old content or the new."""
-    draft = f"{path}.{uuid.uuid4().hex}"
+    draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
     write_text(spark, draft, text)
     system, target = _locate(spark, path)
     rename = _hadoop(spark, "Options$Rename")
@@ -101,7 +106,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 class OwnFolder:
-    """A folder under a fresh random name: the only kind of path that the library ever removes."""
+    """A folder or file under a fresh random name: the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
@@ -112,7 +117,7 @@ class OwnFolder:
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    return JavaClass(f"org.apache.hadoop.fs.{name}", spark._jvm._gateway_client)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

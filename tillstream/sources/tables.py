@@ -1,7 +1,9 @@
 """Reading Parquet tables by their declared schema, in batch or as a stream."""
 
 import re
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,38 +12,57 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.errors import MissingInputError, SchemaMismatchError
-from tillstream.sources import files
+from tillstream.sources import files, horizon, revisions
+from tillstream.sources.revisions import Revision
 
 # The folder in which a streaming file sink lists the files of its committed batches.
 SINK_LOG = "_spark_metadata"
 
+# Hidden folder of a table, with one subfolder per replacement of partitions.
+CHANGES = "_changes"
+STAGED, RETIRED = "staged", "retired"
+
 # Spark also has dates before the year 1 and after 9999, and a broken clock can produce them.
 _PYTHON_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns, in their order. Of a stream's output only committed batches are read."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+def read_table(spark: SparkSession, path: str, schema: StructType, revision: Revision | None = None) -> DataFrame:
+    """The declared columns, in their order, as committed: no unfinished batch, and the published revision."""
+    return _committed(spark, path, lambda folder: read_stored(spark, folder, schema), revision)
 
 
 def read_dates(spark: SparkSession, path: str, schema: StructType, first: date, last: date | None = None) -> DataFrame:
-    """One date, or a range with both ends, of a table whose last column is a date.
+    """`read_table` for one date, or a range with both ends, of a table whose last column is a date."""
+    return _committed(spark, path, lambda folder: read_stored(spark, folder, schema, (first, last or first)))
+
+
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType, dates: tuple[date, date] | None = None
+) -> DataFrame:
+    """What lies in a table's own files, committed or not. A date that is being swapped is read where it waits.
 
-    Spark lists every file of a table before it prunes partitions, so only the wanted folders are named.
-    That is not done for a file sink's table, whose log alone tells which files count.
+    Spark lists every file of a table before it prunes partitions, so only the folders of the wanted `dates` are
+    named. That is not done for a file sink's table, whose log alone tells which files count.
     """
-    column, last = schema.names[-1], last or first
-    reader, sources = spark.read.schema(schema), [path]
-    if not belongs_to_file_sink(spark, path) and (folders := date_folders(spark, path, column)):
-        reader = reader.option("basePath", path)
-        sources = [folder for day, folder in folders.items() if first <= day <= last]
-    return reader.parquet(*sources).select(schema.names).where(F.col(column).between(first, last))
+    column, homes = schema.names[-1], {}
+    if (dates or files.exists(spark, files.join(path, CHANGES))) and not belongs_to_file_sink(spark, path):
+        homes = _partition_homes(spark, path, column)
+    if homes:
+        wanted = {path: []}
+        for name, home in homes.items():
+            if not dates or ((day := _date_of(name)) and dates[0] <= day <= dates[1]):
+                wanted.setdefault(home, []).append(files.join(home, name))
+        parts = [spark.read.schema(schema).option("basePath", home).parquet(*own) for home, own in wanted.items()]
+    else:
+        parts = [spark.read.schema(schema).parquet(path)]
+    rows = reduce(DataFrame.union, (part.selectExpr(*schema.names) for part in parts))
+    return rows.where(F.col(column).between(*dates)) if dates else rows
 
 
 def date_folders(spark: SparkSession, path: str, column: str) -> dict[date, str]:
     """The folder of each date, oldest first; none if the table is not partitioned by that column."""
-    matches = (re.fullmatch(f"{column}=({_PYTHON_DATE})", name) for name in sorted(files.names(spark, path)))
-    return {date.fromisoformat(match[1]): files.join(path, match[0]) for match in matches if match}
+    homes = sorted(_partition_homes(spark, path, column).items())
+    return {day: files.join(home, name) for name, home in homes if (day := _date_of(name))}
 
 
 def belongs_to_file_sink(spark: SparkSession, path: str) -> bool:
@@ -54,7 +75,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files:
 
 
 def rate_limited(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    """Every batch lists its folder anew, so one with fewer files than the limit has taken all that there were."""
+    return spark.readStream.options(maxFilesPerTrigger=max_files, maxCachedFiles=0) if max_files else spark.readStream
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -99,3 +121,32 @@ def type_conflicts(stored: StructType, wanted: StructType) -> list[str]:
         for field in wanted
         if field.name in stored_types and stored_types[field.name] != field.dataType.simpleString()
     ]
+
+
+def _committed(
+    spark: SparkSession, path: str, read: Callable[[str], DataFrame], revision: Revision | None = None
+) -> DataFrame:
+    """What is committed is looked up before any file is listed, so the listing holds all of it."""
+    revision, end_second = revision or revisions.current(spark, path), horizon.of_table(spark, path)
+    rows = reduce(DataFrame.union, map(read, [path, *revision.row_folders(path)]))
+    if revision.withdrawals:
+        rows = rows.where(revision.keeps())
+    return rows if end_second is None else rows.where(F.col("window_start") < F.timestamp_seconds(F.lit(end_second)))
+
+
+def _partition_homes(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The folder in which each partition lies: the table, or, between the two renames of a swap, the staging folder.
+
+    The table is listed before and after the latest change, so that no moment of a swap hides a partition.
+    """
+    homes = dict.fromkeys(files.names(spark, path), path)
+    if latest := max(files.names(spark, files.join(path, CHANGES)), default=None):
+        staged, retired = (files.join(path, CHANGES, latest, part) for part in (STAGED, RETIRED))
+        homes |= dict.fromkeys(set(files.names(spark, retired)) & set(files.names(spark, staged)), staged)
+        homes |= dict.fromkeys(files.names(spark, path), path)
+    return {name: home for name, home in homes.items() if name.startswith(f"{column}=")}
+
+
+def _date_of(partition: str) -> date | None:
+    text = partition.partition("=")[2]
+    return date.fromisoformat(text) if re.fullmatch(_PYTHON_DATE, text) else None

@@ -1,33 +1,36 @@
 """Stored tables with rows per window of time, partitioned by the date on which the window starts."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.sources import files, writers
-from tillstream.sources.tables import date_folders, read_dates, read_table
+from tillstream.sources import files, horizon, writers
+from tillstream.sources.tables import date_folders, read_stored
 
 logger = logging.getLogger(__name__)
 
 _START, _DATE = "window_start", "window_date"
+_EPOCH = date(1970, 1, 1)
 
 
 def newest_date(spark: SparkSession, path: str) -> date | None:
-    """The newest date folder that holds data; None if the table has no date folders."""
-    newest_first = reversed(date_folders(spark, path, _DATE).items())
-    return next((day for day, folder in newest_first if files.has_data(spark, folder)), None)
+    """The newest date folder that holds committed windows; None if the table has no such folder."""
+    end = horizon.of_table(spark, path)
+    return next((day for day in _dates(spark, path) if end is None or (day - _EPOCH).total_seconds() < end), None)
 
 
 def holds_windows_from(spark: SparkSession, path: str, schema: StructType, epoch_second: int) -> bool:
-    """Whether a stored window starts at or after the given second. Only the newest date is read."""
+    """Whether a stored window, committed or not, starts at or after a second. Only the newest date is read."""
     writers.finish_interrupted_swaps(spark, path)
-    newest = newest_date(spark, path)
+    newest = next(_dates(spark, path), None)
     if newest is None:
         return False
-    return not read_dates(spark, path, schema, newest).where(F.unix_seconds(_START) >= epoch_second).isEmpty()
+    stored = read_stored(spark, path, schema, (newest, newest))
+    return not stored.where(F.unix_seconds(_START) >= epoch_second).isEmpty()
 
 
 def append_windows(rows: DataFrame, path: str, date_count: int) -> None:
@@ -39,7 +42,7 @@ def replace_windows(rows: DataFrame, path: str) -> None:
     """Put rows in place of all stored rows of the same windows. Only dates with such a window are rewritten."""
     spark = rows.sparkSession
     writers.finish_interrupted_swaps(spark, path)
-    stored = read_table(spark, path, rows.schema) if files.exists(spark, path) else rows.limit(0)
+    stored = read_stored(spark, path, rows.schema) if files.exists(spark, path) else rows.limit(0)
     windows = rows.select(_START)
     affected = rows.select(_DATE).union(stored.join(windows, _START, "left_semi").select(_DATE))
     dates = affected.agg(F.collect_set(F.col(_DATE).cast("string"))).first()[0]
@@ -50,6 +53,11 @@ def replace_windows(rows: DataFrame, path: str) -> None:
     logger.info("rewrote %d dates of %s; the former partitions are in %s", len(dates), path, retired)
 
 
+def _dates(spark: SparkSession, path: str) -> Iterator[date]:
+    """The dates that hold data, newest first."""
+    return (day for day, folder in reversed(date_folders(spark, path, _DATE).items()) if files.has_data(spark, folder))
+
+
 def _by_date(rows: DataFrame, date_count: int) -> DataFrame:
     """Lay rows out for one ordered file per date. A date has few windows, however many events it has."""
     return rows.repartition(date_count, _DATE).sortWithinPartitions(_DATE, _START)

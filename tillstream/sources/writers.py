@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.errors import UnsafeTargetError
 from tillstream.sources import files
-from tillstream.sources.tables import belongs_to_file_sink
-
-# Hidden folder of a table, with one subfolder per replacement of partitions.
-CHANGES = "_changes"
-_STAGED, _RETIRED = "staged", "retired"
+from tillstream.sources.tables import CHANGES, RETIRED, STAGED, belongs_to_file_sink
 
 
 def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
@@ -45,24 +41,24 @@ def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iter
     spark = rows.sparkSession
     require_batch_table(spark, path)
     change = files.OwnFolder(spark, files.join(path, CHANGES), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").path
-    create(rows, files.join(change, _STAGED), partition_column)
+    create(rows, files.join(change, STAGED), partition_column)
     partitions = {f"{partition_column}={day}" for day in dates}
-    staged = _partitions(spark, files.join(change, _STAGED))
+    staged = _partitions(spark, files.join(change, STAGED))
     if strays := staged - partitions:
         raise UnsafeTargetError(f"rows lie outside the dates to replace: {', '.join(sorted(strays))}")
     stored = _partitions(spark, path)
     for partition in sorted(partitions):
         if partition in stored:
-            files.move(spark, files.join(path, partition), files.join(change, _RETIRED, partition))
+            files.move(spark, files.join(path, partition), files.join(change, RETIRED, partition))
         if partition in staged:
-            files.move(spark, files.join(change, _STAGED, partition), files.join(path, partition))
-    return files.join(change, _RETIRED)
+            files.move(spark, files.join(change, STAGED, partition), files.join(path, partition))
+    return files.join(change, RETIRED)
 
 
 def finish_interrupted_swaps(spark: SparkSession, path: str) -> None:
     """Move in any partition whose swap a crash stopped halfway. Call it before reading a table to change it."""
     for name in sorted(files.names(spark, files.join(path, CHANGES)), reverse=True):
-        staged, retired = (files.join(path, CHANGES, name, part) for part in (_STAGED, _RETIRED))
+        staged, retired = (files.join(path, CHANGES, name, part) for part in (STAGED, RETIRED))
         for partition in _partitions(spark, staged) & _partitions(spark, retired):
             if not files.exists(spark, files.join(path, partition)):
                 files.move(spark, files.join(staged, partition), files.join(path, partition))

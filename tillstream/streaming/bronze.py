@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
+from tillstream.config import Feeds
 from tillstream.lake import Lake
 from tillstream.operators.bronze import decode_lines, decode_records
 from tillstream.sources import feeds
@@ -13,19 +14,25 @@ from tillstream.streaming import dedup
 from tillstream.streaming.flows import FileSink, Flow
 
 
+def flows(lake: Lake) -> list[Flow]:
+    """One flow for each of the configured feeds, with a folder and a checkpoint of its own."""
+    by_feed = {Feeds.FILES: from_files, Feeds.TOPIC: from_topic}
+    return [flow(lake) for feed, flow in by_feed.items() if lake.settings.feeds in (feed, Feeds.BOTH)]
+
+
 def from_files(lake: Lake) -> Flow:
     """Ingest the landing folder."""
     require_path(lake.spark, lake.landing, "The landing folder")
 
     def rows(max_files: int | None) -> DataFrame:
         lines = feeds.stream_landing(lake.spark, lake.landing, lake.settings.landing_format, max_files)
-        return _registered(lake, decode_lines(lines, _fields(lake)))
+        return _registered(decode_lines(lines, _fields(lake)), lake.bronze)
 
     return Flow("bronze", rows, FileSink(lake.bronze), lake.bronze_checkpoint, variant="files")
 
 
 def from_topic(lake: Lake) -> Flow:
-    """Ingest the topic instead of the files.
+    """Ingest the topic.
 
     Spark reads each offset of a broker once by itself. A consumer's archive may hold some twice.
     """
@@ -34,15 +41,15 @@ def from_topic(lake: Lake) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
         records = feeds.stream_topic(lake.spark, lake.settings, max_files).drop("msg_key")
         distinct = dedup.by_log_position(records) if lake.settings.topic_archive_path else records
-        return _registered(lake, decode_records(distinct, _fields(lake)))
+        return _registered(decode_records(distinct, _fields(lake)), lake.topic_bronze)
 
-    return Flow("bronze", rows, FileSink(lake.bronze), lake.bronze_checkpoint, variant="topic")
+    return Flow("topic_bronze", rows, FileSink(lake.topic_bronze), lake.topic_checkpoint, variant="topic")
 
 
 def _fields(lake: Lake) -> StructType:
     return schemas.EXTENDED_EVENT if lake.settings.extended_fields else schemas.EVENT
 
 
-def _registered(lake: Lake, rows: DataFrame) -> DataFrame:
-    register_schema(lake.spark, lake.bronze, rows.schema)
+def _registered(rows: DataFrame, path: str) -> DataFrame:
+    register_schema(rows.sparkSession, path, rows.schema)
     return rows

@@ -1,75 +1,60 @@
-"""Deduplication of streams."""
+"""Deduplication of streams. Events come from a `TimedInput`, whose watermark drops the late ones."""
 
 import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.operators.windows import STREAM_CLOCK, with_lateness_limit
+from tillstream.operators.windows import STREAM_CLOCK
 
 # The function that runs in tasks travels with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A key is hot if one Arrow batch, 10,000 rows by default, holds more copies of it than this.
-HOT_COPIES = 16
 
-
-def by_event_id(events: DataFrame, lateness: str) -> DataFrame:
-    """Each id once, for good. Late rows are dropped; the state grows with the ids."""
-    distinct = _timed(events, ["event_id"], lateness).dropDuplicates(["event_id"])
+def by_event_id(events: DataFrame) -> DataFrame:
+    """Each id once, for good. The state grows with the ids."""
+    distinct = thin_copies(events, ["event_id"], "event_ts").dropDuplicates(["event_id"])
     # The clock is never before the event, so this changes no value. It keeps the clock in use: otherwise
     # the optimizer prunes that column ahead of the deduplication, which then drops no late row.
     return distinct.withColumn("event_ts", F.least("event_ts", STREAM_CLOCK)).drop(STREAM_CLOCK)
 
 
-def by_recent_event_id(events: DataFrame, lateness: str) -> DataFrame:
+def by_recent_event_id(events: DataFrame) -> DataFrame:
     """Each id once within the lateness limit. Older ids are forgotten, so the state stays bounded."""
-    return _timed(events, ["event_id"], lateness).dropDuplicatesWithinWatermark(["event_id"]).drop(STREAM_CLOCK)
+    return thin_copies(events, ["event_id"], "event_ts").dropDuplicatesWithinWatermark(["event_id"]).drop(STREAM_CLOCK)
 
 
-def by_content(events: DataFrame, lateness: str) -> DataFrame:
+def by_content(events: DataFrame) -> DataFrame:
     """Each content once, whatever its ids. It includes the event time, so old content is safely forgotten."""
     content = list(schemas.CONTENT_COLUMNS)
-    return _timed(events, content, lateness).dropDuplicates([*content, STREAM_CLOCK]).drop(STREAM_CLOCK)
+    return thin_copies(events, content, "event_ts").dropDuplicates([*content, STREAM_CLOCK]).drop(STREAM_CLOCK)
 
 
-def by_log_position(records: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Each topic offset once. Without a lateness limit no record is late and every offset is remembered."""
+def by_log_position(records: DataFrame, forget: bool = False) -> DataFrame:
+    """Each topic offset once. To `forget` old offsets, `broker_ts` must carry a watermark."""
     position = list(schemas.LOG_POSITION)
-    thinned = thin_hot_keys(records, position, "broker_ts")
-    if lateness is None:
-        return thinned.dropDuplicates(position)
-    return thinned.withWatermark("broker_ts", lateness).dropDuplicates([*position, "broker_ts"])
+    return thin_copies(records, position, "broker_ts").dropDuplicates(position + ["broker_ts"] * forget)
 
 
-def thin_hot_keys(rows: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
-    """Drop most copies of very frequent keys before they are shuffled.
+def thin_copies(rows: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+    """Keep only the first and the latest copy of each key in an Arrow batch, however many there are.
 
-    Spark's streaming deduplication has no map-side step, so it sends all copies of a key to one task.
-    Of a hot key's copies in an Arrow batch the latest is kept: the watermark then advances just as far,
-    and the key is late only if all those copies were. Only keys and times leave the JVM.
+    Spark's streaming deduplication has no map-side step, so it would send all copies of a hot key to one task.
+    The first copy is the one to keep, and the latest is in time if any is. Only keys and times leave the JVM.
     """
     survives = F.arrow_udf(_survivors, "boolean").asNondeterministic()
     return rows.where(survives(F.struct(*keys), F.unix_micros(time_column)))
 
 
-def _timed(events: DataFrame, keys: Sequence[str], lateness: str) -> DataFrame:
-    return with_lateness_limit(thin_hot_keys(events, keys, "event_ts"), "event_ts", lateness)
-
-
 def _survivors(keys: pa.Array, times: pa.Array) -> pa.Array:
-    """For each row of a batch, whether its key is not hot or it is that key's latest copy."""
-    keyed = pa.Table.from_struct_array(keys)
-    numbered = keyed.append_column("row", pa.array(np.arange(len(keys))))
-    rows = numbered.group_by(keyed.column_names, use_threads=False).aggregate([("row", "list")])["row_list"]
-    survives, instants = np.ones(len(keys), dtype=bool), times.to_numpy(zero_copy_only=False)
-    for copies in rows.filter(pc.greater(pc.list_value_length(rows), HOT_COPIES)).to_numpy():
-        survives[copies] = False
-        survives[copies[instants[copies].argmax()]] = True
+    keyed, latest_first = pa.Table.from_struct_array(keys), np.argsort(-times.to_numpy(), kind="stable")
+    copies = keyed.take(latest_first).append_column("row", pa.array(latest_first))
+    kept = copies.group_by(keyed.column_names, use_threads=False).aggregate([("row", "min"), ("row", "first")])
+    survives = np.zeros(len(keys), dtype=bool)
+    survives[kept["row_min"].to_numpy()] = survives[kept["row_first"].to_numpy()] = True
     return pa.array(survives)

@@ -1,19 +1,29 @@
 """Starting and watching the streaming queries of a job."""
 
+import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tillstream.errors import UnsafeTargetError
 from tillstream.lake import Lake
 from tillstream.session import is_local, temporary_options
 from tillstream.sources import files
-from tillstream.streaming import pairing
-from tillstream.streaming.progress import BatchProgress, ProgressLog
+from tillstream.sources.revisions import Revision
+from tillstream.streaming import pairing, progress
+from tillstream.streaming.progress import BatchProgress
+from tillstream.streaming.watermarks import Intake, TimedInput
 
+logger = logging.getLogger(__name__)
+
+BATCHES_KEPT_IN_MEMORY = 1000
 POLL_SECONDS = 1
 
 # Builds a stream that takes at most the given number of files per batch; None means no limit.
@@ -40,6 +50,7 @@ LOCAL_DISK_OPTIONS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 _starting = threading.Lock()
 
@@ -73,13 +84,19 @@ class BatchSink:
 
 @dataclass(frozen=True)
 class Flow:
-    """One streaming query. Flows that share a name but cannot share a checkpoint differ in `variant`."""
+    """One streaming query. Flows that share a name but cannot share a checkpoint differ in `variant`.
+
+    `inputs` are those of its sources that have a lateness limit, in the order in which `rows` uses them.
+    A flow with a `revision` is only right for that revision of Silver.
+    """
 
     name: str
     rows: StreamBuilder
     sink: FileSink | BatchSink
     checkpoint: str
     variant: str | None = None
+    inputs: tuple[TimedInput, ...] = ()
+    revision: Revision | None = None
 
 
 def run_flows(
@@ -89,63 +106,135 @@ def run_flows(
 
     With a `trigger` interval they run until `stop` is set; without one, until the present input is done.
 
-    What a flow finds at its very first start, its opening backlog, is taken as a single batch. The files
-    of a backlog are in no order of event time, so reading it piecemeal would move the watermark and drop
-    sound rows as late. The limit of files per batch holds from then on.
+    What a flow finds at its very first start, its opening backlog, is taken as a single batch. The limit of
+    files per batch holds from then on. It delays rows, but makes none late (see `watermarks`).
     """
-    stop = stop or threading.Event()
-    log = ProgressLog(lake.spark, lake.progress)
-    for flow in flows:
-        pairing.claim(lake.spark, flow.variant or flow.name, _state_partitions(lake), flow.checkpoint, flow.sink.paths)
+    stop, batches = stop or threading.Event(), deque(maxlen=BATCHES_KEPT_IN_MEMORY)
+
+    def run(some: Sequence[Flow], interval: str | None) -> list[Flow]:
+        with RunningFlows(lake, [] if stop.is_set() else some, interval) as running:
+            batches.extend(running.batches(stop))
+        return running.with_unread_ticks()
 
     if trigger:
         while (opening := [flow for flow in flows if not _has_opened(lake, flow)]) and not stop.is_set():
-            _run_queries(lake, opening, None, log, stop)
+            run(opening, None)
             stop.wait(POLL_SECONDS)
-    if not stop.is_set():
-        _run_queries(lake, flows, trigger, log, stop)
-    return list(log.recent)
+    run(run(flows, trigger), None)
+    return list(batches)
+
+
+class RunningFlows:
+    """Flows that run for the length of a `with` block. Each is first paired with its output and checkpoint."""
+
+    def __init__(self, lake: Lake, flows: Sequence[Flow], trigger: str | None):
+        self._lake, self._flows, self._trigger = lake, flows, trigger
+        self._queries: list[_Query] = []
+
+    def __enter__(self) -> "RunningFlows":
+        lake = self._lake
+        for flow in self._flows:
+            kind = flow.variant or flow.name
+            pairing.claim(lake.spark, kind, _state_partitions(lake), flow.checkpoint, flow.sink.paths)
+        with ExitStack() as on_failure:
+            on_failure.push(self)
+            for flow in self._flows:
+                self._queries.append(_Query(lake, flow, self._trigger))
+            on_failure.pop_all()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for query in self._queries:
+            query.stream.stop()
+
+    def batches(self, stop: threading.Event) -> Iterator[BatchProgress]:
+        """Each batch as it finishes, until all flows have ended or `stop` is set."""
+        running = list(self._queries)
+        while running and not stop.is_set():
+            for query in list(running):
+                has_ended = query.stream.awaitTermination(POLL_SECONDS)
+                yield from query.new_batches()
+                if has_ended:
+                    running.remove(query)
+                    query.ended_with_tick = query.tick(caught_up=True)
+
+    def catch_up(self) -> list[BatchProgress]:
+        """Wait until the flows have taken all their input and moved their watermarks; return those batches."""
+        batches = []
+        for query in self._queries:
+            while new := query.drain():
+                batches += new
+        return batches
+
+    def with_unread_ticks(self) -> list[Flow]:
+        """The flows that finished their input, but need one more run to move their watermarks."""
+        return [query.flow for query in self._queries if query.ended_with_tick]
+
+
+class _Query:
+    """A started flow, and the work that follows each of its batches."""
+
+    def __init__(self, lake: Lake, flow: Flow, trigger: str | None):
+        self.flow, self.ended_with_tick = flow, False
+        self._lake, self._is_continuous, self._last_batch = lake, bool(trigger), -1
+        self._max_files = lake.settings.max_files_per_trigger if _has_opened(lake, flow) else None
+        self._require_own_revision()
+        writer = (
+            flow.sink.writer(flow.rows(self._max_files))
+            .queryName(f"{flow.name}-{uuid.uuid4().hex[:8]}")
+            .option("checkpointLocation", flow.checkpoint)
+            .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True}))
+        )
+        if self._is_continuous:
+            self.tick(caught_up=False)
+        # A query copies the session's options when it starts, so they need to hold no longer than that.
+        with _starting, temporary_options(lake.spark, _options(lake, flow)):
+            self.stream: StreamingQuery = writer.start()
+
+    def new_batches(self) -> Iterator[BatchProgress]:
+        self._require_own_revision()
+        for report in progress.batches_after(self.stream, self._last_batch):
+            self._last_batch = report.batchId
+            counts = self._follow_inputs(report) if self.flow.inputs else (report.numInputRows, 0)
+            batch = BatchProgress.of(self.flow.name, report, *counts)
+            progress.record(self._lake.spark, self._lake.progress, batch)
+            yield batch
+
+    def drain(self) -> list[BatchProgress]:
+        # The first wait can end on a listing that began before the newest files came.
+        for _ in range(2):
+            self.stream.processAllAvailable()
+        return list(self.new_batches())
+
+    def tick(self, caught_up: bool) -> bool:
+        return any([timed.tick(caught_up) for timed in self.flow.inputs])
+
+    def _follow_inputs(self, report: StreamingQueryProgress) -> tuple[int, int]:
+        """Let the watermark follow a batch unless files are waiting; return the batch's input and late rows."""
+        intake = Intake(self.flow.inputs, self.flow.checkpoint, report)
+        for timed in self.flow.inputs:
+            timed.hold(report)
+        if self._is_continuous:
+            is_behind = intake.is_cut_short(self._max_files)
+            self.tick(caught_up=not is_behind)
+            if is_behind:
+                logger.warning("%s is at its limit of files, and holds its watermark back", self.flow.name)
+        return intake.rows(), intake.late_rows()
+
+    def _require_own_revision(self) -> None:
+        if self.flow.revision is not None and self.flow.revision != self._lake.revision:
+            raise UnsafeTargetError(f"Silver was repaired under the stream {self.flow.name}; start it again")
 
 
 def _has_opened(lake: Lake, flow: Flow) -> bool:
     return pairing.last_committed_batch(lake.spark, flow.checkpoint) >= 0
 
 
-def _run_queries(
-    lake: Lake, flows: Sequence[Flow], trigger: str | None, log: ProgressLog, stop: threading.Event
-) -> None:
-    running: dict[str, StreamingQuery] = {}
-    try:
-        for flow in flows:
-            running[flow.name] = _start(lake, flow, trigger)
-        while running and not stop.is_set():
-            for name, query in list(running.items()):
-                if query.awaitTermination(POLL_SECONDS):
-                    del running[name]
-                log.catch_up(name, query)
-    finally:
-        for query in running.values():
-            query.stop()
-
-
-def _start(lake: Lake, flow: Flow, trigger: str | None) -> StreamingQuery:
-    max_files = lake.settings.max_files_per_trigger if _has_opened(lake, flow) else None
-    writer = (
-        flow.sink.writer(flow.rows(max_files))
-        .queryName(f"{flow.name}-{uuid.uuid4().hex[:8]}")
-        .option("checkpointLocation", flow.checkpoint)
-        .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True}))
-    )
-    # A query copies the session's options when it starts, so they need to hold no longer than that.
-    with _starting, temporary_options(lake.spark, _options(lake, flow)):
-        return writer.start()
-
-
 def _options(lake: Lake, flow: Flow) -> dict[str, str]:
     spark = lake.spark
     defaults = STREAM_OPTIONS | (LOCAL_DISK_OPTIONS if files.is_on_local_disk(spark, flow.checkpoint) else {})
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return unset | {_SHUFFLE_PARTITIONS: str(_state_partitions(lake))}
+    return unset | {_SHUFFLE_PARTITIONS: str(_state_partitions(lake)), _WATERMARK_POLICY: "min"}
 
 
 def _state_partitions(lake: Lake) -> int:

@@ -1,8 +1,8 @@
 """The Gold job: one stream that appends each finished minute to all Gold tables.
 
 The stream's state is the cells of the open minutes (see `tillstream.operators.gold`). All cells of a
-minute leave it in the same batch, and every table is computed from them. So Silver is read once, and the
-tables always hold the same windows.
+minute leave it in the same batch, and every table is computed from them. So Silver is read once. A batch is
+committed for all tables at once (see `tillstream.sources.horizon`), so they always show the same windows.
 """
 
 from collections.abc import Sequence
@@ -11,51 +11,64 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.instants import utc_date
+from tillstream.functions.instants import period_end, utc_date
 from tillstream.lake import Lake
 from tillstream.operators.gold import GOLD_TABLES, GoldTable, cells_for
-from tillstream.operators.windows import with_lateness_limit
 from tillstream.session import run_concurrently
-from tillstream.sources import window_tables
+from tillstream.sources import files, horizon, window_tables
 from tillstream.sources.workspace import cached
 from tillstream.streaming.flows import BatchSink, Flow
 from tillstream.streaming.layers import silver_stream
+from tillstream.streaming.watermarks import TimedInput
 
 
 def flow(lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> Flow:
     """The flow that keeps the given tables. Fails if Silver is missing or unfit."""
-    events = silver_stream(lake)
+    kind = "gold" if set(tables) == set(GOLD_TABLES) else "+".join(sorted(table.name for table in tables))
+    name = lake.revised(kind)
+    checkpoint, paths = lake.checkpoint(name), {table: lake.gold(table) for table in tables}
+    lateness = lake.settings.gold_lateness
+    events = TimedInput(silver_stream(lake), "event_ts", lateness, checkpoint, deadline=period_end("event_ts"))
+    sink = BatchSink(tuple(paths.values()), WindowWriter(paths, files.join(lake.gold_folder, f"_{kind}.horizon")))
 
     def closed_cells(max_files: int | None) -> DataFrame:
-        return cells_for(with_lateness_limit(events(max_files), "event_ts", lake.settings.gold_lateness), tables)
+        return cells_for(events.stream(max_files), tables)
 
-    name = "gold" if set(tables) == set(GOLD_TABLES) else "+".join(sorted(table.name for table in tables))
-    sink = BatchSink(tuple(lake.gold(table) for table in tables), _WindowWriter(lake, tables))
-    return Flow(name, closed_cells, sink, lake.checkpoint(name))
+    return Flow(name, closed_cells, sink, checkpoint, inputs=(events,), revision=lake.revision)
 
 
-class _WindowWriter:
-    """Appends the closed windows of each batch to every table.
+class WindowWriter:
+    """Appends the closed windows of each batch to every table, and then commits them.
 
     After a start a table may hold some of them already: from a batch that a crash interrupted, or from an
     upsert while they were still open. Such rows are replaced, until the stream is past all stored windows.
     """
 
-    def __init__(self, lake: Lake, tables: Sequence[GoldTable]):
-        self._lake = lake
-        self._tables = tables
-        self._may_overlap = set(tables)
+    def __init__(self, paths: dict[GoldTable, str], horizon_file: str):
+        self._paths = paths
+        self._horizon_file = horizon_file
+        self._may_overlap = set(paths)
 
     def __call__(self, closed_cells: DataFrame, batch_id: int) -> None:
+        if (end_second := self.write_uncommitted(closed_cells)) is not None:
+            horizon.advance(closed_cells.sparkSession, next(iter(self._paths.values())), end_second)
+
+    def write_uncommitted(self, closed_cells: DataFrame) -> int | None:
+        """Returns the second at which the last of the windows ends, or None if there are none."""
         with cached(closed_cells.repartition("window_start")) as cells:
-            extent = [F.unix_seconds(F.min("window_start")), F.size(F.collect_set(utc_date("window_start")))]
-            first_second, date_count = cells.agg(*extent).first()
-            if date_count:
-                writes = [partial(self._write, cells, first_second, date_count, table) for table in self._tables]
+            first_second, end_second, dates = cells.agg(
+                F.unix_seconds(F.min("window_start")),
+                F.unix_seconds(F.max("window_end")),
+                F.size(F.collect_set(utc_date("window_start"))),
+            ).first()
+            if dates:
+                horizon.share(cells.sparkSession, list(self._paths.values()), self._horizon_file)
+                writes = [partial(self._write, cells, first_second, dates, table) for table in self._paths]
                 run_concurrently(cells.sparkSession, writes)
+        return end_second
 
     def _write(self, cells: DataFrame, first_second: int, date_count: int, table: GoldTable) -> None:
-        spark, path = cells.sparkSession, self._lake.gold(table)
+        spark, path = cells.sparkSession, self._paths[table]
         if table in self._may_overlap and window_tables.holds_windows_from(spark, path, table.schema, first_second):
             window_tables.replace_windows(table.from_cells(cells), path)
         else:

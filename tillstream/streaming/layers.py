@@ -1,34 +1,66 @@
 """The stored layers as streams for the jobs that read them."""
 
-from functools import partial
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.lake import Lake
+from tillstream.sources import files
 from tillstream.sources.tables import require_table, stream_table
 from tillstream.streaming import pairing
-from tillstream.streaming.flows import StreamBuilder
 
 
-def bronze_stream(lake: Lake) -> StreamBuilder:
-    """Bronze as a stream. Fails at once if the table is missing or lacks its declared columns."""
-    require_table(lake.spark, lake.bronze, schemas.BRONZE, "Bronze")
-    return partial(stream_table, lake.spark, lake.bronze, schemas.BRONZE)
+@dataclass(frozen=True, eq=False)
+class TableStream:
+    """The rows of some Parquet folders that meet a condition. Calling it with a limit of files gives the stream."""
 
+    spark: SparkSession
+    folders: Sequence[str]
+    schema: StructType
+    condition: Column
+    limit_factor: int = 1
 
-def silver_stream(lake: Lake) -> StreamBuilder:
-    """Silver as a stream. Fails at once if the table is missing or lacks its declared columns.
+    def __call__(self, max_files: int | None) -> DataFrame:
+        limit = max_files and max_files * self.limit_factor
+        parts = (stream_table(self.spark, folder, self.schema, limit) for folder in self.folders)
+        return reduce(DataFrame.union, (part.select(self.schema.names) for part in parts)).where(self.condition)
 
-    The Silver job writes a file per state partition and batch, and all files of a batch cover the same
-    stretch of event time. A reader that took only a few at a time would fall behind for good, and the first
-    few would move its watermark past the rest. So the limit of files counts per state partition of Silver.
-    """
-    require_table(lake.spark, lake.silver, schemas.SILVER_CORE, "Silver")
+    def where(self, condition: Column) -> "TableStream":
+        return replace(self, condition=self.condition & condition)
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """Some of the stream's files, in batch. Columns that only name a folder are null."""
+        literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+        return self.spark.read.schema(self.schema).parquet(*literal).where(self.condition)
+
+
+def table_stream(spark: SparkSession, path: str, schema: StructType, label: str) -> TableStream:
+    """Fails at once if the table is missing or lacks its declared columns."""
+    require_table(spark, path, schema, label)
+    return TableStream(spark, [path], schema, F.lit(True))
 
-    def build(max_files: int | None) -> DataFrame:
-        writer = pairing.read_mark(lake.spark, lake.silver)
-        limit = max_files * writer.state_partitions if max_files and writer else max_files
-        return stream_table(lake.spark, lake.silver, schemas.SILVER_CORE, limit)
 
-    return build
+def bronze_stream(lake: Lake) -> TableStream:
+    """Both feeds' folders of Bronze, used or not, so that a feed can be turned on or off under a running lake."""
+    for unused in {lake.bronze, lake.topic_bronze} - set(lake.require_bronze()):
+        files.make_folder(lake.spark, unused)
+    return TableStream(lake.spark, [lake.bronze, lake.topic_bronze], schemas.BRONZE, F.lit(True))
+
+
+def silver_stream(lake: Lake) -> TableStream:
+    """The current revision of Silver.
+
+    The Silver job writes a file per state partition and batch, so a reader that took only a few at a time would
+    fall behind for good. The limit of files therefore counts per state partition of Silver.
+    """
+    events = table_stream(lake.spark, lake.silver, schemas.SILVER_CORE, "Silver")
+    revision, writer = lake.revision, pairing.read_mark(lake.spark, lake.silver)
+    folders = [lake.silver, *revision.row_folders(lake.silver)]
+    factor = writer.state_partitions if writer else 1
+    return replace(events.where(revision.keeps()), folders=folders, limit_factor=factor)

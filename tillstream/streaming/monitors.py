@@ -3,24 +3,34 @@
 import json
 from collections import deque
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.config import LandingFormat
 from tillstream.errors import ConfigurationError
+from tillstream.functions.instants import period_end, shifted
 from tillstream.lake import Lake
 from tillstream.operators import latency, quality, stores
-from tillstream.operators.feed_pairs import HotTexts, digest_lines, digest_records, find_hot_texts, pair_digests
+from tillstream.operators.feed_pairs import (
+    HotTexts,
+    digest_lines,
+    digest_records,
+    find_hot_texts,
+    pair_digests,
+    with_new_hot_texts,
+)
 from tillstream.operators.skew import first_per_key
-from tillstream.operators.windows import with_lateness_limit
-from tillstream.sources import feeds, files, versions, writers
-from tillstream.sources.tables import read_table, require_table
+from tillstream.operators.windows import CLOCK_LEAD, STREAM_CLOCK
+from tillstream.sources import files, versions, writers
+from tillstream.sources.tables import read_table, stored_schema
 from tillstream.streaming import dedup
 from tillstream.streaming.flows import BatchSink, FileSink, Flow, StreamBuilder
-from tillstream.streaming.layers import bronze_stream, silver_stream
+from tillstream.streaming.layers import bronze_stream, silver_stream, table_stream
+from tillstream.streaming.watermarks import TimedInput
 
 # Superseded versions of an upserted table stay for this many batches, for readers that are under way.
 VERSIONS_KEPT = 10
@@ -28,40 +38,32 @@ VERSIONS_KEPT = 10
 
 def latency_alerts(lake: Lake) -> Flow:
     """An alert for each finished minute whose p95 delay is at warning or worse."""
-
-    def alerts(events: DataFrame) -> DataFrame:
-        return latency.alerts_by_minute(with_lateness_limit(events, "event_ts", lake.settings.gold_lateness))
-
-    return _appending(lake, "latency_alerts", _of_silver(lake, alerts))
+    return _of_silver(lake, "latency_alerts", latency.alerts_by_minute, period_end("event_ts"))
 
 
 def rolling_health(lake: Lake) -> Flow:
-    """Every five minutes, each channel's volume and delay over the last hour."""
-
-    def windows(events: DataFrame) -> DataFrame:
-        return latency.rolling_health(events.withWatermark("event_ts", lake.settings.gold_lateness))
+    """Every five minutes, each channel's volume and delay over the last hour.
 
-    return _appending(lake, "rolling_health", _of_silver(lake, windows))
+    An event counts as late if the first of its windows has closed. It still enters the others.
+    """
+    return _of_silver(lake, "rolling_health", latency.rolling_health, period_end("event_ts", latency.ROLLING_STEP))
 
 
 def store_sessions(lake: Lake) -> Flow:
     """Each stretch of a store's sending, once the store has fallen silent."""
-
-    def sessions(events: DataFrame) -> DataFrame:
-        return stores.activity_sessions(events.withWatermark("event_ts", lake.settings.gold_lateness))
-
-    return _appending(lake, "store_sessions", _of_silver(lake, sessions))
+    return _of_silver(lake, "store_sessions", stores.activity_sessions, shifted("event_ts", stores.SESSION_GAP))
 
 
 def reject_rates(lake: Lake) -> Flow:
-    """The share of rejected Bronze rows in each finished minute of ingestion."""
-    bronze = bronze_stream(lake)
+    """The share of Bronze rows that go to the quarantine, in each finished minute of ingestion."""
+    name, settings = "reject_rates", lake.settings
+    deadline = period_end("_ingest_ts")
+    bronze = TimedInput(bronze_stream(lake), "_ingest_ts", settings.gold_lateness, lake.checkpoint(name), deadline)
 
     def rates(max_files: int | None) -> DataFrame:
-        timed = with_lateness_limit(bronze(max_files), "_ingest_ts", lake.settings.gold_lateness)
-        return quality.reject_rates_by_minute(timed)
+        return quality.reject_rates_by_minute(bronze.stream(max_files), settings.max_clock_lead_sec)
 
-    return _appending(lake, "reject_rates", rates)
+    return _appending(lake, name, rates, bronze)
 
 
 def store_freshness(lake: Lake) -> Flow:
@@ -69,42 +71,46 @@ def store_freshness(lake: Lake) -> Flow:
 
     The stream's state holds the totals and the table only mirrors them, so a repeated batch changes nothing.
     """
-    name = "store_freshness"
+    name, events = lake.revised("store_freshness"), silver_stream(lake)
     sink = BatchSink((lake.monitor(name),), _Upserter(lake.monitor(name), "store_id"), output_mode="update")
-    return Flow(name, _of_silver(lake, stores.latest_events), sink, lake.checkpoint(name))
+
+    def latest(max_files: int | None) -> DataFrame:
+        return stores.latest_events(events(max_files))
+
+    return Flow(name, latest, sink, lake.checkpoint(name), revision=lake.revision)
 
 
 def feed_pairs(lake: Lake) -> Flow:
     """Each landed line with the topic records that carried it, and which feed was faster.
 
-    The hot texts are looked up once, in the opening backlog, and kept with the checkpoint, because the
-    stream's state is laid out by them.
+    Hot texts are looked up at every start and kept with the checkpoint, because the stream's state is laid out
+    by them. One that has turned hot since the last start is sliced from the first hour that has no state yet.
     """
     spark, settings, name = lake.spark, lake.settings, "feed_pairs"
     if settings.landing_format != LandingFormat.LINE_ARCHIVE or not settings.topic_archive_path:
         raise ConfigurationError("pairing the feeds needs landing_format = line_archive and a topic_archive_path")
-    require_table(spark, lake.landing, schemas.RAW_LINES, "The line archive")
-    require_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS, "The topic archive")
+    line_archive = table_stream(spark, lake.landing, schemas.RAW_LINES, "The line archive")
+    topic_archive = table_stream(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS, "The topic archive")
+    timed = partial(TimedInput, limit=settings.silver_lateness, checkpoint=lake.checkpoint(name))
+    lines = timed(line_archive.where(F.length("line_text") > 0), "arrived_at")
+    records = timed(topic_archive.where(F.length("msg_value") > 0), "broker_ts")
 
     def hot_texts() -> HotTexts:
         path = files.join(lake.checkpoint(name), "_hot_texts.json")
-        if stored := files.read_text(spark, path):
-            return HotTexts(**json.loads(stored))
-        lines = read_table(spark, lake.landing, schemas.RAW_LINES)
-        found = find_hot_texts(lines, read_table(spark, settings.topic_archive_path, schemas.TOPIC_RECORDS))
+        archives = [read_table(spark, feed.folders[0], feed.schema) for feed in (line_archive, topic_archive)]
+        stored = files.read_text(spark, path)
+        found = with_new_hot_texts(HotTexts(**json.loads(stored)), *archives) if stored else find_hot_texts(*archives)
         files.replace_text(spark, path, json.dumps(asdict(found)))
         return found
 
     def pairs(max_files: int | None) -> DataFrame:
-        lines = digest_lines(feeds.stream_landing(spark, lake.landing, settings.landing_format, max_files))
-        records = digest_records(feeds.stream_topic(spark, settings, max_files))
-        return pair_digests(
-            lines.withWatermark("arrived_at", settings.silver_lateness),
-            dedup.by_log_position(records, settings.silver_lateness),
-            hot_texts(),
-        )
+        # Only differences of times are reported, so both sides can stay on the stream's clock.
+        left = lines.stream(max_files).drop("arrived_at").withColumnRenamed(STREAM_CLOCK, "arrived_at")
+        right = records.stream(max_files).drop("broker_ts").withColumnRenamed(STREAM_CLOCK, "broker_ts")
+        distinct = dedup.by_log_position(digest_records(right), forget=True)
+        return pair_digests(digest_lines(left), distinct, hot_texts(), CLOCK_LEAD)
 
-    return _appending(lake, name, pairs)
+    return _appending(lake, name, pairs, lines, records)
 
 
 MONITORS = {
@@ -112,20 +118,25 @@ MONITORS = {
     for monitor in (latency_alerts, rolling_health, store_sessions, reject_rates, store_freshness, feed_pairs)
 }
 
+# The monitors that start afresh with each revision of Silver.
+OF_SILVER = ("latency_alerts", "rolling_health", "store_sessions", "store_freshness")
+
 
 def read_monitor(lake: Lake, flow: Flow) -> DataFrame:
     """What a monitor has written so far."""
-    path = lake.monitor(flow.name)
-    return read_table(lake.spark, versions.current(lake.spark, path) or path, flow.rows(None).schema)
+    path = versions.current(lake.spark, lake.monitor(flow.name)) or lake.monitor(flow.name)
+    return read_table(lake.spark, path, stored_schema(lake.spark, path) or flow.rows(None).schema)
 
 
-def _of_silver(lake: Lake, transform: Callable[[DataFrame], DataFrame]) -> StreamBuilder:
-    events = silver_stream(lake)
-    return lambda max_files: transform(events(max_files))
+def _of_silver(lake: Lake, kind: str, transform: Callable[[DataFrame], DataFrame], deadline: Column) -> Flow:
+    name = lake.revised(kind)
+    events = TimedInput(silver_stream(lake), "event_ts", lake.settings.gold_lateness, lake.checkpoint(name), deadline)
+    flow = _appending(lake, name, lambda max_files: transform(events.stream(max_files)), events)
+    return replace(flow, revision=lake.revision)
 
 
-def _appending(lake: Lake, name: str, rows: StreamBuilder) -> Flow:
-    return Flow(name, rows, FileSink(lake.monitor(name)), lake.checkpoint(name))
+def _appending(lake: Lake, name: str, rows: StreamBuilder, *inputs: TimedInput) -> Flow:
+    return Flow(name, rows, FileSink(lake.monitor(name)), lake.checkpoint(name), inputs=inputs)
 
 
 class _Upserter:

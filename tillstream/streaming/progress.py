@@ -5,23 +5,26 @@ It is logged, and stored as one small JSON file per batch in a folder per day, s
 
 import json
 import logging
-from collections import deque
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tillstream.operators.windows import CLOCK_LEAD
 from tillstream.sources import files
 from tillstream.sources.tables import require_path
 
 logger = logging.getLogger(__name__)
 
-BATCHES_KEPT_IN_MEMORY = 1000
+# The name under which a stream observes its `rejected_rows` and `ahead_rows`.
+REJECTS = "rejects"
 
 _STORED_PROGRESS = """
     stream string, batch_id long, started_at timestamp, duration_ms long, input_rows long, rows_per_sec double,
-    watermark timestamp, state_rows long, state_rows_removed long, state_bytes long, late_rows long
+    watermark timestamp, state_rows long, state_rows_removed long, state_bytes long, late_rows long,
+    rejected_rows long, ahead_rows long
 """
 
 
@@ -29,8 +32,8 @@ _STORED_PROGRESS = """
 class BatchProgress:
     """One finished batch.
 
-    `late_rows` is counted after the shuffle: of an aggregating stream it is the dropped groups rather than
-    their events, and it leaves out the copies of a hot key that were thinned out before.
+    `late_rows` counts the input rows that the watermark dropped, repeats included. `rejected_rows` are those sent
+    to the quarantine, and `ahead_rows` those of them whose only fault is a fast clock.
     """
 
     stream: str
@@ -44,22 +47,27 @@ class BatchProgress:
     state_rows_removed: int
     state_bytes: int
     late_rows: int
+    rejected_rows: int
+    ahead_rows: int
 
     @classmethod
-    def of(cls, stream: str, report: StreamingQueryProgress) -> "BatchProgress":
+    def of(cls, stream: str, report: StreamingQueryProgress, input_rows: int, late_rows: int) -> "BatchProgress":
         states = report.stateOperators
+        rejects = report.observedMetrics.get(REJECTS) or {"rejected_rows": 0, "ahead_rows": 0}
         return cls(
             stream=stream,
             batch_id=report.batchId,
             started_at=report.timestamp,
             duration_ms=report.batchDuration,
-            input_rows=report.numInputRows,
-            rows_per_sec=1000 * report.numInputRows / max(report.batchDuration, 1),
-            watermark=report.eventTime.get("watermark"),
+            input_rows=input_rows,
+            rows_per_sec=1000 * input_rows / max(report.batchDuration, 1),
+            watermark=_true_time(report.eventTime.get("watermark")),
             state_rows=sum(state.numRowsTotal for state in states),
             state_rows_removed=sum(state.numRowsRemoved for state in states),
             state_bytes=sum(state.memoryUsedBytes for state in states),
-            late_rows=sum(state.numRowsDroppedByWatermark for state in states),
+            late_rows=late_rows,
+            rejected_rows=rejects["rejected_rows"],
+            ahead_rows=rejects["ahead_rows"],
         )
 
     @property
@@ -70,37 +78,26 @@ class BatchProgress:
     def __str__(self) -> str:
         return (
             f"{self.stream} batch {self.batch_id}: {self.input_rows} rows in {self.duration_ms} ms,"
-            f" {self.late_rows} dropped as late, {self.state_rows} keys remembered,"
-            f" {self.state_rows_removed} forgotten, watermark {self.watermark}"
+            f" {self.late_rows} dropped as late, {self.rejected_rows} rejected ({self.ahead_rows} as ahead),"
+            f" {self.state_rows} keys remembered, {self.state_rows_removed} forgotten, watermark {self.watermark}"
         )
 
 
-class ProgressLog:
-    """Picks up the batches that running queries have finished since it last looked."""
+def batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports of the batches that a query has finished since the given one."""
+    newest = query.lastProgress
+    if newest is None or newest.batchId - (0 if _is_batch(newest) else 1) <= batch_id:
+        return []
+    return [report for report in query.recentProgress if _is_batch(report) and report.batchId > batch_id]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._last_batch: dict[str, int] = {}
-        self.recent: deque[BatchProgress] = deque(maxlen=BATCHES_KEPT_IN_MEMORY)
 
-    def catch_up(self, stream: str, query: StreamingQuery) -> None:
-        seen, newest = self._last_batch.get(stream, -1), query.lastProgress
-        if newest is None or newest.batchId - (0 if _is_batch(newest) else 1) <= seen:
-            return
-        for report in query.recentProgress:
-            if _is_batch(report) and report.batchId > seen:
-                self._record(BatchProgress.of(stream, report))
-
-    def _record(self, batch: BatchProgress) -> None:
-        logger.info("%s", batch)
-        if batch.watermark_is_ahead:
-            logger.warning("%s drops current events as late: a fast clock moved its watermark", batch.stream)
-        day = batch.started_at.partition("T")[0]
-        path = files.join(self._folder, day, f"{batch.stream}-{batch.batch_id:010d}.json")
-        files.write_text(self._spark, path, json.dumps(asdict(batch)))
-        self._last_batch[batch.stream] = batch.batch_id
-        self.recent.append(batch)
+def record(spark: SparkSession, folder: str, batch: BatchProgress) -> None:
+    logger.info("%s", batch)
+    if batch.watermark_is_ahead:
+        logger.warning("%s drops current events as late: a fast clock moved its watermark", batch.stream)
+    day = batch.started_at.partition("T")[0]
+    path = files.join(folder, day, f"{batch.stream}-{batch.batch_id:010d}.json")
+    files.write_text(spark, path, json.dumps(asdict(batch)))
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +106,12 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_STORED_PROGRESS).json(folder, recursiveFileLookup=True)
 
 
+def _true_time(clock_reading: str | None) -> str | None:
+    """A watermark without the lead of the stream's clock; None while it has not moved."""
+    reading = np.datetime64((clock_reading or "1970").strip("+Z"), "ms")
+    return f"{reading - np.timedelta64(CLOCK_LEAD.days, 'D')}Z" if reading.astype(int) else None
+
+
 def _is_batch(report: StreamingQueryProgress) -> bool:
     """An idle stream reports too, under the number of the batch that is still to come."""
     return "addBatch" in report.durationMs

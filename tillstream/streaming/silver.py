@@ -12,17 +12,22 @@ The setting `silver_dedup` chooses how repeats are recognised:
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.config import Dedup
+from tillstream.functions import rules
 from tillstream.lake import Lake
 from tillstream.operators import silver
+from tillstream.operators.skew import by_size
 from tillstream.sources import files, writers
 from tillstream.sources.tables import read_table
-from tillstream.sources.workspace import cached
+from tillstream.sources.workspace import cached, materialize
 from tillstream.streaming import dedup, pairing
-from tillstream.streaming.flows import BatchSink, FileSink, Flow, StreamBuilder
-from tillstream.streaming.layers import bronze_stream
+from tillstream.streaming.flows import BatchSink, FileSink, Flow
+from tillstream.streaming.layers import TableStream, bronze_stream
+from tillstream.streaming.progress import REJECTS
+from tillstream.streaming.watermarks import TimedInput
 
 _STATEFUL = {
     Dedup.EVENT_ID: dedup.by_event_id,
@@ -31,44 +36,70 @@ _STATEFUL = {
 }
 
 
-def flows(lake: Lake, run_id: str | None = None) -> tuple[Flow, Flow]:
-    """The flows to Silver and to the quarantine, each with its own checkpoint. Fails if Bronze is unfit."""
+def flows(lake: Lake, run_id: str | None = None, rebuilding: bool = False) -> tuple[Flow, Flow]:
+    """The flows to Silver and to the quarantine, each with its own checkpoint. Fails if Bronze is unfit.
+
+    When `rebuilding`, the methods that go by id write each id's first delivery, as `first_delivery` does.
+    """
     bronze = bronze_stream(lake)
     run_id = run_id or silver.new_run_id()
     method = dedup_method(lake, Dedup.EVENT_ID)
     if method == Dedup.FIRST_DELIVERY:
         events = _merging_flow(lake, bronze, run_id)
     else:
-        events = _stateful_flow(lake, bronze, run_id, method)
+        events = _stateful_flow(lake, bronze, run_id, method, rebuilding)
+    if not files.exists(lake.spark, events.checkpoint):
+        files.write_text(lake.spark, _method_file(lake), method)
     return events, _quarantine_flow(lake, bronze, run_id)
 
 
 def dedup_method(lake: Lake, default: Dedup) -> Dedup:
-    """The method that is configured, else the one with which Silver was begun, else `default`."""
+    """The method that is configured, else the one with which this or the last Silver was begun, else `default`."""
     begun = pairing.read_mark(lake.spark, lake.checkpoint("silver"))
-    return Dedup(lake.settings.silver_dedup or (begun.kind if begun else default))
+    former = begun.kind if begun else files.read_text(lake.spark, _method_file(lake))
+    return Dedup(lake.settings.silver_dedup or former or default)
 
 
 def add_new_events(lake: Lake, bronze: DataFrame, run_id: str) -> None:
     """Append the first deliveries that Silver lacks. Given the same rows again, it adds nothing."""
     spark, accepted = bronze.sparkSession, bronze.where(lake.accepts())
     writers.finish_interrupted_swaps(spark, lake.silver)
-    if files.has_data(spark, lake.silver):
+    if files.has_data(spark, lake.silver) or lake.revision.name:
         kept = silver.new_events(accepted, read_table(spark, lake.silver, schemas.SILVER))
     else:
         kept = silver.first_deliveries(accepted)
     writers.append(silver.as_silver_by_date(kept, run_id), lake.silver, "event_date")
 
 
-def _stateful_flow(lake: Lake, bronze: StreamBuilder, run_id: str, method: Dedup) -> Flow:
+def _method_file(lake: Lake) -> str:
+    """Kept beside Bronze, so that a replay knows the method even if Silver and its checkpoint are lost."""
+    return files.join(lake.settings.root, "_silver_dedup")
+
+
+def _stateful_flow(lake: Lake, bronze: TableStream, run_id: str, method: Dedup, rebuilding: bool) -> Flow:
+    checkpoint, revision = lake.checkpoint("silver"), lake.revision
+    accepted = TimedInput(bronze.where(lake.accepts()), "event_ts", lake.settings.silver_lateness, checkpoint)
+
     def rows(max_files: int | None) -> DataFrame:
-        accepted = bronze(max_files).where(lake.accepts())
-        return silver.as_silver(_STATEFUL[method](accepted, lake.settings.silver_lateness), run_id)
+        kept = _STATEFUL[method](accepted.stream(max_files))
+        if revision.name:
+            added = lake.spark.read.schema("event_id string").parquet(*revision.new_id_folders(lake.silver))
+            kept = kept.join(by_size(added), "event_id", "left_anti")
+        if rebuilding and method != Dedup.CONTENT:
+            kept = _as_first_delivered(kept, lake.read_bronze().where(lake.accepts()))
+        return silver.as_silver(kept, run_id)
+
+    return Flow("silver", rows, FileSink(lake.silver, ("event_date",)), checkpoint, method, (accepted,), revision)
+
 
-    return Flow("silver", rows, FileSink(lake.silver, ("event_date",)), lake.checkpoint("silver"), method)
+def _as_first_delivered(distinct: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Swap whichever delivery the stream kept for the first. An id that reached Bronze just now stays as it is."""
+    delivery = F.struct(*schemas.BRONZE.names)
+    firsts = materialize(silver.first_deliveries(bronze).select("event_id", delivery.alias("first")))
+    return distinct.join(firsts, "event_id", "left").select(F.coalesce("first", delivery).alias("row")).select("row.*")
 
 
-def _merging_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
+def _merging_flow(lake: Lake, bronze: TableStream, run_id: str) -> Flow:
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The opening backlog meets an empty table and is read once. Later batches are read several times.
         with cached(batch) if batch_id else nullcontext(batch) as rows:
@@ -77,8 +108,9 @@ def _merging_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
     return Flow("silver", bronze, BatchSink((lake.silver,), merge), lake.checkpoint("silver"), Dedup.FIRST_DELIVERY)
 
 
-def _quarantine_flow(lake: Lake, bronze: StreamBuilder, run_id: str) -> Flow:
+def _quarantine_flow(lake: Lake, bronze: TableStream, run_id: str) -> Flow:
     def rows(max_files: int | None) -> DataFrame:
-        return silver.as_quarantine(bronze(max_files).where(~lake.accepts()), run_id)
+        counts = [F.count("*").alias("rejected_rows"), F.count_if(rules.is_valid()).alias("ahead_rows")]
+        return silver.as_quarantine(bronze(max_files).where(~lake.accepts()).observe(REJECTS, *counts), run_id)
 
     return Flow("quarantine", rows, FileSink(lake.quarantine, ("ingest_date",)), lake.checkpoint("quarantine"))

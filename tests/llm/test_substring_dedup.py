@@ -54,6 +54,11 @@ def test_near_copies_and_a_passage_in_a_crowd_of_documents(spark):
     assert_like_brute_force(documents(spark, texts), 50, group_limit=30)
 
 
+def test_a_crowd_of_runs_of_one_word_with_every_length(spark):
+    texts = [f"{prose(length, 9)} {'la ' * length} ab {prose(0, 50)}" for length in range(10, 70)]
+    assert_like_brute_force(documents(spark, texts), 50, group_limit=5)
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark):
     long, short = prose(3, 120_000), prose(4, 60)
     rows = list(enumerate([*ODD_TEXTS, long, edited(long, 0, 5), "la " * 400, "la " * 60]))

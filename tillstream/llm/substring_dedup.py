@@ -6,7 +6,8 @@ threshold are kept. No group is expanded into pairs, and yet no repeat is missed
 document lacks contains a word at which the extension stopped. That word and the match so far form a longer
 seed, on which the other holders of the window meet again.
 
-A small group is settled within one task. A crowded one takes its steps as salted joins until it is small.
+A small group is settled within one task. A crowded one takes its first step as a salted join. Seeds that are still
+crowded after that grow to whole windows at once, so a second such join settles them.
 """
 
 from collections import defaultdict
@@ -18,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, group_
     texts = repeats.keyed_texts(docs)
     compared = texts.where(F.col("doc_id").isNotNull()).drop("doc_id")
     stretches = stored(compared.mapInArrow(partial(_winnow, min_words), from_arrow_schema(_STRETCH)), "stretches")
-    shared = repeats.with_shared_anchor(stretches, F.min("text_id") < F.max("text_id"))
+    shared = repeats.with_shared_anchor(stretches, _spans_documents())
     wanted = shared.select(*TEXT_KEY, "start", "length", "anchor_start", "group_size")
     with_content = compared.join(repeats.gathered_by_text(wanted, "stretches"), TEXT_KEY)
     seeds = stored(with_content.mapInArrow(partial(_cut_seeds, min_words), from_arrow_schema(_COUNTED_SEED)), "seeds")
@@ -84,25 +86,35 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, group_
 
 def _matches(seeds: DataFrame, min_words: int, group_limit: int) -> DataFrame:
     """The spans that repeat an earlier text, from stored seeds that know their `group_size`."""
-    schema, found, settled = from_arrow_schema(_SEED), [], []
-    while True:
-        settled.append(seeds.where(F.col("group_size") <= group_limit).select(_SEED.names))
-        crowded = seeds.where(F.col("group_size") > group_limit).select(_SEED.names)
-        if crowded.isEmpty():
-            break
-        earliest = F.min(F.struct(*(F.col(name).alias(f"other_{name}") for name in ("text_id", "before", "after"))))
-        pivots = stored(crowded.groupBy("words").agg(earliest.alias("earliest"), F.count("*").alias(ROW_COUNT)), "pivots")
-        paired = join_spread(crowded, pivots, ["words"], [*TEXT_KEY, "start"]).select(*_SEED.names, "earliest.*")
-        extended = stored(paired.mapInArrow(partial(_extend_pairs, min_words), schema), "extended-seeds")
+    schema, is_crowded = from_arrow_schema(_SEED), F.col("group_size") > group_limit
+    found, in_small_groups = [], seeds.where(~is_crowded).select(_SEED.names)
+    if not seeds.where(is_crowded).isEmpty():
+        extended = _extended_by_join(seeds.where(is_crowded), min_words)
         found.append(extended.where(F.col("words").isNull()))
         longer = extended.where(F.col("words").isNotNull()).withColumn("anchor", F.xxhash64("words"))
-        seeds = stored(repeats.with_shared_anchor(longer, F.min("text_id") < F.max("text_id")), "seeds")
-    in_groups = reduce(DataFrame.union, (rows.withColumn("step", F.lit(step)) for step, rows in enumerate(settled)))
-    in_groups = in_groups.repartition("words", "step").sortWithinPartitions("words").drop("step")
-    found.append(stored(in_groups.mapInArrow(partial(_settle_groups, min_words), schema), "matches"))
+        longer = stored(repeats.with_shared_anchor(longer, _spans_documents()), "longer-seeds")
+        in_small_groups = in_small_groups.union(longer.where(~is_crowded).select(_SEED.names))
+        if not longer.where(is_crowded).isEmpty():
+            windows = longer.where(is_crowded).select(_SEED.names).mapInArrow(partial(_windows, min_words), schema)
+            found.append(_extended_by_join(stored(windows, "window-seeds"), min_words))
+    grouped = in_small_groups.repartition("words").sortWithinPartitions("words")
+    found.append(stored(grouped.mapInArrow(partial(_settle_groups, min_words), schema), "matches"))
     return reduce(DataFrame.union, found).select(_MATCH.names)
 
 
+def _extended_by_join(seeds: DataFrame, min_words: int) -> DataFrame:
+    """The matches and longer seeds from extending each seed against its group's earliest, however large the group."""
+    earliest = F.min(F.struct(*(F.col(name).alias(f"other_{name}") for name in ("text_id", "before", "after"))))
+    figures = [earliest.alias("earliest"), F.count("*").alias(ROW_COUNT), _spans_documents().alias("can_match")]
+    pivots = stored(seeds.groupBy("words").agg(*figures).where("can_match"), "earliest-seeds")
+    paired = join_spread(seeds, pivots, ["words"], [*TEXT_KEY, "start"]).select(*_SEED.names, "earliest.*")
+    return stored(paired.mapInArrow(partial(_extend_pairs, min_words), from_arrow_schema(_SEED)), "extended-seeds")
+
+
+def _spans_documents() -> Column:
+    return F.min("text_id") < F.max("text_id")
+
+
 def _anchor_words(min_words: int) -> int:
     """Shorter anchors would be fewer, but would more often be shared by chance."""
     return max(min_words // 3, 1)
@@ -134,6 +146,19 @@ def _spelled(words: list[bytes], first: int, start: int, end: int, stop: int) ->
     return b" ".join(words[start:end]), b" ".join(words[first:start]), b" ".join(words[end:stop])
 
 
+def _windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window around a seed as a seed without context. Nothing is left to extend, so a digest stands for it."""
+
+    def windows() -> Iterator[_Seed]:
+        for seed in map(_Seed._make, repeats.tuples_of(batches)):
+            words, origin = b" ".join([seed.before, seed.words, seed.after]).split(), seed.start - len(seed.before.split())
+            for at in range(len(words) - min_words + 1):
+                digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + min_words]))
+                yield _Seed(seed.text_id, seed.text_hash, origin + at, origin + at + min_words, digest, b"", b"")
+
+    return repeats.batches_of(windows(), _SEED)
+
+
 def _extend_pairs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     outcomes = (_extend(_Seed(*row[:-3]), *row[-3:], min_words) for row in repeats.tuples_of(batches))
     return repeats.batches_of(chain.from_iterable(outcomes), _SEED)

@@ -122,7 +122,7 @@ def key_filter(wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> Callab
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = reduce(_bit_union, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    bitmap = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
     may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return lambda rows: rows.join(bitmap, may_occur, "left_semi")
 

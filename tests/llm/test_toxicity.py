@@ -72,7 +72,7 @@ def test_a_model_does_not_depend_on_the_layout_or_on_repeated_and_useless_labels
     assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
 
 
-@pytest.mark.parametrize("bound", [{"sample_rows": 20}, {"sample_bytes": 7000}])
+@pytest.mark.parametrize("bound", [{"sample_rows": 20}, {"sample_features": 1400}])
 def test_the_sample_is_bounded(corpus, model, bound):
     assert 0 < len(toxicity.fit(*corpus, **bound).weights) < len(model.weights) / 5
 

@@ -4,7 +4,8 @@ The log-odds of a row are a bias, plus a weight per feature, plus a weight per p
 is the inner product of the two features' factors, so that all pairs are summed in time linear in the row.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -27,7 +28,7 @@ class SparseRows:
 
     def renumbered(self, slots: np.ndarray) -> "SparseRows":
         """The rows with each feature replaced by its slot, and without those whose slot is negative."""
-        features = slots[self.features]
+        features = slots.take(self.features, mode="clip")
         known = features >= 0
         lengths = np.diff(ragged.offsets_of(known)[ragged.offsets_of(self.lengths)])
         return SparseRows(lengths, features[known], self.values[known])
@@ -54,9 +55,9 @@ class Training:
 
 @dataclass
 class FactorizationMachine:
-    """`slots` maps each feature to its row of `weights` and `factors`, or to -1 if it was too rare to learn."""
+    """`weights` and `factors` have a row for each of `features`. All others were too rare to learn."""
 
-    slots: np.ndarray
+    features: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
@@ -68,14 +69,22 @@ class FactorizationMachine:
         is_learnt = np.bincount(rows.features, minlength=n_features) >= training.min_rows_per_feature
         is_learnt &= 0 < labels.sum() < len(labels)
         model = cls(
-            slots=np.where(is_learnt, np.cumsum(is_learnt, dtype=np.int32) - 1, -1),
+            features=np.flatnonzero(is_learnt).astype(np.int32),
             bias=float(np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))),
             weights=np.zeros(is_learnt.sum(), np.float32),
             factors=chance.normal(0, 0.01, (is_learnt.sum(), training.rank)).astype(np.float32),
         )
         if is_learnt.any():
-            model._descend(rows, labels, training, chance)
-        return model
+            model._descend(rows, labels, _class_evidence(rows, labels, model.features), training, chance)
+        # A copy without the large cached table of slots.
+        return replace(model)
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """By feature, its row or -1. The last entry stands for all greater features."""
+        slots = np.full(self.features.max(initial=0) + 2, -1, np.int32)
+        slots[self.features] = np.arange(len(self.features))
+        return slots
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         return self._forward(rows.renumbered(self.slots))[0]
@@ -88,9 +97,10 @@ class FactorizationMachine:
         log_odds = self.bias + rows.sums(alone).astype(float) + np.einsum("ij,ij->i", summed, summed) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), scaled, summed
 
-    def _descend(self, rows: SparseRows, labels: np.ndarray, training: Training, chance: np.random.Generator) -> None:
+    def _descend(
+        self, rows: SparseRows, labels: np.ndarray, evidence: np.ndarray, training: Training, chance: np.random.Generator
+    ) -> None:
         size = len(self.weights)
-        evidence = _class_evidence(rows, labels, len(self.slots))[self.slots >= 0]
         bias_history, weight_history, factor_history = 1e-12, np.full(size, 1e-12), np.full(size, 1e-8)
         for _ in range(training.steps):
             drawn = chance.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
@@ -112,14 +122,14 @@ class FactorizationMachine:
             self.factors /= 1 + factor_step * training.factor_decay / len(labels)
 
 
-def _class_evidence(rows: SparseRows, labels: np.ndarray, n_features: int) -> np.ndarray:
+def _class_evidence(rows: SparseRows, labels: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Per feature, from 0 to 1: how far its rows lean to one class, beyond what chance explains.
 
     A feature's weight moves at this share of the full rate. Among hundreds of thousands of features, the few that
     mark a class thus take the credit before the many that merely stood near them.
     """
-    share = labels.mean()
-    seen = np.bincount(rows.features, minlength=n_features).astype(np.float32)
-    excess = np.bincount(rows.features[np.repeat(labels > 0, rows.lengths)], minlength=n_features) - share * seen
+    share, in_positive_rows = labels.mean(), rows.features[np.repeat(labels > 0, rows.lengths)]
+    seen = np.bincount(rows.features)[features]
+    excess = np.bincount(in_positive_rows, minlength=features[-1] + 1)[features] - share * seen
     beyond_chance = (np.abs(excess) - _CHANCE_DEVIATIONS * np.sqrt(seen * share * (1 - share))).clip(min=0)
     return beyond_chance / (seen + 1) / max(share, 1 - share)

@@ -6,6 +6,10 @@ text and in a long one. The machine's pair weights catch what no single term giv
 only offends next to the mention of a group.
 """
 
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +26,11 @@ THRESHOLD = 0.3
 FEATURE_BITS = 22
 STEM_LENGTH = 5
 
-# The bounds of the labelled sample that a model is fitted on.
+# The bounds of the labelled sample that a model is fitted on: its texts, and their features in all.
 SAMPLE_ROWS = 20_000
-SAMPLE_BYTES = 64 << 20
+SAMPLE_FEATURES = 12_000_000
 
-# A feature and its count travel to the fitting process in one 32-bit integer.
+# A feature and its count travel to the fitting task in one 32-bit integer.
 _MAX_COUNT = (1 << 31 - FEATURE_BITS) - 1
 
 
@@ -34,10 +38,10 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
-    sample_bytes: int = SAMPLE_BYTES,
+    sample_features: int = SAMPLE_FEATURES,
     training: Training = Training(),
 ) -> FactorizationMachine:
-    """Learn from `labels` (`doc_id`, `toxic` 0 or 1), on at most `sample_rows` whole texts of `sample_bytes` in all.
+    """Learn from `labels` (`doc_id`, `toxic` 0 or 1), on at most `sample_rows` whole texts of `sample_features` in all.
 
     The sample follows a hash of the id, so reruns agree. Null labels and labels without a document are left out.
     Copies of a text count once, as toxic if any of them is. With no labels at all, every text scores 0.1.
@@ -49,13 +53,17 @@ def fit(
         .orderBy("draw", "toxic")
         .limit(sample_rows)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = _within_bytes(examples, sample_bytes)
-    table = sample.select("draw", "toxic", map_texts("text", _packed_counts, "array<int>").alias("counts")).toArrow()
-    table = table.sort_by("draw")
-    counts = table["counts"].combine_chunks()
-    rows = _as_rows(counts.value_lengths().to_numpy(), counts.flatten().to_numpy())
-    return FactorizationMachine.fit(rows, table["toxic"].to_numpy().astype(float), 1 << FEATURE_BITS, training)
+    sample = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .withColumn("counts", map_texts("text", _packed_counts, "array<int>"))
+        .groupBy("counts")
+        .agg(F.min("draw").alias("draw"), F.max("toxic").alias("toxic"))
+        .repartition(1)
+        .sortWithinPartitions("draw", "counts")
+    )
+    fitted = sample.mapInArrow(partial(_fit_in_task, sample_features, training), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else _fit_sample(sample_features, training, [])
 
 
 def toxicity_score(text: ColumnOrName, model: FactorizationMachine) -> Column:
@@ -76,15 +84,22 @@ def features(texts: list[str]) -> SparseRows:
     return _as_rows(*_count_features(texts))
 
 
-def _within_bytes(examples: DataFrame, limit: int) -> DataFrame:
-    """The first example of each text, in the order of the draw, for as long as the texts fit into `limit`."""
-    firsts = examples.groupBy(F.xxhash64("text").alias("text_hash")).agg(
-        F.min("draw").alias("draw"), F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("bytes")
-    )
-    chosen = firsts.toArrow().sort_by([("draw", "ascending"), ("text_hash", "ascending")])
-    chosen = chosen.filter(np.cumsum(chosen["bytes"].fill_null(0).to_numpy()) <= limit)
-    keyed = examples.select("draw", "text", F.xxhash64("text").alias("text_hash"))
-    return keyed.join(F.broadcast(examples.sparkSession.createDataFrame(chosen)), ["draw", "text_hash"]).distinct()
+def _fit_in_task(max_features: int, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"model": [pickle.dumps(_fit_sample(max_features, training, batches))]})
+
+
+def _fit_sample(max_features: int, training: Training, batches: Iterable[pa.RecordBatch]) -> FactorizationMachine:
+    lengths, packed, labels = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0)]
+    room = max_features
+    for batch in batches:
+        sizes = batch["counts"].value_lengths().to_numpy()
+        taken = batch[: np.count_nonzero(np.cumsum(sizes) <= room)]
+        room -= int(sizes.sum())
+        lengths.append(sizes[: len(taken)])
+        packed.append(taken["counts"].flatten().to_numpy().copy())
+        labels.append(taken["toxic"].to_numpy(zero_copy_only=False))
+    rows = _as_rows(np.concatenate(lengths), np.concatenate(packed))
+    return FactorizationMachine.fit(rows, np.concatenate(labels), 1 << FEATURE_BITS, training)
 
 
 def _count_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

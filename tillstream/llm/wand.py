@@ -12,7 +12,8 @@ import numpy as np
 
 from tillstream.llm import ragged
 
-BLOCK_ENTRIES = 8
+# A query is a whole passage, so the maxima of a larger block would add up to any threshold too often.
+BLOCK_ENTRIES = 4
 
 # Terms in more blocks than this may be bounded by their overall maximum, up to this share of the threshold.
 _LONG_LIST = 64

@@ -110,6 +110,6 @@ def test_redaction_of_odd_long_and_repeated_rows_with_clashing_columns(spark):
     redacted = personal_data.redact(docs)
     assert redacted.dtypes == docs.dtypes
     assert sorted(map(tuple, redacted.select("doc_id", "text", "n_chars", "spans").collect())) == [
-        (at, after, -1 if after is None else len(after), "own spans") for at, (_, after) in enumerate(changes)
+        (at, after, -1 if after == before else len(after), "own spans") for at, (before, after) in enumerate(changes)
     ]
     assert personal_data.redact(documents(spark, [])).collect() == []

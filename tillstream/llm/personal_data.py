@@ -69,7 +69,7 @@ def redact(docs: DataFrame, model: SkipChainCrf | None = None) -> DataFrame:
     """All rows and columns, with each span of `text` replaced by its kind, such as <EMAIL>.
 
     Overlapping spans become one. Texts without personal data stay as they are, null and empty ones included.
-    A column `n_chars` is set to the new length. Each row is handled alone, even a repeated one.
+    Where a text changes, a column `n_chars` follows. Each row is handled alone, even a repeated one.
     """
     model = model or default_model()
 
@@ -79,10 +79,11 @@ def redact(docs: DataFrame, model: SkipChainCrf | None = None) -> DataFrame:
         return [_with_placeholders(text, spans).encode() if spans else content for content, text, spans in found]
 
     cleaned = F.when(F.col("text").isNotNull(), map_texts("text", redacted, "binary").cast("string"))
-    docs = docs.withColumn("text", cleaned)
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    changes = {"text": cleaned}
+    if "n_chars" in docs.columns:
+        length = F.length(cleaned).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(cleaned != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def find_spans(texts: list[str], model: SkipChainCrf) -> list[list[tuple[str, int, int, bool]]]:

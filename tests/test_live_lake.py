@@ -1,5 +1,7 @@
 """A lake under its live jobs: large commits, repairs, replays, and a move from one feed to the other."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -20,6 +22,7 @@ from tests.builders import (
     write_file,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.test_flows import wait_until
 from tillstream import schemas
 from tillstream.config import Dedup, Feeds
 from tillstream.errors import UnsafeTargetError
@@ -33,7 +36,7 @@ from tillstream.plans.replay import cold_replay, compare_gold
 from tillstream.plans.saved_sql import run_saved_sql
 from tillstream.queries import monitoring, statement_of
 from tillstream.sources import revisions
-from tillstream.streaming import gold, monitors, silver
+from tillstream.streaming import bronze, gold, monitors, silver
 from tillstream.streaming.flows import RunningFlows, run_flows
 
 
@@ -92,6 +95,27 @@ def test_a_running_job_closes_windows_once_it_has_caught_up_even_if_its_last_bat
         assert sum(batch.late_rows for batch in running.catch_up()) == 1
 
 
+def test_a_burst_that_each_running_layer_cuts_into_batches_reaches_gold_whole(lake):
+    lake = lake.with_settings(max_files_per_trigger=2, state_partitions=1)
+    land(lake.landing, "backlog.json", [event_json("backlog", at(-9))])
+    jobs = [bronze.flows, lambda lake: silver.flows(lake)[:1], lambda lake: [gold.flow(lake, [EVENTS])]]
+    for job in jobs:
+        run_flows(lake, job(lake))
+    for first in range(8):
+        minutes = [*range(first, 64, 8), 99]
+        land(lake.landing, f"{first}.json", [event_json(str(minute), at(minute)) for minute in minutes])
+
+    stop = threading.Event()
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        triggers = ["4 seconds", "0 seconds", "0 seconds"]
+        running = [pool.submit(run_flows, lake, job(lake), trigger, stop) for job, trigger in zip(jobs, triggers)]
+        try:
+            wait_until(lambda: lake.read_gold(EVENTS).count(), running)
+        finally:
+            stop.set()
+    assert values(lake.read_gold(EVENTS), "window_start") == [at(-9), *map(at, range(64))]
+
+
 @pytest.mark.parametrize(
     "query",
     [monitoring.rolling_health_stream, monitoring.store_activity_sessions_stream, monitoring.feed_match_stream],

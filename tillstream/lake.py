@@ -105,14 +105,18 @@ class Lake:
         """Whether a Bronze row may enter this lake's Silver. All others belong in its quarantine."""
         return rules.is_valid(self.settings.max_clock_lead_sec)
 
+    def bronze_folders(self) -> list[str]:
+        """The parts of Bronze that exist; that of the files if none does."""
+        return [part for part in (self.bronze, self.topic_bronze) if files.exists(self.spark, part)] or [self.bronze]
+
     def require_bronze(self) -> list[str]:
-        """The folders of Bronze that exist. Fails if there is none, or if one lacks the declared columns."""
-        for folder in (folders := self._bronze_folders()):
+        """The `bronze_folders`. Fails if none exists, or if one lacks the declared columns."""
+        for folder in (folders := self.bronze_folders()):
             require_table(self.spark, folder, schemas.BRONZE, "Bronze")
         return folders
 
     def read_bronze(self) -> DataFrame:
-        parts = (read_table(self.spark, folder, schemas.BRONZE) for folder in self._bronze_folders())
+        parts = (read_table(self.spark, folder, schemas.BRONZE) for folder in self.bronze_folders())
         return reduce(DataFrame.union, parts)
 
     def read_readmissions(self) -> DataFrame:
@@ -128,6 +132,3 @@ class Lake:
 
     def read_gold(self, table: GoldTable) -> DataFrame:
         return read_table(self.spark, self.gold(table), table.schema)
-
-    def _bronze_folders(self) -> list[str]:
-        return [part for part in (self.bronze, self.topic_bronze) if files.exists(self.spark, part)] or [self.bronze]

@@ -50,10 +50,9 @@ MINUTE_METRICS = Input("minute_metrics", schemas.METRICS_PER_MINUTE)
 
 def tables_of(lake: Lake) -> dict[str, str]:
     """A lake's tables as a `data_dir`. The feeds are among them only where they are archived."""
-    paths = {BRONZE_EVENTS.name: lake.bronze, SILVER_EVENTS.name: lake.silver, MINUTE_METRICS.name: lake.gold(METRICS)}
-    paths[BRONZE_CLOCK_FAULTS.name] = lake.bronze
-    if files.has_data(lake.spark, lake.topic_bronze):
-        paths |= {f"topic_{table.name}": lake.topic_bronze for table in (BRONZE_EVENTS, BRONZE_CLOCK_FAULTS)}
+    paths = {SILVER_EVENTS.name: lake.silver, MINUTE_METRICS.name: lake.gold(METRICS)}
+    for table in (BRONZE_EVENTS, BRONZE_CLOCK_FAULTS):
+        paths |= zip([table.name, f"topic_{table.name}"], lake.bronze_folders())
     if lake.settings.landing_format == LandingFormat.LINE_ARCHIVE:
         paths[RAW_LINES.name] = lake.landing
     if lake.settings.topic_archive_path:

@@ -62,7 +62,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it does not exist."""
-    system, target = _locate(spark, path)
+    system, target = _locate_small(spark, path)
     if not system.exists(target):
         return None
     stream = system.open(target)
@@ -77,7 +77,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, target = _locate(spark, path)
+    system, target = _locate_small(spark, path)
     stream = system.create(target)
     try:
         stream.write(content)
@@ -89,7 +89,10 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that a reader sees either the old content or the new."""
     draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
     write_text(spark, draft, text)
-    system, target = _locate(spark, path)
+    system, target = _locate_small(spark, path)
+    # On a local disk the plain rename overwrites atomically, whereas the overwriting one deletes first.
+    if system.getUri().getScheme() == "file" and system.rename(_locate(spark, draft)[1], target):
+        return
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -123,3 +126,9 @@ def _hadoop(spark: SparkSession, name: str) -> JavaClass:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = _hadoop(spark, "Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _locate_small(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """On a local disk Hadoop keeps a checksum in a second file, which cannot be replaced together with the first."""
+    system, target = _locate(spark, path)
+    return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), target

@@ -28,7 +28,7 @@ def from_files(lake: Lake) -> Flow:
         lines = feeds.stream_landing(lake.spark, lake.landing, lake.settings.landing_format, max_files)
         return _registered(decode_lines(lines, _fields(lake)), lake.bronze)
 
-    return Flow("bronze", rows, FileSink(lake.bronze), lake.bronze_checkpoint, variant="files")
+    return Flow("bronze", rows, FileSink(lake.bronze), lake.bronze_checkpoint, variant="files", feeds_streams=True)
 
 
 def from_topic(lake: Lake) -> Flow:
@@ -43,7 +43,8 @@ def from_topic(lake: Lake) -> Flow:
         distinct = dedup.by_log_position(records) if lake.settings.topic_archive_path else records
         return _registered(decode_records(distinct, _fields(lake)), lake.topic_bronze)
 
-    return Flow("topic_bronze", rows, FileSink(lake.topic_bronze), lake.topic_checkpoint, variant="topic")
+    sink = FileSink(lake.topic_bronze)
+    return Flow("topic_bronze", rows, sink, lake.topic_checkpoint, variant="topic", feeds_streams=True)
 
 
 def _fields(lake: Lake) -> StructType:

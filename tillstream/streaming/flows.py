@@ -7,6 +7,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,7 +18,7 @@ from tillstream.lake import Lake
 from tillstream.session import is_local, temporary_options
 from tillstream.sources import files
 from tillstream.sources.revisions import Revision
-from tillstream.streaming import pairing, progress
+from tillstream.streaming import pace, pairing, progress
 from tillstream.streaming.progress import BatchProgress
 from tillstream.streaming.watermarks import Intake, TimedInput
 
@@ -87,7 +88,7 @@ class Flow:
     """One streaming query. Flows that share a name but cannot share a checkpoint differ in `variant`.
 
     `inputs` are those of its sources that have a lateness limit, in the order in which `rows` uses them.
-    A flow with a `revision` is only right for that revision of Silver.
+    A flow with a `revision` is only right for that revision of Silver. One that `feeds_streams` tells them its pace.
     """
 
     name: str
@@ -97,6 +98,7 @@ class Flow:
     variant: str | None = None
     inputs: tuple[TimedInput, ...] = ()
     revision: Revision | None = None
+    feeds_streams: bool = False
 
 
 def run_flows(
@@ -107,7 +109,7 @@ def run_flows(
     With a `trigger` interval they run until `stop` is set; without one, until the present input is done.
 
     What a flow finds at its very first start, its opening backlog, is taken as a single batch. The limit of
-    files per batch holds from then on. It delays rows, but makes none late (see `watermarks`).
+    files per batch holds from then on. It delays rows, but makes none late (see `watermarks` and `pace`).
     """
     stop, batches = stop or threading.Event(), deque(maxlen=BATCHES_KEPT_IN_MEMORY)
 
@@ -156,7 +158,7 @@ class RunningFlows:
                 yield from query.new_batches()
                 if has_ended:
                     running.remove(query)
-                    query.ended_with_tick = query.tick(caught_up=True)
+                    query.finish()
 
     def catch_up(self) -> list[BatchProgress]:
         """Wait until the flows have taken all their input and moved their watermarks; return those batches."""
@@ -176,8 +178,10 @@ class _Query:
 
     def __init__(self, lake: Lake, flow: Flow, trigger: str | None):
         self.flow, self.ended_with_tick = flow, False
-        self._lake, self._is_continuous, self._last_batch = lake, bool(trigger), -1
-        self._max_files = lake.settings.max_files_per_trigger if _has_opened(lake, flow) else None
+        self._lake, self._is_continuous, self._is_behind = lake, bool(trigger), True
+        self._last_batch = pairing.last_committed_batch(lake.spark, flow.checkpoint)
+        self._max_files = lake.settings.max_files_per_trigger if self._last_batch >= 0 else None
+        self._writers = pace.Writers(lake.spark, [folder for timed in flow.inputs for folder in timed.table.folders])
         self._require_own_revision()
         writer = (
             flow.sink.writer(flow.rows(self._max_files))
@@ -185,20 +189,40 @@ class _Query:
             .option("checkpointLocation", flow.checkpoint)
             .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True}))
         )
+        if self._max_files and flow.feeds_streams:
+            pace.announce(lake.spark, *flow.sink.paths, self._last_batch)
         if self._is_continuous:
-            self.tick(caught_up=False)
+            self._tick(caught_up=False)
+        self._started_at = datetime.now(UTC)
         # A query copies the session's options when it starts, so they need to hold no longer than that.
         with _starting, temporary_options(lake.spark, _options(lake, flow)):
             self.stream: StreamingQuery = writer.start()
 
     def new_batches(self) -> Iterator[BatchProgress]:
         self._require_own_revision()
+        # A flow without ticks has no batch after a last one that was just full; only its idling tells.
+        found_nothing = self._is_behind and progress.is_idle(self.stream)
         for report in progress.batches_after(self.stream, self._last_batch):
-            self._last_batch = report.batchId
-            counts = self._follow_inputs(report) if self.flow.inputs else (report.numInputRows, 0)
-            batch = BatchProgress.of(self.flow.name, report, *counts)
+            self._last_batch, found_nothing = report.batchId, False
+            intake = Intake(self._lake.spark, self.flow.inputs, self.flow.checkpoint, report)
+            for timed in self.flow.inputs:
+                timed.hold(report)
+            is_whole = not intake.is_cut_short(self._max_files)
+            self._note_pace(self._writers.caught_up_since(datetime.fromisoformat(report.timestamp)) and is_whole)
+            if self._is_continuous:
+                self._tick(caught_up=not self._is_behind)
+            if not is_whole:
+                logger.warning("%s is at its limit of files; minutes stay open until it has caught up", self.flow.name)
+            batch = BatchProgress.of(self.flow.name, report, intake.rows(), intake.late_rows())
             progress.record(self._lake.spark, self._lake.progress, batch)
             yield batch
+        if found_nothing and not any(timed.is_holding() for timed in self.flow.inputs):
+            self._note_pace(caught_up=True)
+
+    def finish(self) -> None:
+        """After a run that took all that there was at its start."""
+        self._note_pace(self._writers.caught_up_since(self._started_at))
+        self.ended_with_tick = not self._is_behind and self._tick(caught_up=True)
 
     def drain(self) -> list[BatchProgress]:
         # The first wait can end on a listing that began before the newest files came.
@@ -206,20 +230,13 @@ class _Query:
             self.stream.processAllAvailable()
         return list(self.new_batches())
 
-    def tick(self, caught_up: bool) -> bool:
+    def _tick(self, caught_up: bool) -> bool:
         return any([timed.tick(caught_up) for timed in self.flow.inputs])
 
-    def _follow_inputs(self, report: StreamingQueryProgress) -> tuple[int, int]:
-        """Let the watermark follow a batch unless files are waiting; return the batch's input and late rows."""
-        intake = Intake(self.flow.inputs, self.flow.checkpoint, report)
-        for timed in self.flow.inputs:
-            timed.hold(report)
-        if self._is_continuous:
-            is_behind = intake.is_cut_short(self._max_files)
-            self.tick(caught_up=not is_behind)
-            if is_behind:
-                logger.warning("%s is at its limit of files, and holds its watermark back", self.flow.name)
-        return intake.rows(), intake.late_rows()
+    def _note_pace(self, caught_up: bool) -> None:
+        self._is_behind = not caught_up
+        if self.flow.feeds_streams:
+            pace.note(self._lake.spark, *self.flow.sink.paths, self._last_batch, self._is_behind)
 
     def _require_own_revision(self) -> None:
         if self.flow.revision is not None and self.flow.revision != self._lake.revision:

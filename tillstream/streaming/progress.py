@@ -91,6 +91,12 @@ def batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryPr
     return [report for report in query.recentProgress if _is_batch(report) and report.batchId > batch_id]
 
 
+def is_idle(query: StreamingQuery) -> bool:
+    """Whether a query's latest look at its input found nothing new."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
 def record(spark: SparkSession, folder: str, batch: BatchProgress) -> None:
     logger.info("%s", batch)
     if batch.watermark_is_ahead:

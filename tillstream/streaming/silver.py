@@ -89,7 +89,8 @@ def _stateful_flow(lake: Lake, bronze: TableStream, run_id: str, method: Dedup,
             kept = _as_first_delivered(kept, lake.read_bronze().where(lake.accepts()))
         return silver.as_silver(kept, run_id)
 
-    return Flow("silver", rows, FileSink(lake.silver, ("event_date",)), checkpoint, method, (accepted,), revision)
+    sink = FileSink(lake.silver, ("event_date",))
+    return Flow("silver", rows, sink, checkpoint, method, (accepted,), revision, feeds_streams=True)
 
 
 def _as_first_delivered(distinct: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def _merging_flow(lake: Lake, bronze: TableStream, run_id: str) -> Flow:
         with cached(batch) if batch_id else nullcontext(batch) as rows:
             add_new_events(lake, rows, run_id)
 
-    return Flow("silver", bronze, BatchSink((lake.silver,), merge), lake.checkpoint("silver"), Dedup.FIRST_DELIVERY)
+    sink = BatchSink((lake.silver,), merge)
+    return Flow("silver", bronze, sink, lake.checkpoint("silver"), Dedup.FIRST_DELIVERY, feeds_streams=True)
 
 
 def _quarantine_flow(lake: Lake, bronze: TableStream, run_id: str) -> Flow:

@@ -11,7 +11,7 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress, StreamingQueryProgress
 
@@ -35,7 +35,7 @@ class TimedInput:
         self.table = table
         self._spark, self._time_column, self._limit = table.spark, time_column, limit
         self._deadline = F.col(time_column) if deadline is None else deadline
-        self._ticks = files.join(checkpoint, f"ticks-{time_column.strip('_')}")
+        self._ticks = files.join(checkpoint, f"_ticks-{time_column.strip('_')}")
         self._held_file = files.join(self._ticks, "_held")
         self._written: deque[files.OwnFolder] = deque()
 
@@ -78,6 +78,9 @@ class TimedInput:
             self._written.popleft().discard()
         return True
 
+    def is_holding(self) -> bool:
+        return self._held() is not None
+
     def count_late(self, paths: Sequence[str], watermark_ms: int) -> int:
         """The rows of some files that a watermark drops. Spark's own figure is taken after rows were combined.
 
@@ -95,11 +98,12 @@ class TimedInput:
 
 
 class Intake:
-    """What one finished batch took from a stream's timed inputs, according to the stream's checkpoint."""
+    """What one finished batch took from a stream's input, according to the stream's checkpoint. Ticks do not count."""
 
-    def __init__(self, inputs: Sequence[TimedInput], checkpoint: str, report: StreamingQueryProgress):
-        self._inputs, self._checkpoint, self._report = inputs, checkpoint, report
-        self._spark = inputs[0].table.spark
+    def __init__(
+        self, spark: SparkSession, inputs: Sequence[TimedInput], checkpoint: str, report: StreamingQueryProgress
+    ):
+        self._spark, self._inputs, self._checkpoint, self._report = spark, inputs, checkpoint, report
 
     def rows(self) -> int:
         return sum(source.numInputRows for _, _, source in self._sources())
@@ -107,26 +111,28 @@ class Intake:
     def is_cut_short(self, max_files: int | None) -> bool:
         """Whether the batch was as large as it may be, so that more files may be waiting."""
         return bool(max_files) and any(
-            len(self._files(number, source)) >= max_files * timed.table.limit_factor
+            len(self._files(number, source)) >= max_files * (timed.table.limit_factor if timed else 1)
             for timed, number, source in self._sources()
         )
 
     def late_rows(self) -> int:
         """Spark judges a batch by the watermark under which the batch before it ran."""
         before = files.read_text(self._spark, files.join(self._checkpoint, "offsets", str(self._report.batchId - 1)))
-        if not before:
+        if not before or not self._inputs:
             return 0
         watermark_ms = json.loads(before.splitlines()[1])["batchWatermarkMs"]
         return sum(timed.count_late(self._files(*source), watermark_ms) for timed, *source in self._sources())
 
-    def _sources(self) -> Iterator[tuple[TimedInput, int, SourceProgress]]:
-        """Spark numbers sources in the order of the plan: each input's folders, and then its ticks."""
+    def _sources(self) -> Iterator[tuple[TimedInput | None, int, SourceProgress]]:
+        """Spark numbers sources in the order of the plan: each timed input's folders, and then its ticks."""
+        if not self._inputs:
+            return ((None, number, source) for number, source in enumerate(self._report.sources))
         owners = [owner for timed in self._inputs for owner in [timed] * len(timed.table.folders) + [None]]
         numbered = enumerate(zip(owners, self._report.sources, strict=True))
         return ((timed, number, source) for number, (timed, source) in numbered if timed)
 
     def _files(self, number: int, source: SourceProgress) -> list[str]:
-        if source.endOffset == source.startOffset:
+        if source.endOffset == source.startOffset or "logOffset" not in source.endOffset:
             return []
         offset = int("".join(filter(str.isdigit, source.endOffset)))
         entry = files.join(self._checkpoint, "sources", str(number), str(offset))

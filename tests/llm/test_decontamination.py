@@ -89,7 +89,8 @@ def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     kept = drop_contaminated(docs, benchmark.selectExpr("*", "0 AS item", "0 AS terms", "'x' AS question"))
     assert kept.columns == docs.columns
     assert Counter(kept.collect()) == Counter(docs.collect()[: len(clean)])
-    leaks = Counter((row.doc_id, leak.item_id) for row in contamination_report(docs, benchmark).collect() for leak in row.leaks)
+    report = contamination_report(docs, benchmark).collect()
+    leaks = Counter((row.doc_id, leak.item_id) for row in report for leak in row.leaks)
     assert leaks == {(None, None): 1, (50, 20): 2}
 
 

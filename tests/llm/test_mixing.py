@@ -17,10 +17,10 @@ def corpus(spark, rows):
 
 def reshared(sizes, weights, budget, max_epochs):
     """Targets by sharing the excess of full sources, step by step."""
-    full = {}
+    room, full = {source: max_epochs * size for source, size in sizes.items()}, {}
     while rest := [source for source in sizes if source not in full]:
         level = (budget * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in rest)
-        over = {source: max_epochs * sizes[source] for source in rest if level * weights[source] > max_epochs * sizes[source]}
+        over = {source: room[source] for source in rest if level * weights[source] > room[source]}
         if not over:
             return full | {source: level * weights[source] for source in rest}
         full |= over
@@ -30,7 +30,8 @@ def reshared(sizes, weights, budget, max_epochs):
 @pytest.mark.parametrize("budget", [0.3, 1.5, 2.5])
 def test_each_source_comes_within_one_document_of_its_reshared_target(spark, budget):
     chance, names = random.Random(0), ["Z", "a", "b", "b ", "é", "￿", "😀", None]
-    rows = [(at, chance.choices(names, [1, 30, 9, 2, 5, 9, 1, 3])[0], int(300 ** chance.random())) for at in range(3000)]
+    sources = chance.choices(names, [1, 30, 9, 2, 5, 9, 1, 3], k=3000)
+    rows = [(at, source, int(300 ** chance.random())) for at, source in enumerate(sources)]
     rows += [(at, "a", 17) for at in range(3000, 4500)]
     recipe = mixing.Recipe(mixing.weights_in_turn([5, 2, 1]), budget)
     sizes, taken, targets = Counter(), Counter(), defaultdict(set)

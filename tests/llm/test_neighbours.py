@@ -38,7 +38,8 @@ def test_a_larger_factor_trades_recall_for_fewer_comparisons():
     ids, queries = np.arange(len(vectors)), chance.normal(size=(100, 8))
     truth = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
     tree = VantageTree.build(ids, vectors, neighbours.LEAF_SIZE)
-    exact, default, loose = (tree.search(-1 - ids[:100], queries, 20, factor) for factor in (1, neighbours.RELAXATION, 30))
+    factors = (1, neighbours.RELAXATION, 30)
+    exact, default, loose = (tree.search(np.full(100, -1), queries, 20, factor) for factor in factors)
 
     def recall(best):
         return np.mean([np.isin(wanted, found) for wanted, found in zip(truth, best.ids)])

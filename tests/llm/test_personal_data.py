@@ -83,7 +83,9 @@ def test_skip_edges_carry_one_cue_to_any_number_of_distant_mentions():
     assert inferred([text.replace("Dr. ", "")], model) == [[]]
 
 
-@pytest.mark.parametrize("edges, tolerance", [([(0, 1), (1, 2), (1, 3)], 1e-9), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.01)])
+@pytest.mark.parametrize(
+    "edges, tolerance", [([(0, 1), (1, 2), (1, 3)], 1e-9), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.01)]
+)
 def test_messages_give_the_marginals_of_full_enumeration(edges, tolerance):
     chance, types = np.random.default_rng(0), np.arange(len(edges)) % 2
     field = SkipChainCrf(chance.normal(size=(4, 3)), np.array([[0.8], [-0.5]]), np.eye(3)[None])
@@ -97,7 +99,8 @@ def test_messages_give_the_marginals_of_full_enumeration(edges, tolerance):
 
 def test_annotated_rows_teach_what_the_seed_texts_do_not(spark):
     rows = [personal_data.parse_annotated(f"it was [card:{9000_0000_0000_0000 + 10 * at}]") for at in range(60)]
-    annotated = spark.createDataFrame([*rows, (None, None)], "text string, spans array<struct<kind string, start int, end int>>")
+    columns = "text string, spans array<struct<kind string, start int, end int>>"
+    annotated = spark.createDataFrame([*rows, (None, None)], columns)
     assert inferred(["so 1234567812345678"], personal_data.default_model()) == [[]]
     assert inferred(["so 1234567812345678"], personal_data.fit(annotated)) == [[("card", 3, 19)]]
 
@@ -105,7 +108,8 @@ def test_annotated_rows_teach_what_the_seed_texts_do_not(spark):
 def test_redaction_of_odd_long_and_repeated_rows_with_clashing_columns(spark):
     filler = "a" * 1_000_000 + " " + "7" * 1_000_000 + " x "
     changes = [("Dear Ann, use 10.0.0.1. Ann", "Dear <NAME>, use <IP>. <NAME>")] * 2
-    changes += [("+4222222222222!", "<PHONE>!"), (filler + "é a@b.c", filler + "é <EMAIL>"), *zip(ODD_TEXTS, ODD_TEXTS)]
+    changes += [("+4222222222222!", "<PHONE>!"), (filler + "é a@b.c", filler + "é <EMAIL>")]
+    changes += zip(ODD_TEXTS, ODD_TEXTS)
     docs = with_clashing_columns(documents(spark, [before for before, _ in changes])).withColumn("n_chars", F.lit(-1))
     redacted = personal_data.redact(docs)
     assert redacted.dtypes == docs.dtypes

@@ -45,7 +45,8 @@ def texts(sample_dir):
 
 
 def test_the_neighbours_found_have_exact_scores_and_high_recall(spark, sample_dir):
-    exact = {(query, other): score for query, _, other, score in rows_of(run_sql(sample_dir, queries.EXACT_NEIGHBOURS_SQL))}
+    ranked = rows_of(run_sql(sample_dir, queries.EXACT_NEIGHBOURS_SQL))
+    exact = {(query_id, vec_id): score for query_id, _, vec_id, score in ranked}
     found = queries.nearest_neighbours(spark, sample_dir).collect()
     hits = [row for row in found if (row.query_id, row.vec_id) in exact]
     assert len(found) == len(exact) and len(hits) >= 0.9 * len(exact)
@@ -84,7 +85,8 @@ def test_held_out_labels_change_no_score(spark, sample_dir):
 
 def test_the_mix_meets_each_sources_target(spark, sample_dir, texts):
     sources, rows = column_by_id(sample_dir, "documents", "source"), queries.source_mix(spark, sample_dir).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((key, len(t.encode().split())) for key, t in texts.items())
+    words = [(doc_id, len(text.encode().split())) for doc_id, text in texts.items()]
+    assert sorted((row.doc_id, row.size) for row in rows) == sorted(words)
     names = sorted(set(sources.values()), key=lambda name: (name is None, name))
     sizes = {name: sum(row.size for row in rows if sources[row.doc_id] == name) for name in names}
     for name, target in reshared(sizes, dict(zip(names, [5, 2, 1] * len(names))), 1.5, 2).items():

@@ -24,12 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillstream.errors import ConfigurationError
 from tillstream.llm import ragged, repeats
 from tillstream.llm.hashing import gram_hashes
-from tillstream.llm.joins import ROW_COUNT, join_spread
 from tillstream.llm.repeats import TEXT_KEY
 from tillstream.llm.runtime import decoded, map_texts, stored
 from tillstream.llm.terms import Terms
 from tillstream.llm.wand import BlockMaxIndex
-from tillstream.operators.skew import BROADCAST_ROW_LIMIT
+from tillstream.operators.skew import BROADCAST_ROW_LIMIT, ROW_COUNT, join_spread
 
 BM25_K1, BM25_B = 1.2, 0.75
 ENTRY_TERMS = 64

@@ -75,7 +75,7 @@ class FactorizationMachine:
             factors=chance.normal(0, 0.01, (is_learnt.sum(), training.rank)).astype(np.float32),
         )
         if is_learnt.any():
-            model._descend(rows, labels, _class_evidence(rows, labels, model.features), training, chance)
+            model._descend(rows, labels, training, chance)
         # A copy without the large cached table of slots.
         return replace(model)
 
@@ -97,10 +97,8 @@ class FactorizationMachine:
         log_odds = self.bias + rows.sums(alone).astype(float) + np.einsum("ij,ij->i", summed, summed) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), scaled, summed
 
-    def _descend(
-        self, rows: SparseRows, labels: np.ndarray, evidence: np.ndarray, training: Training, chance: np.random.Generator
-    ) -> None:
-        size = len(self.weights)
+    def _descend(self, rows: SparseRows, labels: np.ndarray, training: Training, chance: np.random.Generator) -> None:
+        size, evidence = len(self.weights), _class_evidence(rows, labels, self.features)
         bias_history, weight_history, factor_history = 1e-12, np.full(size, 1e-12), np.full(size, 1e-8)
         for _ in range(training.steps):
             drawn = chance.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)

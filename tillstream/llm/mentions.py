@@ -29,7 +29,8 @@ CUE_WORDS = (
     "card visa mastercard karte kreditkarte carte tarjeta",
 )
 # Words that stand in greetings and mailboxes without being anyone's name.
-ROLE_WORDS = "admin colleagues contact customer everyone friends help info madam mail office sales sir support team world"
+ROLE_WORDS = """admin colleagues contact customer everyone friends help info madam mail office sales sir support team
+    world"""
 
 _NO_CUE, _TITLE = 0, 1
 _NEVER_A_NAME = len(CUE_WORDS) + 1
@@ -114,7 +115,7 @@ def _nodes(terms: Terms, texts: list[str], certain: list[list[Span]]) -> tuple[n
     initials, finals = (terms.points[places].view("U1") for places in (terms.starts, terms.ends - 1))
     is_number = np.strings.isdecimal(initials) & np.strings.isdecimal(finals)
     labels = _term_labels(terms, certain)
-    telling = [[_telling_part(text, span) for span in spans if span.kind != "ip"] for text, spans in zip(texts, certain)]
+    telling = [[_telling_part(text, span) for span in own if span.kind != "ip"] for text, own in zip(texts, certain)]
     is_free = (labels == OTHER) & (is_number | np.strings.isupper(initials))
     tokens = np.flatnonzero(is_free | (_term_labels(terms, telling) != OTHER))
     tokens = tokens[_word_classes(terms.hashes[tokens]) == _NO_CUE]
@@ -144,7 +145,8 @@ def _allowed_labels(fixed: np.ndarray, is_number: np.ndarray) -> np.ndarray:
 
 def _continues_run(terms: Terms, tokens: np.ndarray, is_free: np.ndarray, is_number: np.ndarray) -> np.ndarray:
     """Whether each node belongs with the one before, as in "Ann Lee" or "555-0100"."""
-    continues = np.where(is_number, _gap_consists_of(terms, tokens, " -.()/"), _gap_consists_of(terms, tokens, " -'’"))
+    within_number, within_name = _gap_consists_of(terms, tokens, " -.()/"), _gap_consists_of(terms, tokens, " -'’")
+    continues = np.where(is_number, within_number, within_name)
     continues[:1] = False
     continues[1:] &= (np.diff(tokens) == 1) & is_free[1:] & is_free[:-1] & (is_number[1:] == is_number[:-1])
     return continues
@@ -153,7 +155,7 @@ def _continues_run(terms: Terms, tokens: np.ndarray, is_free: np.ndarray, is_num
 def _gap_consists_of(terms: Terms, tokens: np.ndarray, characters: str) -> np.ndarray:
     """Whether only one or two of `characters` separate each token from the one before."""
     first, last, wanted = terms.ends[tokens - 1], terms.starts[tokens] - 1, code_points(characters)
-    return (tokens > 0) & (last - first < 2) & np.isin(terms.points[first], wanted) & np.isin(terms.points[last], wanted)
+    return (tokens > 0) & (last - first < 2) & np.isin(terms.points[np.stack([first, last])], wanted).all(axis=0)
 
 
 def _cues_before(terms: Terms, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ _TREE_COLUMNS = "ids array<long>, " + ", ".join(f"{field.name} array<double>" fo
 
 
 def build_index(vectors: DataFrame, shard_values: int = SHARD_VALUES, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """A stored table with one tree per row, over every usable vector. A repeated id counts once, by its least vector."""
+    """A stored table of one tree per row, over all usable vectors. A repeated id counts once, by its least vector."""
     ship_library(vectors.sparkSession)
 
     def grow(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:

@@ -90,8 +90,7 @@ def find_spans(texts: list[str], model: SkipChainCrf) -> list[list[tuple[str, in
     certain = [pattern_spans(text) for text in texts]
     mentions = Mentions.of(texts, certain)
     inferred = mentions.spans_of(model.labels(mentions.graph))
-    flagged = ([(*span, True) for span in own] + [(*span, False) for span in more] for own, more in zip(certain, inferred))
-    return [sorted(spans, key=lambda span: (LABELS.index(span[0]), span[1])) for spans in flagged]
+    return list(map(_in_order, certain, inferred))
 
 
 @cache
@@ -102,7 +101,7 @@ def default_model() -> SkipChainCrf:
 def fit(annotated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SkipChainCrf:
     """Learn from the seed texts and at most `sample_rows` rows of `text` and `spans`, drawn by a hash of the text."""
     sample = annotated.select("text", "spans").dropna().orderBy(F.xxhash64("text", "spans")).limit(sample_rows)
-    return _fitted((text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample.collect())
+    return _fitted((text, [Span(span.kind, span.start, span.end) for span in own]) for text, own in sample.collect())
 
 
 def parse_annotated(line: str) -> tuple[str, list[Span]]:
@@ -121,6 +120,11 @@ def _fitted(examples: Iterable[tuple[str, list[Span]]]) -> SkipChainCrf:
     return untrained_field().fitted(mentions.graph, mentions.labels_of(spans))
 
 
+def _in_order(certain: list[Span], inferred: list[Span]) -> list[tuple[str, int, int, bool]]:
+    flagged = [(*span, True) for span in certain] + [(*span, False) for span in inferred]
+    return sorted(flagged, key=lambda span: (LABELS.index(span[0]), span[1]))
+
+
 def _with_placeholders(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     pieces, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):

@@ -60,7 +60,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_NEIGHBOURS_SQL = f"""
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding]))
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding]))
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM (SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector) AS score
       FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % {QUERY_ID_STEP} = 0)
@@ -94,7 +95,8 @@ placed AS (
 earliest AS (SELECT passage, min(doc_id) AS first_id FROM placed GROUP BY passage),
 judged AS (
     SELECT doc_id, place, word,
-           bool_or(coalesce(first_id < doc_id, false)) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+           bool_or(coalesce(first_id < doc_id, false))
+               OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
     FROM placed LEFT JOIN earliest USING (passage))
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
@@ -168,7 +170,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document leaks benchmark items, how many, and the best-matching one with its figures."""
-    report = decontamination.contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    report = decontamination.contamination_report(docs, benchmark)
     best = F.get("leaks", F.array_position("leaks.score", F.array_max("leaks.score")).cast("int") - 1)
     counted = report.withColumns({"n_items": F.size("leaks").cast("long"), "best": best})
     return counted.select("doc_id", "contaminated", "n_items", "best.*")
@@ -179,7 +182,8 @@ def _count_of(kind: str, spans: Column) -> Column:
 
 
 def _spelled(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def _covered_by(spans: str) -> Column:

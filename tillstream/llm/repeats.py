@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import ragged
-from tillstream.llm.joins import ROW_COUNT, join_spread
 from tillstream.llm.runtime import CHUNK_BYTES, stored, utf8
+from tillstream.operators.skew import ROW_COUNT, join_spread
 
 TEXT_KEY = ["text_id", "text_hash"]
 

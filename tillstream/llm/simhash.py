@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from tillstream.errors import ConfigurationError
 from tillstream.functions import ColumnOrName
 from tillstream.llm import ragged
-from tillstream.llm.joins import ROW_COUNT, join_spread
 from tillstream.llm.runtime import map_texts, ship_library, stored
 from tillstream.operators.components import connected_components
-from tillstream.operators.skew import first_per_key
+from tillstream.operators.skew import ROW_COUNT, first_per_key, join_spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

@@ -27,9 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillstream.errors import ConfigurationError
 from tillstream.llm import ragged, repeats, winnowing
 from tillstream.llm.hashing import span_hashes
-from tillstream.llm.joins import ROW_COUNT, join_spread
 from tillstream.llm.repeats import TEXT_KEY
 from tillstream.llm.runtime import ship_library, stored
+from tillstream.operators.skew import ROW_COUNT, join_spread
 
 MIN_WORDS = 50
 
@@ -43,7 +43,7 @@ _STRETCH = pa.schema(
 _MATCH = pa.schema([*_KEY_FIELDS, ("start", pa.int32()), ("end", pa.int32())])
 _SEED = pa.schema([*_MATCH, ("words", pa.binary()), ("before", pa.binary()), ("after", pa.binary())])
 _COUNTED_SEED = pa.schema([*_SEED, ("group_size", pa.int64())])
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("removed", repeats.SPANS), ("text", pa.binary())])
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "removed": repeats.SPANS, "text": pa.binary()})
 
 
 class _Seed(NamedTuple):
@@ -151,7 +151,8 @@ def _windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
     def windows() -> Iterator[_Seed]:
         for seed in map(_Seed._make, repeats.tuples_of(batches)):
-            words, origin = b" ".join([seed.before, seed.words, seed.after]).split(), seed.start - len(seed.before.split())
+            words = b" ".join([seed.before, seed.words, seed.after]).split()
+            origin = seed.start - len(seed.before.split())
             for at in range(len(words) - min_words + 1):
                 digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + min_words]))
                 yield _Seed(seed.text_id, seed.text_hash, origin + at, origin + at + min_words, digest, b"", b"")

@@ -28,9 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillstream.errors import ConfigurationError
 from tillstream.llm import ragged, repeats, winnowing
 from tillstream.llm.collection_bwt import CollectionBwt, RowFiles
-from tillstream.llm.joins import ROW_COUNT, join_spread
 from tillstream.llm.repeats import TEXT_KEY
 from tillstream.llm.runtime import ship_library, stored
+from tillstream.operators.skew import ROW_COUNT, join_spread
 from tillstream.sources import files
 from tillstream.sources.workspace import scratch_folder
 
@@ -50,7 +50,7 @@ _STRETCH = pa.schema(
     [(name, pa.int64()) for name in (*TEXT_KEY, "copies", *_PIECE_KEY)] + [(name, pa.int32()) for name in _PLACE]
 )
 _PIECE_SPANS = pa.schema([*((name, pa.int64()) for name in (*_PIECE_KEY, ROW_COUNT)), ("spans", repeats.SPANS)])
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", repeats.SPANS), ("kept", pa.binary())])
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": repeats.SPANS, "kept": pa.binary()})
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, group_limit: int = GROUP_LIMIT) -> DataFrame:
@@ -150,7 +150,8 @@ class _Search:
         owners, starts = ragged.owners(counts)[repeating], ragged.ranges(0, counts)[repeating].astype(np.int32)
         # The strings of a piece all overlap in its anchor, so those that repeat cover one span.
         firsts, sizes = ragged.runs(owners)
-        spans = pa.StructArray.from_arrays([starts[firsts], starts[firsts + sizes - 1] + self.min_bytes], ["start", "end"])
+        ends = starts[firsts + sizes - 1] + self.min_bytes
+        spans = pa.StructArray.from_arrays([starts[firsts], ends], ["start", "end"])
         span_lists = pa.ListArray.from_arrays(np.arange(len(spans) + 1), spans)
         return pa.record_batch([*np.array(identities)[:, owners[firsts]], span_lists], _PIECE_SPANS)
 
@@ -158,7 +159,9 @@ class _Search:
 def _distinct_pieces(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """Each different piece once, with its `content`, which is cut from only one of the texts that have it."""
     counted = stretches.groupBy(_PIECE_KEY).agg(
-        F.min(F.struct(*TEXT_KEY, *_PLACE)).alias("first"), F.sum("copies").alias("copies"), F.count("*").alias(ROW_COUNT)
+        F.min(F.struct(*TEXT_KEY, *_PLACE)).alias("first"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias(ROW_COUNT),
     )
     wanted = repeats.gathered_by_text(counted.select("first.*", *_PIECE_KEY, "copies", ROW_COUNT), "pieces")
     return (

@@ -49,6 +49,9 @@ _PLACE = ["start", "length", "anchor_start"]
 _STRETCH = pa.schema(
     [(name, pa.int64()) for name in (*TEXT_KEY, "copies", *_PIECE_KEY)] + [(name, pa.int32()) for name in _PLACE]
 )
+_PIECE = pa.schema(
+    [(name, pa.int64()) for name in ("anchor_start", *_PIECE_KEY, "copies", ROW_COUNT)] + [("content", pa.binary())]
+)
 _PIECE_SPANS = pa.schema([*((name, pa.int64()) for name in (*_PIECE_KEY, ROW_COUNT)), ("spans", repeats.SPANS)])
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": repeats.SPANS, "kept": pa.binary()})
 
@@ -59,7 +62,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, group_lim
     Returns per row `doc_id`, `n_bytes`, the maximal `removed` spans (ends exclusive), and the `kept` bytes, which
     may end within a character. Strings are judged on the input, may overlap, and never cross texts. Null and
     empty texts have no bytes, and long ones are compared whole. Ids play no part: repeated rows repeat each
-    other, and a row without an id is like any other. No documents give no rows.
+    other, and a row without an id is like any other. Bytes that are not UTF-8 become U+FFFD first. No documents
+    give no rows.
     """
     if min_bytes < 1:
         raise ConfigurationError("a repeat must have at least one byte")
@@ -164,12 +168,14 @@ def _distinct_pieces(texts: DataFrame, stretches: DataFrame) -> DataFrame:
         F.count("*").alias(ROW_COUNT),
     )
     wanted = repeats.gathered_by_text(counted.select("first.*", *_PIECE_KEY, "copies", ROW_COUNT), "pieces")
-    return (
-        texts.join(wanted, TEXT_KEY)
-        .select("content", F.inline("pieces"))
-        .withColumn("content", F.substring("content", F.col("start") + 1, F.col("length")))
-        .drop("start", "length")
-    )
+    return texts.join(wanted, TEXT_KEY).select("content", "pieces").mapInArrow(_cut_pieces, from_arrow_schema(_PIECE))
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's own `substring` would copy a whole text for each of its pieces."""
+    texts = repeats.tuples_of(repeats.text_chunks(batches))
+    pieces = ((*rest, content[start : start + length]) for content, own in texts for start, length, *rest in own)
+    return repeats.batches_of(pieces, _PIECE)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

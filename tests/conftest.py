@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # The jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("tillstream tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")

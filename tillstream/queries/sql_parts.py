@@ -2,9 +2,10 @@
 
 CONTENT = "event_ts, store_id, sku, qty, price, channel"
 
+# NaN is told by its text, because DuckDB folds `isnan` away if a Parquet file's least and greatest values are numbers.
 IS_VALID = """coalesce(
     event_id IS NOT NULL AND event_ts IS NOT NULL AND store_id IS NOT NULL AND sku IS NOT NULL
-    AND qty > 0 AND price > 0 AND NOT isnan(price) AND channel IN ('web', 'mobile', 'store'), false)"""
+    AND qty > 0 AND price > 0 AND price::VARCHAR NOT LIKE '%nan' AND channel IN ('web', 'mobile', 'store'), false)"""
 
 VALID_BRONZE = f"(SELECT * FROM bronze_events WHERE {IS_VALID})"
 

@@ -6,14 +6,14 @@ threshold are kept. No group is expanded into pairs, and yet no repeat is missed
 document lacks contains a word at which the extension stopped. That word and the match so far form a longer
 seed, on which the other holders of the window meet again.
 
-A small group is settled within one task. A crowded one takes its first step as a salted join. Seeds that are still
-crowded after that grow to whole windows at once, so a second such join settles them.
+The first step is a salted join. After it, a small group is settled within one task, and a crowded one goes on by
+joins. Seeds that are still crowded after a few of those grow to whole windows at once, which one more join settles.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby, takewhile
+from itertools import chain, groupby, starmap, takewhile
 from operator import attrgetter, eq
 from typing import NamedTuple
 
@@ -36,20 +36,23 @@ MIN_WORDS = 50
 # The most seeds of one group that a single task takes.
 GROUP_LIMIT = 512
 
+# Crowded seeds become whole windows after so many joins.
+MAX_JOINED_STEPS = 3
+
 _KEY_FIELDS = [(name, pa.int64()) for name in TEXT_KEY]
 _STRETCH = pa.schema(
     [*_KEY_FIELDS, ("start", pa.int32()), ("length", pa.int32()), ("anchor_start", pa.int32()), ("anchor", pa.int64())]
 )
 _MATCH = pa.schema([*_KEY_FIELDS, ("start", pa.int32()), ("end", pa.int32())])
-_SEED = pa.schema([*_MATCH, ("words", pa.binary()), ("before", pa.binary()), ("after", pa.binary())])
-_COUNTED_SEED = pa.schema([*_SEED, ("group_size", pa.int64())])
+_SEED = pa.schema([*_MATCH, *((name, pa.binary()) for name in ("words", "before", "after")), ("echo", pa.int32())])
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "removed": repeats.SPANS, "text": pa.binary()})
 
 
 class _Seed(NamedTuple):
     """The `words` from `start` to `end` of a text, and the context within which they may be extended.
 
-    A finished match is a seed without words.
+    In periodic text the same seed recurs back to back; it is kept once, and its last recurrence lies `echo` words
+    further on. A finished match is a seed without words.
     """
 
     text_id: int
@@ -59,6 +62,7 @@ class _Seed(NamedTuple):
     words: bytes | None = None
     before: bytes | None = None
     after: bytes | None = None
+    echo: int = 0
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, group_limit: int = GROUP_LIMIT) -> DataFrame:
@@ -76,29 +80,32 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, group_
     compared = texts.where(F.col("doc_id").isNotNull()).drop("doc_id")
     stretches = stored(compared.mapInArrow(partial(_winnow, min_words), from_arrow_schema(_STRETCH)), "stretches")
     shared = repeats.with_shared_anchor(stretches, _spans_documents())
-    wanted = shared.select(*TEXT_KEY, "start", "length", "anchor_start", "group_size")
+    wanted = shared.select(*TEXT_KEY, "start", "length", "anchor_start")
     with_content = compared.join(repeats.gathered_by_text(wanted, "stretches"), TEXT_KEY)
-    seeds = stored(with_content.mapInArrow(partial(_cut_seeds, min_words), from_arrow_schema(_COUNTED_SEED)), "seeds")
+    seeds = stored(with_content.mapInArrow(partial(_cut_seeds, min_words), from_arrow_schema(_SEED)), "seeds")
     matches = repeats.gathered_by_text(_matches(seeds, min_words, group_limit), "matches")
     cleaned = texts.join(matches, TEXT_KEY, "left").drop(*TEXT_KEY).mapInArrow(_remove, from_arrow_schema(_RESULT))
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
 def _matches(seeds: DataFrame, min_words: int, group_limit: int) -> DataFrame:
-    """The spans that repeat an earlier text, from stored seeds that know their `group_size`."""
+    """The spans that repeat an earlier text, from stored seeds."""
     schema, is_crowded = from_arrow_schema(_SEED), F.col("group_size") > group_limit
-    found, in_small_groups = [], seeds.where(~is_crowded).select(_SEED.names)
-    if not seeds.where(is_crowded).isEmpty():
-        extended = _extended_by_join(seeds.where(is_crowded), min_words)
+    found, in_small_groups = [], []
+    for step in range(MAX_JOINED_STEPS):
+        extended = _extended_by_join(seeds, min_words)
         found.append(extended.where(F.col("words").isNull()))
         longer = extended.where(F.col("words").isNotNull()).withColumn("anchor", F.xxhash64("words"))
         longer = stored(repeats.with_shared_anchor(longer, _spans_documents()), "longer-seeds")
-        in_small_groups = in_small_groups.union(longer.where(~is_crowded).select(_SEED.names))
-        if not longer.where(is_crowded).isEmpty():
-            windows = longer.where(is_crowded).select(_SEED.names).mapInArrow(partial(_windows, min_words), schema)
-            found.append(_extended_by_join(stored(windows, "window-seeds"), min_words))
-    grouped = in_small_groups.repartition("words").sortWithinPartitions("words")
-    found.append(stored(grouped.mapInArrow(partial(_settle_groups, min_words), schema), "matches"))
+        in_small_groups.append(longer.where(~is_crowded).select(*_SEED.names, F.lit(step).alias("step")))
+        seeds = longer.where(is_crowded).select(_SEED.names)
+        if seeds.isEmpty():
+            break
+    else:
+        windows = stored(seeds.mapInArrow(partial(_windows, min_words), schema), "window-seeds")
+        found.append(_extended_by_join(windows, min_words))
+    grouped = reduce(DataFrame.union, in_small_groups).repartition("words", "step").sortWithinPartitions("words")
+    found.append(stored(grouped.drop("step").mapInArrow(partial(_settle_groups, min_words), schema), "matches"))
     return reduce(DataFrame.union, found).select(_MATCH.names)
 
 
@@ -111,6 +118,11 @@ def _extended_by_join(seeds: DataFrame, min_words: int) -> DataFrame:
     return stored(paired.mapInArrow(partial(_extend_pairs, min_words), from_arrow_schema(_SEED)), "extended-seeds")
 
 
+def _windows_per_seed(seeds: DataFrame, min_words: int) -> float:
+    before, after = (F.regexp_count(F.col(side).cast("string"), F.lit("[^ ]+")) for side in ("before", "after"))
+    return seeds.agg(F.avg(before + F.col("end") - F.col("start") + after)).first()[0] - min_words + 1
+
+
 def _spans_documents() -> Column:
     return F.min("text_id") < F.max("text_id")
 
@@ -132,14 +144,25 @@ def _winnow(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _cut_seeds(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def seeds() -> Iterator[tuple]:
-        for *key, content, stretches in repeats.tuples_of(repeats.text_chunks(batches)):
-            words = content.split()
-            for first, length, start, group_size in stretches:
-                end = start + _anchor_words(min_words)
-                yield *key, start, end, *_spelled(words, first, start, end, first + length), group_size
+    def seeds_of(text_id: int, text_hash: int, content: bytes, stretches: list[tuple]) -> list[_Seed]:
+        words, seeds = content.split(), []
+        for first, length, start in sorted(stretches):
+            end = start + _anchor_words(min_words)
+            seed = _Seed(text_id, text_hash, start, end, *_spelled(words, first, start, end, first + length))
+            if seeds and _echoes(seeds[-1], seed, min_words):
+                seeds[-1] = seeds[-1]._replace(echo=start - seeds[-1].start)
+            else:
+                seeds.append(seed)
+        return seeds
+
+    texts = repeats.tuples_of(repeats.text_chunks(batches))
+    return repeats.batches_of(chain.from_iterable(starmap(seeds_of, texts)), _SEED)
+
 
-    return repeats.batches_of(seeds(), _COUNTED_SEED)
+def _echoes(earlier: _Seed, seed: _Seed, min_words: int) -> bool:
+    """Whether two seeds have the same matches, so close together that those form one span."""
+    is_same = (earlier.words, earlier.before, earlier.after) == (seed.words, seed.before, seed.after)
+    return is_same and seed.start - earlier.start - earlier.echo <= min_words
 
 
 def _spelled(words: list[bytes], first: int, start: int, end: int, stop: int) -> tuple[bytes, bytes, bytes]:
@@ -155,7 +178,7 @@ def _windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             origin = seed.start - len(seed.before.split())
             for at in range(len(words) - min_words + 1):
                 digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + min_words]))
-                yield _Seed(seed.text_id, seed.text_hash, origin + at, origin + at + min_words, digest, b"", b"")
+                yield seed._replace(start=origin + at, end=origin + at + min_words, words=digest, before=b"", after=b"")
 
     return repeats.batches_of(windows(), _SEED)
 
@@ -189,7 +212,7 @@ def _extend(seed: _Seed, other_id: int, other_before: bytes, other_after: bytes,
     left = len(before) if seed.before == other_before else _agreeing(reversed(before), reversed(other_before.split()))
     right = len(after) if seed.after == other_after else _agreeing(after, other_after.split())
     if seed.text_id > other_id and left + seed.end - seed.start + right >= min_words:
-        yield _Seed(seed.text_id, seed.text_hash, seed.start - left, seed.end + right)
+        yield _Seed(seed.text_id, seed.text_hash, seed.start - left, seed.end + right + seed.echo)
     if left == len(before) and right == len(after):
         return
 
@@ -198,12 +221,12 @@ def _extend(seed: _Seed, other_id: int, other_before: bytes, other_after: bytes,
     if left < len(before):
         differing = start - left - 1
         parts = _spelled(words, 0, differing, end, differing + min_words)
-        yield _Seed(seed.text_id, seed.text_hash, seed.start - left - 1, seed.end, *parts)
+        yield _Seed(seed.text_id, seed.text_hash, seed.start - left - 1, seed.end, *parts, seed.echo)
     differing = end + right
     first = max(start - left, differing + 1 - min_words)
     if first + min_words <= len(words):
         parts = _spelled(words, first, start, differing + 1, len(words))
-        yield _Seed(seed.text_id, seed.text_hash, seed.start, seed.end + right + 1, *parts)
+        yield _Seed(seed.text_id, seed.text_hash, seed.start, seed.end + right + 1, *parts, seed.echo)
 
 
 def _agreeing(these: Iterable[bytes], those: Iterable[bytes]) -> int:

@@ -117,19 +117,23 @@ def _extensions(symbols: np.ndarray, shared: np.ndarray, rows: np.ndarray) -> tu
     by_symbol = np.argsort(symbols, kind="stable")
     is_extended = np.zeros(len(symbols), bool)
     is_extended[rows] = True
-    ranks = np.flatnonzero(is_extended.take(by_symbol))
-    own = by_symbol[ranks]
-    above = _shared_once_extended(symbols, shared, by_symbol.take(ranks - 1, mode="clip"), own)
-    below = _shared_once_extended(symbols, shared, own, by_symbol.take(ranks + 1, mode="clip"))
-    return np.searchsorted(rows, own), ranks, above, below
+    ranks = np.flatnonzero(is_extended.take(by_symbol, mode="clip"))
+    order = np.argsort(symbols[rows], kind="stable")
+    # From the last row up, and for each the pair below before the pair above.
+    upper_ranks = np.empty((len(rows), 2), np.int64)
+    upper_ranks[~order] = ranks[:, None] - [0, 1]
+    pairs = (by_symbol.take(upper_ranks.ravel() + step, mode="clip") for step in (0, 1))
+    below, above = _shared_once_extended(symbols, shared, *pairs).reshape(-1, 2).take(~order, axis=0).T
+    return order, ranks, above, below
 
 
 def _shared_once_extended(symbols: np.ndarray, shared: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Nothing if two rows have different symbols; else that symbol and the least prefix shared between the rows."""
+    """Nothing if two rows have different symbols; else that symbol and the least prefix shared between the rows.
+
+    The pairs should descend. The gaps between their ranges are then empty, and cost `reduceat` nothing.
+    """
     pairs = np.flatnonzero((upper < lower) & (symbols[upper] == symbols[lower]))
-    # In descending order, the gaps between the ranges are empty and cost `reduceat` nothing.
-    pairs = pairs[np.argsort(-upper[pairs])]
-    bounds = np.ravel([upper[pairs] + 1, lower[pairs] + 1], "F")
+    bounds = np.column_stack([upper[pairs], lower[pairs]]).ravel() + 1
     lengths = np.zeros(len(upper), shared.dtype)
     lengths[pairs] = np.minimum.reduceat(np.append(shared, shared[:1]), bounds)[::2] + 1
     return lengths

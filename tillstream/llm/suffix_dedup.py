@@ -7,16 +7,17 @@ have to pass through one task, so the corpus is first cut into many short, indep
 
 1. Texts are cut into overlapping pieces, the stretches of `winnowing`. All occurrences of a string lie in pieces
    with the same anchor, and a piece whose anchor occurs nowhere else cannot hold a repeat.
-2. Equal pieces enter a collection once, with their number of copies.
+2. Equal pieces enter a collection once, with their number of copies. A piece shares every suffix with its copy,
+   so an anchor all of whose pieces have copies leaves nothing to sort.
 3. If too many different pieces share an anchor, they are cut again around longer anchors. At the latest, an anchor
    is the whole string, and its pieces are all equal.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby, product
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,13 @@ from tillstream.sources.workspace import scratch_folder
 
 MIN_BYTES = 200
 
-# The most different pieces of one anchor that a collection takes, and the size at which a collection is closed.
-GROUP_LIMIT = 2048
-COLLECTION_PIECES = 1024
-
 # UTF-8 never uses these bytes, so three of them can stand for an anchor.
 _CODE_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])
-_CODE_LENGTH = math.ceil(math.log(COLLECTION_PIECES, len(_CODE_BYTES)))
+_CODE_LENGTH = 3
+
+# The most different pieces of one anchor that a collection takes, and the size at which a collection is closed.
+GROUP_LIMIT = 2048
+COLLECTION_PIECES = len(_CODE_BYTES) ** _CODE_LENGTH
 
 _PIECE_KEY = ["anchor", "piece_hash"]
 _PLACE = ["start", "length", "anchor_start"]
@@ -73,6 +74,18 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, group_lim
     return texts.join(spans, TEXT_KEY, "left").drop(*TEXT_KEY).mapInArrow(_remove, from_arrow_schema(_RESULT))
 
 
+class _Piece(NamedTuple):
+    anchor: int
+    piece_hash: int
+    n_rows: int
+    copies: int
+    anchor_start: int
+    content: bytes
+
+    def repeating(self, start: int, end: int) -> tuple:
+        return self.anchor, self.piece_hash, self.n_rows, [(start, end)]
+
+
 @dataclass(frozen=True)
 class _Search:
     min_bytes: int
@@ -126,18 +139,25 @@ class _Search:
 
     def _search_collections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with RowFiles.under(self.work_uri) as row_files:
-            collection: list[tuple] = []
-            for _, group in groupby(repeats.tuples_of(batches), itemgetter(0)):
-                if len(collection) >= COLLECTION_PIECES:
-                    yield self._search_collection(collection, row_files)
-                    collection = []
-                collection += group
-            if collection:
-                yield self._search_collection(collection, row_files)
-
-    def _search_collection(self, pieces: list[tuple], row_files: RowFiles) -> pa.RecordBatch:
+            yield from repeats.batches_of(self._spans_by_group(repeats.tuples_of(batches), row_files), _PIECE_SPANS)
+
+    def _spans_by_group(self, rows: Iterator[tuple], row_files: RowFiles) -> Iterator[tuple]:
+        collection: list[_Piece] = []
+        for _, members in groupby(map(_Piece._make, rows), attrgetter("anchor")):
+            group = list(members)
+            if all(piece.copies > 1 for piece in group):
+                yield from (piece.repeating(0, len(piece.content)) for piece in group)
+                continue
+            collection += group
+            if len(collection) >= COLLECTION_PIECES:
+                yield from self._search_collection(collection, row_files)
+                collection = []
+        if collection:
+            yield from self._search_collection(collection, row_files)
+
+    def _search_collection(self, pieces: list[_Piece], row_files: RowFiles) -> Iterator[tuple]:
         """Every string of a piece contains its anchor, so a short code in the anchor's place saves as many passes."""
-        *identities, copies, anchor_starts, contents = zip(*pieces)
+        *_, copies, anchor_starts, contents = zip(*pieces)
         unused_codes, codes, strings = map(bytes, product(_CODE_BYTES, repeat=_CODE_LENGTH)), {}, []
         for start, content in zip(anchor_starts, contents):
             anchor = content[start : start + self.anchor_bytes]
@@ -148,13 +168,12 @@ class _Search:
         needed = self.min_bytes - self.anchor_bytes + _CODE_LENGTH
         longest, counts = CollectionBwt.build(strings, needed, row_files).longest_repeats(needed)
         repeating = np.flatnonzero((longest >= needed) | np.repeat(np.array(copies) > 1, counts))
-        owners, starts = ragged.owners(counts)[repeating], ragged.ranges(0, counts)[repeating].astype(np.int32)
+        owners, starts = ragged.owners(counts)[repeating], ragged.ranges(0, counts)[repeating]
         # The strings of a piece all overlap in its anchor, so those that repeat cover one span.
         firsts, sizes = ragged.runs(owners)
         ends = starts[firsts + sizes - 1] + self.min_bytes
-        spans = pa.StructArray.from_arrays([starts[firsts], ends], ["start", "end"])
-        span_lists = pa.ListArray.from_arrays(np.arange(len(spans) + 1), spans)
-        return pa.record_batch([*np.array(identities)[:, owners[firsts]], span_lists], _PIECE_SPANS)
+        for owner, start, end in zip(owners[firsts].tolist(), starts[firsts].tolist(), ends.tolist()):
+            yield pieces[owner].repeating(start, end)
 
 
 def _distinct_pieces(texts: DataFrame, stretches: DataFrame) -> DataFrame:

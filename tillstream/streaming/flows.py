@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.errors import UnsafeTargetError
 from tillstream.lake import Lake
@@ -158,6 +157,7 @@ class RunningFlows:
                 yield from query.new_batches()
                 if has_ended:
                     running.remove(query)
+                if has_ended and not self._trigger:
                     query.finish()
 
     def catch_up(self) -> list[BatchProgress]:

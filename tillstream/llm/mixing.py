@@ -56,15 +56,15 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
-    """Per row: the row itself as the struct `doc`, its `size`, `source_size`, its source's `target`, and `copies`.
+def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None, carried: Sequence[str] = ("*",)) -> DataFrame:
+    """Per row: its `carried` columns as the struct `doc`, `size`, `source_size`, its source's `target`, and `copies`.
 
     Sizes are words unless `size` says otherwise. The null source is a source like any other. Null and empty
     texts, and sources without a positive weight, get no copies. Repeated rows and rows without an id are drawn
     like all others, ties being ordered by id and text, so reruns agree. No documents give no rows.
     """
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carried).alias("doc"),
         F.struct("source").alias("group"),
         (word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))).alias("size"),
         F.pmod(F.xxhash64("doc_id", F.lit(recipe.seed)), F.lit(LANES)).alias("lane"),

@@ -139,7 +139,7 @@ FROM documents LEFT JOIN edged USING (doc_id) GROUP BY doc_id"""
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, beside its source's size and target."""
-    plan = mixing.plan_mix(read(spark, data_dir, "documents"), training_recipe())
+    plan = mixing.plan_mix(read(spark, data_dir, "documents"), training_recipe(), carried=["doc_id", "source"])
     taken = F.col("size") * F.col("copies")
     return plan.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", "doc.source")
 

@@ -75,6 +75,12 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     assert decoded(spark, texts) == [ALL_NULL | {"event_id": number, "sku": "1.50"} for number in numbers]
 
 
+def test_numbers_nested_in_a_text_field_keep_their_spelling(spark):
+    nested = ['{"a":1.50,"b":[1e2,-0,"2.50"],"3":null}', "[1E+999,123456789012345678901.5]", "{}"]
+    texts = [f'{{"event_id": {value}, "sku": "[1.50, \\"2\\"]"}}' for value in nested]
+    assert decoded(spark, texts) == [ALL_NULL | {"event_id": value, "sku": '[1.50, "2"]'} for value in nested]
+
+
 def test_a_list_of_strings_with_another_value_in_it_is_null(spark):
     lists = [[1, {"a": 2}], ["a", True], ["a", ["b"]], ["1", '{"a": 2}', "", ' "'], ["a", None], []]
     rows = decoded(spark, [event_json(tags=tags) for tags in lists], schemas.EXTENDED_EVENT)

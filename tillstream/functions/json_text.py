@@ -16,8 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = f"_end_{secrets.token_hex(12)}"
 _END_FIELD = StructField(_END_MARK, StringType())
 
-# What Spark makes of a number that it reads as text by way of a double; and the next number outside all strings.
-_RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z'
+# Text that Spark may have made of numbers by way of doubles; and the next number outside all strings.
+_MAYBE_RESPELLED = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z|\A[\[{]'
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -50,15 +50,16 @@ def strict_field(text: Column, parsed: Column, field: StructField) -> Column:
     """One field of what `parse_object` made of `text`, where Spark alone is too lenient.
 
     A number beyond the range of doubles is null, and so is a list of strings with any other value but null in it.
-    A number in a text field keeps its own spelling. The text is read again only for rows that may need it.
+    Numbers in a text field keep their spelling at any depth. The text is read again only for rows that may need it.
     """
     value = parsed[field.name]
     if field.dataType == DoubleType():
         return F.when(F.abs(value) < math.inf, value)
     if field.dataType == StringType():
-        numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-        spelled = F.from_json(numbers_quoted, StructType([field]))[field.name]
-        return F.when(value.rlike(_RESPELLED_NUMBER), spelled).otherwise(value)
+        numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_END_MARK}$2"')
+        quoted_value = F.from_json(numbers_quoted, StructType([field]))[field.name]
+        spelled = F.regexp_replace(quoted_value, f'"?{_END_MARK}([^"]*)"?', "$1")
+        return F.when(value.rlike(_MAYBE_RESPELLED), spelled).otherwise(value)
     if field.dataType == ArrayType(StringType()):
         marked_name = f" {field.name}"
         items = F.from_json(_marked(text), StructType([StructField(marked_name, field.dataType)]))[marked_name]

@@ -55,7 +55,9 @@ def test_decoding_and_validation_need_no_shuffle(spark, sample_dir, query):
         serving.saved_sql_health_report,
     ],
 )
-def test_newest_rows_are_found_without_sorting_the_table(spark, sample_dir, query):
+def test_newest_rows_are_found_without_sorting_the_table(spark, sample_dir, query, monkeypatch):
+    # The dashboard's snapshot would hide the plan that fills it.
+    monkeypatch.setattr("tillstream.plans.dashboard.materialize", lambda rows: rows)
     plan = physical_plan(query(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 

@@ -50,6 +50,14 @@ def test_the_dashboard_opens_only_the_dates_that_it_shows(lake, caplog):
     assert caplog.messages == [f"query={name} outcome=ok rows={rows}" for name, rows in sizes.items()]
 
 
+def test_showing_a_dataset_does_not_read_the_table_again(lake):
+    store_metrics(lake, [metrics_row(at(minute)) for minute in (2, 0, 1)])
+    trend = Dashboard(lake, clock=lambda _: at(3)).trend()
+    for file in Path(lake.gold(METRICS)).rglob("*.parquet"):
+        file.write_text("made-up damage")
+    assert values(trend, "window_start") == [at(0), at(1), at(2)]
+
+
 def test_by_default_freshness_is_measured_against_the_wall_clock(lake):
     store_metrics(lake, [metrics_row(latest_event_ts_seen=at())])
     (gap,) = values(Dashboard(lake).headline(), "freshness_gap_sec")

@@ -13,6 +13,7 @@ from tillstream.operators import serving
 from tillstream.operators.gold import METRICS
 from tillstream.sources.tables import read_dates, require_path
 from tillstream.sources.window_tables import newest_date
+from tillstream.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ def last_write(lake: Lake) -> datetime:
 class Dashboard:
     """Reads the health table afresh for each dataset, and logs the dataset's name, outcome and rows.
 
-    Of a table that is partitioned by date, only the dates that a dataset needs are listed and read.
+    Of a table that is partitioned by date, only the dates that a dataset needs are listed and read. They are read
+    once: a dataset is a snapshot, so the rows that are logged are the rows that are shown.
     """
 
     def __init__(self, lake: Lake, clock: Clock = wall_clock):
@@ -63,7 +65,7 @@ class Dashboard:
     def _load(self, name: str, build: Callable[[datetime], DataFrame]) -> DataFrame:
         try:
             require_path(self._lake.spark, self._path, "The health table")
-            dataset = build(self._clock(self._lake))
+            dataset = materialize(build(self._clock(self._lake)))
             rows = dataset.count()
         except Exception as error:
             logger.error("query=%s outcome=failed error=%s", name, error)

@@ -34,6 +34,25 @@ def test_on_a_page_without_landmarks_doubtful_blocks_follow_their_neighbours(blo
     assert extract(paragraphs(*blocks)) == "\n".join(kept)
 
 
+def test_doubtful_blocks_follow_the_neighbour_that_shares_their_element():
+    story, teaser = paragraphs("By a witness", LONG, "It is over."), paragraphs(MEDIUM, LINKS)
+    page = f"<body>{LINKS}<p>Log in<div>{story}</div><div>{teaser}</div></body>"
+    assert extract(page) == f"By a witness\n{LONG}\nIt is over."
+
+
+@pytest.mark.parametrize(
+    "heading, kept", [("Flood closes the road", "Flood closes the road\nIt fell."), ("Valley News", ""), ("Other", "")]
+)
+def test_a_heading_that_makes_up_most_of_the_title_anchors_a_short_article(heading, kept):
+    page = f"<title>Flood closes the road | Valley News</title>{LINKS}<div><h1>{heading}</h1><p>It fell.</div><p>Top"
+    assert extract(page) == kept
+
+
+def test_sentences_in_a_language_without_known_stop_words_are_no_tag_cloud():
+    finnish = "Joki nousi yöllä, ja aamuun mennessä vesi oli peittänyt myllylle johtavan tien kokonaan."
+    assert extract(paragraphs(LONG, finnish, LONG, KEYWORDS)) == f"{LONG}\n{finnish}\n{LONG}"
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

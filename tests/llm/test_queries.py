@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.llm.test_mixing import reshared
 from tests.llm.test_personal_data import plain_matches
 from tests.llm.test_simhash import classes_by_all_pairs, slow_fingerprint
-from tillstream.llm import queries
+from tillstream.llm import html_text, queries
 from tillstream.llm.runtime import stored
 from tillstream.llm.token_counts import tokenizer_path
 
@@ -110,6 +110,17 @@ def test_page_texts_are_the_blocks_of_each_article(spark, sample_dir):
     assert not pages
 
 
+def test_the_block_rules_alone_find_the_articles_once_all_landmarks_are_erased(sample_dir):
+    characters = Counter()
+    for page in filter(None, column_by_id(sample_dir, "pages", "html").values()):
+        bare = re.sub(r"<(/?)(?:article|main|nav|aside|header|footer|div)\b[^>]*>", r"<\1div>", page)
+        wanted, found = (set(html_text.extract(markup).splitlines()) for markup in (page, bare))
+        assert found or not wanted
+        for name, blocks in {"wanted": wanted, "found": found, "both": wanted & found}.items():
+            characters[name] += sum(map(len, blocks))
+    assert characters["both"] > 0.97 * max(characters["wanted"], characters["found"])
+
+
 def test_personal_data_holds_all_plain_matches_and_adds_nothing_to_clean_documents(spark, sample_dir, texts):
     rows = queries.personal_data_spans(spark, sample_dir).collect()
     assert len(rows) == len(texts)

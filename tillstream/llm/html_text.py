@@ -5,15 +5,17 @@ block alone, by its length, its share of stop words and its share of link text.
 remain in doubt the label of their nearest decided neighbours.
 
 What a page says about itself counts as evidence. Blocks in a part that is marked as a menu, advert or the like
-are bad. The edges of a marked article are good neighbours, where the edges of a bare page are bad ones.
+are bad, and a heading that repeats the page's title is good. The edges of a marked article are good neighbours,
+where the edges of a bare page are bad ones.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column
 
@@ -48,6 +50,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _WORD = re.compile(r"\w+")
 
+# The marks that end a sentence in the Latin, Chinese, Devanagari and Arabic scripts.
+_SENTENCE_ENDS = tuple(".!?。！？।؟")
+
 # How plainly a page marks a part as its content.
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
@@ -123,14 +128,20 @@ class _Place:
 
 @dataclass(frozen=True)
 class _Block:
+    """`shared_depth` counts the elements that enclose both this block and the one before it."""
+
     text: str
     link_density: float
     place: _Place
+    shared_depth: int
+    is_headline: bool
 
 
 def _judge_alone(block: _Block, rules: BlockRules) -> Label:
     if block.link_density > rules.max_link_density and not (block.place.is_heading and block.place.marking):
         return Label.BAD
+    if block.is_headline:
+        return Label.GOOD
     if len(block.text) < rules.short_length:
         return Label.UNCLEAR
     words = _WORD.findall(block.text.lower())
@@ -139,15 +150,19 @@ def _judge_alone(block: _Block, rules: BlockRules) -> Label:
         return Label.GOOD
     if stop_density >= rules.low_stop_density:
         return Label.NEAR_GOOD
-    # Within an article, text without stop words is a table, code or another language rather than a tag cloud.
-    return Label.UNCLEAR if block.place.marking else Label.BAD
+    # Without stop words, a sentence or a part of an article is another language, a table or code, not a tag cloud.
+    return Label.UNCLEAR if block.place.marking or block.text.endswith(_SENTENCE_ENDS) else Label.BAD
 
 
 def _judge_by_neighbours(blocks: list[_Block], labels: list[Label], edge: Label) -> list[bool]:
     """Which blocks stay. Doubtful blocks between two like neighbours follow them.
 
-    Between a good and a bad one, the article reaches as far as its last near-good block, or begins at a heading.
+    Between a good and a bad one, a block follows that which is nearer in the tree of elements. Where both are as
+    near, the article reaches as far as its last near-good block, or begins at a heading.
     """
+    inner_seams = [block.shared_depth for block in blocks[1:]]
+    outer_seam = min(inner_seams, default=0)
+    seams = [outer_seam, *inner_seams, outer_seam]
     keeps: list[bool] = []
     for is_decided, members in groupby(labels, lambda label: label in (Label.GOOD, Label.BAD)):
         run = range(len(keeps), len(keeps) + len(list(members)))
@@ -156,17 +171,23 @@ def _judge_by_neighbours(blocks: list[_Block], labels: list[Label], edge: Label)
             continue
         good_before = (labels[run.start - 1] if run.start else edge) is Label.GOOD
         good_after = (labels[run.stop] if run.stop < len(labels) else edge) is Label.GOOD
-        likely = [
-            at
-            for at in run
-            if labels[at] is Label.NEAR_GOOD or blocks[at].place.marking or (good_after and blocks[at].place.is_heading)
-        ]
+        if good_before == good_after:
+            keeps += [good_before] * len(run)
+            continue
+        likely = [at for at in run if labels[at] is Label.NEAR_GOOD or (good_after and blocks[at].place.is_heading)]
         first = run.start if good_before else min(likely, default=run.stop)
         last = run.stop if good_after else max(likely, default=-1)
-        keeps += [(good_before or good_after) and first <= at <= last for at in run]
+        for at, (before, after) in zip(run, _nearness(seams[run.start : run.stop + 1])):
+            follows_good = first <= at <= last if before == after else (before > after) == good_before
+            keeps.append(follows_good or blocks[at].place.marking != _UNMARKED)
     return keeps
 
 
+def _nearness(seams: list[int]) -> Iterator[tuple[int, int]]:
+    """For each block between the seams, the depth that it shares with the neighbours before and after them all."""
+    return zip(accumulate(seams[:-1], min), reversed(list(accumulate(seams[:0:-1], min))))
+
+
 class _BlockReader(HTMLParser):
     """Cuts a page into blocks. An end tag closes all that was left open inside it; a stray one is ignored."""
 
@@ -177,6 +198,9 @@ class _BlockReader(HTMLParser):
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Place]] = []
         self._after_line_break = False
+        self._title = ""
+        self._least_depth = 0
+        self._shared_depth: int | None = None
 
     @classmethod
     def blocks_of(cls, html: str) -> list[_Block]:
@@ -210,21 +234,33 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        place = self._open[-1][1]
-        if not place.is_silent:
-            self._pieces.append((data, place))
-            self._after_line_break &= data.isspace()
+        tag, place = self._open[-1]
+        if tag == "title" and not self._title:
+            self._title = " ".join(data.split())
+        if place.is_silent:
+            return
+        self._pieces.append((data, place))
+        if data.strip():
+            if self._shared_depth is None:
+                self._shared_depth = self._least_depth
+            self._least_depth, self._after_line_break = len(self._open), False
 
     def _close(self, tag: str) -> None:
         remaining = self._open_counts[tag] - 1
         while 0 <= remaining < self._open_counts[tag]:
             self._open_counts[self._open.pop()[0]] -= 1
+        self._least_depth = min(self._least_depth, len(self._open))
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        outermost = min((place.furniture for data, place in pieces if data.strip()), default=0)
+        shared_depth, self._shared_depth = self._shared_depth, None
+        if shared_depth is None:
+            return
+        outermost = min(place.furniture for data, place in pieces if data.strip())
         pieces = [(data, place) for data, place in pieces if place.furniture <= outermost]
-        if text := " ".join("".join(data for data, _ in pieces).split()):
-            linked = sum(len(" ".join(data.split())) for data, place in pieces if place.is_link)
-            place = next(place for data, place in pieces if data.strip())
-            self._blocks.append(_Block(text, linked / len(text), place))
+        text = " ".join("".join(data for data, _ in pieces).split())
+        linked = sum(len(" ".join(data.split())) for data, place in pieces if place.is_link)
+        place = next(place for data, place in pieces if data.strip())
+        # A title often adds the site's name, which may be a heading too. The headline is its larger part.
+        is_headline = place.is_heading and 2 * len(text) > len(self._title) and text in self._title
+        self._blocks.append(_Block(text, linked / len(text), place, shared_depth, is_headline))

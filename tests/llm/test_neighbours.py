@@ -3,10 +3,12 @@ import math
 import numpy as np
 import pytest
 
+from tests.builders import physical_plan
 from tests.llm.corpora import with_clashing_columns
 from tillstream.errors import ConfigurationError
 from tillstream.llm import neighbours
 from tillstream.llm.vantage_tree import VantageTree
+from tillstream.session import temporary_options
 
 
 def vectors_of(spark, rows):
@@ -31,6 +33,18 @@ def test_a_factor_of_one_is_exact_over_many_shards_and_blocks_with_uneven_norms_
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, 7))
 
 
+def test_shards_that_share_a_task_share_its_blocks_and_meet_only_queries_of_their_length(spark):
+    chance = np.random.default_rng(2)
+    short, long = (list(enumerate(chance.normal(size=(60, size)).tolist(), 100 * size)) for size in (3, 4))
+    vectors = vectors_of(spark, short + long)
+    index = neighbours.build_index(vectors, shard_values=60, leaf_size=4)
+    with temporary_options(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = neighbours.search(index, vectors, k=5, relaxation=1, block_values=150)
+        plan, rows = physical_plan(found), found.collect()
+    assert "hashpartitioning(task" not in plan
+    assert sorted(map(tuple, rows)) == sorted([*brute_force(short, 5), *brute_force(long, 5)])
+
+
 def test_a_larger_factor_trades_recall_for_fewer_comparisons():
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(20_000, 8))

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
 
 Vectors are hashed into shards of bounded size, and queries into bounded blocks. Every block visits every shard's
-tree, and the shards' shortlists are merged. Neither side is broadcast, and a task holds one tree at a time.
+tree, and the shards' shortlists are merged. Neither side is broadcast, and a task holds one tree at a time. However
+many shards a task has, it gets each block once and sends on one shortlist per query.
 
 Tables have the columns `vec_id` and `embedding`. A row takes no part if its id is null, or if its vector is null,
 empty or zero or has a null or non-finite component. Only vectors of the same length are compared.
@@ -60,14 +61,7 @@ def search(
     if k < 1 or relaxation < 1:
         raise ConfigurationError("k and the relaxation must be 1 or more")
     ship_library(index.sparkSession)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    blocks = (
-        _dealt(queries, block_values)
-        .groupBy("dimensions", "part")
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        .select("dimensions", "queries", F.explode(F.sequence(F.lit(0), F.lit(last_shard).cast("long"))).alias("shard"))
-    )
-    found = index.join(blocks.hint("merge"), ["dimensions", "shard"]).mapInArrow(
+    found = _visits(index, queries, block_values).mapInArrow(
         lambda batches: _search_trees(batches, k, relaxation), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -81,6 +75,21 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _visits(index: DataFrame, queries: DataFrame, block_values: int) -> DataFrame:
+    """Each tree with each block of `queries` of its length. The trees are dealt out evenly to the tasks."""
+    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    n_tasks = min(n_shards, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    trees = index.withColumn("task", (F.col("shard") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    blocks = (
+        _dealt(queries, block_values)
+        .groupBy("dimensions", "part")
+        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+        .select("dimensions", "queries", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))).alias("task"))
+        .repartitionById(n_tasks, "task")
+    )
+    return trees.join(blocks.hint("merge"), ["task", "dimensions"])
+
+
 def _dealt(vectors: DataFrame, values_per_part: int) -> DataFrame:
     """The usable vectors with their `dimensions` and a `part` by hash of the id, which spreads copies too."""
     vector = F.col("embedding")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import physical_plan
 from tests.llm.corpora import with_clashing_columns
 from tillstream.llm import mixing
+from tillstream.session import temporary_options
 
 
 def corpus(spark, rows):
@@ -69,3 +71,15 @@ def test_no_documents_and_no_python_in_the_plan(spark):
     mixed = mixing.mix(corpus(spark, []), mixing.Recipe(mixing.weights_in_turn([1])))
     assert not any(step in physical_plan(mixed) for step in ("EvalPython", "InArrow", "InPandas", "Cartesian"))
     assert mixed.collect() == []
+
+
+def test_many_sources_are_weighed_in_turn_across_tasks(spark):
+    chance = random.Random(1)
+    sizes = {f"host{chance.random()}": int(5000 ** chance.random()) for _ in range(5000)} | {None: 40}
+    names = [*sorted(filter(None, sizes)), None]
+    sources = spark.createDataFrame(sizes.items(), "source string, source_size long")
+    with temporary_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = mixing.source_targets(sources, mixing.Recipe(mixing.weights_in_turn([5, 2, 1]), 1.5)).collect()
+    assert {row.source_no: row.source for row in rows} == dict(enumerate(names))
+    expected = reshared(sizes, dict(zip(names, cycle([5, 2, 1]))), 1.5, 2)
+    assert {row.source: row.target for row in rows} == pytest.approx(expected)

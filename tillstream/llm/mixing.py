@@ -18,7 +18,8 @@ from tillstream.llm.runtime import stored
 # The number of tasks over which the documents of one source and one size can spread.
 LANES = 1024
 
-# Expected copies are summed as decimals, whose sums do not depend on the order of adding.
+# Weights and expected copies are summed as decimals, whose sums do not depend on the order of adding.
+_WEIGHT = "decimal(38,18)"
 _COPIES = "decimal(18,12)"
 _POSITION = "decimal(32,12)"
 _OFFSET_STEPS = 10**12
@@ -28,7 +29,8 @@ _OFFSET_STEPS = 10**12
 class Recipe:
     """The sources share `budget` times the corpus's size by `weight`; none gets over `max_epochs` times its own.
 
-    `weight` is evaluated on one row per source, with the columns `source` and `source_size`.
+    `weight` is evaluated on one row per source, with the columns `source`, `source_size` and `source_no`, which
+    counts from 0 in code-point order, the null source last.
     """
 
     weight: Column
@@ -48,8 +50,7 @@ def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Column
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """Deal the weights out again and again to the sources in code-point order, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_no") % len(weights)).cast("int"))
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -63,12 +64,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None, carrie
     texts, and sources without a positive weight, get no copies. Repeated rows and rows without an id are drawn
     like all others, ties being ordered by id and text, so reruns agree. No documents give no rows.
     """
+    tie_break = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     sized = docs.select(
         F.struct(*carried).alias("doc"),
         F.struct("source").alias("group"),
         (word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))).alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(recipe.seed)), F.lit(LANES)).alias("lane"),
-        F.struct("doc_id", F.xxhash64("text")).alias("tie_break"),
+        F.pmod(F.xxhash64(tie_break, F.lit(recipe.seed)), F.lit(LANES)).alias("lane"),
+        tie_break.alias("tie_break"),
     )
     cell = ["group", "size", "lane"]
     cells = _cell_positions(stored(sized.groupBy(cell).count(), "mix-cells"), recipe)
@@ -90,21 +92,31 @@ def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFram
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the `target` to one row per `source` with its `source_size`.
 
-    Sharing the excess of full sources again and again ends at one level of size per weight. Sources fill up in
-    the order of their room per weight, and the level is the highest that any such prefix leaves for the rest.
+    Sharing the excess of full sources again and again ends at one level of size per weight. Each pass raises that
+    level from three sums, so the sources never meet in one task and may be as many as the documents.
     """
     weight, room = F.col("weight"), F.col("source_size") * recipe.max_epochs
-    by_filling = Window.orderBy(F.try_divide(room, weight).asc_nulls_last(), "source")
-    everything = by_filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = by_filling.rowsBetween(Window.unboundedPreceding, -1)
-    size_left = F.sum("source_size").over(everything) * recipe.budget - F.zeroifnull(F.sum(room).over(earlier))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    return (
-        sources.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, F.try_divide(size_left, weight_left)))
-        .withColumn("target", F.least(room.cast("double"), weight * F.zeroifnull(F.max("level").over(everything))))
-        .drop("level")
-    )
+    weighed = _numbered(sources).withColumn("weight", F.greatest(recipe.weight.cast(_WEIGHT), F.lit(0)))
+    weighed = stored(weighed, "mix-sources")
+
+    def reshared(level: float) -> float:
+        is_full = room <= weight * level
+        size_left = F.sum("source_size") * float(recipe.budget) - F.zeroifnull(F.sum(F.when(is_full, room)))
+        return weighed.agg(F.try_divide(size_left, F.sum(F.when(~is_full, weight)))).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return weighed.withColumn("target", F.least(room.cast("double"), weight * level))
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add the `source_no`. The sources are cut into ranges, and only the counts of the ranges meet."""
+    by_name = F.asc_nulls_last("source")
+    ranged = stored(sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()), "mix-ranges")
+    starts = ranged.groupBy("range").count().select("range", _sum_before(F.col("count"), [], "range").alias("start"))
+    number = F.col("start").cast("long") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    return ranged.join(starts, "range").select(*sources.columns, number.alias("source_no"))
 
 
 def _cell_positions(cells: DataFrame, recipe: Recipe) -> DataFrame:

@@ -83,3 +83,11 @@ def test_many_sources_are_weighed_in_turn_across_tasks(spark):
     assert {row.source_no: row.source for row in rows} == dict(enumerate(names))
     expected = reshared(sizes, dict(zip(names, cycle([5, 2, 1]))), 1.5, 2)
     assert {row.source: row.target for row in rows} == pytest.approx(expected)
+
+
+def test_a_plan_that_carries_no_texts_measures_them_once_and_draws_the_same(spark):
+    docs = corpus(spark, [(at, "only", 1 + at % 3) for at in range(60)])
+    recipe = mixing.Recipe(F.lit(1), 0.5)
+    narrow, whole = mixing.plan_mix(docs, recipe, carried=["doc_id"]), mixing.plan_mix(docs, recipe)
+    assert "regexp" not in physical_plan(narrow)
+    assert set(narrow.select("doc.doc_id", "copies").collect()) == set(whole.select("doc.doc_id", "copies").collect())

@@ -72,6 +72,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None, carrie
         F.pmod(F.xxhash64(tie_break, F.lit(recipe.seed)), F.lit(LANES)).alias("lane"),
         tie_break.alias("tie_break"),
     )
+    # The rows are needed twice. Without their texts, storing them is far cheaper than measuring them again.
+    if "text" not in sized.select("doc.*").columns:
+        sized = stored(sized, "mix-sizes")
     cell = ["group", "size", "lane"]
     cells = _cell_positions(stored(sized.groupBy(cell).count(), "mix-cells"), recipe)
     start = F.col("cell_start") + _sum_before(F.col("expected"), cell, "tie_break")

@@ -94,6 +94,15 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark):
     assert sum(per_task) == 30_000 and max(per_task) < 6_000
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_even_exact_copies_of_one_row(spark):
+    rows = spark.range(0, 32_000, numPartitions=32).select(F.greatest(F.lit(0), F.col("id") - 31_000).alias("key"))
+    without_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_options(spark, without_help):
+        joined = skew.join_lookup(rows, spark.range(1000).toDF("key"), ["key"], broadcast_limit=0)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 32_000 and max(per_task) < 10_000
+
+
 @pytest.mark.parametrize(("words", "most_passing"), [(skew.FILTER_WORDS, 1000), (200, 1400), (1, 20_000)])
 def test_a_key_filter_of_any_size_keeps_all_wanted_rows(spark, words, most_passing):
     passed = values(spark.range(20_000).transform(skew.key_filter(spark.range(1000), "id", words)), "id")

@@ -82,11 +82,12 @@ def join_lookup(
         return rows.join(F.broadcast(stored.drop(ROW_COUNT)), list(keys), how)
     if ROW_COUNT not in stored.columns:
         stored = materialize(stored.join(rows.groupBy(*keys).agg(F.count("*").alias(ROW_COUNT)), list(keys)))
-    return join_spread(rows, stored, keys, rows.columns, how)
+    # Exact copies differ only in the task that reads them. A task that runs again has the same number and rows.
+    return join_spread(rows, stored, keys, [*rows.columns, F.spark_partition_id()], how)
 
 
 def join_spread(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[ColumnOrName], how: str = "inner"
 ) -> DataFrame:
     """Join a stored lookup that has one row per key and states the key's `ROW_COUNT`.
 

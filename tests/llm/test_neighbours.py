@@ -63,6 +63,20 @@ def test_a_larger_factor_trades_recall_for_fewer_comparisons():
     assert loose.comparisons < default.comparisons < exact.comparisons < 0.9 * len(queries) * len(vectors)
 
 
+@pytest.mark.parametrize("dimensions", [3, 8, 64])
+@pytest.mark.parametrize("spread, outlier", [(0.5, 1), (1, 1), (0, 1.1), (0, 3), (0, 100)])
+def test_the_default_factor_keeps_its_recall_when_norms_are_uneven(dimensions, spread, outlier):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(4000, dimensions))
+    vectors *= chance.lognormal(sigma=spread, size=(4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[0] *= outlier
+    queries = chance.normal(size=(100, dimensions))
+    truth = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    tree = VantageTree.build(np.arange(len(vectors)), vectors, neighbours.LEAF_SIZE)
+    best = tree.search(np.full(100, -1), queries, 20, neighbours.RELAXATION)
+    assert np.mean([np.isin(wanted, found) for wanted, found in zip(truth, best.ids)]) >= 0.99
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [5.0, 5.0]), (3, [1.0]), (None, [1.0, 1.0])]

@@ -48,10 +48,14 @@ class VantageTree:
         return cls(ids[order], vectors[order], vantages, nearest, farthest)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> "Shortlists":
-        """Each query's `k` best. A subtree is skipped if `relaxation` times its least distance exceeds the k-th's."""
-        leaves, norms = len(self.vantages), _norms(queries)
-        directions = queries / norms[:, None]
-        best = Shortlists(query_ids, queries, k, ceilings=norms * _norms(self.vectors).max())
+        """Each query's `k` best. A subtree is skipped if its least distance, once relaxed, exceeds the k-th's.
+
+        The lift keeps a short vector away even from a query in its own direction. That much of a distance says
+        nothing against the vector, so `relaxation` multiplies only what lies beyond a subtree's largest lift.
+        """
+        leaves, norms, lengths = len(self.vantages), _norms(queries), _norms(self.vectors)
+        directions, lifts = queries / norms[:, None], _chord(lengths / lengths.max())
+        best = Shortlists(query_ids, queries, k, ceilings=norms * lengths.max())
 
         def scan(leaf: int, askers: np.ndarray) -> None:
             covered = _range_of(leaf, len(self.ids))
@@ -63,7 +67,9 @@ class VantageTree:
         pending = [(1, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
             node, askers, bounds = pending.pop()
-            in_reach = (bounds - _DISTANCE_SLACK) * relaxation <= best.radii(askers)
+            least = bounds - _DISTANCE_SLACK
+            beyond_lift = (least - lifts[_range_of(node, len(self.ids))].max()).clip(min=0)
+            in_reach = least + (relaxation - 1) * beyond_lift <= best.radii(askers)
             askers, bounds = askers[in_reach], bounds[in_reach]
             if node >= leaves:
                 scan(node, askers[homes[askers] != node])

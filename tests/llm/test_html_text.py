@@ -68,10 +68,29 @@ def test_marked_furniture_goes_however_much_it_reads_like_prose(furniture, frame
     assert extract(frame.format(paragraphs(LONG, furniture, LONG))) == f"{LONG}\n{LONG}"
 
 
-def test_a_marked_article_keeps_short_blocks_and_those_without_stop_words_and_nothing_outside():
+def test_a_marked_article_keeps_short_blocks_and_those_without_stop_words_and_only_prose_outside():
     article = paragraphs('<header><h1><a href="/1">Flood</a></h1></header>', KEYWORDS, LINKS, "End.")
     page = f'<title>T</title><body class="has-sidebar"><header>Site</header><article>{article}</article><p>{LONG}'
-    assert extract(page) == f"Flood\n{KEYWORDS}\nEnd."
+    assert extract(page) == f"Flood\n{KEYWORDS}\nEnd.\n{LONG}"
+    for outside in ("Print this page", KEYWORDS, LINKS + MEDIUM, f"<footer>{LONG}</footer>"):
+        assert extract(page.replace(LONG, outside)) == f"Flood\n{KEYWORDS}\nEnd."
+
+
+@pytest.mark.parametrize("frame", ["<main>{}</main>{}", "<main>{}{}</main>", "<div>{}</div>{}"])
+def test_a_teaser_article_does_not_displace_the_story_beside_it(frame):
+    story = ["By a witness", LONG, "Short.", LONG, "It is over."]
+    page = LINKS + frame.format(paragraphs(*story), '<article class="card">Also today</article>') + LINKS
+    assert extract(page).splitlines() == [*story, "Also today"]
+
+
+@pytest.mark.parametrize("body", [LONG, "It fell."])
+def test_a_headline_and_lead_just_outside_the_article_stay(body):
+    page = paragraphs(LINKS, "Log in", "<h1>Flood</h1>", MEDIUM, f"<article>{body}</article>", "Back to top")
+    assert extract(page).splitlines() == ["Flood", MEDIUM, body]
+
+
+def test_a_few_words_of_the_main_part_around_its_article_go():
+    assert extract(f"<main><p>Log in<article>{LONG}</article><p>Back to top</main>") == LONG
 
 
 @pytest.mark.parametrize("wrapper", ['<form id="page">{}</form>', '<div class="content-sidebar-wrap">{}</div>'])

@@ -5,8 +5,8 @@ block alone, by its length, its share of stop words and its share of link text.
 remain in doubt the label of their nearest decided neighbours.
 
 What a page says about itself counts as evidence. Blocks in a part that is marked as a menu, advert or the like
-are bad, and a heading that repeats the page's title is good. The edges of a marked article are good neighbours,
-where the edges of a bare page are bad ones.
+are bad, and a heading that repeats the page's title is good. The edges of a marked article are good neighbours to
+the doubtful blocks in it, where the edges of the page are bad ones. Blocks outside it are judged as on any page.
 """
 
 import re
@@ -82,11 +82,20 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockReader.blocks_of(html)
     # Some sites wrap a whole page, article and all, in a form or in an element that is named like furniture.
     wrappers = min((block.place.furniture for block in blocks), default=0)
-    content = [block for block in blocks if block.place.furniture == wrappers]
-    if marking := max((block.place.marking for block in content), default=_UNMARKED):
-        blocks = [block for block in content if block.place.marking == marking]
-    labels = [Label.BAD if block.place.furniture and not marking else _judge_alone(block, rules) for block in blocks]
-    keeps = _judge_by_neighbours(blocks, labels, edge=Label.GOOD if marking else Label.BAD)
+    landmarks: dict[int, list[int]] = {}
+    for at, block in enumerate(blocks):
+        if block.place.marking and block.place.furniture == wrappers:
+            landmarks.setdefault(block.place.marking, []).append(at)
+    tolerated = wrappers if landmarks else 0
+    labels = [Label.BAD if block.place.furniture > tolerated else _judge_alone(block, rules) for block in blocks]
+    for marking, inside in landmarks.items():
+        # A few words that the main part has beside its article, such as "Back to top", are no story of their own.
+        length = sum(len(blocks[at].text) for at in inside if labels[at] is not Label.BAD)
+        if marking == max(landmarks) or length >= rules.short_length:
+            settled = _judge_by_neighbours([blocks[at] for at in inside], [labels[at] for at in inside], Label.GOOD)
+            for at, keep in zip(inside, settled):
+                labels[at] = Label.GOOD if keep else Label.BAD
+    keeps = _judge_by_neighbours(blocks, labels, Label.BAD)
     return "\n".join(block.text for block, keep in zip(blocks, keeps) if keep)
 
 
@@ -158,7 +167,8 @@ def _judge_by_neighbours(blocks: list[_Block], labels: list[Label], edge: Label)
     """Which blocks stay. Doubtful blocks between two like neighbours follow them.
 
     Between a good and a bad one, a block follows that which is nearer in the tree of elements. Where both are as
-    near, the article reaches as far as its last near-good block, or begins at a heading.
+    near, the article reaches as far as its last near-good block, or begins at a heading. Within a landmark, whose
+    `edge` is good, one good neighbour is enough.
     """
     inner_seams = [block.shared_depth for block in blocks[1:]]
     outer_seam = min(inner_seams, default=0)
@@ -179,7 +189,7 @@ def _judge_by_neighbours(blocks: list[_Block], labels: list[Label], edge: Label)
         last = run.stop if good_after else max(likely, default=-1)
         for at, (before, after) in zip(run, _nearness(seams[run.start : run.stop + 1])):
             follows_good = first <= at <= last if before == after else (before > after) == good_before
-            keeps.append(follows_good or blocks[at].place.marking != _UNMARKED)
+            keeps.append(follows_good or edge is Label.GOOD)
     return keeps
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tillstream.llm import ragged
-from tillstream.llm.decontamination import BM25_B, BM25_K1, contamination_report, drop_contaminated
+from tillstream.llm.decontamination import BM25_B, BM25_K1, LeakRules, contamination_report, drop_contaminated
 from tillstream.llm.wand import BlockMaxIndex
 
 ITEMS = [prose(seed, 40) for seed in range(1000, 1030)] + [prose(1030, 500)]
@@ -60,6 +60,28 @@ def test_copies_are_found_at_every_offset_and_mere_shared_words_are_not(spark, s
     assert leaked_items(documents(spark, texts), benchmark, shard_terms=shard_terms) == list(expected)
 
 
+@pytest.mark.parametrize("shard_terms", [1_000_000, 700])
+def test_a_long_verbatim_excerpt_leaks_however_small_a_share_of_its_item_it_is(spark, shard_terms):
+    items = [*ITEMS, prose(1031, 59)]
+    long, medium = items[30].split(), items[31].split()
+    excerpts = [(medium[:26], [31]), (medium[24:53], [31]), (long[200:300], [30]), (long[:12], [])]
+    excerpts += [(long[at : at + 13], [30]) for at in range(488)]
+    cases = [(" ".join([prose(at, at % 140), "x", *words, "x"]), leaks) for at, (words, leaks) in enumerate(excerpts)]
+    texts, expected = zip(*cases, (" ".join(long[:7]), []), (" ".join(long[7:14]), []), (" ".join(long[-13:]), [30]))
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, enumerate(items))
+    assert leaked_items(docs, benchmark, shard_terms=shard_terms) == list(expected)
+    assert drop_contaminated(docs, benchmark, shard_terms=shard_terms).count() == expected.count([])
+
+
+def test_an_excerpt_leaks_every_item_that_holds_it_with_the_figures_that_retrieval_would_give(spark):
+    shared = prose(2000, 13)
+    benchmark = benchmark_of(spark, enumerate([f"{shared} {ITEMS[0]}", f"{ITEMS[1]} {shared}", ITEMS[2]]))
+    docs, lenient = documents(spark, [shared]), LeakRules(min_score=0.01, lone_overlap=0.01, min_run_terms=99)
+    found, retrieved = (contamination_report(docs, benchmark, rules).first().leaks for rules in (LeakRules(), lenient))
+    assert [leak.item_id for leak in found if leak.score < LeakRules().min_score] == [0, 1]
+    assert found == retrieved
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
     items = [Counter(text.split()) for text in ITEMS[:30]] + [Counter("a b c d e f".split())]
     found, mean_length = ITEMS[0].split()[:30], np.mean([item.total() for item in items])

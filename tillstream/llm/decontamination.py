@@ -5,6 +5,9 @@ score that the passage earns, so one threshold fits short and long items. Passag
 entry, and long items are cut into several entries, so a copied entry always lies whole in one passage. All entries
 that reach the threshold are verified by word order, which retrieval ignores.
 
+A long verbatim excerpt is a leak however small a share of its item it is. It may earn too little of any one entry's
+score to be retrieved, so such runs of terms are also looked up by their hash.
+
 Documents are never shuffled. A benchmark larger than one index shard costs one pass over them per shard.
 """
 
@@ -51,8 +54,9 @@ class LeakRules:
     """A part's overlap is the share of its terms within runs of `gram` terms that the document has too.
 
     An item leaks if question and answer both overlap by `min_overlap`, or one of them by `lone_overlap`, and if
-    `min_matched_terms` match in all, or the whole of a shorter item. Items of fewer than `min_item_terms` would
-    match by chance, and are left out.
+    `min_matched_terms` match in all, or the whole of a shorter item. It also leaks, at any score and overlap, if
+    the document has `min_run_terms` of its terms in a row. Items of fewer than `min_item_terms` would match by
+    chance, and are left out.
     """
 
     min_score: float = 0.35
@@ -61,9 +65,10 @@ class LeakRules:
     lone_overlap: float = 0.6
     min_matched_terms: int = 13
     min_item_terms: int = 5
+    min_run_terms: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_score <= 1 or min(self.gram, self.min_item_terms) < 1:
+        if not 0 < self.min_score <= 1 or min(self.gram, self.min_item_terms, self.min_run_terms) < 1:
             raise ConfigurationError("min_score must be above 0 and at most 1, and lengths must be positive")
 
 
@@ -162,10 +167,44 @@ def _search(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     return repeats.batches_of(leaks(), _LEAK)
 
 
+@dataclass(frozen=True)
+class _RunIndex:
+    """The distinct `hashes` of the items' runs of `length` terms, each with the `entries` in which it begins."""
+
+    length: int
+    hashes: np.ndarray
+    offsets: np.ndarray
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, length: int) -> "_RunIndex":
+        terms, n_entries = items["terms"].chunk(0), items["n_entries"].to_numpy()
+        counts = terms.value_lengths().to_numpy()
+        n_runs = (counts - length + 1).clip(min=0)
+        owners, places = ragged.owners(n_runs), ragged.ranges(0, n_runs)
+        starts = ragged.offsets_of(counts)[owners] + places
+        hashes = gram_hashes(terms.flatten().to_numpy().view(np.uint64), length)[starts]
+        entries = ragged.offsets_of(n_entries)[owners] + places * n_entries[owners] // counts[owners]
+        distinct, sizes = np.unique(hashes, return_counts=True)
+        return cls(length, distinct, ragged.offsets_of(sizes), entries[np.argsort(hashes)])
+
+    def copies_in(self, terms: Terms, passage_starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each (passage, entry) in which one and the same run begins."""
+        found = ragged.positions_in(self.hashes, gram_hashes(terms.hashes, self.length))
+        places, edges = np.flatnonzero(found >= 0), ragged.offsets_of(terms.counts)
+        places = places[places + self.length <= edges[np.searchsorted(edges, places, "right")]]
+        passages = np.searchsorted(passage_starts, places, "right") - 1
+        for first, size in zip(*ragged.runs(passages)):
+            runs = np.unique(found[places[first : first + size]])
+            holders = ragged.ranges(self.offsets[runs], self.offsets[runs + 1] - self.offsets[runs])
+            yield from ((passages[first], entry) for entry in np.unique(self.entries[holders]))
+
+
 @dataclass(frozen=True)
 class _Shard:
     rules: LeakRules
     index: BlockMaxIndex
+    runs: _RunIndex
     item_of_entry: np.ndarray
     items: pa.Table
 
@@ -175,7 +214,8 @@ class _Shard:
         n_entries = items["n_entries"].to_numpy()
         owners, parts, terms, impacts = (column.to_numpy() for column in postings.columns)
         entries = ragged.offsets_of(n_entries)[np.searchsorted(items["item"].to_numpy(), owners)] + parts
-        return cls(rules, BlockMaxIndex.build(terms, entries, impacts), ragged.owners(n_entries), items)
+        index, runs = BlockMaxIndex.build(terms, entries, impacts), _RunIndex.of(items, rules.min_run_terms)
+        return cls(rules, index, runs, ragged.owners(n_entries), items)
 
     def leaks_in(self, texts: list[str]) -> Iterator[tuple]:
         """(text number, item id, score, question overlap, answer overlap), for each item's best passage."""
@@ -187,15 +227,23 @@ class _Shard:
         ends = np.minimum(starts + PASSAGE_TERMS, edges[owners + 1])
 
         best: dict[tuple[int, int], tuple] = {}
-        for passage, entry, score in self.index.search(*self._queries(terms, starts, ends), self.rules.min_score):
+        for passage, entry, score, has_run in self._candidates(terms, starts, ends):
             text, item = owners[passage], self.item_of_entry[entry]
             wanted = self.items["terms"][item].values.to_numpy().view(np.uint64)
             first, last = np.clip([starts[passage] - len(wanted), ends[passage] + len(wanted)], *edges[text : text + 2])
             parts = np.split(wanted, [self.items["n_asked"][item].as_py()])
-            if overlaps := self._verified(parts, terms.hashes[first:last]):
+            if overlaps := self._verified(parts, terms.hashes[first:last], has_run):
                 best[text, item] = max(best.get((text, item), ()), (round(score, 9), *overlaps))
         return ((text, self.items["item_id"][item].as_py(), *figures) for (text, item), figures in best.items())
 
+    def _candidates(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
+        """(passage, entry, score, whether they were found by a shared run and not by that score)."""
+        lengths, asked = self._queries(terms, starts, ends)
+        yield from ((*hit, False) for hit in self.index.search(lengths, asked, self.rules.min_score))
+        offsets = ragged.offsets_of(lengths)
+        for passage, entry in self.runs.copies_in(terms, starts):
+            yield passage, entry, self.index.score(asked[offsets[passage] : offsets[passage + 1]], entry), True
+
     def _queries(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of distinct indexed terms in each passage, and those terms."""
         numbers = pc.index_in(terms.hashes.view(np.int64), pa.array(self.index.terms)).fill_null(-1).to_numpy()
@@ -206,14 +254,14 @@ class _Shard:
         keys = keys[ragged.runs(keys)[0]]
         return np.bincount(keys >> 32, minlength=len(starts)), keys & 0xFFFFFFFF
 
-    def _verified(self, parts: list[np.ndarray], nearby: np.ndarray) -> list[float] | None:
+    def _verified(self, parts: list[np.ndarray], nearby: np.ndarray, has_run: bool) -> list[float] | None:
         """The overlaps of question and answer with the terms around a passage, if they amount to a leak."""
         rules = self.rules
         matched = [_matched_terms(part, nearby, rules.gram) for part in parts]
         overlaps = [count / max(len(part), 1) for count, part in zip(matched, parts)]
         is_long_enough = sum(matched) >= min(rules.min_matched_terms, sum(map(len, parts)))
         is_close_enough = min(overlaps) >= rules.min_overlap or max(overlaps) >= rules.lone_overlap
-        return overlaps if is_long_enough and is_close_enough else None
+        return overlaps if has_run or (is_long_enough and is_close_enough) else None
 
 
 def _matched_terms(part: np.ndarray, nearby: np.ndarray, gram: int) -> int:

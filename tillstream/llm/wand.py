@@ -76,6 +76,11 @@ class BlockMaxIndex:
             for search, place, score in self._wand(searches[segments >= 0], segments[segments >= 0], threshold):
                 yield int(queries[search]), int(blocks[search] * BLOCK_ENTRIES + place), float(score)
 
+    def score(self, terms: np.ndarray, entry: int) -> float:
+        """One entry's score for one query, however low. `terms` are distinct positions in the vocabulary."""
+        postings = ragged.positions_in(self.posting_keys, terms * self.n_blocks * BLOCK_ENTRIES + entry)
+        return float(self.impacts[postings[postings >= 0]].sum())
+
     def _live_blocks(self, lengths: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The (query, block) whose maxima add up to the threshold. All other blocks are skipped unread."""
         queries, n_segments = ragged.owners(lengths), np.diff(self.term_segments)[terms]

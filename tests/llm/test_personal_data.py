@@ -74,6 +74,30 @@ def test_texts_that_the_model_has_not_seen_are_labelled_rightly():
     assert inferred(texts, personal_data.default_model()) == list(map(sorted, spans))
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "Dr. [name:Okafor] is away. If it is urgent, ask [name:okafor] anyway.",
+        "Write to sara.quinn@example.org, and [name:sara quinn] will answer.",
+        "Prof. [name:Ines Duarte] teaches here. Teaches well, too: [name:ines duarte] teaches daily.",
+        "Dear [name:Yusuf], welcome." + " We told [name:yusuf] twice." * 50,
+        "Rivers rise, and rivers fall. It took 5 ms longer, so hello rivers.",
+    ],
+)
+def test_a_repeat_in_lower_case_gets_the_label_of_the_word_it_repeats(line):
+    text, spans = personal_data.parse_annotated(line)
+    assert inferred([text, "ask okafor or sara quinn"], personal_data.default_model()) == [sorted(spans), []]
+
+
+def test_annotated_rows_teach_names_in_lower_case_and_in_scripts_without_case(spark):
+    rows = [personal_data.parse_annotated(f"see dr. [name:holm{letter}] next week") for letter in "abcdefghijklmnop"]
+    columns = "text string, spans array<struct<kind string, start int, end int>>"
+    model = personal_data.fit(spark.createDataFrame(rows, columns))
+    for name in ("okafor", "كريم"):
+        text, spans = personal_data.parse_annotated(f"then dr. [name:{name}] left early, so ask [name:{name}] later")
+        assert inferred([text], model) == [spans]
+
+
 def test_skip_edges_carry_one_cue_to_any_number_of_distant_mentions():
     text = f"Olga Marsh left. {prose(0, 200)}. " * 300 + "Ask Dr. Olga Marsh."
     model = personal_data.default_model()

@@ -1,18 +1,22 @@
 """The graph over which personal data is labelled: which tokens are nodes, their features, and their edges.
 
-Only capitalized words and numbers can be personal data beyond the patterns. All other tokens have one possible
-label, so they need no node. Within a pattern's span, the words of a mailbox and the last digits of a number are
-nodes of fixed label, which pass that evidence on to similar tokens elsewhere in the text.
+Capitalized words and numbers are nodes. Within a pattern's span, the words of a mailbox and the last digits of a
+number are nodes of fixed label, which pass that evidence on to similar tokens elsewhere in the text.
+
+A plain word is one in lower case or in a script without case. It is a node if it follows a cue for names, or if it
+equals another node of its text but for case. No feature or edge tells the remaining ones apart, so they need none.
 """
 
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstream.llm import data_patterns, ragged
 from tillstream.llm.data_patterns import Span
-from tillstream.llm.hashing import span_hashes
+from tillstream.llm.hashing import scrambled, span_hashes
 from tillstream.llm.skip_chain import SkipChainCrf, TokenGraph
 from tillstream.llm.terms import STOP_WORDS, Terms, code_points
 
@@ -32,15 +36,16 @@ CUE_WORDS = (
 ROLE_WORDS = """admin colleagues contact customer everyone friends help info madam mail office sales sir support team
     world"""
 
-_NO_CUE, _TITLE = 0, 1
+_NO_CUE, _TITLE, _GREETING, _NAMING = range(4)
 _NEVER_A_NAME = len(CUE_WORDS) + 1
-_CUE_REACH, _NAME_WORDS, _TAIL_DIGITS = 3, 3, 4
+_CUE_REACH, _NAME_WORDS, _TAIL_DIGITS, _LINKED_LETTERS = 3, 3, 4, 3
+_CAPITALIZED, _NUMBER, _PLAIN = range(3)
 
 # Runs of numbers are told apart by whether they have at least so many digits in all.
 _DIGIT_STEPS = (5, 7, 9, 13, 20)
 
 # The values of each feature: the token's shape, its run's shape, and the cue before the run.
-_FEATURE_SHAPES = ((2, 2), (2, len(_DIGIT_STEPS) + 1), (2, len(CUE_WORDS) + 1, 2))
+_FEATURE_SHAPES = ((3, 2), (3, len(_DIGIT_STEPS) + 1), (3, len(CUE_WORDS) + 1, 2))
 _FEATURE_OFFSETS = ragged.offsets_of(np.array([np.prod(shape) for shape in _FEATURE_SHAPES]))
 
 
@@ -66,23 +71,27 @@ class Mentions:
     @classmethod
     def of(cls, texts: list[str], certain: list[list[Span]]) -> "Mentions":
         terms = Terms.of(texts)
-        tokens, fixed, is_number = _nodes(terms, texts, certain)
+        tokens, fixed, shapes = _nodes(terms, texts, certain)
+        is_number, is_plain = shapes == _NUMBER, shapes == _PLAIN
         owners = np.searchsorted(terms.text_starts, terms.starts[tokens], "right") - 1
-        continues = _continues_run(terms, tokens, fixed == OTHER, is_number)
-        run_starts, runs = np.flatnonzero(~continues), np.cumsum(~continues) - 1
+        continues = _continues_run(terms, tokens, fixed == OTHER, shapes)
+        # Plain words stand side by side without belonging together, so each is labelled on its own evidence.
+        is_chained = continues & ~is_plain
+        run_starts, runs = np.flatnonzero(~is_chained), np.cumsum(~is_chained) - 1
 
         cues, is_adjacent = (part[runs] for part in _cues_before(terms, tokens[run_starts]))
         cues *= is_number | (np.arange(len(tokens)) - run_starts[runs] < _NAME_WORDS)
         run_digits = np.digitize(np.bincount(runs, (terms.ends - terms.starts)[tokens]), _DIGIT_STEPS)
         run_size = np.where(is_number, run_digits[runs], np.bincount(runs).clip(max=_NAME_WORDS + 1)[runs])
         is_shouted = np.strings.isupper(terms.points[terms.starts[tokens] + 1].view("U1"))
-        observed = ((is_number, is_shouted), (is_number, run_size), (is_number, cues, is_adjacent))
+        observed = ((shapes, is_shouted), (shapes, run_size), (shapes, cues, is_adjacent))
         features = np.column_stack(list(map(np.ravel_multi_index, observed, _FEATURE_SHAPES))) + _FEATURE_OFFSETS[:-1]
 
-        hubs, group_sizes = _hubs(terms, tokens, owners, is_number, 2 * (fixed != OTHER) + (cues != _NO_CUE))
+        evidence = 4 * (fixed != OTHER) + 2 * (cues != _NO_CUE) + (~is_plain & (fixed == OTHER))
+        hubs, group_sizes = _hubs(terms, tokens, owners, is_number, evidence)
         # How a word looks is one piece of evidence however often it is repeated, whereas each cue is a new one.
         values = np.column_stack([1 / group_sizes, 1 / group_sizes, cues != _NO_CUE])
-        chained, skipping = np.flatnonzero(continues), np.flatnonzero(hubs != np.arange(len(hubs)))
+        chained, skipping = np.flatnonzero(is_chained), np.flatnonzero(hubs != np.arange(len(hubs)))
         graph = TokenGraph(
             features=features,
             values=values,
@@ -111,15 +120,31 @@ class Mentions:
 
 
 def _nodes(terms: Terms, texts: list[str], certain: list[list[Span]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that are nodes, their fixed labels (OTHER if they are free), and whether they are numbers."""
+    """The terms that are nodes, their fixed labels (OTHER if they are free), and their shapes."""
     initials, finals = (terms.points[places].view("U1") for places in (terms.starts, terms.ends - 1))
     is_number = np.strings.isdecimal(initials) & np.strings.isdecimal(finals)
     labels = _term_labels(terms, certain)
     telling = [[_telling_part(text, span) for span in own if span.kind != "ip"] for text, own in zip(texts, certain)]
-    is_free = (labels == OTHER) & (is_number | np.strings.isupper(initials))
-    tokens = np.flatnonzero(is_free | (_term_labels(terms, telling) != OTHER))
-    tokens = tokens[_word_classes(terms.hashes[tokens]) == _NO_CUE]
-    return tokens, labels[tokens], is_number[tokens]
+    classes = _word_classes(terms.hashes)
+    is_free, is_plain = (labels == OTHER) & (classes == _NO_CUE), ~is_number & ~np.strings.isupper(initials)
+    is_node = (is_free & ~is_plain) | ((_term_labels(terms, telling) != OTHER) & (classes == _NO_CUE))
+    announced = _after_name_cues(terms, classes)
+    is_node[announced] |= is_free[announced]
+
+    is_linkable = ~is_number & (terms.ends - terms.starts >= _LINKED_LETTERS)
+    forms = terms.hashes + np.repeat(scrambled(np.arange(len(texts), dtype=np.uint64)), terms.counts)
+    others = np.flatnonzero(is_free & is_linkable & ~is_node)
+    is_node[others] = pc.is_in(forms[others], pa.array(forms[is_node & is_linkable])).to_numpy(zero_copy_only=False)
+    tokens = np.flatnonzero(is_node)
+    return tokens, labels[tokens], np.select([is_number[tokens], is_plain[tokens]], [_NUMBER, _PLAIN], _CAPITALIZED)
+
+
+def _after_name_cues(terms: Terms, classes: np.ndarray) -> np.ndarray:
+    """The terms that a title, a greeting or a word for naming announces."""
+    wanted = (_TITLE, _GREETING, _NAMING)
+    followers = np.unique(np.flatnonzero(np.isin(classes, wanted))[:, None] + np.arange(1, _CUE_REACH + 1))
+    followers = followers[followers < len(classes)]
+    return followers[np.isin(_cues_before(terms, followers)[0], wanted)]
 
 
 def _telling_part(text: str, span: Span) -> Span:
@@ -143,12 +168,12 @@ def _allowed_labels(fixed: np.ndarray, is_number: np.ndarray) -> np.ndarray:
     return allowed
 
 
-def _continues_run(terms: Terms, tokens: np.ndarray, is_free: np.ndarray, is_number: np.ndarray) -> np.ndarray:
+def _continues_run(terms: Terms, tokens: np.ndarray, is_free: np.ndarray, shapes: np.ndarray) -> np.ndarray:
     """Whether each node belongs with the one before, as in "Ann Lee" or "555-0100"."""
     within_number, within_name = _gap_consists_of(terms, tokens, " -.()/"), _gap_consists_of(terms, tokens, " -'’")
-    continues = np.where(is_number, within_number, within_name)
+    continues = np.where(shapes == _NUMBER, within_number, within_name)
     continues[:1] = False
-    continues[1:] &= (np.diff(tokens) == 1) & is_free[1:] & is_free[:-1] & (is_number[1:] == is_number[:-1])
+    continues[1:] &= (np.diff(tokens) == 1) & is_free[1:] & is_free[:-1] & (shapes[1:] == shapes[:-1])
     return continues
 
 
@@ -182,7 +207,7 @@ def _hubs(
     not to all the others, keeps the number of edges linear in the text.
     """
     starts, ends, forms = terms.starts[tokens], terms.ends[tokens], terms.hashes[tokens]
-    is_distinctive = ends - starts >= np.where(is_number, _TAIL_DIGITS, 3)
+    is_distinctive = ends - starts >= np.where(is_number, _TAIL_DIGITS, _LINKED_LETTERS)
     tails = ends[is_number & is_distinctive]
     forms[is_number & is_distinctive] = span_hashes(terms.folded, tails - _TAIL_DIGITS, tails)
     forms[~is_distinctive] = tokens[~is_distinctive]
@@ -196,7 +221,7 @@ def _hubs(
 
 def _word_classes(hashes: np.ndarray) -> np.ndarray:
     known, classes = _lexicon()
-    return classes[ragged.positions_in(known, hashes)]
+    return classes[pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()]
 
 
 @cache

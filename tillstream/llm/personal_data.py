@@ -36,6 +36,10 @@ Ich heiße [name:Petra Klein]. Je m'appelle [name:Luc]. Signed by [name:Ivan Nov
 Write to sara.quinn@example.org today. [name:Sara Quinn] answers on Monday.
 [name:Diego] moved to Chile. Chile suits him: diego77@example.com is his address.
 [name:Nadia] has the keys. Reach her at nadia@example.net. Nobody but [name:Nadia] has them.
+Mrs. [name:Ferreira] runs the shop. For spare parts, try [name:ferreira] first.
+Hi [name:Anton], the parcel came. Parcel post is slow, as [name:anton] knows.
+Notes go to lena.roth@example.net, since [name:lena roth] keeps the notes.
+Hello again, the file name changed twice. Say hi before leaving.
 Phone: [phone:020 7946 0018]. Keep [phone:7946-0018] at hand in 2024.
 Call me on [phone:555-0142] or fax [phone:030 5550199]. Room 12 is on floor 3.
 Call 2 friends by 2025. The phone costs 499 euros, and mobile sales rose by 12000.

@@ -15,7 +15,8 @@ from tillstream.functions.instants import on_dates, seconds_between, utc_date, u
 from tillstream.functions.keys import content_key
 from tillstream.functions.status import delay_bucket
 from tillstream.operators.bronze import feed
-from tillstream.operators.skew import first_per_key, key_filter, surplus_rows, without_keys_in
+from tillstream.operators.skew import first_per_key, key_filter, share_most_keys, surplus_rows, without_keys_in
+from tillstream.sources.workspace import materialize
 from tillstream.sources.writers import gathered
 
 JOB_VERSION = "v1.0"
@@ -23,6 +24,9 @@ JOB_VERSION = "v1.0"
 # Orders all deliveries of an id, so that the same one is first however the rows are laid out.
 DELIVERY_ORDER = ("_ingest_ts", *schemas.CONTENT_COLUMNS, "_source_file")
 
+# The most dates over which one task may spread its rows, a file for each, before gathering them is worth a shuffle.
+DATES_PER_TASK = 16
+
 
 def new_run_id() -> str:
     return str(uuid.uuid4())
@@ -63,6 +67,11 @@ def as_silver_by_date(kept: DataFrame, run_id: str) -> DataFrame:
     return as_silver(gathered(kept.withColumn("event_date", utc_date("event_ts")), "event_date"), run_id)
 
 
+def as_silver_addition(kept: DataFrame, run_id: str, date_count: int) -> DataFrame:
+    """`as_silver` for a live table. Rows of few dates stay in the tasks that deduplicated them, as its job's do."""
+    return as_silver(kept, run_id) if date_count <= DATES_PER_TASK else as_silver_by_date(kept, run_id)
+
+
 def as_quarantine(rejects: DataFrame, run_id: str) -> DataFrame:
     """Rejected Bronze rows in the shape of the quarantine table."""
     return _with_run(enrich(rejects), run_id).select(schemas.QUARANTINE.names)
@@ -74,9 +83,17 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
 
 
 def new_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The first deliveries of the ids that Silver does not hold yet, however late they are."""
-    stored_ids = silver.select("event_id").transform(key_filter(bronze, "event_id"))
-    return first_deliveries(bronze).join(stored_ids, "event_id", "left_anti")
+    """The first deliveries of the ids that Silver does not hold yet, however late they are.
+
+    Where the two mostly hold the same events, ids alone are compared first, so that stored events are not
+    shuffled whole. Otherwise it is Silver that is narrowed, to the ids that may have been delivered.
+    """
+    deliveries, stored_ids = valid_rows(bronze), silver.select("event_id")
+    if share_most_keys(deliveries, stored_ids, "event_id"):
+        new_ids = materialize(_ids_not_in(deliveries, stored_ids))
+        firsts = _first_per_id(deliveries.transform(key_filter(new_ids, "event_id")))
+        return firsts.join(new_ids, "event_id", "left_semi")
+    return _first_per_id(deliveries).join(stored_ids.transform(key_filter(bronze, "event_id")), "event_id", "left_anti")
 
 
 def new_events_on_dates(bronze: DataFrame, silver: DataFrame, first: date, last: date) -> DataFrame:
@@ -125,6 +142,12 @@ def _first_per_id(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["event_id"], [*what_and_when, feed(), source])
 
 
+def _ids_not_in(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each such id once. Spark would run an anti join ahead of the grouping, with all copies of an id in one task."""
+    ids = deliveries.select("event_id", F.lit(False).alias("stored")).union(stored.select("event_id", F.lit(True)))
+    return ids.groupBy("event_id").agg(F.max("stored").alias("stored")).where(~F.col("stored")).select("event_id")
+
+
 def _respell(rejects: DataFrame) -> DataFrame:
     channel = F.col("channel")
     return rejects.select(schemas.BRONZE.names).withColumns(

@@ -134,6 +134,16 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return few.join(other.select(key).transform(key_filter(few, key)).distinct(), key, "left_anti")
 
 
+def share_most_keys(rows: DataFrame, other: DataFrame, key: str) -> bool:
+    """Whether over half of all keys occur in both tables. An estimate for choosing a plan; it shuffles no rows."""
+    if 2 * rows.count() <= other.count():
+        return False
+    both = rows.select(key, F.lit(True).alias("_own")).union(other.select(key, F.lit(False)))
+    sides = (F.when(F.col("_own"), F.col(key)), F.when(~F.col("_own"), F.col(key)), F.col(key))
+    own, others, in_all = both.agg(*map(F.approx_count_distinct, sides)).first()
+    return 2 * (own + others - in_all) > in_all
+
+
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, and some others that `key_filter` lets pass.
 

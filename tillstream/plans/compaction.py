@@ -60,11 +60,11 @@ def _rows_per_date(rows: DataFrame, date_column: str) -> _PerDate:
 def _rows_per_file(rows: DataFrame, per_date: _PerDate, source_bytes: int, file_bytes: int) -> int:
     """How many rows fill a file.
 
-    Small files waste space, so the source's size only tells when no date can need a second file. Otherwise
-    the size of a row is measured by writing a sample.
+    Small files waste space, and a stronger codec may have halved it. So the source's size only tells when no date
+    can need a second file. Otherwise the size of a row is measured by writing a sample.
     """
     total, largest = sum(per_date.values()), max(per_date.values(), default=1)
-    if not total or source_bytes * largest / total < 2 * file_bytes:
+    if not total or source_bytes * largest / total < file_bytes:
         return largest
     spark = rows.sparkSession
     trial = files.OwnFolder(spark, shared_folder(spark), "compaction-trial")

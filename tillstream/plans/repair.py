@@ -69,12 +69,13 @@ class SilverRepair:
         writers.finish_interrupted_swaps(lake.spark, lake.silver)
         stored, in_range = lake.read_silver(), F.col("event_date").between(first, last)
         kept = _events_on_dates(lake, stored.where(~in_range).select("event_id"), first, last)
-        rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
         if self._is_live:
+            rebuilt = silver.as_silver_addition(kept, silver.new_run_id(), (last - first).days + 1)
             run_ids = stored.where(in_range).agg(F.collect_set("_run_id")).first()[0]
             withdrawn = Withdrawal(first.isoformat(), last.isoformat(), sorted(run_ids))
             self._lake = with_additions(lake, rebuilt, [withdrawn])
         else:
+            rebuilt = silver.as_silver_by_date(kept, silver.new_run_id())
             dates = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
             retired = writers.replace_dates(rebuilt, lake.silver, "event_date", dates)
             logger.info("rebuilt Silver from %s to %s; the former partitions are in %s", first, last, retired)
@@ -105,8 +106,8 @@ class SilverRepair:
             add_new_events(lake, bronze, run_id)
             return
         missing = materialize(silver.new_events(bronze.where(lake.accepts()), lake.read_silver()))
-        if not missing.isEmpty():
-            self._lake = with_additions(lake, silver.as_silver_by_date(missing, run_id))
+        if date_count := missing.select(utc_date("event_ts")).distinct().count():
+            self._lake = with_additions(lake, silver.as_silver_addition(missing, run_id, date_count))
 
     def _publish(self) -> None:
         lake = self._lake
@@ -139,12 +140,12 @@ def merge_into_silver(lake: Lake, bronze: DataFrame) -> str:
 def with_additions(lake: Lake, rows: DataFrame, withdrawals: Sequence[Withdrawal] = ()) -> Lake:
     """The lake under a draft revision of Silver that adds `rows`, which must repeat no id that remains."""
     draft = lake.revision.successor(list(withdrawals))
-    folder = draft.row_folders(lake.silver)[-1]
-    writers.create(rows, folder, "event_date")
+    folder, codec = draft.row_folders(lake.silver)[-1], writers.compression(lake.spark)
+    writers.create(rows, folder, "event_date", codec=codec)
     new_ids = read_table(lake.spark, folder, schemas.SILVER).select("event_id")
     for withdrawal in withdrawals:
         new_ids = new_ids.join(lake.read_silver().where(withdrawal.covers()), "event_id", "left_anti")
-    writers.create(new_ids, draft.new_id_folders(lake.silver)[-1])
+    writers.create(new_ids, draft.new_id_folders(lake.silver)[-1], codec=codec)
     return replace(lake, draft=draft)
 
 

@@ -11,16 +11,21 @@ from tillstream.sources import files
 from tillstream.sources.tables import CHANGES, RETIRED, STAGED, belongs_to_file_sink
 
 
+def compression(spark: SparkSession) -> str:
+    """The codec that the session names, else Zstandard. Ids and hashes fill the tables; Snappy hardly shrinks them."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
     """Bring each partition's rows together for fewer files; adaptive execution splits large partitions."""
     return rows.hint("rebalance", partition_column)
 
 
-def create(rows: DataFrame, path: str, *partition_columns: str) -> None:
-    """Write a new table, and fail if the path is taken."""
+def create(rows: DataFrame, path: str, *partition_columns: str, codec: str | None = None) -> None:
+    """Write a new table, by default with the session's codec, and fail if the path is taken."""
     if files.exists(rows.sparkSession, path):
         raise UnsafeTargetError(f"{path} exists already; choose a new folder")
-    rows.write.partitionBy(*partition_columns).parquet(path)
+    rows.write.partitionBy(*partition_columns).parquet(path, compression=codec)
 
 
 def append(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -29,7 +34,7 @@ def append(rows: DataFrame, path: str, *partition_columns: str) -> None:
     # Hadoop commits all task output that it finds under the attempt number, even that of a job that
     # was killed earlier. A fresh number keeps such leftovers out of the table.
     writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.mode("append").partitionBy(*partition_columns).parquet(path)
+    writer.mode("append").partitionBy(*partition_columns).parquet(path, compression=compression(rows.sparkSession))
 
 
 def replace_dates(rows: DataFrame, path: str, partition_column: str, dates: Iterable[date | str]) -> str:

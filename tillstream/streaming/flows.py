@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillstream.errors import UnsafeTargetError
 from tillstream.lake import Lake
 from tillstream.session import is_local, temporary_options
-from tillstream.sources import files
+from tillstream.sources import files, writers
 from tillstream.sources.revisions import Revision
+from tillstream.sources.workspace import cached
 from tillstream.streaming import pace, pairing, progress
 from tillstream.streaming.progress import BatchProgress
 from tillstream.streaming.watermarks import Intake, TimedInput
@@ -67,7 +68,8 @@ class FileSink:
         return (self.path,)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
+        options = {"path": self.path, "compression": writers.compression(rows.sparkSession)}
+        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).options(**options)
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,7 @@ class Flow:
 
     `inputs` are those of its sources that have a lateness limit, in the order in which `rows` uses them.
     A flow with a `revision` is only right for that revision of Silver. One that `feeds_streams` tells them its pace.
+    `lookups` are tables at rest that every batch joins. `run_flows` keeps them on the executors while it lasts.
     """
 
     name: str
@@ -98,6 +101,7 @@ class Flow:
     inputs: tuple[TimedInput, ...] = ()
     revision: Revision | None = None
     feeds_streams: bool = False
+    lookups: tuple[DataFrame, ...] = ()
 
 
 def run_flows(
@@ -117,14 +121,25 @@ def run_flows(
             batches.extend(running.batches(stop))
         return running.with_unread_ticks()
 
-    if trigger:
-        while (opening := [flow for flow in flows if not _has_opened(lake, flow)]) and not stop.is_set():
-            run(opening, None)
-            stop.wait(POLL_SECONDS)
-    run(run(flows, trigger), None)
+    with ExitStack() as held:
+        for flow in flows:
+            for lookup in flow.lookups:
+                held.enter_context(cached(lookup))
+        if trigger:
+            while (opening := [flow for flow in flows if not _has_opened(lake, flow)]) and not stop.is_set():
+                run(opening, None)
+                stop.wait(POLL_SECONDS)
+        run(run(flows, trigger), None)
     return list(batches)
 
 
+def arranged_like_state(lake: Lake, checkpoint: str, lookup: DataFrame, key: str) -> DataFrame:
+    """A lookup cut as a stream's state is, and sorted. Once it is cached, batches join it by `key` where it lies."""
+    begun = pairing.read_mark(lake.spark, checkpoint)
+    parts = begun.state_partitions if begun else _state_partitions(lake)
+    return lookup.repartition(parts, key).sortWithinPartitions(key)
+
+
 class RunningFlows:
     """Flows that run for the length of a `with` block. Each is first paired with its output and checkpoint."""
 

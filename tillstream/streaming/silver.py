@@ -21,10 +21,11 @@ from tillstream.lake import Lake
 from tillstream.operators import silver
 from tillstream.operators.skew import by_size
 from tillstream.sources import files, writers
+from tillstream.sources.revisions import Revision
 from tillstream.sources.tables import read_table
 from tillstream.sources.workspace import cached, materialize
 from tillstream.streaming import dedup, pairing
-from tillstream.streaming.flows import BatchSink, FileSink, Flow
+from tillstream.streaming.flows import BatchSink, FileSink, Flow, arranged_like_state
 from tillstream.streaming.layers import TableStream, bronze_stream
 from tillstream.streaming.progress import REJECTS
 from tillstream.streaming.watermarks import TimedInput
@@ -79,18 +80,24 @@ def _method_file(lake: Lake) -> str:
 def _stateful_flow(lake: Lake, bronze: TableStream, run_id: str, method: Dedup, rebuilding: bool) -> Flow:
     checkpoint, revision = lake.checkpoint("silver"), lake.revision
     accepted = TimedInput(bronze.where(lake.accepts()), "event_ts", lake.settings.silver_lateness, checkpoint)
+    lookups = (_added_ids(lake, revision, checkpoint),) if revision.name else ()
 
     def rows(max_files: int | None) -> DataFrame:
         kept = _STATEFUL[method](accepted.stream(max_files))
-        if revision.name:
-            added = lake.spark.read.schema("event_id string").parquet(*revision.new_id_folders(lake.silver))
+        for added in lookups:
             kept = kept.join(by_size(added), "event_id", "left_anti")
         if rebuilding and method != Dedup.CONTENT:
             kept = _as_first_delivered(kept, lake.read_bronze().where(lake.accepts()))
         return silver.as_silver(kept, run_id)
 
     sink = FileSink(lake.silver, ("event_date",))
-    return Flow("silver", rows, sink, checkpoint, method, (accepted,), revision, feeds_streams=True)
+    return Flow("silver", rows, sink, checkpoint, method, (accepted,), revision, feeds_streams=True, lookups=lookups)
+
+
+def _added_ids(lake: Lake, revision: Revision, checkpoint: str) -> DataFrame:
+    """The ids that repairs put into Silver, and that the stream's state therefore lacks."""
+    added = lake.spark.read.schema("event_id string").parquet(*revision.new_id_folders(lake.silver))
+    return arranged_like_state(lake, checkpoint, added, "event_id")
 
 
 def _as_first_delivered(distinct: DataFrame, bronze: DataFrame) -> DataFrame:
